@@ -24,8 +24,9 @@ from scorebox.sources.scratch import materialize
 TREE_SETTINGS = dict(maxDepth=3, stepSize=0.05, maxIter=200, seed=0, maxBins=255)
 MIN_BALLS_PER_LEAF = 20
 
-# Boosting ends once a tree removes less than this share of the error that is left between the states.
-MIN_GAIN = 1e-3
+# Boosting ends once a tree removes less than this share of the error that is left between the states. That is about
+# what a tree of eight leaves gains from the sampling noise of two thousand states alone.
+MIN_GAIN = 3e-3
 
 EXPECTATIONS = {"exp_total": "runs_total", "exp_bat": "runs_batter"}
 
@@ -69,8 +70,8 @@ def score_balls(deliveries: DataFrame) -> DataFrame:
     states = state_means(balls, list(EXPECTATIONS.values()))
     fits = {column: partial(fit_trees, states, label) for column, label in EXPECTATIONS.items()}
     for column, model in run_together(deliveries.sparkSession, fits).items():
-        balls = model.predict(balls, column)
-    return balls
+        states = model.predict(states, column)
+    return balls.join(materialize(states.select(*STATE, *EXPECTATIONS)), STATE)
 
 
 def evaluate(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:

@@ -1,12 +1,15 @@
 """Expected runs that also allow for who bats and who bowls, judged by earlier seasons only."""
 
+from functools import partial
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebox.functions.measures import named
 from scorebox.functions.rules import is_legal_ball
-from scorebox.models.baselines import moments, over_moments, with_baselines
-from scorebox.models.features import PROGRESS, Holdout, legal_balls, with_season
+from scorebox.models.baselines import moments, with_baselines
+from scorebox.models.features import PROGRESS, STATE, Holdout, legal_balls, with_season
 from scorebox.models.fitted import Predictor
 from scorebox.operators.skew import hot_keys, salted_join
 from scorebox.operators.totals import season_totals
@@ -15,54 +18,50 @@ from scorebox.session import run_together
 from scorebox.sources.scratch import materialize
 
 _RATED_BY = {"batter": "runs_batter", "bowler": "runs_total"}
-_RESULT = [*DELIVERY_KEY, *PROGRESS, "batter_rate", "bowler_rate", "runs_total"]
 
-# A rate further than this from the league's, in runs per ball, comes from too few balls to be taken at face value.
-MAX_CREDIBLE_GAP = 0.5
+# The model sees a rate in tenths of a run per ball, within this range. One outside it comes from too few balls.
+LOWEST_GRADE, HIGHEST_GRADE = 8, 18
 
 
 def earlier_rates(deliveries: DataFrame, matches: DataFrame, role: str) -> DataFrame:
-    """Per player of a role and season played: the runs per legal ball over all earlier seasons, null in the first."""
+    """Per player of a role and season: the legal `balls` in it, and the runs per ball of all seasons before it."""
     player = f"{role}_id"
     totals = season_totals(deliveries.where(is_legal_ball()), matches, [player], moments(_RATED_BY[role]))
     earlier = Window.partitionBy(player).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     rate = F.sum("runs").over(earlier) / F.sum("balls").over(earlier)
-    return totals.select(player, "season", rate.alias(f"{role}_rate"))
-
-
-def rated_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The legal balls with their state, `season`, `batter_rate` and `bowler_rate`."""
-    balls = legal_balls(with_season(deliveries, matches))
-    for role in _RATED_BY:
-        player = f"{role}_id"
-        rates = earlier_rates(deliveries, matches, role)
-        balls = salted_join(balls, rates, [player, "season"], hot_keys(deliveries, player), DELIVERY_KEY, "left")
-    return balls.select(*_RESULT, "season")
+    return totals.select(player, "season", "balls", rate.alias(f"{role}_rate"))
 
 
 def predict_with_quality(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
-    """A `prediction` for every legal ball of the test season.
+    """Every legal ball of the test season with its `batter_rate`, its `bowler_rate` and a `prediction`.
 
-    The rates are continuous, so the balls do not collapse into a few states. The model is therefore a ridge regression,
-    which takes a single pass to solve. Innings and over enter it through their mean in the training seasons.
+    The model is a ridge regression, in which innings and over act through their mean in the training seasons. With the
+    rates graded, the training balls fall into a bounded number of cells, and it is fitted to one weighted row for each.
     """
-    inputs = {
-        "balls": lambda: materialize(rated_balls(deliveries, matches)),
-        "overs": lambda: materialize(over_moments(deliveries, matches.where(holdout.is_train()))),
-    }
-    written = run_together(deliveries.sparkSession, inputs)
-    terms = _quality_terms()
-    balls = with_baselines(written["balls"], written["overs"]).withColumns(terms)
-    regression = LinearRegression(labelCol="runs_total", solver="normal", regParam=1e-3)
-    model = Predictor.fit(regression, ["p_by_over", *PROGRESS, *terms], balls.where(holdout.is_train()))
-    return model.predict(balls.where(holdout.is_test()), "prediction").select(*_RESULT, "prediction")
+    writes = {f"{role}_id": partial(materialize, earlier_rates(deliveries, matches, role)) for role in _RATED_BY}
+    rates_by_id_column = run_together(deliveries.sparkSession, writes)
+    grades = _grades()
+
+    def graded_balls(seasons: Column) -> DataFrame:
+        balls = legal_balls(with_season(deliveries, matches.where(seasons)))
+        for player, rates in rates_by_id_column.items():
+            hot = hot_keys(rates, player, weight="balls")
+            balls = salted_join(balls, rates.drop("balls"), [player, "season"], hot, DELIVERY_KEY, "left")
+        return balls.withColumns(grades)
+
+    cells = materialize(graded_balls(holdout.is_train()).groupBy(*STATE, *grades).agg(*named(moments())))
+    training = with_baselines(cells, cells).withColumn("label", F.col("runs") / F.col("balls"))
+    regression = LinearRegression(weightCol="balls", solver="normal", regParam=1e-3)
+    model = Predictor.fit(regression, ["p_by_over", *PROGRESS, *grades], training)
+    predicted = model.predict(with_baselines(graded_balls(holdout.is_test()), cells), "prediction")
+    return predicted.select(*DELIVERY_KEY, *PROGRESS, "batter_rate", "bowler_rate", "runs_total", "prediction")
 
 
-def _quality_terms() -> dict[str, Column]:
-    terms = {}
+def _grades() -> dict[str, Column]:
+    grades = {}
     for role in _RATED_BY:
         rate = F.col(f"{role}_rate")
-        gap = F.zeroifnull(rate - F.col("p_constant"))
-        terms[f"{role}_gap"] = F.greatest(F.least(gap, F.lit(MAX_CREDIBLE_GAP)), F.lit(-MAX_CREDIBLE_GAP))
-        terms[f"{role}_is_new"] = rate.isNull()
-    return terms
+        # A missing rate gets the lowest grade, and the flag lets the model place newcomers wherever they belong.
+        grades[f"{role}_grade"] = F.least(F.greatest(F.rint(rate * 10), F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
+        grades[f"{role}_is_new"] = rate.isNull()
+    return grades

@@ -19,21 +19,26 @@ def observed_moves(deliveries: DataFrame) -> DataFrame:
 
     Runs off illegal deliveries go to the legal ball before them.
     """
-    marked = deliveries.withColumns(
-        {
-            "ball_no": earlier_in_innings("is_legal") + F.col("is_legal"),
-            "wickets_down": F.when(is_legal_ball(), earlier_in_innings("is_wicket")),
-        }
-    )
-    state = F.struct((F.col("ball_no") - 1).alias("balls_before"), "wickets_down")
+    progress = {
+        "balls_before": earlier_in_innings("is_legal") + F.col("is_legal") - 1,
+        "wickets_down": F.when(is_legal_ball(), earlier_in_innings("is_wicket")),
+    }
+    next_wickets = F.lead("wickets_down").over(Window.partitionBy(*INNINGS_KEY).orderBy("balls_before"))
+    next_state = F.struct((F.col("balls_before") + 1).alias("balls_before"), F.col("next_wickets").alias("wickets_down"))
     return (
-        marked.where(F.col("ball_no") > 0)
-        .groupBy(*INNINGS_KEY, "ball_no")
+        deliveries.withColumns(progress)
+        .where(F.col("balls_before") >= 0)
+        .groupBy(*INNINGS_KEY, "balls_before")
         .agg(F.max("wickets_down").alias("wickets_down"), F.sum("runs_total").alias("runs"))
-        .withColumn("state", state)
-        .withColumn("next_state", F.lead("state").over(Window.partitionBy(*INNINGS_KEY).orderBy("ball_no")))
-        .groupBy("state", "next_state")
+        .withColumn("next_wickets", next_wickets)
+        .groupBy("balls_before", "wickets_down", "next_wickets")
         .agg(F.count("*").alias("balls"), *sums(["runs"]))
+        .select(
+            F.struct("balls_before", "wickets_down").alias("state"),
+            F.when(F.col("next_wickets").isNotNull(), next_state).alias("next_state"),
+            "balls",
+            "runs",
+        )
     )
 
 

@@ -49,9 +49,14 @@ def judge_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame
     return judged.select(*DOWNLOAD, verdict.alias("verdict"), "matches", "deliveries")
 
 
+def newest_downloads(ledger: DataFrame) -> DataFrame:
+    """The row of the ledger that each competition fetched last."""
+    return latest_per_key(ledger, ["competition"], F.struct(*FETCH_ORDER))
+
+
 def served_downloads(ledger: DataFrame) -> DataFrame:
     """The row of the ledger that each competition is served from: its newest download without a fault."""
-    return latest_per_key(ledger.where(F.col("verdict") == LOADED), ["competition"], F.struct(*FETCH_ORDER))
+    return newest_downloads(ledger.where(F.col("verdict") == LOADED))
 
 
 def service_history(ledger: DataFrame) -> DataFrame:

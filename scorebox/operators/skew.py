@@ -10,14 +10,15 @@ MAX_PIECES = 10_000
 MAX_HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """The values of `key` that are too frequent for one task, with the number of `pieces` to split each into.
 
     At most `MAX_HOT_KEYS` are listed, so the list can always be broadcast. A value that is left out holds less than
-    one in `MAX_HOT_KEYS` of the rows, and is joined unsplit.
+    one in `MAX_HOT_KEYS` of the rows, and is joined unsplit. If `rows` is already a tally, `weight` names its counts.
     """
-    frequent = rows.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > rows_per_piece))
-    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES))
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(weight or F.lit(1)).alias("count"))
+    frequent = counts.where(F.col("count") > ROWS_PER_PIECE)
+    pieces = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
     return frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, pieces.alias("pieces"))
 
 
@@ -26,10 +27,13 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the rows of each of the `hot` keys go to several tasks.
 
-    Those rows are dealt into pieces by a hash of `spread_by`, and their partners in `lookup` are copied to every piece.
+    Those rows are dealt into pieces by a hash of `spread_by`, and their partners in `lookup` are copied to each piece.
+    Rows with a null key have no partners, so they are dealt out as well, at no cost.
     """
     key = hot.columns[0]
     pieces = F.coalesce("pieces", F.lit(1))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_piece", F.pmod(F.xxhash64(*spread_by), pieces))
-    copied = lookup.join(F.broadcast(hot), key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("pieces").join(copied.drop("pieces"), [*on, "_piece"], how).drop("_piece")
+    one_piece = F.pmod(F.xxhash64(*spread_by), F.when(F.col(key).isNull(), MAX_PIECES).otherwise(pieces))
+    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    dealt = rows.join(F.broadcast(hot), key, "left").select(*rows.columns, one_piece.alias("_piece"))
+    copied = lookup.join(F.broadcast(hot), key, "left").select(*lookup.columns, each_piece.alias("_piece"))
+    return dealt.join(copied, [*on, "_piece"], how).drop("_piece")

@@ -5,6 +5,8 @@ value and cannot tell a broken file from a wrong field. So the text is parsed st
 declared shape with its scalars still untyped, and each scalar is then accepted only if it has the declared type.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,24 +53,12 @@ def parse_documents(rows: DataFrame, text: str) -> DataFrame:
     The text is kept only where the verdict is not 'valid', for the quarantine. `innings` lists the innings that are
     not super overs, each with its `number` among all innings of the document.
     """
-    others = [name for name in rows.columns if name != text]
-    document, verdict = F.col("_document"), F.col("verdict")
-    judged = (
-        # With a mark after the text, anything that trails the document is either a syntax error or displaces the mark.
-        rows.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
-        .withColumn("_document", _shaped(F.col("_json"), F.col(text)))
-        .withColumns({"info": _info(document["info"]), "innings": _played_innings(document["innings"])})
-        .withColumn("verdict", _verdict(F.col("_json"), document, F.col("info"), F.col("innings")))
-    )
-    result = _record(
-        **{text: F.when(verdict != VALID, F.col(text))},
-        verdict=verdict,
-        season=season_of(F.col("info.match_date")),
-        info=F.col("info"),
-        innings=F.col("innings"),
-    )
+    staged = rows
+    for step in _parsing_steps(text):
+        staged = staged.withColumns(step)
     # Filters cannot be pushed through a generator. Pushed down, one on the verdict would repeat the parse many times.
-    return judged.select(*others, F.inline(F.array(result)))
+    result = F.inline(F.array(F.struct(text, "verdict", "season", "info", "innings")))
+    return staged.select(*(name for name in rows.columns if name != text), result)
 
 
 def valid_documents(parsed: DataFrame) -> DataFrame:
@@ -86,6 +76,20 @@ def decode_utf8(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
+@cache
+def _parsing_steps(text: str) -> tuple[dict[str, Column], ...]:
+    """Each step's columns build on the previous step's. They take long to put together, and a stream reuses them."""
+    json, document, info, innings = (F.col(name) for name in ("_json", "_document", "info", "innings"))
+    return (
+        # With a mark after the text, anything that trails the document is either a syntax error or displaces the mark.
+        {"_json": F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))},
+        {"_document": _shaped(json, F.col(text))},
+        {"info": _info(document["info"]), "innings": _played_innings(document["innings"])},
+        {"verdict": _verdict(json, document, info, innings), "season": season_of(info["match_date"])},
+        {text: F.when(F.col("verdict") != VALID, F.col(text))},
+    )
+
+
 def _shaped(json: Column, text: Column) -> Column:
     stands_alone = (F.try_variant_get(json, "$[1]", "string") == _END_MARK) & _at(json, "$[2]").isNull()
     strict = F.when(stands_alone, F.try_variant_get(json, "$[0]", DOCUMENT_SCHEMA.simpleString()))
