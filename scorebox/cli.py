@@ -95,6 +95,15 @@ def retain(spark: SparkSession, args: Namespace) -> None:
     report.orderBy(F.desc("season")).show()
 
 
+def tidy(spark: SparkSession, args: Namespace) -> None:
+    """Gather a store's small files, and list the folders that recent versions no longer use. Deletes nothing."""
+    store = TableStore(spark, args.store)
+    with store.change() as change:
+        change.compact()
+    for folder in store.unused_folders(args.keep_versions):
+        print(folder)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Reload from a folder of match files, publish the marts and run the checks."""
     files, store = read_match_folder(spark, args.source), TableStore(spark, args.store)
@@ -186,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     with_aliases(command(upsert, "source", "store"))
     command(merge_feeds, "dataset", "store")
     command(retain, "tables", "store").add_argument("--seasons", type=int, required=True, help=seasons_help)
+    command(tidy, "store").add_argument("--keep-versions", type=int, default=10, help="versions still being read")
     options = with_aliases(command(refresh, "source", "store"))
     options.add_argument("--run-id", help="a retry with the same id skips the stages that were finished")
     with_aliases(command(check, "tables"))

@@ -20,6 +20,11 @@ def named(columns: Measures) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def record(**fields: Column) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*named(fields))
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """The sum of each column, under its own name."""
     return [F.sum(name).alias(name) for name in names]

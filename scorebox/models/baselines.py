@@ -14,6 +14,7 @@ from scorebox.operators.totals import season_totals
 from scorebox.schemas import DELIVERY_KEY
 from scorebox.sources.scratch import materialize
 
+# The game has twenty overs and a handful of innings, so a table with this key can always be broadcast.
 OVER = ["innings", "over_no"]
 
 
@@ -43,7 +44,8 @@ def over_moments(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def with_baselines(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add `p_constant` and `p_by_over` from the moments of the training balls. An unseen over gets the constant."""
     by_over = training.groupBy(*OVER).agg(mean_runs().alias("p_by_over"))
-    predicted = rows.join(by_over, OVER, "left").withColumn("p_constant", training.agg(mean_runs()).scalar())
+    constant = training.agg(mean_runs()).scalar()
+    predicted = rows.join(F.broadcast(by_over), OVER, "left").withColumn("p_constant", constant)
     return predicted.select(*rows.columns, "p_constant", F.coalesce("p_by_over", "p_constant").alias("p_by_over"))
 
 
@@ -58,8 +60,8 @@ def backtest_baselines(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Both baselines' error in every season, each time trained on all earlier seasons."""
     # There is one row per season, innings and over, so these windows stay small however many balls there are.
     earlier = Window.orderBy("season").rangeBetween(Window.unboundedPreceding, -1)
-    earlier_same_over = earlier.partitionBy(*OVER)
-    constant, by_over = (F.sum("runs").over(frame) / F.sum("balls").over(frame) for frame in (earlier, earlier_same_over))
+    same_over = earlier.partitionBy(*OVER)
+    constant, by_over = (F.sum("runs").over(frame) / F.sum("balls").over(frame) for frame in (earlier, same_over))
     trained = dict(train_balls=F.sum("balls").over(earlier), constant=constant, by_over=F.coalesce(by_over, constant))
     errors = {f"rmse_{name}": F.sqrt(mean_squared_error(name)) for name in ("constant", "by_over")}
     return (

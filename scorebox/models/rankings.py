@@ -30,8 +30,12 @@ def top_against_over_means(deliveries: DataFrame, min_balls: int = MIN_RANKED_BA
     sides = by_role(deliveries.where(is_legal_ball()), *OVER, runs=_LABELS)
     totals = dict(balls=F.count("*"), runs=F.sum("runs"))
     league = sides.groupBy("role", *OVER).agg(F.struct(*named(totals)).alias("league"))
-    workloads = sides.groupBy(*_PLAYER, "player", *OVER).agg(*named(totals)).join(league, ["role", *OVER])
-    workloads = workloads.withColumn("expected", share(F.col("league.runs"), F.col("balls"), F.col("league.balls")))
+    workloads = (
+        sides.groupBy(*_PLAYER, "player", *OVER)
+        .agg(*named(totals))
+        .join(F.broadcast(league), ["role", *OVER])
+        .withColumn("expected", share(F.col("league.runs"), F.col("balls"), F.col("league.balls")))
+    )
     players = _margins(sum_again(workloads, _PLAYER, [*totals, "expected"], names=["player"]), min_balls)
     # Spark applies the limit on a row number before the shuffle too, so only each task's own best meet.
     place = F.row_number().over(Window.partitionBy("role").orderBy(*_best_first()))

@@ -3,19 +3,19 @@
 Each ball's runs, less the mean of its phase, are explained as a batter effect plus a bowler effect, by ridge
 regression. There is one unknown per player, so the unknowns stay in tables like everything else.
 
-Given the bowlers' effects, each batter's is a weighted mean. Substituting that leaves a symmetric system in the bowlers
+Given the bowlers' effects, each batter's is a shrunk mean. Substituting that leaves a symmetric system in the bowlers
 alone, which conjugate gradients solve in a dozen or so passes over the matchups.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named, sums
+from scorebox.functions.measures import sums
 from scorebox.functions.rules import is_legal_ball
 from scorebox.models.baselines import mean_runs
 from scorebox.operators.matchups import PAIR
 from scorebox.operators.skew import hot_keys, salted_join
-from scorebox.operators.totals import stack
+from scorebox.operators.totals import sum_again
 from scorebox.sources.scratch import Workspace, materialize
 
 # The ridge penalty: every player is credited with this many further balls of exactly average play.
@@ -23,83 +23,88 @@ PRIOR_BALLS = 200
 MAX_PASSES = 1000
 
 
+def opponent_adjusted_ratings(deliveries: DataFrame, tolerance: float = 1e-7) -> DataFrame:
+    """Each player's `rating` in runs per 100 balls, within `tolerance` of the optimum. Bowlers want a low one."""
+    balls = deliveries.where(is_legal_ball() & F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
+    with Workspace(deliveries.sparkSession) as workspace:
+        totals = [F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")]
+        phases = workspace.materialize(balls.groupBy("phase").agg(*totals))
+        residual = F.col("runs_batter") - F.col("runs") / F.col("balls")
+        pairs = balls.join(F.broadcast(phases), "phase").groupBy(*PAIR)
+        meetings = _Meetings(pairs.agg(F.count("*").alias("balls"), F.sum(residual).alias("residual")), workspace)
+
+        bowlers = _bowler_effects(meetings, tolerance / 100, workspace)
+        left_over = F.col("residual") - F.col("balls") * F.col("effect")
+        batters = _batter_effects(meetings.with_effects(bowlers, "bowler_id"), left_over)
+
+        def rated(players: DataFrame, role: str) -> DataFrame:
+            rating = 100 * (phases.agg(mean_runs()).scalar() + F.col("effect"))
+            figures = players.select(F.lit(role), f"{role}_id", "balls", rating)
+            return figures.toDF("role", "player_id", "balls", "rating")
+
+        return materialize(rated(batters, "batter").union(rated(bowlers, "bowler")))
+
+
 class _Meetings:
-    """The `balls` and summed `residual` of every pair, and sums over each player's opponents."""
+    """The `balls` and the summed `residual` of every pair that has met, prepared for being joined again and again."""
 
     def __init__(self, pairs: DataFrame, workspace: Workspace):
-        self.pairs = pairs
-        self._hot = {key: hot_keys(pairs, key) for key in PAIR}
-        self._hot = {key: workspace.materialize(hot) for key, hot in self._hot.items() if not hot.isEmpty()}
+        self.pairs = workspace.materialize(pairs)
+        hot = {key: hot_keys(self.pairs, key) for key in PAIR}
+        self._hot = {key: workspace.materialize(players) for key, players in hot.items() if not players.isEmpty()}
 
-    def with_values(self, values: DataFrame, key: str) -> DataFrame:
-        """The pairs, with the `value` of the player in the column `key`."""
+    def with_effects(self, players: DataFrame, key: str) -> DataFrame:
+        """The pairs, each with the `effect` of its player in the column `key`."""
+        effects = players.select(key, "effect")
         if key in self._hot:
-            return salted_join(self.pairs, values, [key], self._hot[key], spread_by=PAIR)
-        return self.pairs.join(values, key)
+            return salted_join(self.pairs, effects, [key], self._hot[key], spread_by=PAIR)
+        return self.pairs.join(effects, key)
 
-
-def opponent_adjusted_ratings(deliveries: DataFrame, prior_balls: float = PRIOR_BALLS, tolerance: float = 1e-7) -> DataFrame:
-    """Each player's `rating` in runs per 100 balls, within `tolerance` of the optimum. Bowlers want a low one."""
-    balls = deliveries.where(is_legal_ball() & F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
-    with Workspace(deliveries.sparkSession) as workspace:
-        totals = dict(balls=F.count("*"), runs=F.sum("runs_batter"))
-        spells = workspace.materialize(balls.groupBy(*PAIR, "phase").agg(*named(totals)))
-        pairs = (
-            spells.join(spells.groupBy("phase").agg(mean_runs().alias("par")), "phase")
-            .withColumn("residual", F.col("runs") - F.col("balls") * F.col("par"))
-            .groupBy(*PAIR)
-            .agg(*sums(["balls", "residual"]))
-        )
-        meetings = _Meetings(workspace.materialize(pairs), workspace)
-        bowlers = _bowler_effects(meetings, prior_balls, tolerance / 100, workspace)
-        unexplained = F.col("residual") - F.col("balls") * F.col("value")
-        batters = meetings.with_values(bowlers.drop("balls"), "bowler_id").groupBy("batter_id")
-        batters = batters.agg(*sums(["balls"]), _shrunk_mean(unexplained, prior_balls))
-
-        rating = 100 * (spells.agg(mean_runs()).scalar() + F.col("value"))
-        rated = (
-            players.select(F.lit(role).alias("role"), F.col(f"{role}_id").alias("player_id"), "balls", rating.alias("rating"))
-            for role, players in {"batter": batters, "bowler": bowlers}.items()
-        )
-        return materialize(stack(rated))
+    def absorbed(self, pairs: DataFrame, runs: Column) -> DataFrame:
+        """Per bowler, how many of the pairs' `runs` the batters' effects would account for."""
+        per_bowler = self.with_effects(_batter_effects(pairs, runs), "batter_id").groupBy("bowler_id")
+        return per_bowler.agg(F.sum(F.col("balls") * F.col("effect")).alias("absorbed"))
 
 
-def _shrunk_mean(total: Column, prior_balls: float) -> Column:
-    return (F.sum(total) / (F.sum("balls") + prior_balls)).alias("value")
+def _batter_effects(pairs: DataFrame, runs: Column) -> DataFrame:
+    shrunk_mean = F.sum(runs) / (F.sum("balls") + PRIOR_BALLS)
+    return pairs.groupBy("batter_id").agg(*sums(["balls"]), shrunk_mean.alias("effect"))
 
 
-def _bowler_effects(meetings: _Meetings, prior_balls: float, tolerance: float, workspace: Workspace) -> DataFrame:
-    """Preconditioned conjugate gradients in the form of Chronopoulos and Gear, which needs one job per pass."""
-
-    def through_batters(pairs: DataFrame, total: Column) -> DataFrame:
-        """Per bowler, the part of `total` that the batters' effects would absorb."""
-        absorbed = meetings.with_values(pairs.groupBy("batter_id").agg(_shrunk_mean(total, prior_balls)), "batter_id")
-        return absorbed.groupBy("bowler_id").agg(F.sum(F.col("balls") * F.col("value")).alias("absorbed"))
+def _bowler_effects(meetings: _Meetings, tolerance: float, workspace: Workspace) -> DataFrame:
+    """Preconditioned conjugate gradients in the form of Chronopoulos and Gear, which writes one table per pass.
 
+    A bowler's `gap` is the runs by which that bowler's equation is still off. A `guess` is the change of effect that
+    would close it if the batters' effects stayed put, and its `response` is how much of the gap it really closes.
+    """
     gap = F.col("gap")
-    guess = gap / (F.col("balls") + prior_balls)
+    guess = gap / (F.col("balls") + PRIOR_BALLS)
     response = gap - F.col("absorbed")
-    state = workspace.materialize(
-        meetings.pairs.groupBy("bowler_id")
-        .agg(*sums(["balls", "residual"]))
-        .join(through_batters(meetings.pairs, F.col("residual")), "bowler_id")
+    bowlers = workspace.materialize(
+        sum_again(meetings.pairs, ["bowler_id"], ["balls", "residual"])
+        .join(meetings.absorbed(meetings.pairs, F.col("residual")), "bowler_id")
         .select("bowler_id", "balls", (F.col("residual") - F.col("absorbed")).alias("gap"))
-        .withColumns({name: F.lit(0.0) for name in ("value", "direction", "direction_response")})
+        .withColumns({name: F.lit(0.0) for name in ("effect", "direction", "direction_response")})
     )
-    last_size = step = None
+    last_size, step = float("inf"), 1.0
     for _ in range(MAX_PASSES):
-        guessed = meetings.with_values(state.select("bowler_id", guess.alias("value")), "bowler_id")
-        state = workspace.materialize(state.join(through_batters(guessed, F.col("balls") * F.col("value")), "bowler_id"))
-        widest, size, curvature = state.agg(F.max(F.abs(gap)), F.sum(gap * guess), F.sum(response * guess)).first()
-        # The system is diagonally dominant by `prior_balls`, so no effect is further off than `widest / prior_balls`.
-        if (widest or 0) <= tolerance * prior_balls:
-            return state.select("bowler_id", "balls", "value")
-        momentum = size / last_size if last_size else 0.0
-        step, last_size = size / (curvature - (momentum * size / step if step else 0.0)), size
-        turned = {
-            "direction": guess + momentum * F.col("direction"),
-            "direction_response": response + momentum * F.col("direction_response"),
-        }
-        moved = {"value": F.col("value") + step * F.col("direction"), "gap": gap - step * F.col("direction_response")}
-        state = state.withColumns(turned).withColumns(moved).drop("absorbed")
+        guessed = meetings.with_effects(bowlers.withColumn("effect", guess), "bowler_id")
+        absorbed = meetings.absorbed(guessed, F.col("balls") * F.col("effect"))
+        bowlers = workspace.materialize(bowlers.join(absorbed, "bowler_id"))
+        widest, size, curvature = bowlers.agg(F.max(F.abs(gap)), F.sum(gap * guess), F.sum(response * guess)).first()
+        # The system is diagonally dominant by the penalty, so no effect is further off than the widest gap over that.
+        if (widest or 0) / PRIOR_BALLS <= tolerance:
+            return bowlers
+
+        momentum = size / last_size
+        last_size, step = size, size / (curvature - momentum * size / step)
+        direction = guess + momentum * F.col("direction")
+        direction_response = response + momentum * F.col("direction_response")
+        moved = dict(
+            direction=direction,
+            direction_response=direction_response,
+            effect=F.col("effect") + step * direction,
+            gap=gap - step * direction_response,
+        )
+        bowlers = bowlers.withColumns(moved).drop("absorbed")
     raise RuntimeError(f"the ratings did not settle within {MAX_PASSES} passes")

@@ -1,13 +1,13 @@
 """The runs to expect from the rest of a first innings, for every state of balls bowled and wickets down.
 
 An innings is taken as a Markov chain over those states. Its table of moves is joined with itself so that each pass
-doubles the number of balls that a move spans: seven passes cover an innings, where stepping back ball by ball takes 120.
+doubles the number of balls that a move spans: seven passes cover an innings, where going ball by ball takes 120.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import sums
+from scorebox.functions.measures import record, sums
 from scorebox.functions.rules import is_legal_ball
 from scorebox.operators.innings import earlier_in_innings
 from scorebox.schemas import INNINGS_KEY
@@ -24,7 +24,7 @@ def observed_moves(deliveries: DataFrame) -> DataFrame:
         "wickets_down": F.when(is_legal_ball(), earlier_in_innings("is_wicket")),
     }
     next_wickets = F.lead("wickets_down").over(Window.partitionBy(*INNINGS_KEY).orderBy("balls_before"))
-    next_state = F.struct((F.col("balls_before") + 1).alias("balls_before"), F.col("next_wickets").alias("wickets_down"))
+    next_state = record(balls_before=F.col("balls_before") + 1, wickets_down=F.col("next_wickets"))
     return (
         deliveries.withColumns(progress)
         .where(F.col("balls_before") >= 0)

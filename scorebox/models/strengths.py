@@ -13,7 +13,7 @@ UPDATES = 20
 def team_strengths(matches: DataFrame, updates: int = UPDATES) -> DataFrame:
     """Each team's `strength`: it beats an opponent with probability `strength / (strength + the opponent's)`.
 
-    Every team is given one win and one loss against a side of strength 1, which keeps unbeaten and winless teams finite.
+    Every team is given a win and a loss against a side of strength 1, which keeps unbeaten and winless teams finite.
     The updates work on one row per pair of teams that met, however often they did.
     """
     decided = matches.where(F.col("winner").isin(F.col("team1"), F.col("team2")))
@@ -25,6 +25,7 @@ def team_strengths(matches: DataFrame, updates: int = UPDATES) -> DataFrame:
         updated = [*sums(["matches", "wins"]), ((F.sum("wins") + 1) / exposure).alias("strength")]
         for _ in range(updates):
             strengths = workspace.materialize(teams.select("team", "strength"))
-            rated = meetings.join(strengths.toDF("team", "own"), "team").join(strengths.toDF("opponent", "theirs"), "opponent")
+            own, theirs = strengths.toDF("team", "own"), strengths.toDF("opponent", "theirs")
+            rated = meetings.join(own, "team").join(theirs, "opponent")
             teams = rated.groupBy("team").agg(*updated)
         return materialize(teams)

@@ -1,16 +1,17 @@
 """Listings that show where a failed check comes from."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named
-from scorebox.functions.rules import BALLS_PER_OVER, is_regular_innings
+from scorebox.functions.measures import named, record
+from scorebox.functions.rules import BALLS_PER_OVER, is_legal_ball, is_regular_innings, phase_of
 from scorebox.operators.aliases import listed, with_stale_texts
 from scorebox.operators.innings import innings_sum
 from scorebox.operators.quality import MIN_MATCHES_PER_SEASON, any_null, is_overlong, none_of
-from scorebox.operators.totals import stack
 from scorebox.schemas import DELIVERIES, INNINGS_KEY, MATCHES
 
 EXPECTED_COLUMNS = {
@@ -26,30 +27,31 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).count().agg(*named(counts)).fillna(0).withColumn("passed", F.col("surplus") == 0)
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the `null_rows`, and the `matches_affected` by them. Empty text is not null."""
+def count_breaches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per `name` of a condition: the `rows` that meet it, the `matches` they belong to, and `passed` if none does."""
 
     def outcome(name: str) -> Column:
-        counts = dict(null_rows=F.zeroifnull(F.sum(name)), matches_affected=F.count_if(F.col(name) > 0))
-        return F.struct(F.lit(name).alias("column_name"), *named(counts))
+        return record(name=F.lit(name), rows=F.zeroifnull(F.sum(name)), matches=F.count_if(F.col(name) > 0))
 
     return (
-        rows.where(any_null(*columns))
+        rows.where(reduce(or_, conditions.values()))
         .groupBy("match_id")
-        .agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
-        .agg(F.array(*map(outcome, columns)).alias("outcomes"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        .agg(F.array(*map(outcome, conditions)).alias("outcomes"))
         .select(F.inline("outcomes"))
-        .withColumn("passed", F.col("null_rows") == 0)
+        .withColumn("passed", F.col("rows") == 0)
     )
 
 
 def missing_values(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """`null_counts` for the columns of both stored tables that ought to be filled."""
-    tables: Mapping[str, DataFrame] = {MATCHES: matches, DELIVERIES: deliveries}
-    return stack(
-        null_counts(tables[name], columns).select(F.lit(name).alias("table_name"), "*")
-        for name, columns in EXPECTED_COLUMNS.items()
-    )
+    """The nulls in each column of the stored tables that ought to be filled. Empty text is not null."""
+
+    def nulls_in(table: str, rows: DataFrame) -> DataFrame:
+        counts = count_breaches(rows, {name: any_null(name) for name in EXPECTED_COLUMNS[table]})
+        headings = ("table_name", "column_name", "null_rows", "matches_affected", "passed")
+        return counts.select(F.lit(table), "*").toDF(*headings)
+
+    return nulls_in(MATCHES, matches).union(nulls_in(DELIVERIES, deliveries))
 
 
 def stale_venues(matches: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -100,13 +102,13 @@ def reconcile_results(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("innings") == number, F.col("batting_team")))
 
     first, second = F.col("first_runs"), F.col("second_runs")
-    sides = dict(first_runs=innings_sum(1, "runs"), second_runs=innings_sum(2, "runs"), setters=team(1), chasers=team(2))
+    totals = dict(first_runs=innings_sum(1, "runs"), second_runs=innings_sum(2, "runs"))
     scores = (
         deliveries.where(is_regular_innings())
         .groupBy(*INNINGS_KEY, "batting_team")
         .agg(F.sum("runs_total").alias("runs"))
         .groupBy("match_id")
-        .agg(*named(sides))
+        .agg(*named(totals), team(1).alias("setters"), team(2).alias("chasers"))
         .withColumn("leader", F.when(first > second, F.col("setters")).when(second > first, F.col("chasers")))
         .drop("setters", "chasers")
     )
@@ -116,3 +118,27 @@ def reconcile_results(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     return matches.select("match_id", "winner").join(scores, "match_id", "left").withColumn("status", status)
+
+
+def contradictory_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per rule that the columns of one delivery must meet together: the `deliveries` and `matches` that break it.
+
+    A load derives these columns and so keeps the rules. The feed states them freely.
+    """
+    wide, bowler_wicket, off_the_bat = F.col("is_wide") == 1, F.col("is_bowler_wicket") == 1, F.col("runs_batter")
+    breaches = dict(
+        phase_fits_over=F.col("phase") != phase_of(F.col("over_no")),
+        legal_unless_wide_or_no_ball=is_legal_ball() == (wide | (F.col("is_noball") == 1)),
+        bowler_wicket_is_wicket=bowler_wicket & (F.col("is_wicket") != 1),
+        total_includes_batter_runs=~off_the_bat.between(0, F.col("runs_total")),
+        no_batter_runs_off_wide=wide & (off_the_bat != 0),
+    )
+    return count_breaches(deliveries, breaches).toDF("rule", "deliveries", "matches", "passed")
+
+
+def missing_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Innings with holes in their numbering, as a lost message leaves them: skipped overs, and gaps within an over."""
+    holes = dict(missing_overs=F.max("over_no").cast("long") + 1 - F.count("*"), missing_balls=F.sum("missing_balls"))
+    overs = deliveries.groupBy(*INNINGS_KEY, "over_no")
+    overs = overs.agg((F.max("ball_in_over") - F.count("*")).alias("missing_balls"))
+    return overs.groupBy(*INNINGS_KEY).agg(*named(holes)).where(F.greatest(*holes) > 0)

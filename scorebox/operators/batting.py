@@ -30,7 +30,8 @@ def batter_overall(deliveries: DataFrame) -> DataFrame:
 
 def batter_match_totals(deliveries: DataFrame) -> DataFrame:
     """`runs` and `balls_faced` per identified batter and match."""
-    totals = deliveries.dropna(subset="batter_id").groupBy("batter_id", "match_id").agg(*named(batting_totals()))
+    identified = deliveries.where(F.col("batter_id").isNotNull())
+    totals = identified.groupBy("batter_id", "match_id").agg(*named(batting_totals()))
     return totals.select("batter_id", "match_id", "runs", "balls_faced")
 
 
@@ -53,7 +54,7 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     position = F.col("over_no").cast("long") * 2**16 + F.col("ball_in_over")
     batting_order = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy("came_in"))
     return (
-        deliveries.dropna(subset="batter_id")
+        deliveries.where(F.col("batter_id").isNotNull())
         .groupBy(*INNINGS_KEY, "batter_id", "batter")
         .agg(F.min(position).alias("came_in"), *named(measures))
         .repartition(*INNINGS_KEY)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import bowling_totals, named, runs_per_over
 from scorebox.functions.rounding import round_half_up, share
+from scorebox.functions.rules import BALLS_PER_OVER
 from scorebox.operators.totals import player_totals, season_totals, sum_again
+from scorebox.schemas import INNINGS_KEY
 
 MIN_BALLS_VS_EXPECTED = 200
 
@@ -44,13 +46,14 @@ def at_league_rates(workloads: DataFrame, league: DataFrame) -> DataFrame:
         f"par_{total}": F.zeroifnull(share(F.col("league")[total], F.col("balls"), F.col("league.balls")))
         for total in ("wickets", "runs")
     }
-    return workloads.join(league, "phase").withColumns(par).drop("league")
+    # One row for each of the three phases, whatever the size of the data.
+    return workloads.join(F.broadcast(league), "phase").withColumns(par).drop("league")
 
 
 def bowler_vs_expected(deliveries: DataFrame, min_balls: int = MIN_BALLS_VS_EXPECTED) -> DataFrame:
     """Each bowler's wickets and runs against the league average for the phases they bowled in.
 
-    The league includes the bowlers below `min_balls`. It is summed from the bowlers' totals, so deliveries are read once.
+    The league includes the bowlers below `min_balls`. It is summed from their totals, so deliveries are read once.
     """
     workloads = _workloads(deliveries)
     compared = at_league_rates(workloads, sum_again(workloads, ["phase"], bowling_totals()))
@@ -64,5 +67,18 @@ def bowler_vs_expected(deliveries: DataFrame, min_balls: int = MIN_BALLS_VS_EXPE
     )
 
 
+def bowling_scorecards(deliveries: DataFrame) -> DataFrame:
+    """The bowling card of every innings. A maiden is a full over by one bowler with no run of any kind."""
+    is_maiden = (F.col("balls") >= BALLS_PER_OVER) & (F.col("runs") == 0)
+    spell = [*INNINGS_KEY, "bowler_id"]
+    parts = deliveries.where(F.col("bowler_id").isNotNull()).groupBy(*spell, "over_no", "bowler")
+    # One shuffle by spell serves both the sums per over and those per card.
+    parts = parts.agg(*named(bowling_totals())).repartition(*spell)
+    overs = sum_again(parts, [*spell, "over_no"], bowling_totals(), names=["bowler"])
+    overs = overs.withColumn("maidens", is_maiden.cast("int"))
+    cards = sum_again(overs, spell, ["balls", "maidens", "runs", "wickets"], names=["bowler"])
+    return cards.withColumn("economy", runs_per_over("runs", "balls"))
+
+
 def _workloads(deliveries: DataFrame) -> DataFrame:
     return player_totals(deliveries, ["bowler_id", "phase"], bowling_totals(), names=["bowler"])

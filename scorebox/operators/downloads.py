@@ -7,7 +7,7 @@ from scorebox.functions.measures import named, sums
 from scorebox.operators.feeds import latest_per_key
 from scorebox.operators.ordering import rank_all, running_totals
 from scorebox.sources import documents
-from scorebox.sources.archives import fingerprint_members, is_member
+from scorebox.sources.archives import fingerprint_members, is_member, parse_members
 from scorebox.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -21,6 +21,12 @@ def list_members(archives: DataFrame) -> DataFrame:
     return members.select("archive_id", "member_no", "competition", "member_name", "match_id", "size_bytes", "sha256")
 
 
+def judge_members(archives: DataFrame) -> DataFrame:
+    """The verdict on each document of every complete zip, which shows the member that had a download refused."""
+    members = parse_members(archives).where(is_member())
+    return members.select("archive_id", "member_no", "competition", "member_name", "verdict")
+
+
 def judge_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame:
     """The ledger: each download's `verdict`, and how many `matches` and `deliveries` it holds.
 
@@ -73,7 +79,8 @@ def snapshot_diff(archives: DataFrame) -> DataFrame:
     """The documents that each complete zip added, changed or removed against its competition's previous one."""
     members = materialize(fingerprint_members(archives).select(*DOWNLOAD, "member_no", "member_name", "sha256"))
     numbered = rank_all(members.select(*DOWNLOAD).distinct(), FETCH_ORDER, by=["competition"])
-    previous = numbered.select("competition", *named(dict(place=F.col("place") + 1, previous_archive_id=F.col("archive_id"))))
+    next_place = (F.col("place") + 1).alias("place")
+    previous = numbered.select("competition", next_place, F.col("archive_id").alias("previous_archive_id"))
     steps = materialize(numbered.join(previous, ["competition", "place"], "left"))
 
     step = ["archive_id", "member_name", "competition", "previous_archive_id"]

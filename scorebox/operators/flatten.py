@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import rules
-from scorebox.functions.measures import named
+from scorebox.functions.measures import record
 from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.totals import ROLES
 from scorebox.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
@@ -37,7 +37,7 @@ def extras_and_dismissal_kinds(documents: DataFrame) -> DataFrame:
     """How often each kind of extra and of dismissal occurs per season, and whether the stored flags record it."""
 
     def entry(family: str, kind: Column, runs: Column) -> Column:
-        return F.struct(*named(dict(family=F.lit(family), kind=kind, runs=runs.cast("long"))))
+        return record(family=F.lit(family), kind=kind, runs=runs.cast("long"))
 
     extras = F.transform(F.map_entries("extras"), lambda extra: entry("extra", extra["key"], extra["value"]))
     wickets = F.transform("wickets", lambda kind: entry("wicket", kind, F.lit(None)))
@@ -60,14 +60,15 @@ def unregistered_players(documents: DataFrame) -> DataFrame:
     """
 
     def entry(name: Column, player_id: Column, appearances: Column) -> Column:
-        return F.struct(*named(dict(name=name, player_id=player_id.cast("string"), appearances=appearances)))
+        return record(name=name, player_id=player_id.cast("string"), appearances=appearances)
 
     def unregistered_entry(name: Column) -> Column:
         return entry(name, F.lit(None), F.size(F.filter("on_field", lambda other: other == name)))
 
     people = F.col("people")
     deliveries = F.flatten(F.flatten("innings.overs")["deliveries"])
-    unregistered = F.filter(F.array_distinct("on_field"), lambda name: (name != "") & ~rules.is_registered(people, name))
+    names = F.array_remove(F.array_distinct("on_field"), "")
+    unregistered = F.filter(names, lambda name: ~rules.is_registered(people, name))
     entries = _concat_present(
         F.transform(unregistered, unregistered_entry),
         F.transform(F.map_entries(people), lambda known: entry(known["key"], known["value"], F.lit(0))),
@@ -91,7 +92,7 @@ def unregistered_players(documents: DataFrame) -> DataFrame:
 def _unnest(documents: DataFrame) -> DataFrame:
     """One row per delivery with its position and its fields as written, and the document's other columns."""
     outer = [name for name in documents.columns if name != "innings"]
-    innings = documents.select(*outer, F.inline("innings")).withColumnsRenamed({"number": "innings", "team": "batting_team"})
+    innings = documents.select(*outer, F.inline("innings").alias("innings", "batting_team", "overs"))
     overs = innings.select("*", F.inline("overs")).drop("overs")
     balls = overs.select("*", F.posexplode("deliveries").alias("index", "delivery"))
     ball_in_over = (F.col("index") + 1).cast("smallint").alias("ball_in_over")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named
+from scorebox.functions.measures import named, sums
 from scorebox.operators.components import connected_components
 from scorebox.operators.skew import hot_keys, salted_join
-from scorebox.operators.totals import by_role
+from scorebox.operators.totals import by_role, stack
 from scorebox.sources.scratch import materialize
 
 # 2**14 registers give a standard error below 1%.
@@ -27,7 +27,8 @@ def player_name_history(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
     # A shared id can have any number of names, so its current one is found by an aggregate and not by a window.
     latest_first = F.struct(-F.unix_date("last_date"), "name")
-    current = names.groupBy("player_id").agg(F.min_by("name", latest_first).alias("name"), F.lit(True).alias("is_current"))
+    current = names.groupBy("player_id").agg(F.min_by("name", latest_first).alias("name"))
+    current = current.withColumn("is_current", F.lit(True))
     return names.join(current, ["player_id", "name"], "left").fillna(False, "is_current")
 
 
@@ -61,16 +62,16 @@ def distinct_players(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(known, F.xxhash64(*ids)), SKETCH_SIZE_LOG2)
 
     sketches = dict(batters=sketch("batter_id"), bowlers=sketch("bowler_id"), matchups=sketch("batter_id", "bowler_id"))
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches}
-    return (
+    per_season = (
         deliveries.groupBy("match_id", "batter_id", "bowler_id")
-        .count()
+        .agg(F.count("*").alias("deliveries"))
         .join(matches.select("match_id", "season"), "match_id")
         .groupBy("season")
-        .agg(F.sum("count").alias("deliveries"), *named(sketches))
-        .rollup("season")
-        .agg(F.sum("deliveries").alias("deliveries"), *named(estimates))
+        .agg(*sums(["deliveries"]), *named(sketches))
     )
+    overall = per_season.agg(*sums(["deliveries"]), *(F.hll_union_agg(name).alias(name) for name in sketches))
+    estimates = {name: F.hll_sketch_estimate(name) for name in sketches}
+    return stack([per_season, overall.fillna(0)]).withColumns(estimates)
 
 
 def busiest_batters(deliveries: DataFrame, min_share: float = BUSY_SHARE) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named
+from scorebox.functions.measures import named, record
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
 from scorebox.operators.aliases import with_stale_texts
 from scorebox.operators.totals import stack, sum_again
@@ -107,7 +107,7 @@ def run_checks(
     def outcome(number: int, check: Check) -> Column:
         measured = F.zeroifnull(check.measure).cast("long")
         passed = measured == 0 if check.minimum is None else measured >= check.minimum
-        return F.struct(*named(dict(check_no=F.lit(number), check_name=F.lit(check.name), measured=measured, passed=passed)))
+        return record(check_no=F.lit(number), check_name=F.lit(check.name), measured=measured, passed=passed)
 
     def measure(view: str) -> DataFrame:
         outcomes = F.array(*(outcome(number, check) for number, check in numbered if check.view == view))
@@ -123,7 +123,9 @@ def require_passed(report: DataFrame) -> None:
         raise ChecksFailed("; ".join(f"check {number}, {name}: {measured}" for number, name, measured in failed))
 
 
-def require_integrity(deliveries: DataFrame, matches: DataFrame, expected_matches: int, scope: Sequence[str] = ()) -> None:
+def require_integrity(
+    deliveries: DataFrame, matches: DataFrame, expected_matches: int, scope: Sequence[str] = ()
+) -> None:
     """Raise `LoadRefused` unless both keys are unique, every delivery has its match, and no match is lost or added.
 
     Parquet enforces none of this. `scope` names the columns within which a match id is unique, if not globally.

@@ -3,16 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named, runs_per_over, team_totals
+from scorebox.functions.measures import named, record, runs_per_over, team_totals
 from scorebox.functions.rules import holds, is_regular_innings
 from scorebox.operators.totals import stack, sum_again
 
 
 def both_sides(matches: DataFrame) -> DataFrame:
-    """Each row of a match between two different, known teams twice: with either as `team` and the other as `opponent`."""
+    """Each row of a match between two different, known teams twice: once with either as `team` against `opponent`."""
 
     def side(team: str, opponent: str) -> Column:
-        return F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"))
+        return record(team=F.col(team), opponent=F.col(opponent))
 
     fixtures = matches.where(F.col("team1") != F.col("team2"))
     return fixtures.select("*", F.inline(F.array(side("team1", "team2"), side("team2", "team1"))))

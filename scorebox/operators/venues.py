@@ -65,7 +65,8 @@ def venue_report(deliveries: DataFrame, matches: DataFrame, min_matches: int = M
 
 def par_scores(deliveries: DataFrame, matches: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Low, par and high totals per ground and innings, each within `1 / accuracy` of its true rank."""
-    totals = innings_totals(deliveries.where(is_regular_innings())).join(matches.select("match_id", "venue"), "match_id")
+    totals = innings_totals(deliveries.where(is_regular_innings()))
+    totals = totals.join(matches.select("match_id", "venue"), "match_id")
     sketched = totals.groupBy("venue", "innings").agg(
         F.count("*").alias("totals"),
         F.percentile_approx("runs", list(PAR_QUANTILES.values()), accuracy).alias("quantiles"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from scorebox.operators import batting, bowling, matchups, phases, toss, venues
 from scorebox.schemas import DELIVERIES, MATCHES
+from scorebox.session import run_together
 
 
 def publish_marts(deliveries: DataFrame, matches: DataFrame) -> list[str]:
@@ -16,22 +17,21 @@ def publish_marts(deliveries: DataFrame, matches: DataFrame) -> list[str]:
 
     Nothing is computed until a view is queried, and then a query's filters reach the stored tables.
     """
-    views = {
-        MATCHES: matches,
-        DELIVERIES: deliveries,
-        "batter_season": batting.batter_season(deliveries, matches),
-        "batter_overall": batting.batter_overall(deliveries),
-        "bowler_season": bowling.bowler_season(deliveries, matches),
-        "bowler_vs_expected": bowling.bowler_vs_expected(deliveries),
-        "matchups": matchups.matchups(deliveries),
-        "matchups_vs_baseline": matchups.matchups_vs_baseline(deliveries),
-        "phase_stats": phases.phase_stats(deliveries, matches),
-        "phase_innings_stats": phases.phase_innings_stats(deliveries),
-        "toss_impact": toss.toss_impact(matches),
-        "toss_stats": toss.toss_stats(matches),
-        "venue_stats": venues.venue_stats(deliveries, matches),
-        "chase_stats": venues.chase_stats(matches),
+    marts = {
+        "batter_season": lambda: batting.batter_season(deliveries, matches),
+        "batter_overall": lambda: batting.batter_overall(deliveries),
+        "bowler_season": lambda: bowling.bowler_season(deliveries, matches),
+        "bowler_vs_expected": lambda: bowling.bowler_vs_expected(deliveries),
+        "matchups": lambda: matchups.matchups(deliveries),
+        "matchups_vs_baseline": lambda: matchups.matchups_vs_baseline(deliveries),
+        "phase_stats": lambda: phases.phase_stats(deliveries, matches),
+        "phase_innings_stats": lambda: phases.phase_innings_stats(deliveries),
+        "toss_impact": lambda: toss.toss_impact(matches),
+        "toss_stats": lambda: toss.toss_stats(matches),
+        "venue_stats": lambda: venues.venue_stats(deliveries, matches),
+        "chase_stats": lambda: venues.chase_stats(matches),
     }
+    views = {MATCHES: matches, DELIVERIES: deliveries, **run_together(deliveries.sparkSession, marts)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

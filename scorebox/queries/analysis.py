@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.operators import batting, innings, leaderboards, players, teams, venues
-from scorebox.queries.sql import FACED, WITH_MATCH, ratio, states, total
+from scorebox.operators import batting, bowling, innings, leaderboards, players, teams, venues
+from scorebox.queries.sql import FACED, RUN_RATE, WITH_MATCH, ratio, states, total
 from scorebox.sources.dataset import Dataset
 
 
@@ -22,6 +22,22 @@ FROM raw_deliveries WHERE batter_id IS NOT NULL GROUP BY match_id, innings, batt
 """
 
 
+def bowling_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """The bowling card of every innings: balls, maidens, runs, wickets and economy."""
+    return bowling.bowling_scorecards(Dataset(spark, folder).deliveries)
+
+
+BOWLING_SCORECARDS_SQL = f"""
+SELECT match_id, innings, bowler_id, min(bowler) AS bowler, {total("is_legal")} AS balls,
+       count(DISTINCT over_no) FILTER (in_maiden) AS maidens, {total("runs_total")} AS runs,
+       {total("is_bowler_wicket")} AS wickets, {RUN_RATE} AS economy
+FROM (
+    SELECT *, sum(is_legal) OVER own_over >= 6 AND sum(runs_total) OVER own_over = 0 AS in_maiden
+    FROM raw_deliveries WINDOW own_over AS (PARTITION BY match_id, innings, over_no, bowler_id)
+) WHERE bowler_id IS NOT NULL GROUP BY ALL
+"""
+
+
 def wicket_stands(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that each stand added, and the score at each fall of a wicket."""
     return innings.wicket_stands(Dataset(spark, folder).deliveries)
@@ -110,7 +126,9 @@ TEAM_SEASON_TABLE_SQL = f"""
 SELECT season, team, count(DISTINCT match_id) AS played, count(DISTINCT match_id) FILTER (winner = team) AS won,
        count(DISTINCT match_id) FILTER (winner = opponent) AS lost, played - won - lost AS undecided,
        {_RATE_OF.format("team")} AS run_rate_for, {_RATE_OF.format("opponent")} AS run_rate_against
-FROM (SELECT *, unnest([team1, team2]) AS team, unnest([team2, team1]) AS opponent FROM raw_matches WHERE team1 <> team2)
+FROM (
+    SELECT *, unnest([team1, team2]) AS team, unnest([team2, team1]) AS opponent FROM raw_matches WHERE team1 <> team2
+)
 LEFT JOIN (FROM raw_deliveries WHERE innings BETWEEN 1 AND 2) USING (match_id) GROUP BY season, team
 """
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox import schemas
-from scorebox.operators import audits, quality
+from scorebox.operators import audits, feeds, quality
 from scorebox.operators.totals import stack
-from scorebox.queries.sql import total
+from scorebox.queries.sql import MERGED_FEEDS, total
 from scorebox.sources.dataset import Dataset
 
 # Table, name of the key, its columns.
@@ -72,10 +72,12 @@ OVERLONG_INNINGS_SQL = _overlong_innings_sql("raw_deliveries")
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Which candidate keys of the incoming and the stored tables repeat, and how often."""
     data = Dataset(spark, folder)
-    return stack(
-        audits.key_repeats(data.table(table), key).select(F.lit(table).alias("table_name"), F.lit(name).alias("key_name"), "*")
-        for table, name, key in CANDIDATE_KEYS
-    )
+
+    def repeats(table: str, name: str, key: list[str]) -> DataFrame:
+        labels = F.lit(table).alias("table_name"), F.lit(name).alias("key_name")
+        return audits.key_repeats(data.table(table), key).select(*labels, "*")
+
+    return stack(repeats(*candidate) for candidate in CANDIDATE_KEYS)
 
 
 KEY_REPEATS_SQL = "UNION ALL".join(
@@ -177,3 +179,44 @@ FROM raw_matches AS m
 LEFT JOIN sides AS a ON a.match_id = m.match_id AND a.innings = 1
 LEFT JOIN sides AS b ON b.match_id = m.match_id AND b.innings = 2
 """
+
+
+def check_delivery_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a merge: whether any delivery would contradict itself once the feed is applied."""
+    return audits.contradictory_deliveries(_as_fed(Dataset(spark, folder)))
+
+
+DELIVERY_RULES_SQL = f"WITH {MERGED_FEEDS}" + "UNION ALL".join(
+    f"""
+SELECT '{rule}' AS rule, count(*) AS deliveries, count(DISTINCT match_id) AS matches, count(*) = 0 AS passed
+FROM merged_deliveries WHERE NOT ({demand})
+"""
+    for rule, demand in {
+        "phase_fits_over": "phase = if(over_no >= 15, 'death', if(over_no >= 6, 'middle', 'powerplay'))",
+        "legal_unless_wide_or_no_ball": "(is_legal = 1) = (is_wide <> 1 AND is_noball <> 1)",
+        "bowler_wicket_is_wicket": "is_bowler_wicket <> 1 OR is_wicket = 1",
+        "total_includes_batter_runs": "runs_batter BETWEEN 0 AND runs_total",
+        "no_batter_runs_off_wide": "is_wide <> 1 OR runs_batter = 0",
+    }.items()
+)
+
+
+def check_missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Before a merge: the innings that would have holes in their numbering once the feed is applied."""
+    return audits.missing_deliveries(_as_fed(Dataset(spark, folder)))
+
+
+MISSING_DELIVERIES_SQL = f"""
+WITH {MERGED_FEEDS}, gaps AS (
+    SELECT match_id, innings, over_no, ball_in_over - 1 - lag(ball_in_over, 1, 0) OVER this_over AS skipped
+    FROM merged_deliveries WINDOW this_over AS (PARTITION BY match_id, innings, over_no ORDER BY ball_in_over)
+)
+SELECT match_id, innings, max(over_no) + 1 - count(DISTINCT over_no) AS missing_overs,
+       {total("skipped")} AS missing_balls
+FROM gaps GROUP BY match_id, innings HAVING missing_overs > 0 OR missing_balls > 0
+"""
+
+
+def _as_fed(data: Dataset) -> DataFrame:
+    words = feeds.last_words(data.delivery_feed, schemas.DELIVERY_KEY)
+    return feeds.overlay(data.deliveries, words, schemas.DELIVERY_KEY)

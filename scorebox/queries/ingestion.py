@@ -96,6 +96,11 @@ def read_archive_members(spark: SparkSession, folder: str) -> DataFrame:
     return downloads.list_members(Dataset(spark, folder).archives)
 
 
+def validate_archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on every document inside the downloaded zips."""
+    return downloads.judge_members(Dataset(spark, folder).archives)
+
+
 def archive_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that each weekly download added, changed or removed."""
     return downloads.snapshot_diff(Dataset(spark, folder).archives)

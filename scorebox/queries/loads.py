@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.operators import inventory
 from scorebox.operators.downloads import served_downloads, service_history
+from scorebox.operators.skew import hot_keys, salted_join
 from scorebox.plans import refresh, retention
 from scorebox.plans.reload import LEDGER, reload_archives, reload_files
 from scorebox.queries.checks import check_report_sql
@@ -24,7 +25,8 @@ def load_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     tables = reload_files(current_files(data.match_files), TableStore.temporary(spark), data.aliases)
     stored = inventory.match_inventory(tables.table(DELIVERIES), tables.table(MATCHES))
-    return stored.select("match_id", "match_date", "season", "venue", "winner", "deliveries", "legal_balls", "runs", "wickets")
+    totals = ("deliveries", "legal_balls", "runs", "wickets")
+    return stored.select("match_id", "match_date", "season", "venue", "winner", *totals)
 
 
 LOADED_MATCHES_SQL = f"""
@@ -53,8 +55,10 @@ def load_match_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Load each competition from its newest download without a fault, and total each stored match."""
     data = Dataset(spark, folder)
     tables = reload_archives(data.archives, TableStore.temporary(spark), data.aliases)
-    stored = inventory.match_inventory(tables.table(DELIVERIES), tables.table(MATCHES), ["competition", "match_id"])
-    served = stored.join(served_downloads(tables.table(LEDGER)).select("competition", "archive_id"), "competition")
+    matches = tables.table(MATCHES)
+    stored = inventory.match_inventory(tables.table(DELIVERIES), matches, ["competition", "match_id"])
+    sources = served_downloads(tables.table(LEDGER)).select("competition", "archive_id")
+    served = salted_join(stored, sources, ["competition"], hot_keys(matches, "competition"), spread_by=["match_id"])
     return served.select("competition", "match_id", "archive_id", "season", "venue", "deliveries", "runs")
 
 

@@ -51,6 +51,17 @@ delivery_words AS (
     SELECT * FROM delivery_words WHERE NOT is_retracted
 )"""
 
+# The common tables `merged_deliveries` and `merged_matches`: the stored tables as the last words leave them.
+MERGED_FEEDS = f"""{LAST_WORDS}, merged_deliveries AS (
+    SELECT *, NULL::BIGINT AS message_id FROM raw_deliveries ANTI JOIN delivery_words USING ({DELIVERY_KEY})
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (received_at, is_retracted, bowled_at) FROM live_deliveries
+), merged_matches AS (
+    SELECT *, NULL::BIGINT AS message_id FROM raw_matches ANTI JOIN match_words USING (match_id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (received_at, is_retracted) FROM match_words WHERE NOT is_retracted
+)"""
+
 # The common tables `judged_files`, every match file with its verdict, and `file_balls`, their deliveries as JSON.
 JUDGED_FILES = """
 candidates AS (
@@ -135,7 +146,8 @@ def _flattened(documents: str) -> str:
            json_exists(ball, '$.extras.noballs')::SMALLINT AS is_noball,
            (is_wide + is_noball = 0)::SMALLINT AS is_legal,
            json_exists(ball, '$.wickets[0]')::SMALLINT AS is_wicket,
-           (NOT list_has_all({UNCREDITED}, json_extract_string(ball, '$.wickets[*].kind')))::SMALLINT AS is_bowler_wicket
+           (NOT list_has_all({UNCREDITED}, json_extract_string(ball, '$.wickets[*].kind')))::SMALLINT
+               AS is_bowler_wicket
     FROM file_balls JOIN documents USING (file_id)
 )"""
 

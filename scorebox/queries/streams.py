@@ -60,7 +60,8 @@ FROM (
 def stream_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts on live innings that no later message has cleared."""
     data, store = Dataset(spark, folder), TableStore.temporary(spark)
-    return monitoring.quality_alerts(data.stream(DELIVERY_FEED), data.stream(MATCH_FEED), data.matches, store).catch_up()
+    feeds = data.stream(DELIVERY_FEED), data.stream(MATCH_FEED)
+    return monitoring.quality_alerts(*feeds, data.matches, store).catch_up()
 
 
 OPEN_ALERTS_SQL = f"""
@@ -100,7 +101,7 @@ def stream_play_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 PLAY_SESSIONS_SQL = f"""
 WITH {LAST_WORDS}, paused AS (
-    SELECT *, bowled_at > lag(bowled_at) OVER (PARTITION BY match_id ORDER BY bowled_at) + INTERVAL 600 SECONDS AS resumes
+    SELECT *, bowled_at - lag(bowled_at) OVER (PARTITION BY match_id ORDER BY bowled_at) > to_seconds(600) AS resumes
     FROM live_deliveries WHERE bowled_at IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY match_id ORDER BY bowled_at) AS session FROM paused
@@ -134,7 +135,8 @@ FROM live_deliveries GROUP BY batter_id, bowler_id
 def stream_venue_phase_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Live run rates per ground and phase, from both feeds together."""
     data, store = Dataset(spark, folder), TableStore.temporary(spark)
-    job = running_totals.live_venue_phase_rates(data.stream(DELIVERY_FEED), data.stream(MATCH_FEED), data.aliases, store)
+    feeds = data.stream(DELIVERY_FEED), data.stream(MATCH_FEED)
+    job = running_totals.live_venue_phase_rates(*feeds, data.aliases, store)
     return job.catch_up().drop("deliveries")
 
 

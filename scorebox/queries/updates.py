@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebox.operators.inventory import match_inventory
 from scorebox.plans import batting_mart, merge
-from scorebox.queries.sql import CURRENT_DOCUMENTS, DELIVERY_KEY, FACED, LAST_WORDS, ratio, total
+from scorebox.queries.sql import CURRENT_DOCUMENTS, FACED, MERGED_FEEDS, ratio, total
 from scorebox.schemas import DELIVERIES, MATCH_COLUMNS, MATCHES
 from scorebox.sources.dataset import Dataset
 from scorebox.sources.landing import current_files
@@ -43,17 +43,7 @@ def merge_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_delivery_feed(data.delivery_feed, TableStore.temporary(spark), data.deliveries).table(DELIVERIES)
 
 
-_MERGED = f"""{LAST_WORDS}, merged_deliveries AS (
-    SELECT *, NULL::BIGINT AS message_id FROM raw_deliveries ANTI JOIN delivery_words USING ({DELIVERY_KEY})
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (received_at, is_retracted, bowled_at) FROM live_deliveries
-), merged_matches AS (
-    SELECT *, NULL::BIGINT AS message_id FROM raw_matches ANTI JOIN match_words USING (match_id)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (received_at, is_retracted) FROM match_words WHERE NOT is_retracted
-)"""
-
-MERGED_DELIVERIES_SQL = f"WITH {_MERGED} SELECT * FROM merged_deliveries"
+MERGED_DELIVERIES_SQL = f"WITH {MERGED_FEEDS} SELECT * FROM merged_deliveries"
 
 
 def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +56,7 @@ def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGED_MATCHES_SQL = f"""
-WITH {_MERGED}
+WITH {MERGED_FEEDS}
 SELECT m.*, (SELECT count(*) FROM raw_deliveries AS d WHERE d.match_id = m.match_id) AS deliveries
 FROM merged_matches AS m
 """
@@ -89,7 +79,7 @@ _BATTING = f"""
 """
 
 REFRESHED_BATTING_SQL = f"""
-WITH {_MERGED}, built AS ({_BATTING.format("raw")}), rebuilt AS ({_BATTING.format("merged")})
+WITH {MERGED_FEEDS}, built AS ({_BATTING.format("raw")}), rebuilt AS ({_BATTING.format("merged")})
 SELECT rebuilt.*,
        CASE WHEN built.season IS NULL THEN 'added' WHEN built IS DISTINCT FROM rebuilt THEN 'updated' ELSE 'same' END
            AS change

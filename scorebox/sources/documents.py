@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorebox.functions.measures import named
+from scorebox.functions.measures import record
 from scorebox.functions.rules import holds, season_of
 from scorebox.schemas import TEXT, struct
 
@@ -91,19 +91,19 @@ def _parsing_steps(text: str) -> tuple[dict[str, Column], ...]:
 
 
 def _shaped(json: Column, text: Column) -> Column:
-    stands_alone = (F.try_variant_get(json, "$[1]", "string") == _END_MARK) & _at(json, "$[2]").isNull()
-    strict = F.when(stands_alone, F.try_variant_get(json, "$[0]", DOCUMENT_SCHEMA.simpleString()))
+    """The document in its declared shape; null unless the text is exactly one JSON object."""
+    is_marked = F.try_variant_get(json, "$[1]", "string") == _END_MARK
+    stands_alone = is_marked & F.try_variant_get(json, "$[2]", "variant").isNull()
+    shaped = F.when(stands_alone, F.try_variant_get(json, "$[0]", DOCUMENT_SCHEMA.simpleString()))
     # An object that repeats a key is legal JSON but no VARIANT, so a text that failed gets a second opinion.
-    is_one_object = text.rlike(r"\A\s*\{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
-    return F.when(json.isNotNull(), strict).when(is_one_object, F.from_json(text, DOCUMENT_SCHEMA))
+    return F.when(json.isNotNull(), shaped).when(_is_one_object(text), F.from_json(text, DOCUMENT_SCHEMA))
 
 
-def _at(json: Column, path: str) -> Column:
-    return F.try_variant_get(json, path, "variant")
-
-
-def _record(**fields: Column) -> Column:
-    return F.struct(*named(fields))
+def _is_one_object(text: Column) -> Column:
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    skimmed = F.from_json(F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}')), "reached boolean", strictly)
+    return text.rlike(r"\A\s*\{") & is_one_value & skimmed["reached"]
 
 
 def _typed(scalar: Column, json_type: str, sql_type: str) -> Column:
@@ -120,7 +120,7 @@ def _smallint(scalar: Column) -> Column:
 
 def _info(info: Column) -> Column:
     first_date = _text(F.get(info["dates"], 0))
-    return _record(
+    return record(
         match_date=F.when(first_date.rlike(_ISO_DATE), first_date.try_cast("date")),
         venue=info["venue"],
         city=info["city"],
@@ -134,7 +134,7 @@ def _info(info: Column) -> Column:
 
 
 def _delivery(delivery: Column) -> Column:
-    return _record(
+    return record(
         batter=_text(delivery["batter"]),
         bowler=_text(delivery["bowler"]),
         runs_batter=_smallint(delivery["runs"]["batter"]),
@@ -145,7 +145,7 @@ def _delivery(delivery: Column) -> Column:
 
 
 def _over(over: Column) -> Column:
-    return _record(over_no=_smallint(over["over"]), deliveries=F.transform(over["deliveries"], _delivery))
+    return record(over_no=_smallint(over["over"]), deliveries=F.transform(over["deliveries"], _delivery))
 
 
 def _played_innings(all_innings: Column) -> Column:
@@ -153,7 +153,7 @@ def _played_innings(all_innings: Column) -> Column:
         is_super_over = holds(_typed(innings["super_over"], "BOOLEAN", "boolean"))
         number = (index + 1).try_cast("smallint")
         overs = F.transform(innings["overs"], _over)
-        return F.when(~is_super_over, _record(number=number, team=_text(innings["team"]), overs=overs))
+        return F.when(~is_super_over, record(number=number, team=_text(innings["team"]), overs=overs))
 
     return F.filter(F.transform(all_innings, unless_super_over), lambda innings: innings.isNotNull())
 

@@ -17,6 +17,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -22,7 +22,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def _application_folder(context: SparkContext, shared_folder: str | None) -> str:
     parent = shared_folder or context.getCheckpointDir()
     if not parent:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         parent = tempfile.gettempdir()
     folder = f"{parent.rstrip('/')}/scorebox-{uuid.uuid4().hex}"

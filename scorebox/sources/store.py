@@ -11,13 +11,14 @@ started with. One job at a time may write to a store.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,13 +26,17 @@ from scorebox.session import run_together
 from scorebox.sources.filesystem import FileSystem
 from scorebox.sources.scratch import Workspace, scratch_path
 
+SMALL_FILE_BYTES = 8 << 20
+MAX_PUSHED_KEYS = 200
+_PART_NAME = re.compile(r"v(\d+)-[0-9a-f]{32}")
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published a version after this change began."""
 
 
 class Revision(NamedTuple):
-    """The rows of some keys before and after a change."""
+    """The rows of some keys before and after a change. `before` can be read only until the change ends."""
 
     before: DataFrame
     after: DataFrame
@@ -58,6 +63,14 @@ class Snapshot:
             raise KeyError(f"no table {name!r} has been published in {self.root}")
         return self._read(name, self._tables[name]["paths"])
 
+    def files(self, name: str) -> set[str]:
+        """A table's data files, each as `<part>/<file>`."""
+        return {"/".join(path.split("/")[-2:]) for path in self.table(name).inputFiles()}
+
+    def parts(self) -> set[str]:
+        """The names of the folders that hold the data files of any table."""
+        return {path.partition("/")[0] for table in self._tables.values() for path in table["paths"]}
+
     def _read(self, name: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
         return reader.parquet(*(f"{self.root}/{name}/{path}" for path in paths))
@@ -109,26 +122,37 @@ class Change(Snapshot):
         if name not in self and initial is None:
             return Revision(rows.limit(0), self.append(name, combine(rows.limit(0), rows)))
 
-        wanted = self.workspace.materialize(keys.distinct().toDF(*(f"_key_{key}" for key in keys.columns)))
-        agrees = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys.columns]
-        untouched, affected = self._locate(name, wanted, agrees) if name in self else ([], initial)
-        old, others = (affected.join(wanted, agrees, how) for how in ("left_semi", "left_anti"))
+        keys = self.workspace.materialize(keys.distinct())
+        untouched, affected = self._locate(name, keys) if name in self else ([], initial)
+        old, others = _join_keys(affected, keys, "left_semi"), _join_keys(affected, keys, "left_anti")
         new = combine(old, rows)
         writes = {"others": partial(self._write, name, others), "new": partial(self._write, name, new)}
         parts = run_together(self.spark, writes)
         self._record(name, others.unionByName(new, allowMissingColumns=True).schema, [*untouched, *parts.values()])
         return Revision(old, self._read(name, [parts["new"]]))
 
+    def compact(self) -> None:
+        """Gather the small files that many changes leave behind into fewer. No row changes."""
+        for name in self:
+            table = self.table(name)
+            sizes = dict(table.select(_file_name(), "_metadata.file_size").distinct().collect())
+            small = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
+            gathered = self._read(name, small).coalesce(1 + sum(map(sizes.get, small)) // (4 * SMALL_FILE_BYTES))
+            self._record(name, table.schema, [*sorted(sizes.keys() - small), self._write(name, gathered)])
+
     def to_json(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
-    def _locate(self, name: str, wanted: DataFrame, agrees: list) -> tuple[list[str], DataFrame]:
-        """The files that hold none of the wanted keys, and the rows of all others. Reads the key columns only."""
-        rows = self.table(name).withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
-        marked = rows.join(wanted.withColumn("_wanted", F.lit(True)), agrees, "left")
-        hits_per_file = marked.groupBy("_file").agg(F.count("_wanted")).collect()
-        untouched = sorted(file for file, hits in hits_per_file if not hits)
-        return untouched, self._read(name, [file for file, hits in hits_per_file if hits])
+    def _locate(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
+        """The files that hold none of the keys, and the rows of all other files. Reads the key columns only."""
+        rows = self.table(name).select(*keys.columns, _file_name().alias("_file"))
+        leading = keys.columns[0]
+        values = [value for (value,) in keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(values) <= MAX_PUSHED_KEYS:
+            # As a filter, a short list lets Parquet skip most of the table by its statistics and dictionaries.
+            rows = rows.where(F.col(leading).isin(values) | F.col(leading).isNull())
+        touched = [file for (file,) in _join_keys(rows, keys, "left_semi").select("_file").distinct().collect()]
+        return sorted(self.files(name).difference(touched)), self._read(name, touched)
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"v{self.version}-{uuid.uuid4().hex}"
@@ -180,6 +204,20 @@ class TableStore:
                 self._discard([*change.written, draft])
                 raise ConcurrentChange(f"version {change.version} of {self.root} was published by another job")
 
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The data folders that none of the last `versions_kept` versions reads, and that no job can be writing."""
+        if versions_kept < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self._newest_version()
+        versions = range(newest, max(newest - versions_kept, 0), -1)
+        used = {part for version in versions for part in self.snapshot(version).parts()}
+        return sorted(
+            f"{self.root}/{name}/{part}"
+            for name in self._files.names_in(self.root)
+            for part in self._files.names_in(f"{self.root}/{name}")
+            if part not in used and (written_for := _PART_NAME.fullmatch(part)) and int(written_for[1]) <= newest
+        )
+
     def _discard(self, own_paths: list[str]) -> None:
         for path in own_paths:
             self._files.remove(path)
@@ -196,3 +234,12 @@ class TableStore:
             else:
                 step //= 2
         return newest
+
+
+def _file_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    agreement = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys.columns]
+    return rows.join(keys.toDF(*(f"_key_{key}" for key in keys.columns)), agreement, how)

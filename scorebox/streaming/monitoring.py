@@ -30,7 +30,8 @@ def feed_lag(feed: DataFrame, store: TableStore, length: str = "60 minutes", eve
     counts = dict(messages=F.count("*"), retractions=F.count_if("is_retracted"), late_messages=F.count_if(is_late()))
 
     def add(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.unionByName(new).groupBy("window_start").agg(*sums(counts), F.max("max_lag_seconds").alias("max_lag_seconds"))
+        longest_lag = F.max("max_lag_seconds").alias("max_lag_seconds")
+        return old.unionByName(new).groupBy("window_start").agg(*sums(counts), longest_lag)
 
     def apply_batch(change: Change, messages: DataFrame) -> None:
         timed = messages.where(F.col("bowled_at").isNotNull())

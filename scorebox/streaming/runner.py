@@ -1,8 +1,8 @@
 """Running a stream into a table store.
 
 Corrections can come at any time, so no watermark could ever release state. The jobs therefore keep their state in the
-store's tables and not on the executors. Each micro-batch publishes state and result as one version, and applying a batch
-twice changes nothing, so a restart from the checkpoint neither loses nor doubles anything.
+store's tables and not on the executors. Each micro-batch publishes state and result as one version, and applying a
+batch twice changes nothing, so a restart from the checkpoint neither loses nor doubles anything.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from scorebox.operators.totals import stack
 from scorebox.sources.store import Change, TableStore
 
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -46,10 +48,12 @@ class StreamJob:
             if owner != self.result:
                 raise ValueError(f"{self.store.root} belongs to the stream that keeps {owner!r}")
             self.apply_batch(change, batch)
+            if change.version % BATCHES_PER_COMPACTION == 0:
+                change.compact()
 
 
 def interleave(**streams: DataFrame) -> DataFrame:
-    """Several streams as one, with a single checkpoint. Each row has its own stream's column set, and the others null."""
+    """Several streams as one, with a single checkpoint. Each row is a struct in the column of its stream."""
     return stack(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 

@@ -41,7 +41,7 @@ def live_venue_phase_rates(
         return in_force(delivery_words).join(in_force(match_words).select("match_id", "venue"), "match_id")
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        # Aliases are applied before a message is recorded, so that a later change of the list cannot unbalance the totals.
+        # Messages are recorded with the alias applied, so that a later change of the list cannot unbalance the totals.
         words = record_both_feeds(change, strand(batch, "delivery"), apply_aliases(strand(batch, "match"), aliases))
         deliveries = each_side(at_venues, words.deliveries, words.matches)
         rates = {"run_rate": runs_per_over("runs", "legal_balls")}
@@ -65,7 +65,8 @@ def live_runs_saved(feed: DataFrame, deliveries: DataFrame, store: TableStore) -
         )
         totals = sum_again(at_league_rates(after, change.table(_LEAGUE)), ["bowler_id"], ["balls", "runs", "par_runs"])
         par = F.col("par_runs")
-        figures = totals.withColumns({"expected": par.cast("double"), "runs_saved": round_half_up(par - F.col("runs"), 1)})
+        saved = round_half_up(par - F.col("runs"), 1)
+        figures = totals.withColumns({"expected": par.cast("double"), "runs_saved": saved})
         change.replace(RUNS_SAVED, before.select("bowler_id").union(after.select("bowler_id")), figures.drop(par))
 
     return StreamJob(feed, store, apply_batch, RUNS_SAVED)

@@ -90,7 +90,8 @@ def _timed(random: Random, messages: list[dict]) -> list[dict]:
     times = {}
     for message_id in sorted({row["message_id"] for row in messages}):
         bowled, lag = 300 * random.randrange(400), random.choice([-3.25, 1.5, 600, 600.000001, 90000])
-        times[message_id] = dict(bowled_at=make.at(bowled) if message_id % 9 else None, received_at=make.at(bowled + lag))
+        bowled_at = make.at(bowled) if message_id % 9 else None
+        times[message_id] = dict(bowled_at=bowled_at, received_at=make.at(bowled + lag))
     return [{**row, **times[row["message_id"]]} for row in messages]
 
 
@@ -104,7 +105,8 @@ def _document(random: Random) -> str:
         return make.ball(random.randrange(7), 7, *random.choices(names, k=2), extras=extras, wickets=wickets)
 
     def innings() -> dict:
-        overs = {no: [ball() for _ in range(random.randrange(8))] for no in random.sample(range(20), random.randrange(5))}
+        numbers = random.sample(range(20), random.randrange(5))
+        overs = {number: [ball() for _ in range(random.randrange(8))] for number in numbers}
         return {"super_over": True} if random.random() < 0.15 else make.innings(overs, random.choice(["Reds", ""]))
 
     text = make.document(
@@ -115,14 +117,16 @@ def _document(random: Random) -> str:
         outcome=random.choice([{"result": "tie"}, {"winner": "Reds"}, {"winner": ""}]),
         registry={"people": {name: random.choice(["p1", name.lower(), ""]) for name in random.sample(names, 3)}},
     )
-    damaged = [text[:-9], None, "", "[]", text.replace('"total": 7', '"total": "7"'), text.replace('"over": 1', '"over": ')]
-    return random.choice(damaged) if random.random() < 0.2 else json.dumps(json.loads(text), indent=random.choice([None, 1]))
+    mistyped, renumbered = text.replace('"total": 7', '"total": "7"'), text.replace('"over": 1', '"over": ')
+    if random.random() < 0.2:
+        return random.choice([text[:-9], None, "", "[]", mistyped, renumbered])
+    return json.dumps(json.loads(text), indent=random.choice([None, 1]))
 
 
 def _arrivals(random: Random) -> list[dict]:
     paths = [f"{name}.json" for name in ["orphan", "empty", "1.v2", *range(30, 50)]]
     paths += ["drafts/31.json", "32.JSON", "33.json.tmp", "notes.txt"]
-    return [make.arrival(file_id, random.choice(paths), _document(random), random.randrange(4)) for file_id in range(70)]
+    return [make.arrival(number, random.choice(paths), _document(random), random.randrange(4)) for number in range(70)]
 
 
 def _downloads(random: Random) -> list[dict]:

@@ -119,3 +119,11 @@ def write_dataset(folder, **tables: list[dict]) -> str:
 
 def read_rows(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
+def write_files(folder, files: dict[str, str | bytes]) -> str:
+    for name, content in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)

@@ -1,6 +1,7 @@
 """Comparing Spark's results with DuckDB's."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,19 +17,18 @@ def duckdb_over(folder) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder) -> None:
+def run_sql(sql: str, folder) -> pa.Table:
     with duckdb_over(folder) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows; doubles may differ by the noise of summing."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
@@ -46,7 +46,10 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def in_order(rows: Iterable) -> list[tuple]:
+    """Rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, nulls first."""
-    rows = [tuple(row) for row in result.select(*(columns or ["*"])).collect()]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return in_order(result.select(*(columns or ["*"])).collect())
