@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named
 from scorebox.functions.rules import is_legal_ball
-from scorebox.models.features import Holdout, with_season
+from scorebox.models.features import Holdout
+from scorebox.operators.seasons import with_season
 from scorebox.operators.totals import season_totals
 from scorebox.schemas import DELIVERY_KEY
 from scorebox.sources.scratch import materialize

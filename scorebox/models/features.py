@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.rules import is_legal_ball
-from scorebox.operators.innings import earlier_in_innings
+from scorebox.operators.innings import with_earlier_sums
 from scorebox.schemas import DELIVERY_KEY
 
 PROGRESS = ["wickets_down", "balls_before"]
@@ -31,21 +31,16 @@ class Holdout:
         return F.col("season") == self.test_season
 
 
-def with_season(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The deliveries that have a match row, with its `season`."""
-    return deliveries.join(matches.select("match_id", "season"), "match_id")
-
-
-def legal_balls(deliveries: DataFrame) -> DataFrame:
-    """The legal balls with `wickets_down` and `balls_before`.
+def legal_balls(deliveries: DataFrame, per_match: DataFrame | None = None, **also_summed: str) -> DataFrame:
+    """The legal balls with `wickets_down` and `balls_before`. The arguments are those of `with_earlier_sums`.
 
     The state is taken before illegal deliveries are dropped, so a wicket on a wide counts for the balls after it.
     """
-    progress = {"wickets_down": earlier_in_innings("is_wicket"), "balls_before": earlier_in_innings("is_legal")}
-    return deliveries.withColumns(progress).where(is_legal_ball())
+    summed = dict(wickets_down="is_wicket", balls_before="is_legal", **also_summed)
+    return with_earlier_sums(deliveries, per_match, **summed).where(is_legal_ball())
 
 
 def ball_features(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The input of the expected-runs model. The join comes first, so that the window can use its shuffle."""
-    balls = legal_balls(with_season(deliveries, matches))
+    """The input of the expected-runs model: the legal balls that have a match row, with their state and season."""
+    balls = legal_balls(deliveries, matches.select("match_id", "season"))
     return balls.select(*DELIVERY_KEY, *PROGRESS, "season", "runs_batter", "runs_total")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ class Predictor:
     @classmethod
     def fit(cls, estimator: Estimator, features: Sequence[str], training: DataFrame) -> "Predictor":
         """Fit the estimator, if there is anything to learn from."""
-        if training.isEmpty():
-            return cls(None)
         enable_checkpoints(training.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        return cls(Pipeline(stages=[assembler, estimator]).fit(training))
+        # A fit runs many short jobs, each of which would otherwise ship the whole lineage with its tasks.
+        assembled = assembler.transform(training).checkpoint()
+        return cls(None if assembled.isEmpty() else PipelineModel([assembler, estimator.fit(assembled)]))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         if self.model is None:

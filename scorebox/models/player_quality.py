@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.measures import named
 from scorebox.functions.rules import is_legal_ball
 from scorebox.models.baselines import moments, with_baselines
-from scorebox.models.features import PROGRESS, STATE, Holdout, legal_balls, with_season
+from scorebox.models.features import PROGRESS, STATE, Holdout, legal_balls
 from scorebox.models.fitted import Predictor
 from scorebox.operators.skew import hot_keys, salted_join
 from scorebox.operators.totals import season_totals
@@ -43,7 +43,7 @@ def predict_with_quality(deliveries: DataFrame, matches: DataFrame, holdout: Hol
     grades = _grades()
 
     def graded_balls(seasons: Column) -> DataFrame:
-        balls = legal_balls(with_season(deliveries, matches.where(seasons)))
+        balls = legal_balls(deliveries, matches.where(seasons).select("match_id", "season"))
         for player, rates in rates_by_id_column.items():
             hot = hot_keys(rates, player, weight="balls")
             balls = salted_join(balls, rates.drop("balls"), [player, "season"], hot, DELIVERY_KEY, "left")

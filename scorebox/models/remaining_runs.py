@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import record, sums
 from scorebox.functions.rules import is_legal_ball
-from scorebox.operators.innings import earlier_in_innings
+from scorebox.operators.innings import with_earlier_sums
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import Workspace, materialize
 
@@ -19,18 +19,20 @@ def observed_moves(deliveries: DataFrame) -> DataFrame:
 
     Runs off illegal deliveries go to the legal ball before them.
     """
-    progress = {
-        "balls_before": earlier_in_innings("is_legal") + F.col("is_legal") - 1,
-        "wickets_down": F.when(is_legal_ball(), earlier_in_innings("is_wicket")),
-    }
-    next_wickets = F.lead("wickets_down").over(Window.partitionBy(*INNINGS_KEY).orderBy("balls_before"))
+    # Every delivery reports its runs to the last legal ball. A legal ball also reports its wickets to its predecessor.
+    wickets = F.when(is_legal_ball(), F.col("wickets_down"))
+    ball, unknown = F.col("balls_before") + F.col("is_legal") - 1, F.lit(None)
+    reports = F.array(
+        record(balls_before=ball, wickets_down=wickets, next_wickets=unknown, runs=F.col("runs_total")),
+        record(balls_before=ball - 1, wickets_down=unknown, next_wickets=wickets, runs=unknown),
+    )
     next_state = record(balls_before=F.col("balls_before") + 1, wickets_down=F.col("next_wickets"))
     return (
-        deliveries.withColumns(progress)
+        with_earlier_sums(deliveries, balls_before="is_legal", wickets_down="is_wicket")
+        .select(*INNINGS_KEY, F.inline(reports))
         .where(F.col("balls_before") >= 0)
         .groupBy(*INNINGS_KEY, "balls_before")
-        .agg(F.max("wickets_down").alias("wickets_down"), F.sum("runs_total").alias("runs"))
-        .withColumn("next_wickets", next_wickets)
+        .agg(*(F.max(name).alias(name) for name in ("wickets_down", "next_wickets")), *sums(["runs"]))
         .groupBy("balls_before", "wickets_down", "next_wickets")
         .agg(F.count("*").alias("balls"), *sums(["runs"]))
         .select(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from scorebox.functions.rules import BALLS_PER_INNINGS, WICKETS_PER_INNINGS, holds, is_decided
 from scorebox.models.features import PROGRESS, Holdout, legal_balls
 from scorebox.models.fitted import Predictor
-from scorebox.operators.innings import earlier_in_innings
 from scorebox.schemas import DELIVERY_KEY
 from scorebox.sources.scratch import materialize
 
@@ -22,10 +21,10 @@ def chase_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         .agg((F.sum("runs_total") + 1).alias("target"))
         .join(matches.where(is_decided()).select("match_id", "winner"), "match_id")
     )
-    chases = deliveries.where(F.col("innings") == 2).join(targets, "match_id")
-    chases = chases.withColumn("runs_needed", (F.col("target") - earlier_in_innings("runs_total")).cast("int"))
+    balls = legal_balls(deliveries.where(F.col("innings") == 2), targets, runs_before="runs_total")
+    runs_needed = (F.col("target") - F.col("runs_before")).cast("int")
     won = holds(F.col("batting_team") == F.col("winner"))
-    return legal_balls(chases).select(*DELIVERY_KEY, *SITUATION, won.alias("won"))
+    return balls.select(*DELIVERY_KEY, *PROGRESS, runs_needed.alias("runs_needed"), won.alias("won"))
 
 
 def chase_win_probability(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import batting_totals, matchup_totals, named, strike_rate, sums
-from scorebox.operators.ordering import running_totals, trailing_totals
+from scorebox.operators.innings import matches_are_short, playing_position
+from scorebox.operators.ordering import rank_all, running_totals, trailing_totals
 from scorebox.operators.totals import season_totals
 from scorebox.schemas import INNINGS_KEY
 
@@ -50,19 +51,20 @@ def batter_form(deliveries: DataFrame, matches: DataFrame, form_matches: int = F
 def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """The batting card of every innings, with the batters numbered by the first delivery bowled to them."""
     measures = {**batting_totals(), "dismissals": F.sum("is_bowler_wicket")}
-    # One number that sorts like the pair of smallints; its minimum needs no sort, unlike that of a struct.
-    position = F.col("over_no").cast("long") * 2**16 + F.col("ball_in_over")
-    batting_order = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy("came_in"))
-    return (
-        deliveries.where(F.col("batter_id").isNotNull())
-        .groupBy(*INNINGS_KEY, "batter_id", "batter")
-        .agg(F.min(position).alias("came_in"), *named(measures))
-        .repartition(*INNINGS_KEY)
-        .groupBy(*INNINGS_KEY, "batter_id")
-        .agg(F.min("batter").alias("batter"), F.min("came_in").alias("came_in"), *sums(measures))
-        .select(
-            *(*INNINGS_KEY, "batter_id", "batter", batting_order.alias("batting_order")),
-            *("runs", "balls_faced", "fours", "sixes", "dismissals"),
-            strike_rate("runs", "balls_faced", 2).alias("strike_rate"),
-        )
+    parts = deliveries.where(F.col("batter_id").isNotNull()).groupBy(*INNINGS_KEY, "batter_id", "batter")
+    parts = parts.agg(F.min(playing_position()).alias("came_in"), *named(measures))
+
+    def entries(rows: DataFrame) -> DataFrame:
+        firsts = (F.min(name).alias(name) for name in ("batter", "came_in"))
+        return rows.groupBy(*INNINGS_KEY, "batter_id").agg(*firsts, *sums(measures))
+
+    if matches_are_short(deliveries):
+        place = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy("came_in"))
+        cards = entries(parts.repartition(*INNINGS_KEY)).withColumn("place", place)
+    else:
+        cards = rank_all(entries(parts), ["came_in"], by=INNINGS_KEY)
+    return cards.select(
+        *(*INNINGS_KEY, "batter_id", "batter", F.col("place").alias("batting_order")),
+        *("runs", "balls_faced", "fours", "sixes", "dismissals"),
+        strike_rate("runs", "balls_faced", 2).alias("strike_rate"),
     )

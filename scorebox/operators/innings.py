@@ -1,21 +1,47 @@
-"""The course of an innings.
+"""The course of an innings."""
 
-The windows here span one innings or one match. The game keeps those to a few hundred deliveries however large the
-table grows, so they spread evenly over the tasks.
-"""
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, runs_per_over, team_totals
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
+from scorebox.operators.ordering import running_totals
 from scorebox.schemas import INNINGS_KEY
 
+PLAYING_ORDER = ["over_no", "ball_in_over"]
 
-def earlier_in_innings(column: str) -> Column:
-    """The sum of a column over the deliveries of the innings before this one; 0 on the first."""
-    earlier = Window.partitionBy(*INNINGS_KEY).orderBy("over_no", "ball_in_over")
-    return F.zeroifnull(F.sum(column).over(earlier.rowsBetween(Window.unboundedPreceding, -1))).cast("int")
+# Keys are unique, so a match whose positions stay below these holds at most 8 * 64 * 64 deliveries.
+_USUAL_POSITIONS = {"innings": 8, "over_no": 64, "ball_in_over": 64}
+
+
+def matches_are_short(deliveries: DataFrame) -> bool:
+    """Whether every match is sure to suit a single task. Parquet's statistics can tell without reading a row."""
+    unusual = ((F.col(name) < 0) | (F.col(name) >= limit) for name, limit in _USUAL_POSITIONS.items())
+    return deliveries.where(reduce(or_, unusual)).isEmpty()
+
+
+def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:
+    """Add, under each keyword, the sum of its column over the earlier deliveries of the innings; 0 on the first.
+
+    With `per_match`, only the matches in that table are kept, and its columns are added. It is joined first, so that
+    the window needs no shuffle of its own. Should a match be too long for a window, the sums are taken in slices.
+    """
+    rows = deliveries if per_match is None else deliveries.join(per_match, "match_id")
+    amounts = {name: F.col(column) for name, column in summed.items()}
+    if matches_are_short(deliveries):
+        so_far = Window.partitionBy(*INNINGS_KEY).orderBy(*PLAYING_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    else:
+        rows = running_totals(rows, INNINGS_KEY, PLAYING_ORDER, amounts)
+    return rows.withColumns({name: (F.col(name) - amount).cast("int") for name, amount in amounts.items()})
+
+
+def playing_position() -> Column:
+    """One number that sorts like `PLAYING_ORDER`. Unlike a struct, it can be aggregated without sorting."""
+    return F.col("over_no").cast("long") * 2**16 + F.col("ball_in_over")
 
 
 def innings_sum(number: int, column: str) -> Column:
@@ -30,12 +56,13 @@ def innings_totals(deliveries: DataFrame) -> DataFrame:
 
 def wicket_stands(deliveries: DataFrame) -> DataFrame:
     """Every innings split at its wickets. A wicket belongs to the stand that it ends."""
-    score = F.sum("runs").over(Window.partitionBy(*INNINGS_KEY).orderBy("stand_no"))
+    score = F.col("runs_before").cast("long") + F.col("runs_total")
+    extent = dict(first_over=F.min("over_no"), last_over=F.max("over_no"))
     return (
-        deliveries.withColumn("stand_no", earlier_in_innings("is_wicket") + 1)
-        .groupBy(*INNINGS_KEY, "stand_no")
-        .agg(*named(team_totals()), F.min("over_no").alias("first_over"), F.max("over_no").alias("last_over"))
-        .withColumns({"score_at_end": score, "ended_by_wicket": F.col("wickets") > 0})
+        with_earlier_sums(deliveries, wickets_down="is_wicket", runs_before="runs_total")
+        .groupBy(*INNINGS_KEY, (F.col("wickets_down") + 1).alias("stand_no"))
+        .agg(*named(team_totals()), *named(extent), F.max_by(score, playing_position()).alias("score_at_end"))
+        .withColumn("ended_by_wicket", F.col("wickets") > 0)
         .drop("wickets")
     )
 

@@ -1,7 +1,7 @@
 """Numbering and running totals for groups of any size.
 
-A window function sends each group to one task. That suits an innings, which the game keeps short, but not a career, a
-competition or a whole ranking. The functions here give the same results as a window without that limit.
+A window function sends each group to one task. That suits an ordinary innings, but not a career, a competition or a
+whole ranking. The functions here give the same results as a window without that limit.
 """
 
 from collections.abc import Sequence

@@ -25,6 +25,11 @@ class SeasonRange(NamedTuple):
 ALL_SEASONS = SeasonRange()
 
 
+def with_season(rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """The rows that have a match row, with its `season`."""
+    return rows.join(matches.select("match_id", "season"), "match_id")
+
+
 def season_list(matches: DataFrame) -> DataFrame:
     """The seasons that have a match, in ascending order."""
     return number_seasons(matches.select("season").distinct())

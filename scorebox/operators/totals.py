@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import Measures, named, sums
+from scorebox.functions.measures import Measures, named, record, sums
+from scorebox.operators.seasons import with_season
 
 ROLES = ("batter", "bowler")
 
@@ -33,7 +34,7 @@ def season_totals(
     The match table grows with the deliveries and may be too large to broadcast, so they are summed per match first.
     """
     per_match = deliveries.groupBy("match_id", *by, *names).agg(*named(measures))
-    return sum_again(per_match.join(matches.select("match_id", "season"), "match_id"), ["season", *by], measures, names)
+    return sum_again(with_season(per_match, matches), ["season", *by], measures, names)
 
 
 def by_role(deliveries: DataFrame, *columns: str, **per_role: tuple[str, str]) -> DataFrame:
@@ -44,7 +45,7 @@ def by_role(deliveries: DataFrame, *columns: str, **per_role: tuple[str, str]) -
 
     def side(index: int, role: str) -> Column:
         sources = {"player_id": f"{role}_id", "player": role, **{name: pair[index] for name, pair in per_role.items()}}
-        return F.struct(F.lit(role).alias("role"), *(F.col(source).alias(name) for name, source in sources.items()))
+        return record(role=F.lit(role), **{name: F.col(source) for name, source in sources.items()})
 
     return deliveries.select(*columns, F.inline(F.array(*(side(index, role) for index, role in enumerate(ROLES)))))
 

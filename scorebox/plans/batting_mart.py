@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import batting_totals, strike_rate
-from scorebox.models.features import with_season
+from scorebox.functions.measures import Measures, batting_totals, strike_rate
 from scorebox.operators.feeds import overlay
+from scorebox.operators.seasons import with_season
 from scorebox.operators.totals import season_totals
 from scorebox.plans.incremental import adjust_totals, each_side, record_both_feeds
 from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
@@ -57,5 +57,5 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*_KEY, "runs", "balls_faced", "strike_rate", "sixes", "fours", change.alias("change"))
 
 
-def _rates() -> dict:
+def _rates() -> Measures:
     return {"strike_rate": strike_rate("runs", "balls_faced", 2)}

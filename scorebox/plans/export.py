@@ -21,7 +21,7 @@ def export_player_rankings(deliveries: DataFrame, folder: str, min_balls: int =
     for role, (name, margin) in EXPORTS.items():
         ranking = rankings.where(F.col("role") == role).orderBy("place").drop("role", "place")
         headings = {"player_id": f"{role}_id", "player": role, "margin": margin}
-        write_csv(ranking.withColumnsRenamed(headings), f"{folder}/{name}")
+        write_csv(ranking.withColumnsRenamed(headings), folder, name)
     return rankings
 
 

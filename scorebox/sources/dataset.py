@@ -1,6 +1,5 @@
 """A folder of input tables."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +15,13 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(self._pattern(name))
+        return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int = 2**30) -> DataFrame:
         """The table as a stream of its files. A backlog is worked off in batches of the given size."""
-        reader = self.spark.readStream.schema(schemas.SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(self._pattern(name))
-
-    def _pattern(self, name: str) -> str:
+        reader = self.spark.readStream.schema(schemas.SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # A stream accepts a single file only if it is given as a pattern, hence the braces.
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
-        return f"{literal_folder}/{{{name}.parquet}}"
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     @property
     def matches(self) -> DataFrame:

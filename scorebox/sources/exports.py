@@ -1,11 +1,24 @@
 """CSV files for people and spreadsheets."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
+from scorebox.sources.filesystem import FileSystem
+
 # RFC 4180: a quote inside a field is doubled, and blanks belong to the field.
 _DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace an export. Sorted rows stay sorted within each part file and across the files in name order."""
-    rows.write.csv(folder, mode="overwrite", **_DIALECT)
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Overwrite the export `<folder>/<name>`. Sorted rows stay sorted, across its part files in name order.
+
+    The new export is complete before it takes the name, and the one it replaces is kept in `<folder>/_replaced`.
+    """
+    files = FileSystem(rows.sparkSession, folder)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    draft, target = f"{folder}/_draft-{name}-{stamp}", f"{folder}/{name}"
+    rows.write.csv(draft, **_DIALECT)
+    if files.exists(target):
+        files.rename(target, f"{folder}/_replaced/{name}-{stamp}")
+    files.rename(draft, target)

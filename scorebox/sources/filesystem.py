@@ -35,9 +35,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def rename_if_free(self, source: str, target: str) -> bool:
-        """Give a file its final name, unless that name is taken."""
-        return not self.exists(target) and self._fs.rename(self._path(source), self._path(target))
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder; raises `FileExistsError` rather than replace anything."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._fs.mkdirs(self._path(target).getParent())
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)

@@ -200,9 +200,11 @@ class TableStore:
             except Exception:
                 self._discard([*change.written, draft])
                 raise
-            if not self._files.rename_if_free(draft, self._version_file(change.version)):
+            try:
+                self._files.rename(draft, self._version_file(change.version))
+            except FileExistsError as taken:
                 self._discard([*change.written, draft])
-                raise ConcurrentChange(f"version {change.version} of {self.root} was published by another job")
+                raise ConcurrentChange(f"another job has published version {change.version} of {self.root}") from taken
 
     def unused_folders(self, versions_kept: int) -> list[str]:
         """The data folders that none of the last `versions_kept` versions reads, and that no job can be writing."""

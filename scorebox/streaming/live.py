@@ -4,10 +4,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named, runs_per_over, team_totals
+from scorebox.functions.measures import named, runs_per_over, sums, team_totals
 from scorebox.models.expected_runs import fit_expected_runs
 from scorebox.models.features import PROGRESS, legal_balls
 from scorebox.models.fitted import Predictor
@@ -17,7 +17,7 @@ from scorebox.schemas import DELIVERY_KEY, INNINGS_KEY
 from scorebox.sources.store import Change, TableStore
 from scorebox.streaming.runner import StreamJob
 
-LONGEST_PAUSE_IN_PLAY = "600 seconds"
+LONGEST_PAUSE_SECONDS = 600
 
 
 def live_scoreboard(feed: DataFrame, store: TableStore) -> StreamJob:
@@ -51,14 +51,23 @@ def scoreboard(deliveries: DataFrame) -> DataFrame:
     return scores.select(*INNINGS_KEY, "deliveries", "runs", "wickets", "legal_balls", "last_over", rate)
 
 
-def play_sessions(deliveries: DataFrame, longest_pause: str = LONGEST_PAUSE_IN_PLAY) -> DataFrame:
-    """Each match's timed deliveries, split wherever the pause between two of them exceeds `longest_pause`."""
-    span = dict(first_ball_at=F.min("bowled_at"), last_ball_at=F.max("bowled_at"), deliveries=F.count("*"))
+def play_sessions(deliveries: DataFrame, longest_pause: int = LONGEST_PAUSE_SECONDS) -> DataFrame:
+    """Each match's timed deliveries, split wherever two of them lie more than `longest_pause` seconds apart.
+
+    No such pause fits inside a time slot of that length, so deliveries are summed per slot and the slots are chained.
+    """
+    totals = {"deliveries": F.count("*"), "runs": F.sum("runs_total"), "wickets": F.sum("is_wicket")}
+    in_order = Window.partitionBy("match_id").orderBy("first_ball_at")
+    pause = F.unix_micros("first_ball_at") - F.unix_micros(F.lag("last_ball_at").over(in_order))
     return (
         deliveries.where(F.col("bowled_at").isNotNull())
-        .groupBy("match_id", F.session_window("bowled_at", longest_pause))
-        .agg(*named(span), *named(team_totals()))
-        .select("match_id", *span, "runs", "wickets")
+        .groupBy("match_id", F.window("bowled_at", f"{longest_pause} seconds"))
+        .agg(F.min("bowled_at").alias("first_ball_at"), F.max("bowled_at").alias("last_ball_at"), *named(totals))
+        .withColumn("resumes", pause > longest_pause * 1_000_000)
+        .withColumn("session", F.count_if("resumes").over(in_order))
+        .groupBy("match_id", "session")
+        .agg(F.min("first_ball_at").alias("first_ball_at"), F.max("last_ball_at").alias("last_ball_at"), *sums(totals))
+        .drop("session")
     )
 
 

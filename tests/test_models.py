@@ -112,6 +112,7 @@ def test_rankings_and_their_exports(spark, folder, tmp_path):
         assert [row[f"{role}_id"] for row in exported] == [row.player_id for row in ranked]
         assert [row[role] for row in exported] == [row.player or "" for row in ranked]
         assert export.top_of_rankings(rankings).where(F.col("role") == role).count() == min(10, len(ranked))
+    assert list(tmp_path.glob("_replaced/bowler_runs_saved-*/last week.csv"))
 
 
 def test_awkward_names_survive_the_export(spark, tmp_path):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scorebox.operators import skew
 from scorebox.operators.components import connected_components
 from scorebox.operators.ordering import rank_all, running_totals, trailing_totals
+from tests.awkward import awkward_tables
+from tests.builders import write_dataset
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.queries import QUERIES, STATEMENTS
 
@@ -82,6 +84,28 @@ def test_results_stay_the_same_when_groups_are_split(uncoalesced, awkward_folder
     assert_same_table(QUERIES[name](uncoalesced, awkward_folder).toArrow(), run_sql(STATEMENTS[name], awkward_folder))
 
 
+@pytest.fixture(scope="module")
+def marathon_folder(tmp_path_factory) -> str:
+    """The awkward tables with a third of all deliveries in one innings."""
+    tables = awkward_tables()
+    usual = tables["raw_deliveries"]
+    marathon = [
+        {**row, "match_id": "empty", "innings": 1, "over_no": number // 7, "ball_in_over": number % 7 + 1}
+        for number, row in enumerate(usual[::2])
+    ]
+    return write_dataset(tmp_path_factory.mktemp("marathon"), **{**tables, "raw_deliveries": usual + marathon})
+
+
+@pytest.mark.parametrize("name", ["ball_features", "wicket_stands", "batting_scorecards", "chase_progress"])
+def test_results_stay_the_same_with_an_endless_innings(uncoalesced, marathon_folder, name):
+    assert_same_table(QUERIES[name](uncoalesced, marathon_folder).toArrow(), run_sql(STATEMENTS[name], marathon_folder))
+
+
+def test_an_endless_innings_is_shared_between_tasks(uncoalesced, marathon_folder):
+    balls = QUERIES["ball_features"](uncoalesced, marathon_folder).withColumn("task", F.spark_partition_id()).toPandas()
+    assert balls.groupby(["match_id", "innings"])["task"].nunique()["empty", 1] > 1
+
+
 @pytest.mark.parametrize("name", ["top_runs_saved", "run_quality_checks", "player_name_history", "season_leaders"])
 def test_deliveries_are_read_once(uncoalesced, sample_folder, name):
     scans = re.findall(r"FileScan parquet \[([^]]*)\]", final_plan(QUERIES[name](uncoalesced, sample_folder)))
