@@ -91,6 +91,6 @@ def evaluate(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdo
     ball_count = F.zeroifnull(F.sum("balls"))
     scores = model.predict(with_baselines(test, training), "p_model").agg(
         ball_count.alias("test_balls"),
-        *(rmse("constant"), rmse("by_over"), r_squared("by_over"), rmse("model"), r_squared("model")),
+        rmse("constant"), rmse("by_over"), r_squared("by_over"), rmse("model"), r_squared("model"),
     )
     return scores.select(training.agg(ball_count).scalar().alias("train_balls"), "*")

@@ -22,6 +22,9 @@ from scorebox.sources.scratch import Workspace, materialize
 PRIOR_BALLS = 200
 MAX_PASSES = 1000
 
+# The effects of up to about this many players are broadcast. Those of more are joined by a salted shuffle.
+MAX_BROADCAST_PLAYERS = 500_000
+
 
 def opponent_adjusted_ratings(deliveries: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each player's `rating` in runs per 100 balls, within `tolerance` of the optimum. Bowlers want a low one."""
@@ -50,15 +53,16 @@ class _Meetings:
 
     def __init__(self, pairs: DataFrame, workspace: Workspace):
         self.pairs = workspace.materialize(pairs)
-        hot = {key: hot_keys(self.pairs, key) for key in PAIR}
-        self._hot = {key: workspace.materialize(players) for key, players in hot.items() if not players.isEmpty()}
+        players = self.pairs.agg(*(F.approx_count_distinct(key).alias(key) for key in PAIR)).first()
+        too_many = [key for key in PAIR if players[key] > MAX_BROADCAST_PLAYERS]
+        self._hot = {key: workspace.materialize(hot_keys(self.pairs, key)) for key in too_many}
 
     def with_effects(self, players: DataFrame, key: str) -> DataFrame:
         """The pairs, each with the `effect` of its player in the column `key`."""
         effects = players.select(key, "effect")
         if key in self._hot:
             return salted_join(self.pairs, effects, [key], self._hot[key], spread_by=PAIR)
-        return self.pairs.join(effects, key)
+        return self.pairs.join(F.broadcast(effects), key)
 
     def absorbed(self, pairs: DataFrame, runs: Column) -> DataFrame:
         """Per bowler, how many of the pairs' `runs` the batters' effects would account for."""

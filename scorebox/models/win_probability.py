@@ -30,7 +30,8 @@ def chase_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def chase_win_probability(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     """The `win_probability` before every ball of the test season's chases.
 
-    It comes from a logistic regression, fitted to one weighted row per situation of the training seasons.
+    It comes from a logistic regression, fitted to one weighted row per situation of the training seasons. Without
+    any, the chances are even.
     """
     training = chase_balls(deliveries, matches.where(holdout.is_train())).groupBy(*SITUATION)
     situations = materialize(training.agg(F.count("*").alias("balls"), F.avg(F.col("won").cast("int")).alias("label")))
@@ -38,7 +39,7 @@ def chase_win_probability(deliveries: DataFrame, matches: DataFrame, holdout: Ho
     terms = _pressure_terms()
     model = Predictor.fit(regression, list(terms), situations.withColumns(terms))
     test = chase_balls(deliveries, matches.where(holdout.is_test()))
-    return model.predict(test.withColumns(terms), "win_probability").drop(*terms)
+    return model.predict(test.withColumns(terms), "win_probability").drop(*terms).fillna(0.5, "win_probability")
 
 
 def _pressure_terms() -> dict[str, Column]:

@@ -43,7 +43,7 @@ def batter_form(deliveries: DataFrame, matches: DataFrame, form_matches: int = F
     careers = running_totals(played, ["batter_id"], ["match_date", "match_id"], so_far)
     recent = {"form_runs": F.col("runs"), "form_balls": F.col("balls_faced")}
     return trailing_totals(careers, ["batter_id"], "match_no", form_matches, recent).select(
-        *("batter_id", "match_id", "match_date", "match_no", "runs", "balls_faced", "career_runs"),
+        "batter_id", "match_id", "match_date", "match_no", "runs", "balls_faced", "career_runs",
         strike_rate("form_runs", "form_balls", 2).alias("form_strike_rate"),
     )
 
@@ -64,7 +64,7 @@ def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     else:
         cards = rank_all(entries(parts), ["came_in"], by=INNINGS_KEY)
     return cards.select(
-        *(*INNINGS_KEY, "batter_id", "batter", F.col("place").alias("batting_order")),
-        *("runs", "balls_faced", "fours", "sixes", "dismissals"),
+        *INNINGS_KEY, "batter_id", "batter", F.col("place").alias("batting_order"),
+        "runs", "balls_faced", "fours", "sixes", "dismissals",
         strike_rate("runs", "balls_faced", 2).alias("strike_rate"),
     )

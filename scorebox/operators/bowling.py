@@ -15,7 +15,7 @@ MIN_BALLS_VS_EXPECTED = 200
 def bowler_season(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Wickets, legal balls, runs conceded and economy per bowler and season."""
     return season_totals(deliveries, matches, ["bowler_id"], bowling_totals(), names=["bowler"]).select(
-        *("bowler_id", "bowler", "season", "wickets"),
+        "bowler_id", "bowler", "season", "wickets",
         F.col("balls").alias("legal_balls"),
         F.col("runs").alias("runs_conceded"),
         runs_per_over("runs", "balls").alias("economy"),
@@ -59,7 +59,7 @@ def bowler_vs_expected(deliveries: DataFrame, min_balls: int = MIN_BALLS_VS_EXPE
     compared = at_league_rates(workloads, sum_again(workloads, ["phase"], bowling_totals()))
     careers = sum_again(compared, ["bowler_id"], [*bowling_totals(), "par_wickets", "par_runs"], names=["bowler"])
     return careers.where(F.col("balls") >= min_balls).select(
-        *("bowler_id", "bowler", "balls", "wickets"),
+        "bowler_id", "bowler", "balls", "wickets",
         round_half_up(F.col("par_wickets"), 1).alias("expected_wickets"),
         round_half_up(F.col("wickets") - F.col("par_wickets"), 1).alias("wickets_above_expected"),
         runs_per_over("runs", "balls").alias("economy"),

@@ -38,7 +38,7 @@ def matchups_vs_baseline(deliveries: DataFrame) -> DataFrame:
     rate_gap = F.rint(F.col("strike_rate") * 10) * career_balls - F.col("career_runs") * 1000
     par_dismissals = F.col("balls") * F.col("career_dismissals")
     return compared.select(
-        *(*PAIR, "batter", "bowler", "balls", "runs", "dismissals", "strike_rate"),
+        *PAIR, "batter", "bowler", "balls", "runs", "dismissals", "strike_rate",
         strike_rate("career_runs", "career_balls", 1).alias("batter_overall_sr"),
         ratio(rate_gap, career_balls * 10, 1).alias("sr_diff"),
         ratio(par_dismissals, career_balls, 2).alias("expected_dismissals"),

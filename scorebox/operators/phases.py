@@ -21,7 +21,7 @@ def phase_innings_stats(deliveries: DataFrame) -> DataFrame:
     per_match = deliveries.groupBy("match_id", "innings", "phase").agg(*named(team_totals()))
     totals = per_match.groupBy("innings", "phase").agg(F.count("*").alias("matches"), *sums(team_totals()))
     return totals.select(
-        *("innings", "phase", "matches", "runs", "legal_balls"),
+        "innings", "phase", "matches", "runs", "legal_balls",
         runs_per_over("runs", "legal_balls").alias("run_rate"),
         "wickets",
         ratio(F.col("legal_balls"), F.col("wickets"), 1).alias("balls_per_wicket"),

@@ -1,4 +1,4 @@
-"""Joins in which a few keys hold a large share of the rows, such as the one id that all guest players share."""
+"""Shuffles in which a few keys hold a large share of the rows, such as the one id that all guest players share."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,11 @@ def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     return frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, pieces.alias("pieces"))
 
 
+def gathered_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with those of each `key` in one task, or as they are if any value is too frequent for that."""
+    return rows.repartition(key) if hot_keys(rows, key).isEmpty() else rows
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def team_season_table(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         both_sides(batting.join(matches, "match_id")).select("season", "team", *named(scoring)),
     ]
     return sum_again(stack(entries), ["season", "team"], [*results, *scoring]).select(
-        *("season", "team", "played", "won", "lost"),
+        "season", "team", "played", "won", "lost",
         (F.col("played") - F.col("won") - F.col("lost")).alias("undecided"),
         runs_per_over("runs_for", "balls_for").alias("run_rate_for"),
         runs_per_over("runs_against", "balls_against").alias("run_rate_against"),

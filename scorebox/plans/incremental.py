@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import Measures, named
 from scorebox.operators.feeds import last_words
+from scorebox.operators.skew import gathered_by
 from scorebox.operators.totals import sum_again
 from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
 from scorebox.session import run_together
@@ -52,7 +53,11 @@ def record_both_feeds(change: Change, delivery_messages: DataFrame, match_messag
 
 
 def _record(change: Change, table: str, key: Sequence[str], messages: DataFrame, match_ids: DataFrame) -> Revision:
-    return change.merge(table, match_ids, messages, lambda old, new: last_words(old.unionByName(new), key))
+    def settle(old: DataFrame, new: DataFrame) -> DataFrame:
+        # Shuffled by match, a match ends up in one file, and its next message has only that file rewritten.
+        return last_words(gathered_by(old.unionByName(new), "match_id"), key)
+
+    return change.merge(table, match_ids, messages, settle)
 
 
 def news(words: Revision) -> DataFrame:

@@ -11,6 +11,7 @@ from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.feeds import in_force
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
 from scorebox.operators.quality import require_integrity
+from scorebox.operators.totals import stack
 from scorebox.plans.incremental import news, record_delivery_messages, record_match_messages
 from scorebox.plans.reload import QUARANTINE
 from scorebox.schemas import DELIVERIES, DELIVERY_COLUMNS, DELIVERY_KEY, MATCH_COLUMNS, MATCHES
@@ -66,10 +67,16 @@ def upsert_match_files(
 
 def merge_delivery_feed(feed: DataFrame, store: TableStore, deliveries: DataFrame | None = None) -> Snapshot:
     """Apply new deliveries, corrections and retractions. A row that a message has set carries its `message_id`."""
+
+    def amend(stored: DataFrame, words: DataFrame) -> DataFrame:
+        stated = in_force(words).select(*DELIVERY_COLUMNS, "message_id")
+        amended = stack([stored.join(words, DELIVERY_KEY, "left_anti"), stated]).select(*stated.columns)
+        # The marts sum per match before they shuffle, which pays only while a match's rows lie together.
+        return amended.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY)
+
     with store.change() as change:
         words = news(record_delivery_messages(change, feed))
-        stated = in_force(words).select(*DELIVERY_COLUMNS, "message_id")
-        change.replace(DELIVERIES, words.select(*DELIVERY_KEY), stated, deliveries)
+        change.merge(DELIVERIES, words.select("match_id"), words, amend, deliveries)
     return store.snapshot(change.version)
 
 
@@ -91,7 +98,7 @@ def merge_match_feed(
         withdrawn_ids = words.where(F.col("is_retracted")).select("match_id")
         change.replace(MATCHES, words.select("match_id"), stated, matches)
 
-        stored = change.table(DELIVERIES) if DELIVERIES in change else deliveries
+        stored = change.table(DELIVERIES) if DELIVERIES in change or deliveries is None else deliveries
         restored = change.replace(WITHDRAWN_DELIVERIES, stated.select("match_id"), stored.limit(0)).before
         withdrawn = change.replace(DELIVERIES, withdrawn_ids, restored, deliveries).before
         change.append(WITHDRAWN_DELIVERIES, withdrawn)

@@ -85,7 +85,7 @@ def score_expected_runs(spark: SparkSession, folder: str) -> DataFrame:
     return expected_runs.score_balls(Dataset(spark, folder).deliveries).select(
         *schemas.DELIVERY_KEY,
         *features.PROGRESS,
-        *("batter_id", "bowler_id", "runs_total", "runs_batter", "exp_total", "exp_bat"),
+        "batter_id", "bowler_id", "runs_total", "runs_batter", "exp_total", "exp_bat",
     )
 
 

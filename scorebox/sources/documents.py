@@ -7,6 +7,7 @@ declared shape with its scalars still untyped, and each scalar is then accepted
 
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +55,7 @@ def parse_documents(rows: DataFrame, text: str) -> DataFrame:
     not super overs, each with its `number` among all innings of the document.
     """
     staged = rows
-    for step in _parsing_steps(text):
+    for step in _parsing_steps(rows.sparkSession.sparkContext, text):
         staged = staged.withColumns(step)
     # Filters cannot be pushed through a generator. Pushed down, one on the verdict would repeat the parse many times.
     result = F.inline(F.array(F.struct(text, "verdict", "season", "info", "innings")))
@@ -77,8 +78,8 @@ def decode_utf8(content: Column) -> Column:
 
 
 @cache
-def _parsing_steps(text: str) -> tuple[dict[str, Column], ...]:
-    """Each step's columns build on the previous step's. They take long to put together, and a stream reuses them."""
+def _parsing_steps(_context: SparkContext, text: str) -> tuple[dict[str, Column], ...]:
+    """Each step's columns build on the previous step's. They are slow to put together, so that is done only once."""
     json, document, info, innings = (F.col(name) for name in ("_json", "_document", "info", "innings"))
     return (
         # With a mark after the text, anything that trails the document is either a syntax error or displaces the mark.

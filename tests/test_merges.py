@@ -2,11 +2,13 @@
 
 import pytest
 
+from scorebox.operators import skew
 from scorebox.plans import batting_mart, merge
 from scorebox.plans.reload import QUARANTINE
 from scorebox.queries import updates
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCH_FILES, MATCHES
 from scorebox.sources.dataset import Dataset
+from scorebox.sources.store import TableStore
 from tests import builders as make
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -28,6 +30,20 @@ def test_delivery_feed(data, store):
     assert_same_table(tables.table(DELIVERIES).toArrow(), run_sql(updates.MERGED_DELIVERIES_SQL, data.folder))
 
 
+def test_a_merge_leaves_each_match_in_one_file(uncoalesced, awkward_folder):
+    data = Dataset(uncoalesced, awkward_folder)
+    tables = merge.merge_delivery_feed(data.delivery_feed, TableStore.temporary(uncoalesced), data.deliveries)
+    for name in tables:
+        placed = tables.table(name).select("match_id", "_metadata.file_path").distinct().toPandas()
+        assert placed["match_id"].is_unique and placed["file_path"].nunique() > 2
+
+
+def test_a_flood_of_messages_about_one_delivery(spark, store, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+    feed = make.frame(spark, DELIVERY_FEED, [make.message(no, make.delivery(runs=no % 7)) for no in range(100)] * 2)
+    assert rows_of(merge.merge_delivery_feed(feed, store).table(DELIVERIES), "message_id", "runs_total") == [(99, 1)]
+
+
 def test_match_feed(data, store):
     for messages in instalments(data, MATCH_FEED):
         tables = merge.merge_match_feed(messages, store, data.aliases, data.deliveries, data.matches)

@@ -185,6 +185,12 @@ def test_predictions_are_null_without_training_balls(spark, predict):
     assert rows_of(predicted, "prediction") == [(None,), (None,)]
 
 
+def test_a_chase_is_an_even_chance_without_training_balls(spark):
+    deliveries = deliveries_of(spark, delivery(runs=6), delivery(innings=2))
+    predicted = win_probability.chase_win_probability(deliveries, matches_of(spark, match(season=2026)))
+    assert rows_of(predicted, "runs_needed", "win_probability") == [(7, 0.5)]
+
+
 @pytest.mark.parametrize("predict", PREDICTORS)
 def test_a_single_monotonous_match_is_enough_to_train_on(spark, predict):
     played = [delivery(runs=1, match_id=match_id, innings=number) for match_id in ("m1", "m2") for number in (1, 2)]
@@ -241,6 +247,7 @@ def test_ratings_reach_the_optimum(spark, sample_folder):
 
 
 def test_ratings_reach_the_optimum_when_busy_players_are_split(uncoalesced, awkward_folder, monkeypatch):
+    monkeypatch.setattr(ratings, "MAX_BROADCAST_PLAYERS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2)
     rated = ratings.opponent_adjusted_ratings(Dataset(uncoalesced, awkward_folder).deliveries)
     assert rows_of(rated) == ratings_by_direct_solution(awkward_folder)
