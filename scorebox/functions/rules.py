@@ -67,7 +67,9 @@ def extras_flags(extras: Column) -> dict[str, Column]:
 
 def wicket_flags(kinds: Column) -> dict[str, Column]:
     """`is_wicket` and `is_bowler_wicket` as 0 or 1, so two dismissals on one delivery count once."""
-    return _flags(is_wicket=F.size(kinds) > 0, is_bowler_wicket=F.exists(kinds, credited_to_bowler))
+    # `exists` would say the same, but a lambda ends whole-stage code generation in the middle of the flattening.
+    credited = F.array_except(kinds, F.lit(list(UNCREDITED_DISMISSALS)))
+    return _flags(is_wicket=F.size(kinds) > 0, is_bowler_wicket=F.size(credited) > 0)
 
 
 def _flags(**conditions: Column) -> dict[str, Column]:

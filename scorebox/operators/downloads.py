@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from scorebox.functions.measures import named, sums
 from scorebox.operators.feeds import latest_per_key
 from scorebox.operators.ordering import rank_all, running_totals
-from scorebox.sources import documents
 from scorebox.sources.archives import fingerprint_members, is_member, parse_members
+from scorebox.sources.documents import VALID
 from scorebox.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -32,11 +32,10 @@ def judge_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame
 
     A single fault refuses a download as a whole.
     """
-    deliveries = F.array_size(F.flatten(F.flatten("innings.overs")["deliveries"]))
     counts = dict(
         matches=F.count_if(is_member()),
-        invalid=F.count_if(F.col("verdict") != documents.VALID),
-        deliveries=F.sum(F.zeroifnull(deliveries)),
+        invalid=F.count_if(F.col("verdict") != VALID),
+        deliveries=F.sum("deliveries"),
     )
     contents = (
         parsed_members.groupBy("archive_id", "match_id")

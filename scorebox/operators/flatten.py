@@ -10,6 +10,7 @@ from scorebox.functions.measures import record
 from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.totals import ROLES
 from scorebox.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
+from scorebox.sources.documents import all_deliveries
 
 _MATCH_TEXTS = ("venue", "city", "team1", "team2", "toss_winner", "toss_decision", "winner")
 _DELIVERY_TEXTS = ("batting_team", "batter_id", "batter", "bowler_id", "bowler")
@@ -26,8 +27,10 @@ def flatten_deliveries(documents: DataFrame, carry: Sequence[str] = ()) -> DataF
     derived = {
         "phase": rules.phase_of(F.col("over_no")),
         **{f"{role}_id": rules.resolve_player_id(F.col("people"), F.col(role)) for role in ROLES},
+        "runs_batter": F.col("runs.batter"),
+        "runs_total": F.col("runs.total"),
         **rules.extras_flags(F.col("extras")),
-        **rules.wicket_flags(F.col("wickets")),
+        **rules.wicket_flags(F.col("wickets.kind")),
     }
     deliveries = _unnest(documents.select(*carry, "match_id", "info.people", "innings")).withColumns(derived)
     return _without_empty_texts(deliveries, _DELIVERY_TEXTS).select(*carry, *DELIVERY_COLUMNS)
@@ -37,10 +40,10 @@ def extras_and_dismissal_kinds(documents: DataFrame) -> DataFrame:
     """How often each kind of extra and of dismissal occurs per season, and whether the stored flags record it."""
 
     def entry(family: str, kind: Column, runs: Column) -> Column:
-        return record(family=F.lit(family), kind=kind, runs=runs.cast("long"))
+        return record(family=F.lit(family), kind=kind, runs=runs.try_cast("long"))
 
     extras = F.transform(F.map_entries("extras"), lambda extra: entry("extra", extra["key"], extra["value"]))
-    wickets = F.transform("wickets", lambda kind: entry("wicket", kind, F.lit(None)))
+    wickets = F.transform("wickets.kind", lambda kind: entry("wicket", kind, F.lit(None)))
     kind = F.col("kind")
     makes_illegal = kind.isin(rules.WIDES, rules.NO_BALLS)
     sets_flag = F.when(F.col("family") == "extra", makes_illegal).otherwise(rules.credited_to_bowler(kind))
@@ -66,7 +69,7 @@ def unregistered_players(documents: DataFrame) -> DataFrame:
         return entry(name, F.lit(None), F.size(F.filter("on_field", lambda other: other == name)))
 
     people = F.col("people")
-    deliveries = F.flatten(F.flatten("innings.overs")["deliveries"])
+    deliveries = all_deliveries(F.col("innings"))
     names = F.array_remove(F.array_distinct("on_field"), "")
     unregistered = F.filter(names, lambda name: ~rules.is_registered(people, name))
     entries = _concat_present(
@@ -93,7 +96,7 @@ def _unnest(documents: DataFrame) -> DataFrame:
     """One row per delivery with its position and its fields as written, and the document's other columns."""
     outer = [name for name in documents.columns if name != "innings"]
     innings = documents.select(*outer, F.inline("innings").alias("innings", "batting_team", "overs"))
-    overs = innings.select("*", F.inline("overs")).drop("overs")
+    overs = innings.select("*", F.inline("overs").alias("over_no", "deliveries")).drop("overs")
     balls = overs.select("*", F.posexplode("deliveries").alias("index", "delivery"))
     ball_in_over = (F.col("index") + 1).cast("smallint").alias("ball_in_over")
     return balls.select(*outer, "innings", "batting_team", "over_no", ball_in_over, "delivery.*")

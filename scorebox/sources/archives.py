@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from scorebox.schemas import TEXT, struct
 from scorebox.sources import unzip
-from scorebox.sources.documents import decode_utf8, parse_documents
+from scorebox.sources.documents import all_deliveries, decode_utf8, parse_documents
 from scorebox.sources.landing import DOCUMENT_ENDING, match_id_of
 
 cloudpickle.register_pickle_by_value(unzip)
@@ -51,6 +51,10 @@ def fingerprint_members(archives: DataFrame) -> DataFrame:
 
 
 def parse_members(archives: DataFrame) -> DataFrame:
-    """`unpack` with each document parsed. Members are spread first, so that many tasks parse one large archive."""
+    """`unpack` with each document parsed and its `deliveries` counted.
+
+    Members are spread first, so that many tasks parse one large archive.
+    """
     members = unpack(archives).repartition("archive_id", "member_no")
-    return parse_documents(members.withColumn("content", decode_utf8(F.col("content"))), "content").drop("content")
+    parsed = parse_documents(members.withColumn("content", decode_utf8(F.col("content"))), "content").drop("content")
+    return parsed.withColumn("deliveries", F.array_size(all_deliveries(F.col("innings"))))

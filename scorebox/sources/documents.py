@@ -1,8 +1,8 @@
-"""Parse and validate match documents, inside the JVM and with one pass over each text.
+"""Parse and validate match documents inside the JVM.
 
-Spark's JSON reader is too forgiving for a load: it turns numbers into strings, ignores whatever follows the first
-value and cannot tell a broken file from a wrong field. So the text is parsed strictly to a VARIANT, cast to the
-declared shape with its scalars still untyped, and each scalar is then accepted only if it has the declared type.
+An ordinary document is read once, with the declared schema. That reader is too forgiving to judge the others: it cannot
+tell a broken file from a wrong field, and it accepts anything as text. So a document that it stumbled over, or in which
+a name looks like a number or a list, gets a second, strict look at its syntax and at the types as they were written.
 """
 
 from functools import cache
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from scorebox.functions.measures import record
 from scorebox.functions.rules import holds, season_of
-from scorebox.schemas import TEXT, struct
+from scorebox.schemas import SMALLINT, TEXT, struct
 
 VALID = "valid"
 UNREADABLE = "unreadable"
@@ -22,30 +22,34 @@ BAD_INFO = "bad_info"
 BAD_INNINGS = "bad_innings"
 REPEATED_OVER = "repeated_over"
 
-_SCALAR = T.VariantType()
-_DELIVERY = struct(
-    batter=_SCALAR,
-    bowler=_SCALAR,
-    runs=struct(batter=_SCALAR, total=_SCALAR),
-    extras=T.MapType(TEXT, T.LongType()),
-    wickets=T.ArrayType(struct(kind=_SCALAR)),
-)
-_OVER = struct(over=_SCALAR, deliveries=T.ArrayType(_DELIVERY))
-DOCUMENT_SCHEMA = struct(
-    info=struct(
-        dates=T.ArrayType(_SCALAR),
-        teams=T.ArrayType(_SCALAR),
-        venue=TEXT,
-        city=TEXT,
-        toss=struct(winner=TEXT, decision=TEXT),
-        outcome=struct(winner=TEXT),
-        registry=struct(people=T.MapType(TEXT, TEXT)),
-    ),
-    innings=T.ArrayType(struct(team=_SCALAR, super_over=_SCALAR, overs=T.ArrayType(_OVER))),
-)
-
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
-_END_MARK = "end of document"
+_OTHER_JSON_VALUE = r"\A([-\d{\[]|true\z|false\z)"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_POSITION = 2**15 - 1
+
+
+def document_schema(required_text: T.DataType = TEXT) -> T.StructType:
+    """The fields of a match document that are read. Others are ignored."""
+    delivery = struct(
+        batter=required_text,
+        bowler=required_text,
+        runs=struct(batter=SMALLINT, total=SMALLINT),
+        extras=T.MapType(TEXT, TEXT),
+        wickets=T.ArrayType(struct(kind=required_text)),
+    )
+    over = struct(over=SMALLINT, deliveries=T.ArrayType(delivery))
+    return struct(
+        info=struct(
+            dates=T.ArrayType(TEXT),
+            teams=T.ArrayType(required_text),
+            venue=TEXT,
+            city=TEXT,
+            toss=struct(winner=TEXT, decision=TEXT),
+            outcome=struct(winner=TEXT),
+            registry=struct(people=T.MapType(TEXT, TEXT)),
+        ),
+        innings=T.ArrayType(struct(team=required_text, super_over=T.BooleanType(), overs=T.ArrayType(over))),
+    )
 
 
 def parse_documents(rows: DataFrame, text: str) -> DataFrame:
@@ -72,61 +76,62 @@ def refused_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") != VALID).drop("season", "info", "innings")
 
 
+def all_deliveries(innings: Column) -> Column:
+    """The deliveries of a list of innings as one list; null if any list on the way is missing."""
+    return F.flatten(F.flatten(innings["overs"])["deliveries"])
+
+
 def decode_utf8(content: Column) -> Column:
     """Bytes as text; null if they are not UTF-8."""
     return F.try_validate_utf8(content.cast("string"))
 
 
 @cache
-def _parsing_steps(_context: SparkContext, text: str) -> tuple[dict[str, Column], ...]:
+def _parsing_steps(_context: SparkContext, text_column: str) -> tuple[dict[str, Column], ...]:
     """Each step's columns build on the previous step's. They are slow to put together, so that is done only once."""
-    json, document, info, innings = (F.col(name) for name in ("_json", "_document", "info", "innings"))
+    text, info, innings = F.col(text_column), F.col("info"), F.col("innings")
+    reading, written = F.col("_reading"), F.col("_written")
+    document = F.get(reading["documents"], 0)
+    went_smoothly = holds(reading["error"].isNull() & reading["ended"] & (F.size(reading["documents"]) == 1))
+    names = F.array_distinct(F.concat(_teams(document), F.coalesce(_required_texts(innings), F.array())))
+    is_doubtful = ~went_smoothly | F.exists(names, lambda name: name.rlike(_OTHER_JSON_VALUE))
+    verdict = (
+        F.when(~(went_smoothly & document.isNotNull()) & ~_is_one_object(text), UNREADABLE)
+        .when(info["match_date"].isNull() | ~_all_present(_teams(document)) | _has_mistyped_team(written), BAD_INFO)
+        .when(~_is_complete(innings) | _has_mistyped_innings(written, innings["number"]), BAD_INNINGS)
+        .when(F.exists(innings, _repeats_an_over), REPEATED_OVER)
+        .otherwise(VALID)
+    )
     return (
-        # With a mark after the text, anything that trails the document is either a syntax error or displaces the mark.
-        {"_json": F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))},
-        {"_document": _shaped(json, F.col(text))},
-        {"info": _info(document["info"]), "innings": _played_innings(document["innings"])},
-        {"verdict": _verdict(json, document, info, innings), "season": season_of(info["match_date"])},
-        {text: F.when(F.col("verdict") != VALID, F.col(text))},
+        {"_reading": _read(text, documents=T.ArrayType(document_schema()))},
+        {"info": _info(document["info"]), "innings": _played_innings(document)},
+        # A VARIANT is consulted for types only: Spark decodes its strings in the JVM's default character set.
+        {"_written": F.when(is_doubtful, F.try_parse_json(text))},
+        {"verdict": verdict, "season": season_of(info["match_date"])},
+        {text_column: F.when(F.col("verdict") != VALID, text)},
     )
 
 
-def _shaped(json: Column, text: Column) -> Column:
-    """The document in its declared shape; null unless the text is exactly one JSON object."""
-    is_marked = F.try_variant_get(json, "$[1]", "string") == _END_MARK
-    stands_alone = is_marked & F.try_variant_get(json, "$[2]", "variant").isNull()
-    shaped = F.when(stands_alone, F.try_variant_get(json, "$[0]", DOCUMENT_SCHEMA.simpleString()))
-    # An object that repeats a key is legal JSON but no VARIANT, so a text that failed gets a second opinion.
-    return F.when(json.isNotNull(), shaped).when(_is_one_object(text), F.from_json(text, DOCUMENT_SCHEMA))
+def _read(text: Column, **wanted: T.DataType) -> Column:
+    """Read the text inside an envelope, since the reader would ignore whatever follows a first value."""
+    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"ended":true}'))
+    schema = struct(**wanted, ended=T.BooleanType(), error=TEXT)
+    return F.from_json(enveloped, schema, {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "error"})
 
 
 def _is_one_object(text: Column) -> Column:
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    skimmed = F.from_json(F.concat(F.lit('{"skipped":'), text, F.lit(',"reached":true}')), "reached boolean", strictly)
-    return text.rlike(r"\A\s*\{") & is_one_value & skimmed["reached"]
-
-
-def _typed(scalar: Column, json_type: str, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(scalar) == json_type, scalar.try_cast(sql_type))
-
-
-def _text(scalar: Column) -> Column:
-    return _typed(scalar, "STRING", "string")
-
-
-def _smallint(scalar: Column) -> Column:
-    return _typed(scalar, "BIGINT", "smallint")
+    return holds(text.rlike(r"\A\s*\{") & is_one_value & _read(text)["ended"])
 
 
 def _info(info: Column) -> Column:
-    first_date = _text(F.get(info["dates"], 0))
+    first_date = F.get(info["dates"], 0)
     return record(
         match_date=F.when(first_date.rlike(_ISO_DATE), first_date.try_cast("date")),
         venue=info["venue"],
         city=info["city"],
-        team1=_text(F.get(info["teams"], 0)),
-        team2=_text(F.get(info["teams"], 1)),
+        team1=F.get(info["teams"], 0),
+        team2=F.get(info["teams"], 1),
         toss_winner=info["toss"]["winner"],
         toss_decision=info["toss"]["decision"],
         winner=info["outcome"]["winner"],
@@ -134,59 +139,56 @@ def _info(info: Column) -> Column:
     )
 
 
-def _delivery(delivery: Column) -> Column:
-    return record(
-        batter=_text(delivery["batter"]),
-        bowler=_text(delivery["bowler"]),
-        runs_batter=_smallint(delivery["runs"]["batter"]),
-        runs_total=_smallint(delivery["runs"]["total"]),
-        extras=delivery["extras"],
-        wickets=F.transform(delivery["wickets"], lambda wicket: _text(wicket["kind"])),
-    )
+def _played_innings(document: Column) -> Column:
+    def unless_super_over(innings: Column, index: Column) -> Column:
+        numbered = record(number=(index + 1).try_cast("smallint"), team=innings["team"], overs=innings["overs"])
+        return F.when(~holds(innings["super_over"]), numbered)
 
+    return F.coalesce(F.array_compact(F.transform(document["innings"], unless_super_over)), F.array())
 
-def _over(over: Column) -> Column:
-    return record(over_no=_smallint(over["over"]), deliveries=F.transform(over["deliveries"], _delivery))
 
+def _teams(document: Column) -> Column:
+    return F.array(*(F.get(document["info"]["teams"], position) for position in (0, 1)))
 
-def _played_innings(all_innings: Column) -> Column:
-    def unless_super_over(innings: Column, index: Column) -> Column:
-        is_super_over = holds(_typed(innings["super_over"], "BOOLEAN", "boolean"))
-        number = (index + 1).try_cast("smallint")
-        overs = F.transform(innings["overs"], _over)
-        return F.when(~is_super_over, record(number=number, team=_text(innings["team"]), overs=overs))
 
-    return F.filter(F.transform(all_innings, unless_super_over), lambda innings: innings.isNotNull())
+def _required_texts(innings: Column) -> Column:
+    """The teams that batted, and the names and kinds of dismissal on all deliveries."""
+    deliveries = all_deliveries(innings)
+    batted = F.filter(innings, lambda played: F.size(F.flatten(played["overs"]["deliveries"])) > 0)
+    wickets = F.flatten(F.array_compact(deliveries["wickets"]))
+    return F.concat(batted["team"], deliveries["batter"], deliveries["bowler"], wickets["kind"])
 
 
-def _has(record: Column, *fields: str) -> Column:
-    present = record[fields[0]].isNotNull()
-    return present & _has(record, *fields[1:]) if fields[1:] else present
+def _all_present(values: Column) -> Column:
+    return holds(F.forall(values, lambda value: value.isNotNull()))
 
 
 def _is_complete(innings: Column) -> Column:
-    def delivery_is_complete(delivery: Column) -> Column:
-        lacks_kind = holds(F.exists(delivery["wickets"], lambda kind: kind.isNull()))
-        return _has(delivery, "batter", "bowler", "runs_batter", "runs_total") & ~lacks_kind & _has(innings, "team")
-
-    def over_is_complete(over: Column) -> Column:
-        can_be_numbered = F.size(over["deliveries"]).try_cast("smallint").isNotNull()
-        return _has(over, "over_no") & can_be_numbered & F.forall(over["deliveries"], delivery_is_complete)
-
-    return holds(F.forall(innings["overs"], over_is_complete))
+    overs, runs = F.flatten(innings["overs"]), all_deliveries(innings)["runs"]
+    numbers = F.concat(innings["number"], overs["over"], runs["batter"], runs["total"])
+    can_be_numbered = F.forall(overs["deliveries"], lambda deliveries: F.size(deliveries) <= _MAX_POSITION)
+    return _all_present(_required_texts(innings)) & _all_present(numbers) & can_be_numbered
 
 
 def _repeats_an_over(innings: Column) -> Column:
-    numbers = innings["overs"]["over_no"]
+    numbers = innings["overs"]["over"]
     return F.size(F.array_distinct(numbers)) < F.size(numbers)
 
 
-def _verdict(json: Column, document: Column, info: Column, innings: Column) -> Column:
-    innings_is_no_list = innings.isNull() & F.try_variant_get(json, "$[0].innings", "string").isNotNull()
-    return (
-        F.when(document.isNull(), UNREADABLE)
-        .when(~_has(info, "match_date", "team1", "team2"), BAD_INFO)
-        .when(innings_is_no_list | ~F.forall(innings, _is_complete), BAD_INNINGS)
-        .when(F.exists(innings, _repeats_an_over), REPEATED_OVER)
-        .otherwise(VALID)
-    )
+def _with_untyped_texts(written: Column) -> Column:
+    return written.try_cast(document_schema(T.VariantType()))
+
+
+def _all_strings(values: Column) -> Column:
+    return holds(F.forall(values, lambda value: F.schema_of_variant(value) == "STRING"))
+
+
+def _has_mistyped_team(written: Column) -> Column:
+    return written.isNotNull() & ~_all_strings(_teams(_with_untyped_texts(written)))
+
+
+def _has_mistyped_innings(written: Column, numbers: Column) -> Column:
+    listed = _with_untyped_texts(written)["innings"]
+    # An entry that is no object is null here, and has cost the first reading its whole list.
+    played = F.filter(listed, lambda entry, index: entry.isNull() | F.array_contains(numbers, index + 1))
+    return F.try_variant_get(written, "$.innings", "string").isNotNull() & ~_all_strings(_required_texts(played))

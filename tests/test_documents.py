@@ -32,6 +32,9 @@ CASES = {
         "no team without deliveries": document({"overs": []}, {"overs": [{"over": 0, "deliveries": []}]}),
         "anything in a super over": document({"super_over": True, "overs": [7, {"over": "x"}]}, innings({0: [ball()]})),
         "empty names": with_ball(batter="", bowler="", wickets=[{"kind": ""}]),
+        "names that look like other values": with_ball(batter="7", bowler="[X]", wickets=[{"kind": "true"}]),
+        "a team that looks like a number": document(teams=["1860", "-"]),
+        "optional fields of other types": document(toss="heads", outcome=[1], registry={"people": []}),
         "empty teams": document(teams=["", ""]),
         "a bad second date": document(dates=["2024-02-29", 7]),
         "unknown fields": with_ball(review={"by": ["Reds", 1.5]}),
@@ -48,6 +51,8 @@ CASES = {
         "two documents": SOUND + SOUND,
         "two documents with a comma": SOUND + "," + SOUND,
         "a list": f"[{SOUND}]",
+        "a number": "7",
+        "cut off after a wrong field": with_ball(runs="four")[:-3],
         "a JSON null": "null",
         "a string": json.dumps(SOUND),
         "single quotes": SOUND.replace('"', "'"),
@@ -70,6 +75,10 @@ CASES = {
     },
     "bad_innings": {
         "no overs": document({"team": "Reds"}),
+        "a number as innings": document(1),
+        "a number as batting team": document(innings({0: [ball()]}, team=11)),
+        "an object as bowler": with_ball(bowler={"name": "X Ten"}),
+        "a truth value as kind": with_ball(wickets=[{"kind": False}]),
         "a null innings": document(None),
         "innings of another type": json.dumps({"info": json.loads(SOUND)["info"], "innings": {"first": 1}}),
         "super over as text": document({"super_over": "true"}),
@@ -116,6 +125,22 @@ def test_the_latest_version_counts_even_if_it_is_invalid(spark):
     assert rows_of(deliveries, "match_id", "runs_total") == [("by id", 6), ("by.time", 3)]
 
 
+def test_accents_and_escapes_are_read_exactly(spark):
+    name = "Zoë Ćirić 😀"
+    escaped = document(innings({0: [ball(batter=name)]}), registry={"people": {name: "z1"}})
+    plain = json.dumps(json.loads(escaped), ensure_ascii=False)
+    arrivals = [arrival(1, "1.json", escaped), arrival(2, "2.json", plain)]
+    deliveries = flatten_deliveries(current_documents(frame(spark, MATCH_FILES, arrivals)))
+    assert rows_of(deliveries, "batter_id", "batter") == [("z1", name)] * 2
+
+
+def test_oddities_that_are_allowed_disturb_nothing_after_them(spark):
+    junk = {"super_over": True, "overs": [7, [{"over": 1}], {"over": "x", "deliveries": {"batter": []}}]}
+    text = document(junk, innings({0: [ball(0, 1, extras={"wides": "one"}), ball(4)]}), toss=["heads"], venue="Here")
+    deliveries = flatten_deliveries(current_documents(frame(spark, MATCH_FILES, [arrival(1, "1.json", text)])))
+    assert rows_of(deliveries, "innings", "ball_in_over", "is_wide", "runs_total") == [(2, 1, 1, 1), (2, 2, 0, 4)]
+
+
 def test_a_super_over_keeps_its_innings_number(spark):
     text = document(innings({0: [ball(1)]}), innings({0: [ball(6)]}, super_over=True), innings({0: [ball(2)]}))
     deliveries = flatten_deliveries(current_documents(frame(spark, MATCH_FILES, [arrival(1, "1.json", text)])))

@@ -129,4 +129,5 @@ def test_leaders_are_picked_before_the_shuffle(spark, sample_folder, name):
 
 
 def test_each_document_is_parsed_once(spark, sample_folder):
-    assert final_plan(QUERIES["flatten_deliveries"](spark, sample_folder)).count("parseJson") == 1
+    plan = final_plan(QUERIES["flatten_deliveries"](spark, sample_folder))
+    assert plan.count("from_json(StructField(documents") == 1
