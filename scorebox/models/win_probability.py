@@ -13,14 +13,14 @@ from scorebox.sources.scratch import materialize
 SITUATION = [*PROGRESS, "runs_needed"]
 
 
-def chase_balls(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """The legal balls of decided chases with the situation before each, and whether the batting side `won`."""
-    targets = (
-        deliveries.where(F.col("innings") == 1)
-        .groupBy("match_id")
-        .agg((F.sum("runs_total") + 1).alias("target"))
-        .join(matches.where(is_decided()).select("match_id", "winner"), "match_id")
-    )
+def chase_targets(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """The `target`, `season` and `winner` of every decided match that has a first innings."""
+    targets = deliveries.where(F.col("innings") == 1).groupBy("match_id").agg((F.sum("runs_total") + 1).alias("target"))
+    return targets.join(matches.where(is_decided()).select("match_id", "season", "winner"), "match_id")
+
+
+def chase_balls(deliveries: DataFrame, targets: DataFrame) -> DataFrame:
+    """The legal balls of those chases with the situation before each, and whether the batting side `won`."""
     balls = legal_balls(deliveries.where(F.col("innings") == 2), targets, runs_before="runs_total")
     runs_needed = (F.col("target") - F.col("runs_before")).cast("int")
     won = holds(F.col("batting_team") == F.col("winner"))
@@ -33,12 +33,13 @@ def chase_win_probability(deliveries: DataFrame, matches: DataFrame, holdout: Ho
     It comes from a logistic regression, fitted to one weighted row per situation of the training seasons. Without
     any, the chances are even.
     """
-    training = chase_balls(deliveries, matches.where(holdout.is_train())).groupBy(*SITUATION)
+    targets = materialize(chase_targets(deliveries, matches))
+    training = chase_balls(deliveries, targets.where(holdout.is_train())).groupBy(*SITUATION)
     situations = materialize(training.agg(F.count("*").alias("balls"), F.avg(F.col("won").cast("int")).alias("label")))
     regression = GeneralizedLinearRegression(family="binomial", weightCol="balls", regParam=0.01, tol=1e-3)
     terms = _pressure_terms()
     model = Predictor.fit(regression, list(terms), situations.withColumns(terms))
-    test = chase_balls(deliveries, matches.where(holdout.is_test()))
+    test = chase_balls(deliveries, targets.where(holdout.is_test()))
     return model.predict(test.withColumns(terms), "win_probability").drop(*terms).fillna(0.5, "win_probability")
 
 
