@@ -145,7 +145,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current. Each stream needs a store of its own."""
-    job = STREAMS[args.job](Dataset(spark, args.dataset), TableStore(spark, args.store))
+    published = TableStore(spark, args.tables).snapshot() if args.tables else None
+    job = STREAMS[args.job](Dataset(spark, args.dataset, published), TableStore(spark, args.store))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -153,9 +154,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    snapshot = TableStore(spark, args.tables).snapshot()
-    source = snapshot if snapshot.version else Dataset(spark, args.tables)
-    return source.table(DELIVERIES), source.table(MATCHES)
+    data = Dataset(spark, args.tables, TableStore(spark, args.tables).snapshot())
+    return data.deliveries, data.matches
 
 
 def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -219,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(stream, "dataset", "store")
     options.add_argument("--job", choices=STREAMS, required=True)
+    options.add_argument("--tables", help="a store written by a load, in place of the dataset's stored tables")
     options.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     return parser
 

@@ -11,7 +11,7 @@ from scorebox.functions.measures import named
 from scorebox.functions.rules import is_legal_ball
 from scorebox.models.features import Holdout
 from scorebox.operators.seasons import with_season
-from scorebox.operators.totals import season_totals
+from scorebox.operators.totals import season_totals, sum_again
 from scorebox.schemas import DELIVERY_KEY
 from scorebox.sources.scratch import materialize
 
@@ -59,15 +59,17 @@ def baseline_predictions(deliveries: DataFrame, matches: DataFrame, holdout: Hol
 
 def backtest_baselines(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Both baselines' error in every season, each time trained on all earlier seasons."""
-    # There is one row per season, innings and over, so these windows stay small however many balls there are.
-    earlier = Window.orderBy("season").rangeBetween(Window.unboundedPreceding, -1)
+    overs = materialize(over_moments(deliveries, matches))
+    # Both windows hold one row per season, however many balls there are.
+    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     same_over = earlier.partitionBy(*OVER)
     constant, by_over = (F.sum("runs").over(frame) / F.sum("balls").over(frame) for frame in (earlier, same_over))
-    trained = dict(train_balls=F.sum("balls").over(earlier), constant=constant, by_over=F.coalesce(by_over, constant))
+    trained = dict(train_balls=F.sum("balls").over(earlier), constant=constant)
+    seasons = sum_again(overs, ["season"], ["balls", "runs"]).select("season", *named(trained))
     errors = {f"rmse_{name}": F.sqrt(mean_squared_error(name)) for name in ("constant", "by_over")}
     return (
-        over_moments(deliveries, matches)
-        .withColumns(trained)
+        overs.join(F.broadcast(seasons), "season")
+        .withColumn("by_over", F.coalesce(by_over, "constant"))
         .where(F.col("train_balls") > 0)
         .groupBy("season", "train_balls")
         .agg(F.sum("balls").alias("test_balls"), *named(errors))

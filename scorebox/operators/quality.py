@@ -16,7 +16,7 @@ from scorebox.functions.measures import named, record
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
 from scorebox.operators.aliases import with_stale_texts
 from scorebox.operators.totals import stack, sum_again
-from scorebox.schemas import DELIVERY_KEY, INNINGS_KEY, MATCH_KEY
+from scorebox.schemas import INNINGS_KEY, MATCH_KEY
 
 MIN_MATCHES_PER_SEASON = 50
 MIN_MATCHES = 200
@@ -130,15 +130,17 @@ def require_integrity(
 
     Parquet enforces none of this. `scope` names the columns within which a match id is unique, if not globally.
     """
-    copies = deliveries.groupBy(*scope, *DELIVERY_KEY).agg(F.count("*").alias("deliveries"))
-    copies = copies.withColumn("surplus", F.col("deliveries") - 1)
+    # With a bit for each of 64 positions, an over's distinct keys are counted exactly and shuffled as one row.
+    positions = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball_in_over & 63)")))
+    overs = deliveries.groupBy(*scope, *INNINGS_KEY, "over_no", F.shiftright("ball_in_over", 6))
+    overs = overs.agg(F.count("*").alias("deliveries"), (F.count("*") - positions).alias("surplus"))
     rules = {
         "repeated match keys": _surplus_match_rows(),
         "repeated delivery keys": F.sum("surplus"),
         "deliveries without a match row": _orphan_deliveries(),
         "match rows beyond the documents kept": F.zeroifnull(F.sum("match_rows")) - expected_matches,
     }
-    found = per_match_id(copies, matches, ["deliveries", "surplus"], scope).agg(*named(rules)).first()
+    found = per_match_id(overs, matches, ["deliveries", "surplus"], scope).agg(*named(rules)).first()
     broken = [f"{rule}: {count}" for rule, count in found.asDict().items() if count]
     if broken:
         raise LoadRefused("; ".join(broken))

@@ -5,16 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox import schemas
+from scorebox.sources.store import Snapshot
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files, read with their declared schemas."""
+    """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files, read with their declared schemas.
+
+    Where a load has `published` a table, that one is read instead.
+    """
 
     spark: SparkSession
     folder: str
+    published: Snapshot | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.published is not None and name in self.published:
+            return self.published.table(name)
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int = 2**30) -> DataFrame:

@@ -104,10 +104,11 @@ def aliases_of(spark, *rows: tuple[str, str, str]) -> DataFrame:
 
 
 def add_file(folder, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table of a dataset."""
+    """Add one more Parquet file to a table of a dataset. A running stream never sees it half written."""
     directory = Path(folder, f"{table}.parquet")
     directory.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), directory / f"{len(list(directory.iterdir())):03}.parquet")
+    pq.write_table(arrow_table(table, rows), directory / "_arriving")
+    (directory / "_arriving").rename(directory / f"{len(list(directory.iterdir())):03}.parquet")
 
 
 def write_dataset(folder, **tables: list[dict]) -> str:

@@ -72,3 +72,9 @@ def test_feeds_as_a_merge_and_as_a_stream(spark, tmp_path, store):
     assert rows_of(store.table(MATCHES), "match_id", "message_id") == [("m1", 1)]
     assert main(["stream", dataset, str(tmp_path / "live"), "--job", "scoreboard"]) == 0
     assert rows_of(TableStore(spark, str(tmp_path / "live")).table("scoreboard"), "runs", "run_rate") == [(4, 24.0)]
+
+
+def test_a_stream_can_compare_with_loaded_tables(tables, tmp_path, store):
+    dataset = make.write_dataset(tmp_path / "data", delivery_feed=[make.message(1, make.delivery(15, runs=4))])
+    assert main(["stream", dataset, store.root, "--job", "runs-saved", "--tables", tables]) == 0
+    assert rows_of(store.table("runs_saved")) == [("x1", 1, 4, 1.0, -3.0)]

@@ -1,5 +1,6 @@
 """The streams, fed in random order over several batches, with a stop, a restart and a batch that is applied twice."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -12,7 +13,7 @@ from scorebox.queries import sql, streams
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCH_FILES, MATCHES
 from scorebox.sources.dataset import Dataset
 from scorebox.sources.store import TableStore
-from scorebox.streaming import live, running_totals
+from scorebox.streaming import live, runner, running_totals
 from tests import builders as make
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -103,9 +104,25 @@ def test_a_pair_that_loses_its_only_delivery_disappears(spark, tmp_path, store):
     assert rows_of(job.catch_up(), "batter_id", "runs") == [(None, 6)]
 
 
+def test_a_running_stream_picks_up_new_files_and_gathers_its_own(spark, tmp_path, store, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    data = Dataset(spark, make.write_dataset(tmp_path, delivery_feed=[make.message(1, make.delivery(runs=4))]))
+    query = live.live_scoreboard(data.stream(DELIVERY_FEED), store).start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        make.add_file(tmp_path, DELIVERY_FEED, [make.message(2, make.delivery(runs=6, match_id="m2"))])
+        deadline = time.monotonic() + 120
+        while store.snapshot().version < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.table("scoreboard"), "match_id", "runs") == [("m1", 4), ("m2", 6)]
+    assert len(store.snapshot().files("scoreboard")) == 1
+
+
 def test_a_pause_of_exactly_ten_minutes_does_not_end_a_session(spark):
-    times = [0, 600, 600, 1200.000001]
-    feed = [make.message(ball, make.delivery(0, ball), bowled_at=make.at(time)) for ball, time in enumerate(times)]
+    moments = map(make.at, [0, 600, 600, 1200.000001])
+    feed = [make.message(ball, make.delivery(0, ball), bowled_at=moment) for ball, moment in enumerate(moments)]
     assert rows_of(live.play_sessions(make.frame(spark, DELIVERY_FEED, feed)), "deliveries") == [(1,), (3,)]
 
 
