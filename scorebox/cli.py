@@ -4,6 +4,7 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCHES
 from scorebox.session import build_session
 from scorebox.sources.archives import read_archive_files
 from scorebox.sources.dataset import Dataset
-from scorebox.sources.landing import read_match_folder
+from scorebox.sources.landing import current_files, read_match_folder
 from scorebox.sources.store import Snapshot, TableStore
 from scorebox.streaming import live, match_files, monitoring, running_totals
 from scorebox.streaming.runner import StreamJob
@@ -62,7 +63,8 @@ _POSITIONAL_HELP = {
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored tables from a folder of match files."""
-    _show_summary(reload.reload_folder(spark, args.source, args.store, _aliases(spark, args), args.seasons))
+    store = TableStore(spark, args.store)
+    _show_summary(reload.reload_files(_match_files(spark, args), store, _aliases(spark, args), args.seasons))
 
 
 def load_archives(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +80,7 @@ def load_archives(spark: SparkSession, args: Namespace) -> None:
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Add or replace the matches in a folder of match files, and keep all others."""
-    files = read_match_folder(spark, args.source)
+    files = _match_files(spark, args)
     _show_summary(merge.upsert_match_files(files, TableStore(spark, args.store), _aliases(spark, args)))
 
 
@@ -106,7 +108,7 @@ def tidy(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Reload from a folder of match files, publish the marts and run the checks."""
-    files, store = read_match_folder(spark, args.source), TableStore(spark, args.store)
+    files, store = _match_files(spark, args), TableStore(spark, args.store)
     _show_and_require(weekly_refresh(files, store, _aliases(spark, args), args.run_id, strict=False))
 
 
@@ -136,17 +138,17 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL statement: show the first rows, or write all of them as Parquet."""
     catalog.publish_marts(*_tables(spark, args))
-    result = catalog.run_query(spark, args.statement, args.values)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(catalog.run_query(spark, args.statement, args.values), args.output)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query: show the first rows, or write all of them as Parquet."""
+    _deliver(args.name(spark, args.tables), args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current. Each stream needs a store of its own."""
-    published = TableStore(spark, args.tables).snapshot() if args.tables else None
-    job = STREAMS[args.job](Dataset(spark, args.dataset, published), TableStore(spark, args.store))
+    job = STREAMS[args.job](Dataset(spark, args.dataset, args.tables), TableStore(spark, args.store))
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -154,16 +156,37 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    data = Dataset(spark, args.tables, TableStore(spark, args.tables).snapshot())
+    data = Dataset(spark, args.tables)
     return data.deliveries, data.matches
 
 
+def _match_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.from_log:
+        return current_files(Dataset(spark, args.source).match_files)
+    return read_match_folder(spark, args.source)
+
+
 def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.aliases:
         return spark.read.schema(schemas.SCHEMAS[schemas.VENUE_ALIASES]).parquet(args.aliases)
     return built_in_aliases(spark)
 
 
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"scorebox.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as unknown:
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from unknown
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _show_summary(tables: Snapshot) -> None:
     load_summary(tables.table(DELIVERIES), tables.table(MATCHES)).show()
 
@@ -183,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for name in positionals:
             options.add_argument(name, help=_POSITIONAL_HELP[name])
+        if "source" in positionals:
+            options.add_argument("--from-log", action="store_true", help="source is a dataset with a log of arrivals")
         return options
 
     def with_aliases(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -217,6 +242,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("values", nargs="*", help="bound as text, which Spark converts where a number is needed")
     options.add_argument("--output", help="a new folder for the whole result")
 
+    options = command(query, "tables")
+    options.add_argument("name", type=_ready_made, help="module and function in scorebox.queries: analysis.batter_form")
+    options.add_argument("--output", help="a new folder for the whole result")
+
     options = command(stream, "dataset", "store")
     options.add_argument("--job", choices=STREAMS, required=True)
     options.add_argument("--tables", help="a store written by a load, in place of the dataset's stored tables")

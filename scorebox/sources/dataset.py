@@ -1,27 +1,33 @@
 """A folder of input tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox import schemas
-from scorebox.sources.store import Snapshot
+from scorebox.sources.store import Snapshot, TableStore
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files, read with their declared schemas.
 
-    Where a load has `published` a table, that one is read instead.
+    A table that a job has published in `store`, by default in the folder itself, is read from there instead. All such
+    tables come from one version of the store.
     """
 
     spark: SparkSession
     folder: str
-    published: Snapshot | None = None
+    store: str | None = None
+
+    @cached_property
+    def _published(self) -> Snapshot:
+        return TableStore(self.spark, self.store or self.folder).snapshot()
 
     def table(self, name: str) -> DataFrame:
-        if self.published is not None and name in self.published:
-            return self.published.table(name)
+        if name in self._published:
+            return self._published.table(name).select(*schemas.SCHEMAS[name].names)
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int = 2**30) -> DataFrame:

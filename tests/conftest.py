@@ -8,13 +8,6 @@ from scorebox.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
-JVM_OPTIONS = [
-    # As on a machine without a locale. Accented names must survive there too.
-    "-Dfile.encoding=US-ASCII",
-    # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-]
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        # The character set of a machine without a locale. Accented names must survive there too.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

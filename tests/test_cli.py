@@ -47,6 +47,19 @@ def test_sql(spark, tables, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(10,)]
 
 
+def test_ready_made_queries_run_on_loaded_tables(spark, tables, tmp_path):
+    assert main(["query", tables, "loads.load_summary", "--output", str(tmp_path / "answer")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 10, 2023, 2026)]
+    with pytest.raises(SystemExit):
+        main(["query", tables, "loads.tea_break"])
+
+
+def test_loading_from_a_log_of_arrivals(spark, tmp_path, store):
+    arrivals = [make.arrival(year, "1.json", make.scoring(1, day=f"{year}-05-01")) for year in (2020, 2021)]
+    assert main(["load", make.write_dataset(tmp_path / "data", match_files=arrivals), store.root, "--from-log"]) == 0
+    assert rows_of(store.table(MATCHES), "match_id", "season") == [("1", 2021)]
+
+
 def test_dashboard(tables, store):
     assert main(["dashboard", tables, store.root, "--first-season", "2026", "--min-player-balls", "1"]) == 0
     assert rows_of(store.table("top_run_scorers"), "batter") == [("A Uno",), ("Y Six",)]

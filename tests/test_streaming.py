@@ -96,6 +96,13 @@ def test_all_batches_are_scored_by_the_one_saved_model(stores):
     assert scored.groupby(["innings", "over_no", "wickets_down", "balls_before"])["exp_total"].nunique().max() == 1
 
 
+def test_live_balls_are_predicted_better_than_by_the_stored_mean(spark, sample_folder):
+    scored = streams.stream_expected_runs(spark, sample_folder).toPandas()
+    stored_mean = run_sql("SELECT avg(runs_total) FROM raw_deliveries WHERE is_legal = 1", sample_folder)[0][0].as_py()
+    runs = scored["runs_total"]
+    assert ((runs - scored["exp_total"]) ** 2).mean() < ((runs - stored_mean) ** 2).mean()
+
+
 def test_a_pair_that_loses_its_only_delivery_disappears(spark, tmp_path, store):
     data = Dataset(spark, make.write_dataset(tmp_path, delivery_feed=[make.message(1, make.delivery(runs=4))]))
     job = running_totals.live_matchups(data.stream(DELIVERY_FEED), store)
