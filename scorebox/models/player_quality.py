@@ -1,4 +1,4 @@
-"""Expected runs that also allow for who bats and who bowls, judged by earlier seasons only."""
+"""Expected runs that also allow for who bats and who bowls, going by earlier seasons only."""
 
 from functools import partial
 

@@ -7,9 +7,10 @@ doubles the number of balls that a move spans: seven passes cover an innings, wh
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import record, sums
+from scorebox.functions.measures import named, record, sums
 from scorebox.functions.rules import is_legal_ball
 from scorebox.operators.innings import with_earlier_sums
+from scorebox.operators.totals import sum_again
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import Workspace, materialize
 
@@ -62,10 +63,12 @@ def expected_remaining_runs(deliveries: DataFrame) -> DataFrame:
 def _doubled(moves: DataFrame) -> DataFrame:
     """Follow each move by a second one, unless it ends the innings."""
     onward = moves.select(F.col("state").alias("next_state"), F.struct("next_state", "chance", "runs").alias("onward"))
-    onward_chance = F.coalesce("onward.chance", F.lit(1.0))
-    runs = F.col("runs") * onward_chance + F.col("chance") * F.zeroifnull("onward.runs")
-    return (
-        moves.join(onward, "next_state", "left")
-        .groupBy("state", "balls", F.col("onward.next_state").alias("next_state"))
-        .agg(F.sum(F.col("chance") * onward_chance).alias("chance"), F.sum(runs).alias("runs"))
+    chance, onward_chance = F.col("chance"), F.col("onward.chance")
+    both = dict(
+        next_state=F.col("onward.next_state"),
+        chance=chance * onward_chance,
+        runs=F.col("runs") * onward_chance + chance * F.col("onward.runs"),
     )
+    continued = moves.join(onward, "next_state").select("state", "balls", *named(both))
+    ended = moves.where(F.col("next_state").isNull())
+    return sum_again(continued.unionByName(ended), ["state", "balls", "next_state"], ["chance", "runs"])

@@ -21,13 +21,13 @@ def list_members(archives: DataFrame) -> DataFrame:
     return members.select("archive_id", "member_no", "competition", "member_name", "match_id", "size_bytes", "sha256")
 
 
-def judge_members(archives: DataFrame) -> DataFrame:
+def assess_members(archives: DataFrame) -> DataFrame:
     """The verdict on each document of every complete zip, which shows the member that had a download refused."""
     members = parse_members(archives).where(is_member())
     return members.select("archive_id", "member_no", "competition", "member_name", "verdict")
 
 
-def judge_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame:
+def assess_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame:
     """The ledger: each download's `verdict`, and how many `matches` and `deliveries` it holds.
 
     A single fault refuses a download as a whole.
@@ -50,8 +50,8 @@ def judge_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame
         .when(F.col("most_copies") > 1, "duplicate_match")
         .otherwise(LOADED)
     )
-    judged = archives.select(*DOWNLOAD).join(contents, "archive_id", "left")
-    return judged.select(*DOWNLOAD, verdict.alias("verdict"), "matches", "deliveries")
+    assessed = archives.select(*DOWNLOAD).join(contents, "archive_id", "left")
+    return assessed.select(*DOWNLOAD, verdict.alias("verdict"), "matches", "deliveries")
 
 
 def newest_downloads(ledger: DataFrame) -> DataFrame:

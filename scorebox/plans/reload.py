@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.operators.downloads import judge_downloads, served_downloads
+from scorebox.operators.downloads import assess_downloads, served_downloads
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
 from scorebox.operators.quality import require_integrity
 from scorebox.operators.seasons import last_seasons
@@ -66,7 +66,7 @@ def reload_archives(archives: DataFrame, store: TableStore, aliases: DataFrame |
         if LEDGER in change:
             archives = archives.join(change.table(LEDGER), "archive_id", "left_anti")
         members = change.workspace.materialize(parse_members(archives))
-        change.append(LEDGER, judge_downloads(archives, members))
+        change.append(LEDGER, assess_downloads(archives, members))
         served = change.workspace.materialize(served_downloads(change.table(LEDGER)).select("archive_id"))
         documents = members.join(served, "archive_id", "left_semi")
 

@@ -18,7 +18,7 @@ def screen_arrivals(arrivals: DataFrame, store: TableStore) -> DataFrame:
     """
     with store.change() as change:
         parsed = parse_files(use_all_cores(arrivals.where(is_match_file())))
-        judged = change.workspace.materialize(parsed.drop("season", "info", "innings"))
+        assessed = change.workspace.materialize(parsed.drop("season", "info", "innings"))
         skipped = arrivals.where(~is_match_file()).select("file_id", "file_path", F.lit("skipped").alias("verdict"))
-        change.put({VERDICTS: judged.select(*skipped.columns).union(skipped), QUARANTINE: refused_documents(judged)})
+        change.put({VERDICTS: assessed.select(*skipped.columns).union(skipped), QUARANTINE: refused_documents(assessed)})
     return change.table(VERDICTS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.operators import aliases, downloads, flatten
 from scorebox.plans.screening import screen_arrivals
-from scorebox.queries.sql import CURRENT_DOCUMENTS, JUDGED_FILES, UNCREDITED, aliased, total
+from scorebox.queries.sql import CURRENT_DOCUMENTS, SCREENED_FILES, UNCREDITED, aliased, total
 from scorebox.sources.dataset import Dataset
 from scorebox.sources.landing import current_documents
 from scorebox.sources.store import TableStore
@@ -16,9 +16,9 @@ def validate_match_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FILE_VERDICTS_SQL = f"""
-WITH {JUDGED_FILES}
+WITH {SCREENED_FILES}
 SELECT file_id, file_path, coalesce(verdict, 'skipped') AS verdict
-FROM match_files LEFT JOIN judged_files USING (file_id, file_path)
+FROM match_files LEFT JOIN screened_files USING (file_id, file_path)
 """
 
 
@@ -98,7 +98,7 @@ def read_archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every document inside the downloaded zips."""
-    return downloads.judge_members(Dataset(spark, folder).archives)
+    return downloads.assess_members(Dataset(spark, folder).archives)
 
 
 def archive_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:

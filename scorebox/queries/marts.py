@@ -25,7 +25,7 @@ FROM {WITH_MATCH} GROUP BY batter_id, season
 
 
 def batter_overall(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batter's career strike rate and dismissal rate, against which matchups are judged."""
+    """Each batter's career strike rate and dismissal rate, against which matchups are measured."""
     return batting.batter_overall(Dataset(spark, folder).deliveries)
 
 
@@ -64,7 +64,7 @@ FROM raw_deliveries GROUP BY ALL
 
 
 def league_phase_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """The league's wickets and runs per legal ball in each phase, against which bowlers are judged."""
+    """The league's wickets and runs per legal ball in each phase, against which bowlers are measured."""
     return bowling.league_phase_rates(Dataset(spark, folder).deliveries)
 
 

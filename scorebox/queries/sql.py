@@ -62,8 +62,8 @@ MERGED_FEEDS = f"""{LAST_WORDS}, merged_deliveries AS (
     SELECT * EXCLUDE (received_at, is_retracted) FROM match_words WHERE NOT is_retracted
 )"""
 
-# The common tables `judged_files`, every match file with its verdict, and `file_balls`, their deliveries as JSON.
-JUDGED_FILES = """
+# The common tables `screened_files`, every match file with its verdict, and `file_balls`, their deliveries as JSON.
+SCREENED_FILES = """
 candidates AS (
     SELECT file_id, file_path, arrived_at, file_path[:-6] AS match_id,
            CASE WHEN json_valid(file_text) THEN file_text END::JSON AS doc
@@ -95,7 +95,7 @@ candidates AS (
            AND json_type(ball, '$.runs.batter') LIKE '%BIGINT' AND json_type(ball, '$.runs.total') LIKE '%BIGINT'
            AND len(list_filter(json_type(ball, '$.wickets[*].kind'), lambda kind: kind = 'VARCHAR'))
                = len(json_extract(ball, '$.wickets[*]'))) IS NOT TRUE
-), judged_files AS (
+), screened_files AS (
     SELECT *, json_extract_string(doc, '$.info.dates[0]') AS first_date,
            CASE WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN (try_cast(first_date AS DATE)::VARCHAR = first_date
@@ -123,7 +123,7 @@ def _player_id(role: str) -> str:
 
 
 def _flattened(documents: str) -> str:
-    return f"""{JUDGED_FILES}, documents AS (
+    return f"""{SCREENED_FILES}, documents AS (
     SELECT file_id, match_id, first_date::DATE AS match_date, json_extract(doc, '$.info') AS info,
            json_extract(doc, '$.info.registry.people')::MAP(VARCHAR, VARCHAR) AS people
     FROM ({documents})
@@ -157,5 +157,5 @@ UNCREDITED = "['run out', 'retired hurt', 'retired out', 'obstructing the field'
 
 # The common tables `documents`, `new_matches` and `new_deliveries`: of each file's latest version if that is valid,
 # and of each file's latest valid version.
-CURRENT_DOCUMENTS = _flattened(f"FROM ({_LATEST.format('judged_files')}) WHERE verdict = 'valid'")
-LAST_VALID_DOCUMENTS = _flattened(_LATEST.format("judged_files WHERE verdict = 'valid'"))
+CURRENT_DOCUMENTS = _flattened(f"FROM ({_LATEST.format('screened_files')}) WHERE verdict = 'valid'")
+LAST_VALID_DOCUMENTS = _flattened(_LATEST.format("screened_files WHERE verdict = 'valid'"))

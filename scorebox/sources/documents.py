@@ -1,6 +1,6 @@
 """Parse and validate match documents inside the JVM.
 
-An ordinary document is read once, with the declared schema. That reader is too forgiving to judge the others: it cannot
+An ordinary document is read once, with the declared schema. That reader is too forgiving to assess the rest: it cannot
 tell a broken file from a wrong field, and it accepts anything as text. So a document that it stumbled over, or in which
 a name looks like a number or a list, gets a second, strict look at its syntax and at the types as they were written.
 """

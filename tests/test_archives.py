@@ -56,7 +56,7 @@ def summarize(content: bytes) -> tuple:
     return date.fromisoformat(info["dates"][0]).year, info.get("venue") or None, len(runs), sum(runs)
 
 
-def judge(members) -> tuple[str, dict]:
+def assess(members) -> tuple[str, dict]:
     if not members:
         return "unreadable" if members is None else "no_documents", {}
     try:
@@ -69,7 +69,7 @@ def judge(members) -> tuple[str, dict]:
 def replay(folder) -> tuple[list, dict]:
     steps, served = [], {}
     for archive_id, competition, members in history(folder):
-        verdict, matches = judge(members)
+        verdict, matches = assess(members)
         if verdict == "loaded":
             served[competition] = archive_id, matches
         served_id, seen = served.get(competition, (None, {}))
@@ -88,7 +88,7 @@ def test_members(spark, folder):
 def test_verdicts_on_members(spark, folder):
     verdicts = rows_of(ingestion.validate_archive_members(spark, folder), "archive_id", "member_no", "verdict")
     assert [(archive_id, no, verdict == "valid") for archive_id, no, verdict in verdicts] == in_order(
-        (archive_id, member[0], judge([member])[0] == "loaded")
+        (archive_id, member[0], assess([member])[0] == "loaded")
         for archive_id, _, members in history(folder)
         for member in members or []
     )

@@ -46,7 +46,7 @@ def field(container, key, kind: type):
     return value
 
 
-def judge(text: str) -> tuple[str, list]:
+def assess(text: str) -> tuple[str, list]:
     """The verdict, and the innings, over, position, batter and runs of each delivery."""
     verdict, deliveries, overs = "unreadable", [], []
     try:
@@ -76,7 +76,7 @@ def judge(text: str) -> tuple[str, list]:
 def test_verdicts_and_deliveries(spark):
     random = Random(11)
     texts = {str(number): mutant(random) for number in range(MUTANTS)}
-    expected = {match_id: judge(text) for match_id, text in texts.items()}
+    expected = {match_id: assess(text) for match_id, text in texts.items()}
     parsed = parse_documents(spark.createDataFrame(list(texts.items()), "match_id string, text string"), "text")
 
     verdicts = dict(rows_of(parsed, "match_id", "verdict"))

@@ -36,7 +36,7 @@ EXPECTED = [
     (
         "match-files",
         "quarantine",
-        f"WITH {sql.JUDGED_FILES} SELECT file_id, verdict FROM judged_files WHERE verdict <> 'valid'",
+        f"WITH {sql.SCREENED_FILES} SELECT file_id, verdict FROM screened_files WHERE verdict <> 'valid'",
     ),
     (
         "expected-runs",
