@@ -13,7 +13,6 @@ from scorebox import schemas
 from scorebox.models import expected_runs
 from scorebox.models.features import Holdout
 from scorebox.operators import quality
-from scorebox.operators.aliases import built_in_aliases
 from scorebox.operators.downloads import LOADED, newest_downloads
 from scorebox.operators.inventory import load_summary
 from scorebox.operators.seasons import SeasonRange
@@ -24,6 +23,7 @@ from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCHES
 from scorebox.session import build_session
 from scorebox.sources.archives import read_archive_files
 from scorebox.sources.dataset import Dataset
+from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.landing import current_files, read_match_folder
 from scorebox.sources.store import Snapshot, TableStore
 from scorebox.streaming import live, match_files, monitoring, running_totals
@@ -85,8 +85,8 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_feeds(spark: SparkSession, args: Namespace) -> None:
-    """Apply both feeds of a dataset to a store, which starts as a copy of the dataset's tables."""
-    data, store = Dataset(spark, args.dataset), TableStore(spark, args.store)
+    """Apply both feeds of a dataset to a store. An empty one starts as a copy of the dataset's tables."""
+    data, store = Dataset(spark, args.dataset, args.store), TableStore(spark, args.store)
     merge.merge_delivery_feed(data.delivery_feed, store, data.deliveries)
     _show_summary(merge.merge_match_feed(data.match_feed, store, data.aliases, data.deliveries, data.matches))
 
@@ -114,7 +114,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the data-quality checks."""
-    _show_and_require(quality.run_checks(*_tables(spark, args), _aliases(spark, args)))
+    aliases = _aliases(spark, args) if args.aliases else Dataset(spark, args.tables).aliases
+    _show_and_require(quality.run_checks(*_tables(spark, args), aliases))
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -189,6 +190,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _show_summary(tables: Snapshot) -> None:
     load_summary(tables.table(DELIVERIES), tables.table(MATCHES)).show()
+    if reload.QUARANTINE in tables:
+        print(f"files in quarantine: {tables.table(reload.QUARANTINE).count()}")
 
 
 def _show_and_require(report: DataFrame) -> None:

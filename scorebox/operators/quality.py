@@ -30,7 +30,7 @@ class ChecksFailed(RuntimeError):
 
 
 class LoadRefused(RuntimeError):
-    """The written tables break a rule, and have not been published."""
+    """A load would break a rule, and has not been published."""
 
 
 class Check(NamedTuple):

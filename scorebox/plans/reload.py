@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.operators.downloads import assess_downloads, served_downloads
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
-from scorebox.operators.quality import require_integrity
+from scorebox.operators.quality import LoadRefused, require_integrity
 from scorebox.operators.seasons import last_seasons
 from scorebox.plans.catalog import publish_marts
 from scorebox.schemas import DELIVERIES, MATCHES
@@ -34,12 +34,15 @@ def reload_files(
     """Replace all that the store holds by the matches in `files`, and publish the marts on the new tables.
 
     Invalid files go to the table 'quarantine'. `seasons` keeps only that many of the last calendar years. The new
-    tables are read back and checked before anyone can see them; if they are unsound, `LoadRefused` is raised and the
-    earlier ones stay. `run_id` is noted with the new version.
+    tables are read back and checked before anyone can see them. If they are unsound, or would leave readers without
+    any match, `LoadRefused` is raised and the earlier ones stay. `run_id` is noted with the new version.
     """
     with store.change() as change:
         parsed = change.workspace.materialize(parse_files(files))
         documents = last_seasons(valid_documents(parsed), seasons)
+        kept = documents.count()
+        if not kept and MATCHES in change and not change.table(MATCHES).isEmpty():
+            raise LoadRefused("there is no valid match file to replace the stored matches with")
         change.clear()
         change.notes["run_id"] = run_id
         change.put(
@@ -49,7 +52,7 @@ def reload_files(
                 QUARANTINE: refused_documents(parsed),
             }
         )
-        require_integrity(change.table(DELIVERIES), change.table(MATCHES), expected_matches=documents.count())
+        require_integrity(change.table(DELIVERIES), change.table(MATCHES), expected_matches=kept)
     loaded = store.snapshot(change.version)
     publish_marts(loaded.table(DELIVERIES), loaded.table(MATCHES))
     return loaded
@@ -65,6 +68,8 @@ def reload_archives(archives: DataFrame, store: TableStore, aliases: DataFrame |
     with store.change() as change:
         if LEDGER in change:
             archives = archives.join(change.table(LEDGER), "archive_id", "left_anti")
+        elif MATCHES in change:
+            raise LoadRefused(f"{store.root} holds matches that belong to no competition")
         members = change.workspace.materialize(parse_members(archives))
         change.append(LEDGER, assess_downloads(archives, members))
         served = change.workspace.materialize(served_downloads(change.table(LEDGER)).select("archive_id"))

@@ -20,5 +20,6 @@ def screen_arrivals(arrivals: DataFrame, store: TableStore) -> DataFrame:
         parsed = parse_files(use_all_cores(arrivals.where(is_match_file())))
         assessed = change.workspace.materialize(parsed.drop("season", "info", "innings"))
         skipped = arrivals.where(~is_match_file()).select("file_id", "file_path", F.lit("skipped").alias("verdict"))
-        change.put({VERDICTS: assessed.select(*skipped.columns).union(skipped), QUARANTINE: refused_documents(assessed)})
+        verdicts = assessed.select(*skipped.columns).union(skipped)
+        change.put({VERDICTS: verdicts, QUARANTINE: refused_documents(assessed)})
     return change.table(VERDICTS)

@@ -6,6 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox import schemas
+from scorebox.sources.filesystem import FileSystem
+from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.store import Snapshot, TableStore
 
 
@@ -62,4 +64,7 @@ class Dataset:
 
     @property
     def aliases(self) -> DataFrame:
-        return self.table(schemas.VENUE_ALIASES)
+        """The folder's alias list, or the built-in one if it has none."""
+        if FileSystem(self.spark, str(self.folder)).exists(f"{self.folder}/{schemas.VENUE_ALIASES}.parquet"):
+            return self.table(schemas.VENUE_ALIASES)
+        return built_in_aliases(self.spark)

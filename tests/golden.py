@@ -1,6 +1,6 @@
 """Three made-up matches whose figures were worked out by hand."""
 
-from scorebox.operators.aliases import BUILT_IN_ALIASES
+from scorebox.sources.known_aliases import BUILT_IN_ALIASES
 from tests.builders import ball, document, innings
 
 FORMER_NAME, CURRENT_NAME, _ = BUILT_IN_ALIASES[0]

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from scorebox.cli import main
-from scorebox.schemas import MATCHES
+from scorebox.schemas import DELIVERIES, MATCHES
 from scorebox.sources.store import TableStore
 from tests import builders as make
 from tests import golden
@@ -41,6 +41,20 @@ def test_a_faulty_download_fails_and_leaves_the_earlier_one_in_service(spark, tm
     assert served == [("Cup", "9001"), ("Cup", "9002"), ("Cup", "9003")]
 
 
+def test_archives_are_not_mixed_into_tables_loaded_from_a_folder(tables, tmp_path, capsys):
+    downloads = make.write_files(tmp_path, {"Cup.zip": make.zip_of(*golden.FILES.items())})
+    assert main(["load-archives", downloads, tables]) == 1
+    assert "no competition" in capsys.readouterr().err
+
+
+def test_feeds_alone_can_be_merged_into_loaded_tables(spark, tmp_path, store):
+    assert main(["load", make.write_files(tmp_path / "landing", golden.FILES), store.root]) == 0
+    make.add_file(tmp_path / "data", "delivery_feed", [make.message(1, make.delivery(runs=6, match_id="9002"))])
+    make.add_file(tmp_path / "data", "match_feed", [make.message(1, make.match("9001"), retracted=True)])
+    assert main(["merge-feeds", str(tmp_path / "data"), store.root]) == 0
+    assert rows_of(store.table(DELIVERIES), "match_id", "runs_total") == [("9002", 1), ("9002", 6)]
+
+
 def test_sql(spark, tables, tmp_path):
     statement = "SELECT runs FROM batter_season WHERE batter = ? AND season = ?"
     assert main(["sql", tables, statement, "A One", "2025", "--output", str(tmp_path / "answer")]) == 0

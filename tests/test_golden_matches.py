@@ -6,10 +6,10 @@ import pytest
 
 from scorebox.models.features import legal_balls
 from scorebox.operators import batting, bowling, leaderboards, matchups, phases, quality, toss, venues
-from scorebox.operators.aliases import built_in_aliases
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
 from scorebox.operators.seasons import SeasonRange, last_seasons
 from scorebox.schemas import MATCH_FILES
+from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.landing import current_documents
 from scorebox.sources.scratch import materialize
 from tests import golden

@@ -2,7 +2,6 @@
 
 import pytest
 
-from scorebox.operators.aliases import built_in_aliases
 from scorebox.operators.flatten import flatten_deliveries
 from scorebox.operators.quality import ChecksFailed, LoadRefused
 from scorebox.plans import refresh, reload
@@ -10,6 +9,7 @@ from scorebox.plans.catalog import publish_marts, run_query
 from scorebox.plans.dashboard import Selection, extract_dashboard
 from scorebox.plans.retention import keep_last_seasons
 from scorebox.schemas import DELIVERIES, MATCHES, SCHEMAS
+from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.landing import read_match_folder
 from tests import golden
 from tests.builders import deliveries_of, delivery, match, matches_of, scoring, write_files
@@ -54,6 +54,13 @@ def test_a_load_that_breaks_a_key_is_not_published(spark, source, store, monkeyp
     assert store.table(DELIVERIES).count() == spark.table(DELIVERIES).count() == 10
 
 
+def test_a_folder_without_valid_files_does_not_blank_the_tables(spark, source, store, tmp_path):
+    reload.reload_folder(spark, source, store.root)
+    with pytest.raises(LoadRefused, match="no valid match file"):
+        reload.reload_folder(spark, write_files(tmp_path / "wrong", {"notes.txt": "rain"}), store.root)
+    assert store.table(MATCHES).count() == 3
+
+
 def test_a_refresh_resumes_after_a_stop_at_either_stage(spark, source, store, monkeypatch):
     def run(**options):
         files = read_match_folder(spark, source)
