@@ -43,7 +43,8 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, byte
     codes = np.frombuffer(content, np.uint8)
     spaces = np.flatnonzero((codes[:-1] == ord(" ")) | (codes[:-1] == ord("\n")))
     is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[spaces[_BEGINS_WORD[codes[spaces + 1]]]] = is_cut[text_starts] = True
+    is_cut[text_starts] = True
+    is_cut[spaces[_BEGINS_WORD[codes[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     cuts = np.flatnonzero(is_cut)
 
     words = binary_array(content, cuts).dictionary_encode()
