@@ -2,9 +2,10 @@
 
 A document is a bag of sentences and is toxic if any of them is. A sentence's probability is logistic in its *cues*,
 which are words and word beginnings. The document's is their noisy-or, `1 - (1 - leak) * prod(1 - p)`, where the leak
-stands for toxicity that no cue shows. A sentence without cues has probability zero, so length alone condemns no text.
+stands for toxicity that no cue shows. Working with the *hazard* `-log(1 - p)` turns that into a sum.
 
-Working with the *hazard* `-log(1 - p)` turns the noisy-or into a sum.
+A plain noisy-or would condemn every long text. Here a sentence without cues has probability zero, one that only repeats
+the cues of an earlier sentence adds nothing, and the model learns how much less a cue means in a longer text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,61 +18,80 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import lists_by_row, odd_multipliers, small_batches, struct_of, text_function
+from scorebox.llm.arrays import lists_by_row, mix, odd_multipliers, small_batches, struct_of, text_function
 from scorebox.llm.tables import bounded_sample, write_down
 from scorebox.llm.words import ALPHANUMERIC, Words
 
 THRESHOLD = 0.3
-_BEGINNING_BYTES = (3, 4, 5, 6)
+LEAK_HAZARD = 0.01
+_BEGINNING_BYTES = range(3, 11)
 _SENTENCE_BIAS = -6.0
-_MIN_EVIDENCE = 5.0
-_COUNTED_BYTES = 2 << 20
+_ORDINARY_BYTES = 2_000
+# A cue is considered if it raises the odds of toxicity this many times, with at least this log-likelihood ratio.
+_MIN_LIFT, _MIN_EVIDENCE = 4, 5.0
+# How sharply the fit tells a hazard just above the threshold from one just below.
+_SHARPNESS = 4
+_COUNTED_BYTES = 4 << 20
 _SIEVE_BITS = 18
 _RATING = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the cues, their weights, and the hazard that every document has anyway."""
+    """The sorted hashes of the cues, their weights, and what a sentence's logit loses with its text's log length."""
 
     cues: np.ndarray
     weights: np.ndarray
-    leak: float
+    length_discount: float
 
 
 class Bags(NamedTuple):
-    """Sightings of cues: which `cue` in which `sentence`, and for each of those sentences its document's `row`."""
+    """Sightings of cues: which `cue` in which `sentence`, and for each such sentence its text's `row` and `size`."""
 
     cue: np.ndarray
     sentence: np.ndarray
     row: np.ndarray
+    size: np.ndarray
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        return _SENTENCE_BIAS + np.bincount(self.sentence, weights[self.cue], len(self.row))
+    def log_lengths(self) -> np.ndarray:
+        return np.log1p(self.size / _ORDINARY_BYTES)
+
+    def logits(self, weights: np.ndarray, length_discount: float) -> np.ndarray:
+        from_cues = np.bincount(self.sentence, weights[self.cue], len(self.row))
+        return _SENTENCE_BIAS + from_cues - length_discount * self.log_lengths()
+
+    def is_news(self) -> np.ndarray:
+        """Whether each sentence is the first of its text with exactly its cues."""
+        signatures = self.row.astype(np.uint64)
+        np.add.at(signatures, self.sentence, mix(self.cue.astype(np.uint64) + np.uint64(1)))
+        return np.isin(np.arange(len(self.row)), np.unique(signatures, return_index=True)[1])
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_cues: int = 4_096, sparsity: float = 0.2
+    documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_cues: int = 4_096
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1) and the whole texts of those documents, nothing else.
 
     At most `max_per_class` toxic and as many clean documents are sampled, and weighted back to their true shares.
     Spark counts their cues and keeps the `max_cues` that are most clearly tied to the label; only the sightings of
-    those are gathered for the fit. `sparsity` is the cost of a unit of weight.
+    those are gathered for the fit.
 
     Null labels and ids are ignored, an id labelled both ways is toxic, and equal texts count once. Without toxic
-    examples every text scores near zero.
+    examples every text scores the leak.
     """
     examples = write_down(_examples(documents, labels, max_per_class))
-    cues = _telling_cues(examples, max_cues)
+    cues, evidence = _telling_cues(examples, max_cues)
     sighted = text_function(partial(_list_sightings, cues), "array<struct<sentence: int, cue: int>>")("text")
-    table = examples.select("digest", "toxic", "weight", sighted.alias("sightings")).toArrow().sort_by("digest")
+    described = examples.withColumns({"size": F.zeroifnull(F.octet_length("text")), "sightings": sighted})
+    table = described.drop("text").toArrow().sort_by("digest")
 
     sightings = table["sightings"].combine_chunks()
     sentence, cue = (column.to_numpy() for column in sightings.flatten().flatten())
     sentences, sentence = np.unique(pc.list_parent_indices(sightings).to_numpy() << 32 | sentence, return_inverse=True)
-    bags = Bags(cue, sentence, sentences >> 32)
-    weights, leak = _maximize_likelihood(bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), len(cues), sparsity)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
+    bags = Bags(cue, sentence, sentences >> 32, table["size"].to_numpy()[sentences >> 32])
+    # The less certain a cue is, the more its weight costs, so chance cues explain only what no other can.
+    costs = 2 * (_MIN_EVIDENCE / evidence) ** 2
+    weights, length_discount = _descend(bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), costs)
+    return ToxicityModel(cues, weights, length_discount)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,62 +124,72 @@ def _examples(documents: DataFrame, labels: DataFrame, max_per_class: int) -> Da
     return by_text.agg(F.first("text").alias("text"))
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues that toxic documents hold more often than their share of all cues explains, by likelihood ratio."""
-    counted = examples.select("text", "toxic").mapInArrow(_count_cues, "cue long, toxic long, texts long")
-    counts = write_down(counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    all_toxic, all_texts = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("texts"))).first()
-    share = (all_toxic + 1) / (all_texts + 2)
+def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cues, sorted, that toxic documents hold more often than their share of all cues explains, and the evidence."""
+    counted = examples.select("text", "toxic").mapInArrow(_count_cues, "cue long, toxic long, seen long")
+    counts = write_down(counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")))
+    all_toxic, all_seen = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("seen"))).first()
+    share = (all_toxic + 1) / (all_seen + 2)
 
-    toxic, texts = F.col("toxic"), F.col("texts")
-    surprises = [(toxic, texts * share), (texts - toxic, texts * (1 - share))]
+    toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
+    surprises = [(toxic, F.col("seen") * share), (clean, F.col("seen") * (1 - share))]
     evidence = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in surprises)
-    telling = counts.where((toxic > texts * share) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue")
-    return np.sort(best.toArrow()["cue"].to_numpy().view(np.uint64))
+    telling = counts.where((toxic * (1 - share) > _MIN_LIFT * clean * share) & (evidence >= _MIN_EVIDENCE))
+    best = telling.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    cues, places = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
+    return cues, best["evidence"].to_numpy()[places]
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A cue counts once for each different word of a text that has it."""
     for batch in small_batches(batches, _COUNTED_BYTES):
         words = Words(batch["text"], ALPHANUMERIC, lower=True)
-        rows, toxic = words.rows(), batch["toxic"].cast(pa.int64())
+        rows, is_first = words.rows(), np.zeros(len(words.starts), bool)
+        is_first[np.unique(words.hashes() + rows.view(np.uint64), return_index=True)[1]] = True
+        toxic = batch["toxic"].cast(pa.int64()).to_numpy()[rows]
         for holders, cues in _cues_of(words):
-            seen = pa.table({"cue": cues.view(np.int64), "row": rows[holders]})
-            once = seen.group_by(["cue", "row"], use_threads=False).aggregate([])
-            labelled = once.append_column("toxic", toxic.take(once["row"])).group_by("cue", use_threads=False)
-            counts = labelled.aggregate([("toxic", "sum"), ("row", "count")])
-            yield from pa.table({"cue": counts["cue"], "toxic": counts["toxic_sum"], "texts": counts["row_count"]}).to_batches()
+            seen = pa.table({"cue": cues.view(np.int64), "toxic": toxic[holders]}).filter(is_first[holders])
+            counts = seen.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
+            yield from counts.select(["cue", "toxic_sum", "toxic_count"]).rename_columns(["cue", "toxic", "seen"]).to_batches()
 
 
-def _maximize_likelihood(
-    bags: Bags, toxic: np.ndarray, importance: np.ndarray, cue_count: int, sparsity: float, steps: int = 600
+def _descend(
+    bags: Bags, toxic: np.ndarray, importance: np.ndarray, costs: np.ndarray, steps: int = 300
 ) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and the leak, by projected gradient steps scaled as in RMSProp."""
-    weights, squares, leak = np.full(cue_count, 2.0), np.zeros(cue_count), 0.01
+    """Non-negative cue weights and length discount, by projected gradient steps scaled as in RMSProp.
+
+    A document's loss is logistic in how far the logarithm of its hazard lies from that of the threshold.
+    """
+    parameters, squares = np.append(np.ones(len(costs)), 0), np.zeros(len(costs) + 1)
+    is_news, borderline = bags.is_news(), -np.log1p(-THRESHOLD)
     for step in range(steps):
-        logits = bags.logits(weights)
-        hazard = leak + np.bincount(bags.row, _hazard(logits), len(toxic))
-        # How a document's negative log-likelihood changes with its hazard.
-        slope = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_sentence = slope[bags.row] / (1 + np.exp(-logits))
-        gradient = np.bincount(bags.cue, by_sentence[bags.sentence], cue_count) + sparsity
+        logits = bags.logits(parameters[:-1], parameters[-1])
+        hazard = LEAK_HAZARD + np.bincount(bags.row, is_news * _hazard(logits), len(toxic))
+        by_hazard = importance * _SHARPNESS * (1 / (1 + (borderline / hazard) ** _SHARPNESS) - toxic) / hazard
+        by_logit = is_news * by_hazard[bags.row] / (1 + np.exp(-logits))
+        by_weight = np.bincount(bags.cue, by_logit[bags.sentence], len(costs)) + costs
+        gradient = np.append(by_weight, parameters[-1] - (by_logit * bags.log_lengths()).sum())
         squares += (gradient**2 - squares) / min(step + 1, 20)
-        weights = np.maximum(weights - 0.3 * (1 - step / steps) * gradient / (np.sqrt(squares) + sparsity), 0)
-        # The leak settles where the pull of toxic documents equals that of clean ones, with a weak prior near zero.
-        leak = (0.01 - leak * slope[toxic].sum()) / (10 + slope[~toxic].sum())
-    return weights, float(leak)
+        parameters = np.maximum(parameters - 0.2 * (1 - step / steps) * gradient / (np.sqrt(squares) + 0.01), 0)
+    return parameters[:-1], float(parameters[-1])
 
 
 def _hazard(logits: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0, logits) - np.logaddexp(0, _SENTENCE_BIAS)
+    return np.maximum(np.logaddexp(0, logits) - np.logaddexp(0, _SENTENCE_BIAS), 0)
 
 
 def _cues_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For whole words and each length of beginning: the numbers of the words that have one, and its hash."""
-    yield np.arange(len(words.starts)), words.hashes()
+    holders, lengths = np.arange(len(words.starts)), words.ends - words.starts
+    yield holders, words.hashes()
+    first_bytes = words.bytes_at(words.starts, 8)
     for length, factor in zip(_BEGINNING_BYTES, odd_multipliers(len(_BEGINNING_BYTES))):
-        holders = np.flatnonzero(words.ends - words.starts >= length)
-        yield holders, words.bytes_at(words.starts[holders], length) * factor
+        holders = np.flatnonzero(lengths >= length)
+        if length <= 8:
+            beginnings = first_bytes[holders] & np.uint64((1 << 8 * length) - 1)
+        else:
+            beginnings = mix(first_bytes[holders]) + words.bytes_at(words.starts[holders] + 8, length - 8)
+        yield holders, beginnings * factor
 
 
 def _find_cues(words: Words, cues: np.ndarray) -> tuple[Bags, np.ndarray, np.ndarray]:
@@ -182,7 +212,8 @@ def _find_cues(words: Words, cues: np.ndarray) -> tuple[Bags, np.ndarray, np.nda
     sightings = np.unique(np.concatenate(sightings))
     sentences, sentence = np.unique(sightings >> 32, return_inverse=True)
     rows = np.searchsorted(words.text_starts, bounds[sentences], "right") - 1
-    return Bags(sightings & 0xFFFFFFFF, sentence, rows), bounds[sentences], bounds[sentences + 1] - 1
+    bags = Bags(sightings & 0xFFFFFFFF, sentence, rows, np.diff(words.text_starts)[rows] - 1)
+    return bags, bounds[sentences], bounds[sentences + 1] - 1
 
 
 def _list_sightings(cues: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -198,8 +229,8 @@ def _rating(model: ToxicityModel, threshold: float) -> Column:
 def _rate(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     words = Words(texts, ALPHANUMERIC, lower=True)
     bags, starts, ends = _find_cues(words, model.cues)
-    hazards = _hazard(bags.logits(model.weights))
-    scores = -np.expm1(-model.leak - np.bincount(bags.row, hazards, len(texts)))
+    hazards = _hazard(bags.logits(model.weights, model.length_discount))
+    scores = -np.expm1(-LEAK_HAZARD - np.bincount(bags.row, bags.is_news() * hazards, len(texts)))
 
     chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
     np.maximum.at(worst, bags.row, chances)
@@ -207,8 +238,7 @@ def _rate(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     rows = bags.row[offends]
 
     continuations = np.flatnonzero(np.frombuffer(words.content, np.uint8) >> 6 == 0b10)
-    origin, start, end = (
-        byte - np.searchsorted(continuations, byte) for byte in (words.text_starts[rows], starts[offends], ends[offends])
-    )
+    in_bytes = words.text_starts[rows], starts[offends], ends[offends]
+    origin, start, end = (byte - np.searchsorted(continuations, byte) for byte in in_bytes)
     sentences = struct_of(start=start - origin, end=end - origin, score=chances[offends])
     return struct_of(score=scores, sentences=lists_by_row(rows, len(texts), sentences))
