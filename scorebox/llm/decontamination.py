@@ -65,7 +65,8 @@ def _contained(documents: DataFrame, benchmark: DataFrame, width: int, min_perce
 
     texts = documents.select(document_key().alias("document"), "text")
     candidates = write_down(_candidates(texts, items, ceilings, if_small))
-    pairs = texts.join(candidates.join(if_small(items.select("item", "width", "shingles")), "item"), "document")
+    sought = candidates.join(if_small(items.select("item", "width", "shingles")), "item")
+    pairs = attach(documents.select("doc_id", "text"), sought, "inner").withColumn("document", document_key())
     shared = F.size(F.array_intersect("shingles", _shingles(F.col("words"), F.col("width"))))
     counted = pairs.withColumn("words", _words()).select(
         "document", "item.item_id", shared.cast("long").alias("shared"), F.size("shingles").cast("long").alias("size")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebox.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SIEVE_WORDS = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,10 +32,31 @@ def document_key() -> Column:
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to `findings` about them, which name a `document` by its `document_key`."""
-    key = f"key_{uuid.uuid4().hex}"
-    findings = findings.withColumnRenamed("document", key)
-    return documents.drop(*findings.columns).withColumn(key, document_key()).join(findings, key, how).drop(key)
+    """Join documents to written `findings` about some of them, by a `document_key` named `document`, or else by `doc_id`.
+
+    The ids with findings are hashed into a sieve of `SIEVE_WORDS` 64-bit words, which is broadcast. Only the texts that
+    it lets through are shuffled for the join. As a sieve fills up it lets more through, and no result changes.
+    """
+    key, word, bits = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "word", "bits"))
+    by_text = "document" in findings.columns
+
+    def place(doc_id: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(F.col(doc_id).cast("long"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), bit
+
+    (own_word, own_bit), (found_word, found_bit) = place("doc_id"), place("document.doc_id" if by_text else "doc_id")
+    sieve = F.broadcast(findings.groupBy(found_word.alias(word)).agg(F.bit_or(found_bit).alias(bits)))
+    passes = (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+
+    findings = findings.withColumnRenamed("document" if by_text else "doc_id", key)
+    documents = documents.drop(*findings.columns)
+    suspects = documents.join(sieve, passes, "left_semi").withColumn(key, document_key() if by_text else F.col("doc_id"))
+    joined = suspects.join(findings.hint("merge"), key, how)
+    joined = joined.select(*(f"`{name}`" for name in dict.fromkeys([*documents.columns, *joined.columns]) if name != key))
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(documents.join(sieve, passes, "left_anti"), allowMissingColumns=True)
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
