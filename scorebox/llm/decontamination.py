@@ -67,12 +67,11 @@ def _contained(documents: DataFrame, benchmark: DataFrame, width: int, min_perce
     candidates = write_down(_candidates(texts, items, ceilings, if_small))
     sought = candidates.join(if_small(items.select("item", "width", "shingles")), "item")
     pairs = attach(documents.select("doc_id", "text"), sought, "inner").withColumn("document", document_key())
-    shared = F.size(F.array_intersect("shingles", _shingles(F.col("words"), F.col("width"))))
-    counted = pairs.withColumn("words", _words()).select(
-        "document", "item.item_id", shared.cast("long").alias("shared"), F.size("shingles").cast("long").alias("size")
-    )
-    confirmed = write_down(counted).where(100 * F.col("shared") >= min_percent * F.col("size"))
-    return confirmed.select("document", "item_id", (F.col("shared") / F.col("size")).alias("containment"))
+    shared = F.array_intersect("shingles", _shingles(F.col("words"), F.col("width")))
+    sizes = F.size(shared).cast("long").alias("shared"), F.size("shingles").cast("long").alias("size")
+    counted = write_down(pairs.withColumn("words", _words()).select("document", "item", *sizes).distinct())
+    confirmed = counted.where(100 * F.col("shared") >= min_percent * F.col("size"))
+    return confirmed.select("document", "item.item_id", (F.col("shared") / F.col("size")).alias("containment"))
 
 
 def _sketch_items(benchmark: DataFrame, width: int, min_percent: int) -> DataFrame:
