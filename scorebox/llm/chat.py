@@ -78,7 +78,8 @@ def format_conversations(
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     sized = turns.join(write_down(sizes.where(F.col("count") > max_turns)), F.expr("conv_id <=> long_id"), "left")
     section = F.call_function("div", F.coalesce("turn", F.lit(1 - 2**63)), F.lit(max_turns))
-    dealt = sized.select("conv_id", F.when(F.col("count").isNotNull(), section).alias("section"), "turn", "role", "text")
+    section_if_long = F.when(F.col("count").isNotNull(), section).alias("section")
+    dealt = sized.select("conv_id", section_if_long, "turn", "role", "text")
     in_order = dealt.repartition("conv_id", "section").sortWithinPartitions(*dealt.columns)
 
     marked = turns.sparkSession.sparkContext.broadcast(with_markers(tokenizer))
@@ -161,7 +162,8 @@ def _map_rows(table: DataFrame, transform, schema: pa.Schema) -> DataFrame:
     """Stream each partition through a function from rows to rows, holding only a few of them as Python objects."""
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch.slice(row, _ROWS_PER_BATCH) for batch in batches for row in range(0, len(batch), _ROWS_PER_BATCH))
+        size = _ROWS_PER_BATCH
+        slices = (batch.slice(row, size) for batch in batches for row in range(0, len(batch), size))
         for rows in _in_lists(transform(row for few in slices for row in few.to_pylist()), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 

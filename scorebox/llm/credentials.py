@@ -68,7 +68,8 @@ def find_secrets(documents: DataFrame, parts: Sequence[Part] = PARTS, reach: int
     candidates = write_down(_candidates(documents, parts))
     reported = _link(candidates, reach).where(F.col("linked") | ~F.col("weak"))
     in_order = F.array_sort(F.collect_list(F.struct("start", "part", "end", "kind", "role", "linked")))
-    found = reported.groupBy("document").agg(F.transform(in_order, lambda span: span.dropFields("part")).alias("secrets"))
+    spans = F.transform(in_order, lambda span: span.dropFields("part"))
+    found = reported.groupBy("document").agg(spans.alias("secrets"))
     return attach(documents, write_down(found)).withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
 
 

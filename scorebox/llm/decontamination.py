@@ -38,7 +38,7 @@ def find_contamination(
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """Add to every row `contaminated`, the `n_items` that `find_contamination` finds in it and their `max_containment`."""
+    """Add to every row `contaminated`, the `n_items` that `find_contamination` finds, and their `max_containment`."""
     found = _contained(documents, benchmark, width, min_percent).groupBy("document")
     flags = found.agg(
         F.lit(True).alias("contaminated"), F.count("*").alias("n_items"), F.max("containment").alias("max_containment")

@@ -58,7 +58,7 @@ def scan_block(queries: pa.Table, vectors: pa.Table, rotation: np.ndarray, k: in
 def column_blocks(rows: np.ndarray, rotation: np.ndarray) -> list[np.ndarray]:
     """The rotated unit vectors, with each block of dimensions in an array of its own."""
     rotated = unit_rows(rows) @ rotation
-    return [rotated[:, start : start + COLUMNS_PER_BLOCK].copy() for start in range(0, len(rotation), COLUMNS_PER_BLOCK)]
+    return [block.copy() for block in np.hsplit(rotated, range(COLUMNS_PER_BLOCK, len(rotation), COLUMNS_PER_BLOCK))]
 
 
 def surviving_pairs(

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import lists_by_row, offsets_of, ranges, small_batches, struct_of, text_function
 from scorebox.llm.licence_notices import NOTICES, Notice

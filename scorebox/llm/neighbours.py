@@ -39,7 +39,7 @@ class Search(NamedTuple):
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
-    """For each query its `k` nearest found, or all candidates if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """For each query its `k` nearest found, or all candidates if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`, and a query never finds its own id. `score` is the cosine of the original
     vectors in double precision; ties go to the smaller id. Vectors take no part if they are null, empty or zero, hold a

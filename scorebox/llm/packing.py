@@ -145,7 +145,8 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, end_id: int, pack
     is_left_over = F.col("sequence_id").isNull()
     leftovers = packed.where(is_left_over).repartition(F.floor(F.col("task") / TASKS_PER_MERGE))
     longest_first = leftovers.sortWithinPartitions(F.desc("length"), *Piece._fields).select(*Piece._fields)
-    return packed.where(~is_left_over).drop("task").unionByName(longest_first.mapInArrow(partial(_merge, packing), schema))
+    merged = longest_first.mapInArrow(partial(_merge, packing), schema)
+    return packed.where(~is_left_over).drop("task").unionByName(merged)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, pad_id: int) -> DataFrame:

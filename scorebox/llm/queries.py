@@ -29,7 +29,8 @@ def is_held_out() -> Column:
 
 
 def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
-    return fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
 
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +78,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes. Adding a shard moves all cuts, so none is `grown`."""
+    """Each document's place in eight shards of nearly equal bytes. `grown_shard` is null: a ninth moves every cut."""
     return assign_shards(read_table(spark, sf_dir, "documents"), shards=8).select(
         "doc_id",
         "size",

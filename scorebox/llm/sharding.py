@@ -41,7 +41,8 @@ def assign_shards(documents: DataFrame, shards: int, carry: Sequence[str] = ())
     shard = F.call_function("div", doubled_middle * shards, 2 * F.col("total_bytes"))
     placed = summed.withColumn("shard", shard.cast("int"))
     first_rows = placed.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
-    slotted = placed.join(F.broadcast(first_rows), "shard").withColumn("slot", F.col("rows_before") - F.col("first_row"))
+    slot = F.col("rows_before") - F.col("first_row")
+    slotted = placed.join(F.broadcast(first_rows), "shard").withColumn("slot", slot)
     return slotted.select(*_PLACEMENT, *(["carried.*"] if carried else []))
 
 

@@ -32,7 +32,7 @@ def document_key() -> Column:
 
 
 def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents to written `findings` about some of them, by a `document_key` named `document`, or else by `doc_id`.
+    """Join documents to written `findings` about some, by a `document_key` named `document`, or else by `doc_id`.
 
     The ids with findings are hashed into a sieve of `SIEVE_WORDS` 64-bit words, which is broadcast. Only the texts that
     it lets through are shuffled for the join. As a sieve fills up it lets more through, and no result changes.
@@ -51,9 +51,11 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> Data
 
     findings = findings.withColumnRenamed("document" if by_text else "doc_id", key)
     documents = documents.drop(*findings.columns)
-    suspects = documents.join(sieve, passes, "left_semi").withColumn(key, document_key() if by_text else F.col("doc_id"))
+    own_key = document_key() if by_text else F.col("doc_id")
+    suspects = documents.join(sieve, passes, "left_semi").withColumn(key, own_key)
     joined = suspects.join(findings.hint("merge"), key, how)
-    joined = joined.select(*(f"`{name}`" for name in dict.fromkeys([*documents.columns, *joined.columns]) if name != key))
+    in_order = dict.fromkeys([*documents.columns, *joined.columns])
+    joined = joined.select(*(f"`{name}`" for name in in_order if name != key))
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(documents.join(sieve, passes, "left_anti"), allowMissingColumns=True)

@@ -125,7 +125,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_per_class: int) -> Da
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues, sorted, that toxic documents hold more often than their share of all cues explains, and the evidence."""
+    """The sorted cues that toxic documents hold more often than their share of all explains, and the evidence."""
     counted = examples.select("text", "toxic").mapInArrow(_count_cues, "cue long, toxic long, seen long")
     counts = write_down(counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")))
     all_toxic, all_seen = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("seen"))).first()
@@ -135,7 +135,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
     surprises = [(toxic, F.col("seen") * share), (clean, F.col("seen") * (1 - share))]
     evidence = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in surprises)
     telling = counts.where((toxic * (1 - share) > _MIN_LIFT * clean * share) & (evidence >= _MIN_EVIDENCE))
-    best = telling.select("cue", evidence.alias("evidence")).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", evidence.alias("evidence")).toArrow()
     cues, places = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
     return cues, best["evidence"].to_numpy()[places]
 
@@ -150,7 +150,8 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for holders, cues in _cues_of(words):
             seen = pa.table({"cue": cues.view(np.int64), "toxic": toxic[holders]}).filter(is_first[holders])
             counts = seen.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
-            yield from counts.select(["cue", "toxic_sum", "toxic_count"]).rename_columns(["cue", "toxic", "seen"]).to_batches()
+            columns = [counts["cue"], counts["toxic_sum"], counts["toxic_count"]]
+            yield from pa.table(columns, ["cue", "toxic", "seen"]).to_batches()
 
 
 def _descend(
