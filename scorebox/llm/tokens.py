@@ -5,18 +5,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from scorebox.llm.words import binary_array, utf8
 
 ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_BYTES = 32
+MAX_REMEMBERED_BYTES = 24 << 20
+_LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 2_000
+_NOTHING = pa.array([], pa.binary())
 
 # Bytes that begin a character which is surely not white space. C2 and E1 to E3 begin the spaces outside ASCII.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -27,11 +30,12 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]) -> list[bytes]:
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers. Null is empty, and a special token's name is ordinary text.
 
-    A byte-level tokenizer never merges across the space before a word. Texts are cut there, and `memory` keeps the ids
-    of a bounded number of words for later calls. Other tokenizers are given whole texts.
+    A byte-level tokenizer never merges across the space before a word, nor a word with the stop after it. Texts are cut
+    there, and `memory`, empty at first, keeps the ids of a bounded number of words for later calls. Other tokenizers
+    are given whole texts.
     """
     tokenizer.encode_special_tokens = True
     texts = texts.fill_null("")
@@ -40,16 +44,9 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, byte
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
     content, text_starts = utf8(texts)
-    codes = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero((codes[:-1] == ord(" ")) | (codes[:-1] == ord("\n")))
-    is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[text_starts] = True
-    is_cut[spaces[_BEGINS_WORD[codes[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-    cuts = np.flatnonzero(is_cut)
-
+    cuts = _safe_cuts(np.frombuffer(content, np.uint8), text_starts)
     words = binary_array(content, cuts).dictionary_encode()
-    known = _recall_or_encode(words.dictionary.to_numpy(zero_copy_only=False).tolist(), tokenizer, memory)
-    ids, word_starts = utf8(pa.array(known, pa.large_binary()).take(words.indices))
+    ids, word_starts = utf8(_recall_or_encode(words.dictionary, tokenizer, memory).take(words.indices))
     return binary_array(ids, word_starts[np.searchsorted(cuts, text_starts)]).to_pylist()
 
 
@@ -60,17 +57,39 @@ def _encodes_words_separately(tokenizer: Tokenizer) -> bool:
     return is_plain and tokenizer.normalizer is None and all(token.special for token in added)
 
 
-def _recall_or_encode(words: list[bytes], tokenizer: Tokenizer, memory: dict[bytes, bytes]) -> list[bytes]:
-    known = list(map(memory.get, words))
-    missing = [number for number, ids in enumerate(known) if ids is None]
-    for first in range(0, len(missing), _WORDS_PER_CALL):
-        numbers = missing[first : first + _WORDS_PER_CALL]
-        spelled = [words[number].decode(errors="replace") for number in numbers]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(numbers) + 1))).tolist()
-        for number, start, end in zip(numbers, bounds, bounds[1:]):
-            known[number] = ids[start:end]
-            if len(memory) < MAX_REMEMBERED_WORDS and len(words[number]) <= _MAX_REMEMBERED_BYTES:
-                memory[words[number]] = known[number]
-    return known
+def _safe_cuts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    spaces = np.flatnonzero((codes[:-1] == ord(" ")) | (codes[:-1] == ord("\n")))
+    stops = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(","))) + 1
+    is_cut = np.zeros(len(codes) + 1, bool)
+    is_cut[text_starts] = True
+    is_cut[spaces[_BEGINS_WORD[codes[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    is_cut[stops[_IS_ALPHANUMERIC[codes[stops - 1]]]] = True
+    return np.flatnonzero(is_cut)
+
+
+def _recall_or_encode(words: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> pa.Array:
+    """The ids of each of the distinct words."""
+    known_words, known_ids = memory.get("words", _NOTHING), memory.get("ids", _NOTHING)
+    places = pc.index_in(known_words, words)
+    recalled = places.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(words)), recalled)
+    new_words = words.take(missing)
+    calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
+    new_ids = pa.concat_arrays([_NOTHING, *(_encode_words(some, tokenizer) for some in calls)])
+
+    sizes = pc.binary_length(new_words).to_numpy()
+    is_short = sizes <= _LONGEST_REMEMBERED_WORD
+    costs = is_short * (sizes + pc.binary_length(new_ids).to_numpy() + 8)
+    is_kept = is_short & (np.cumsum(costs) <= MAX_REMEMBERED_BYTES - known_words.nbytes - known_ids.nbytes)
+    if is_kept.any():
+        memory["words"] = pa.concat_arrays([known_words, new_words.filter(is_kept)])
+        memory["ids"] = pa.concat_arrays([known_ids, new_ids.filter(is_kept)])
+    in_order = np.argsort(np.concatenate((recalled, missing)))
+    return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(in_order)
+
+
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+    encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+    bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return binary_array(np.array(encoding.ids, "<u4"), bounds)
