@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import mix, odd_multipliers, struct_of, text_function
 from scorebox.llm.set_similarity import link_blocks
-from scorebox.llm.tables import one_row_per_id, write_down
+from scorebox.llm.tables import attach, one_row_per_id, write_down
 from scorebox.llm.words import shingle_sets
 from scorebox.operators.components import connected_components
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows, unchanged, that `group_near_duplicates` keeps: the one with the smallest id of each group."""
     documents = one_row_per_id(documents)
     copies = _group(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return documents.join(write_down(copies), "doc_id", "left_anti")
+    return attach(documents, write_down(copies), "left_anti")
 
 
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -109,7 +109,8 @@ def _cells(originals: DataFrame) -> DataFrame:
     shared = F.filter("halves", lambda _, place: ~F.coalesce(F.array_contains("unshared", place), F.lit(False)))
     sociable = originals.join(unshared, "doc_id", "left").select("doc_id", "n_shingles", shared.alias("halves"))
 
-    firsts = write_down(sociable.where(F.size("halves") > 1)).select("*", F.posexplode("halves").alias("place", "first"))
+    keyed = write_down(sociable.where(F.size("halves") > 1))
+    firsts = keyed.select("*", F.posexplode("halves").alias("place", "first"))
     pairs = firsts.select("*", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))).alias("second"))
     entries = pairs.select("doc_id", "n_shingles", F.xxhash64("first", "second").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
@@ -138,7 +139,7 @@ def _links_between_blocks(texts: DataFrame, members: DataFrame, similarity: Simi
     shared passage. A crowd of true copies is one component by now. So only the *strays* outside a cell's largest
     component are left, and they are searched for among all of the cell, block against block.
     """
-    involved = texts.join(write_down(members.select("doc_id").distinct()), "doc_id", "left_semi")
+    involved = attach(texts, members.select("doc_id"), "left_semi")
     shingles = text_function(partial(_shingle_lists, similarity.shingle_words), "array<long>")("text")
     holders = involved.select("doc_id", F.explode_outer(shingles).alias("shingle")).groupBy("shingle")
     counted = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
@@ -147,7 +148,8 @@ def _links_between_blocks(texts: DataFrame, members: DataFrame, similarity: Simi
     hopeful = write_down(members.join(own, "doc_id", "left").where(has_enough))
 
     weights = hopeful.groupBy("leader", "component").agg(F.sum("n_shingles").alias("weight"))
-    largest = write_down(weights.groupBy("leader").agg(F.max(F.struct("weight", "component")).component.alias("largest")))
+    heaviest = F.max(F.struct("weight", "component"))
+    largest = write_down(weights.groupBy("leader").agg(heaviest.component.alias("largest")))
     is_stray = F.col("component") != F.col("largest")
     counts = hopeful.join(largest, "leader").groupBy("leader", "largest").agg(
         _block_count(F.col("n_shingles"), similarity).alias("blocks"),
@@ -168,7 +170,7 @@ def _links_between_blocks(texts: DataFrame, members: DataFrame, similarity: Simi
 def _verify(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring each text to the blocks in which it has a seat, and link those of a block that are similar."""
     blocks = write_down(seats.groupBy("doc_id").agg(F.collect_set(F.xxhash64("block")).alias("blocks")))
-    seated = texts.join(blocks, "doc_id").select(F.explode("blocks").alias("block"), "doc_id", "text")
+    seated = attach(texts, blocks, "inner").select(F.explode("blocks").alias("block"), "doc_id", "text")
     in_order = seated.repartition("block").sortWithinPartitions("block", "doc_id")
     link = partial(link_blocks, similarity.shingle_words, similarity.min_percent)
     return write_down(in_order.mapInArrow(link, "node long, parent long"))
