@@ -177,7 +177,9 @@ def _verify(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataF
 
 
 def _block_count(shingles: Column, similarity: Similarity) -> Column:
-    return F.least(F.ceil(F.sum(shingles) / similarity.block_shingles), F.count(shingles))
+    """Enough blocks to bound both their shingles, which take memory, and their members, whose square takes time."""
+    by_memory = F.least(F.ceil(F.sum(shingles) / similarity.block_shingles), F.count(shingles))
+    return F.greatest(by_memory, F.ceil(F.count(shingles) / similarity.block_shingles**0.5))
 
 
 def _block_number(blocks: Column) -> Column:
