@@ -20,14 +20,10 @@ from scorebox.schemas import DELIVERY_KEY
 from scorebox.session import run_together
 from scorebox.sources.scratch import materialize
 
-# The model's settings: tree depth, learning rate, most trees, seed, and split points per feature.
+# The model's settings: tree depth, learning rate, number of trees, seed, and split points per feature.
 TREE_SETTINGS = dict(maxDepth=3, stepSize=0.05, maxIter=200, seed=0, maxBins=255)
 MIN_BALLS_PER_LEAF = 20
 
-# Boosting ends once a tree removes less than this share of the error that is left between the states. That is about
-# what a tree of eight leaves gains from the sampling noise of two thousand states alone.
-MIN_GAIN = 3e-3
-
 EXPECTATIONS = {"exp_total": "runs_total", "exp_bat": "runs_batter"}
 
 
@@ -40,16 +36,9 @@ def state_means(balls: DataFrame, labels: Sequence[str]) -> DataFrame:
 def fit_trees(states: DataFrame, label: str) -> Predictor:
     """Fit squared-error boosted trees to `state_means`."""
     balls = states.agg(F.sum("balls")).first()[0] or 1
-    trees = GBTRegressor(
-        labelCol=label,
-        weightCol="balls",
-        minWeightFractionPerNode=min(MIN_BALLS_PER_LEAF / balls, 0.49),
-        validationIndicatorCol="measures_gain",
-        validationTol=MIN_GAIN,
-        **TREE_SETTINGS,
-    )
-    # MLlib stops early only by a validation set. A second copy of the states serves as one, so no ball is held back.
-    return Predictor.fit(trees, STATE, states.withColumn("measures_gain", F.explode(F.lit([False, True]))))
+    leaf_share = min(MIN_BALLS_PER_LEAF / balls, 0.49)
+    trees = GBTRegressor(labelCol=label, weightCol="balls", minWeightFractionPerNode=leaf_share, **TREE_SETTINGS)
+    return Predictor.fit(trees, STATE, states)
 
 
 def fit_expected_runs(balls: DataFrame, label: str = "runs_total") -> Predictor:

@@ -18,12 +18,16 @@ class Predictor:
     model: PipelineModel | None
 
     @classmethod
-    def fit(cls, estimator: Estimator, features: Sequence[str], training: DataFrame) -> "Predictor":
+    def fit(
+        cls, estimator: Estimator, features: Sequence[str], training: DataFrame, iterative: bool = True
+    ) -> "Predictor":
         """Fit the estimator, if there is anything to learn from."""
         enable_checkpoints(training.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        # A fit runs many short jobs, each of which would otherwise ship the whole lineage with its tasks.
-        assembled = assembler.transform(training).checkpoint()
+        assembled = assembler.transform(training)
+        if iterative:
+            # Such a fit runs many short jobs, each of which would otherwise ship the whole lineage with its tasks.
+            assembled = assembled.checkpoint()
         return cls(None if assembled.isEmpty() else PipelineModel([assembler, estimator.fit(assembled)]))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:

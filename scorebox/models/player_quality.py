@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named
 from scorebox.functions.rules import is_legal_ball
-from scorebox.models.baselines import moments, with_baselines
+from scorebox.models.baselines import OVER, moments, with_baselines
 from scorebox.models.features import PROGRESS, STATE, Holdout, legal_balls
 from scorebox.models.fitted import Predictor
 from scorebox.operators.skew import hot_keys, salted_join
@@ -19,9 +19,6 @@ from scorebox.sources.scratch import materialize
 
 _RATED_BY = {"batter": "runs_batter", "bowler": "runs_total"}
 
-# The model sees a rate in tenths of a run per ball, within this range. One outside it comes from too few balls.
-LOWEST_GRADE, HIGHEST_GRADE = 8, 18
-
 
 def earlier_rates(deliveries: DataFrame, matches: DataFrame, role: str) -> DataFrame:
     """Per player of a role and season: the legal `balls` in it, and the runs per ball of all seasons before it."""
@@ -35,33 +32,33 @@ def earlier_rates(deliveries: DataFrame, matches: DataFrame, role: str) -> DataF
 def predict_with_quality(deliveries: DataFrame, matches: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     """Every legal ball of the test season with its `batter_rate`, its `bowler_rate` and a `prediction`.
 
-    The model is a ridge regression, in which innings and over act through their mean in the training seasons. With the
-    rates graded, the training balls fall into a bounded number of cells, and it is fitted to one weighted row for each.
+    The model is a ridge regression, in which innings and over act through their mean in the training seasons. It is
+    solved by its normal equations, which one pass over all training balls sums up.
     """
     writes = {f"{role}_id": partial(materialize, earlier_rates(deliveries, matches, role)) for role in _RATED_BY}
     rates_by_id_column = run_together(deliveries.sparkSession, writes)
-    grades = _grades()
+    quality = _quality_features()
 
-    def graded_balls(seasons: Column) -> DataFrame:
+    def rated_balls(seasons: Column) -> DataFrame:
         balls = legal_balls(deliveries, matches.where(seasons).select("match_id", "season"))
         for player, rates in rates_by_id_column.items():
             hot = hot_keys(rates, player, weight="balls")
             balls = salted_join(balls, rates.drop("balls"), [player, "season"], hot, DELIVERY_KEY, "left")
-        return balls.withColumns(grades)
+        return balls.withColumns(quality)
 
-    cells = materialize(graded_balls(holdout.is_train()).groupBy(*STATE, *grades).agg(*named(moments())))
-    training = with_baselines(cells, cells).withColumn("label", F.col("runs") / F.col("balls"))
-    regression = LinearRegression(weightCol="balls", solver="normal", regParam=1e-3)
-    model = Predictor.fit(regression, ["p_by_over", *PROGRESS, *grades], training)
-    predicted = model.predict(with_baselines(graded_balls(holdout.is_test()), cells), "prediction")
+    training = materialize(rated_balls(holdout.is_train()).select(*STATE, *quality, "runs_total"))
+    overs = materialize(training.groupBy(*OVER).agg(*named(moments())))
+    regression = LinearRegression(labelCol="runs_total", solver="normal", regParam=1e-3)
+    features = ["p_by_over", *PROGRESS, *quality]
+    model = Predictor.fit(regression, features, with_baselines(training, overs), iterative=False)
+    predicted = model.predict(with_baselines(rated_balls(holdout.is_test()), overs), "prediction")
     return predicted.select(*DELIVERY_KEY, *PROGRESS, "batter_rate", "bowler_rate", "runs_total", "prediction")
 
 
-def _grades() -> dict[str, Column]:
-    grades = {}
+def _quality_features() -> dict[str, Column]:
+    features = {}
     for role in _RATED_BY:
-        rate = F.col(f"{role}_rate")
-        # A missing rate gets the lowest grade, and the flag lets the model place newcomers wherever they belong.
-        grades[f"{role}_grade"] = F.least(F.greatest(F.rint(rate * 10), F.lit(LOWEST_GRADE)), F.lit(HIGHEST_GRADE))
-        grades[f"{role}_is_new"] = rate.isNull()
-    return grades
+        # A missing rate counts as zero, and the flag lets the model place newcomers wherever they belong.
+        features[f"{role}_quality"] = F.zeroifnull(f"{role}_rate")
+        features[f"{role}_is_new"] = F.col(f"{role}_rate").isNull()
+    return features

@@ -38,6 +38,12 @@ def baselines(sample_folder) -> pd.DataFrame:
     return run_sql(modelling.BASELINE_PREDICTIONS_SQL, sample_folder).to_pandas()
 
 
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
+    """For what holds at any number of trees. Accuracy and the rankings are tested with all of them."""
+    monkeypatch.setitem(expected_runs.TREE_SETTINGS, "maxIter", 15)
+
+
 def rmse(labels, predictions) -> float:
     return float(np.sqrt(np.mean((np.asarray(labels, float) - np.asarray(predictions, float)) ** 2)))
 
@@ -66,7 +72,25 @@ def test_scorecard_and_holdout_predictions(spark, sample_folder, baselines):
     }
 
 
-def test_trees_on_weighted_states_equal_trees_on_all_balls(spark, sample_folder):
+def test_boosting_runs_all_its_rounds_even_if_they_gain_nothing(spark):
+    fitted = expected_runs.fit_expected_runs(legal_balls(deliveries_of(spark, *legal_deliveries(60, runs=1))))
+    assert fitted.model.stages[-1].getNumTrees == 200
+
+
+def test_the_model_sees_player_rates_as_they_are(spark):
+    played = [
+        row
+        for season in (2024, 2025, 2026)
+        for runs in (2, 4, 6)
+        for row in legal_deliveries(12, runs, match_id=f"{season} {runs}", batter_id=str(runs))
+    ]
+    matches = [match(match_id, int(match_id[:4])) for match_id in {row["match_id"] for row in played}]
+    tables = deliveries_of(spark, *played), matches_of(spark, *matches)
+    predicted = player_quality.predict_with_quality(*tables).collect()
+    assert all(row.prediction == pytest.approx(row.batter_rate, abs=0.05) for row in predicted)
+
+
+def test_trees_on_weighted_states_equal_trees_on_all_balls(spark, sample_folder, few_trees):
     balls = legal_balls(Dataset(spark, sample_folder).deliveries).where("over_no < 2")
     from_states = expected_runs.fit_expected_runs(balls)
     settings = {**expected_runs.TREE_SETTINGS, "maxIter": from_states.model.stages[-1].getNumTrees}
@@ -115,7 +139,7 @@ def test_rankings_and_their_exports(spark, folder, tmp_path):
     assert list(tmp_path.glob("_replaced/bowler_runs_saved-*/last week.csv"))
 
 
-def test_awkward_names_survive_the_export(spark, tmp_path):
+def test_awkward_names_survive_the_export(spark, tmp_path, few_trees):
     name = ' d\'Öz, "Jr."\\ \n'
     deliveries = deliveries_of(spark, *legal_deliveries(3, batter=name))
     export.export_player_rankings(deliveries, str(tmp_path), min_balls=1)
@@ -165,7 +189,7 @@ def test_win_probability(spark, folder, sample_folder):
 
 
 @pytest.mark.parametrize("predict", PREDICTORS)
-def test_labels_of_the_test_season_influence_no_prediction(spark, awkward_folder, predict):
+def test_labels_of_the_test_season_influence_no_prediction(spark, awkward_folder, predict, few_trees):
     data = Dataset(spark, awkward_folder)
     deliveries, matches = data.deliveries, data.matches
     is_later = F.col("match_id").isin(*(row.match_id for row in matches.where("season > 2025").collect()))
@@ -192,7 +216,7 @@ def test_a_chase_is_an_even_chance_without_training_balls(spark):
 
 
 @pytest.mark.parametrize("predict", PREDICTORS)
-def test_a_single_monotonous_match_is_enough_to_train_on(spark, predict):
+def test_a_single_monotonous_match_is_enough_to_train_on(spark, predict, few_trees):
     played = [delivery(runs=1, match_id=match_id, innings=number) for match_id in ("m1", "m2") for number in (1, 2)]
     predicted = predict(deliveries_of(spark, *played), matches_of(spark, match("m1"), match("m2", 2026)))
     predictions = [row[-1] for row in predicted.collect()]
