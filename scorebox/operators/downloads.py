@@ -7,7 +7,7 @@ from scorebox.functions.measures import named, sums
 from scorebox.operators.feeds import latest_per_key
 from scorebox.operators.ordering import rank_all, running_totals
 from scorebox.sources.archives import fingerprint_members, is_member, parse_members
-from scorebox.sources.documents import VALID
+from scorebox.sources.documents import OUT_OF_RANGE, VALID, validity
 from scorebox.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -24,7 +24,7 @@ def list_members(archives: DataFrame) -> DataFrame:
 def assess_members(archives: DataFrame) -> DataFrame:
     """The verdict on each document of every complete zip, which shows the member that had a download refused."""
     members = parse_members(archives).where(is_member())
-    return members.select("archive_id", "member_no", "competition", "member_name", "verdict")
+    return members.select("archive_id", "member_no", "competition", "member_name", validity())
 
 
 def assess_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def assess_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFram
     """
     counts = dict(
         matches=F.count_if(is_member()),
-        invalid=F.count_if(F.col("verdict") != VALID),
+        invalid=F.count_if(~F.col("verdict").isin(VALID, OUT_OF_RANGE)),
+        unstorable=F.count_if(F.col("verdict") == OUT_OF_RANGE),
         deliveries=F.sum("deliveries"),
     )
     contents = (
@@ -48,6 +49,7 @@ def assess_downloads(archives: DataFrame, parsed_members: DataFrame) -> DataFram
         .when(F.col("matches") == 0, "no_documents")
         .when(F.col("invalid") > 0, "invalid_document")
         .when(F.col("most_copies") > 1, "duplicate_match")
+        .when(F.col("unstorable") > 0, OUT_OF_RANGE)
         .otherwise(LOADED)
     )
     assessed = archives.select(*DOWNLOAD).join(contents, "archive_id", "left")
@@ -64,6 +66,14 @@ def served_downloads(ledger: DataFrame) -> DataFrame:
     return newest_downloads(ledger.where(F.col("verdict") == LOADED))
 
 
+def shadowed_matches(served: DataFrame) -> DataFrame:
+    """`competition` and `match_id` of the served matches whose id a later download of another competition has too."""
+    latest = F.max_by("competition", F.struct(*FETCH_ORDER))
+    holders = served.groupBy("match_id").agg(latest.alias("latest"), F.count("*").alias("copies"))
+    contested = served.select("competition", "match_id").join(holders.where(F.col("copies") > 1), "match_id")
+    return contested.where(F.col("competition") != F.col("latest")).select("competition", "match_id")
+
+
 def service_history(ledger: DataFrame) -> DataFrame:
     """What readers see of a competition after each of its downloads, taken in the order of fetching."""
     is_loaded = F.col("verdict") == LOADED

@@ -27,8 +27,8 @@ def flatten_deliveries(documents: DataFrame, carry: Sequence[str] = ()) -> DataF
     derived = {
         "phase": rules.phase_of(F.col("over_no")),
         **{f"{role}_id": rules.resolve_player_id(F.col("people"), F.col(role)) for role in ROLES},
-        "runs_batter": F.col("runs.batter"),
-        "runs_total": F.col("runs.total"),
+        "runs_batter": F.col("runs.batter").cast("smallint"),
+        "runs_total": F.col("runs.total").cast("smallint"),
         **rules.extras_flags(F.col("extras")),
         **rules.wicket_flags(F.col("wickets.kind")),
     }
@@ -98,8 +98,9 @@ def _unnest(documents: DataFrame) -> DataFrame:
     innings = documents.select(*outer, F.inline("innings").alias("innings", "batting_team", "overs"))
     overs = innings.select("*", F.inline("overs").alias("over_no", "deliveries")).drop("overs")
     balls = overs.select("*", F.posexplode("deliveries").alias("index", "delivery"))
-    ball_in_over = (F.col("index") + 1).cast("smallint").alias("ball_in_over")
-    return balls.select(*outer, "innings", "batting_team", "over_no", ball_in_over, "delivery.*")
+    position = {"innings": F.col("innings"), "over_no": F.col("over_no"), "ball_in_over": F.col("index") + 1}
+    stored = (number.cast("smallint").alias(name) for name, number in position.items())
+    return balls.select(*outer, "batting_team", *stored, "delivery.*")
 
 
 def _without_empty_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

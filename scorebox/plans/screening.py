@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.plans.reload import QUARANTINE
-from scorebox.sources.documents import refused_documents
+from scorebox.sources.documents import refused_documents, validity
 from scorebox.sources.landing import is_match_file, parse_files, use_all_cores
 from scorebox.sources.store import TableStore
 
@@ -14,12 +14,12 @@ VERDICTS = "file_verdicts"
 def screen_arrivals(arrivals: DataFrame, store: TableStore) -> DataFrame:
     """Publish and return a verdict on every arrival, overwritten ones included; what is no match file is 'skipped'.
 
-    Refused match files go to the table 'quarantine' with their text.
+    Match files that a load would refuse go to the table 'quarantine' with their text.
     """
     with store.change() as change:
         parsed = parse_files(use_all_cores(arrivals.where(is_match_file())))
         assessed = change.workspace.materialize(parsed.drop("season", "info", "innings"))
         skipped = arrivals.where(~is_match_file()).select("file_id", "file_path", F.lit("skipped").alias("verdict"))
-        verdicts = assessed.select(*skipped.columns).union(skipped)
+        verdicts = assessed.select("file_id", "file_path", validity()).union(skipped)
         change.put({VERDICTS: verdicts, QUARANTINE: refused_documents(assessed)})
     return change.table(VERDICTS)

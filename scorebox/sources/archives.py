@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from scorebox.schemas import TEXT, struct
 from scorebox.sources import unzip
 from scorebox.sources.documents import all_deliveries, decode_utf8, parse_documents
+from scorebox.sources.files import read_files
 from scorebox.sources.landing import DOCUMENT_ENDING, match_id_of
 
 cloudpickle.register_pickle_by_value(unzip)
@@ -19,8 +20,7 @@ _MEMBER = struct(member_no=T.IntegerType(), member_name=TEXT, content=T.BinaryTy
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """A zip file, or all that lie under a folder, as downloads: `<competition>.zip`, fetched when last modified."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    return files.select(
+    return read_files(spark, path, ".zip").select(
         F.xxhash64("path", "modificationTime", "length").alias("archive_id"),
         F.regexp_extract("path", r"([^/]*)\.zip\z", 1).alias("competition"),
         F.col("modificationTime").alias("fetched_at"),

@@ -14,30 +14,33 @@ from pyspark.sql import types as T
 
 from scorebox.functions.measures import record
 from scorebox.functions.rules import holds, season_of
-from scorebox.schemas import SMALLINT, TEXT, struct
+from scorebox.schemas import TEXT, struct
 
 VALID = "valid"
 UNREADABLE = "unreadable"
 BAD_INFO = "bad_info"
 BAD_INNINGS = "bad_innings"
 REPEATED_OVER = "repeated_over"
+# A valid document with a number that the stored columns cannot hold. Loads set it aside.
+OUT_OF_RANGE = "out_of_range"
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _OTHER_JSON_VALUE = r"\A([-\d{\[]|true\z|false\z)"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MAX_POSITION = 2**15 - 1
+_INT = T.IntegerType()
+_STORABLE = (-(2**15), 2**15 - 1)
 
 
-def document_schema(required_text: T.DataType = TEXT) -> T.StructType:
+def document_schema(required_text: T.DataType = TEXT, wicket: T.DataType | None = None) -> T.StructType:
     """The fields of a match document that are read. Others are ignored."""
     delivery = struct(
         batter=required_text,
         bowler=required_text,
-        runs=struct(batter=SMALLINT, total=SMALLINT),
+        runs=struct(batter=_INT, total=_INT),
         extras=T.MapType(TEXT, TEXT),
-        wickets=T.ArrayType(struct(kind=required_text)),
+        wickets=T.ArrayType(wicket or struct(kind=required_text)),
     )
-    over = struct(over=SMALLINT, deliveries=T.ArrayType(delivery))
+    over = struct(over=_INT, deliveries=T.ArrayType(delivery))
     return struct(
         info=struct(
             dates=T.ArrayType(TEXT),
@@ -66,6 +69,11 @@ def parse_documents(rows: DataFrame, text: str) -> DataFrame:
     return staged.select(*(name for name in rows.columns if name != text), result)
 
 
+def validity() -> Column:
+    """The `verdict` on the document itself, whether or not its numbers can be stored."""
+    return F.when(F.col("verdict") == OUT_OF_RANGE, VALID).otherwise(F.col("verdict")).alias("verdict")
+
+
 def valid_documents(parsed: DataFrame) -> DataFrame:
     """The documents that can be loaded."""
     return parsed.where(F.col("verdict") == VALID)
@@ -95,18 +103,22 @@ def _parsing_steps(_context: SparkContext, text_column: str) -> tuple[dict[str,
     went_smoothly = holds(reading["error"].isNull() & reading["ended"] & (F.size(reading["documents"]) == 1))
     names = F.array_distinct(F.concat(_teams(document), F.coalesce(_required_texts(innings), F.array())))
     is_doubtful = ~went_smoothly | F.exists(names, lambda name: name.rlike(_OTHER_JSON_VALUE))
+    has_mistyped_team = F.col("_is_doubtful") & ~_all_strings(_teams(written))
+    has_mistyped_innings = F.col("_is_doubtful") & _has_mistyped_innings(text, written)
     verdict = (
         F.when(~(went_smoothly & document.isNotNull()) & ~_is_one_object(text), UNREADABLE)
-        .when(info["match_date"].isNull() | ~_all_present(_teams(document)) | _has_mistyped_team(written), BAD_INFO)
-        .when(~_is_complete(innings) | _has_mistyped_innings(written, innings["number"]), BAD_INNINGS)
+        .when(info["match_date"].isNull() | ~_all_present(_teams(document)) | has_mistyped_team, BAD_INFO)
+        .when(~_is_complete(innings) | has_mistyped_innings, BAD_INNINGS)
         .when(F.exists(innings, _repeats_an_over), REPEATED_OVER)
+        .when(~_can_be_stored(innings), OUT_OF_RANGE)
         .otherwise(VALID)
     )
     return (
         {"_reading": _read(text, documents=T.ArrayType(document_schema()))},
         {"info": _info(document["info"]), "innings": _played_innings(document)},
+        {"_is_doubtful": is_doubtful},
         # A VARIANT is consulted for types only: Spark decodes its strings in the JVM's default character set.
-        {"_written": F.when(is_doubtful, F.try_parse_json(text))},
+        {"_written": F.when(F.col("_is_doubtful"), F.from_json(text, document_schema(T.VariantType())))},
         {"verdict": verdict, "season": season_of(info["match_date"])},
         {text_column: F.when(F.col("verdict") != VALID, text)},
     )
@@ -141,7 +153,7 @@ def _info(info: Column) -> Column:
 
 def _played_innings(document: Column) -> Column:
     def unless_super_over(innings: Column, index: Column) -> Column:
-        numbered = record(number=(index + 1).try_cast("smallint"), team=innings["team"], overs=innings["overs"])
+        numbered = record(number=index + 1, team=innings["team"], overs=innings["overs"])
         return F.when(~holds(innings["super_over"]), numbered)
 
     return F.coalesce(F.array_compact(F.transform(document["innings"], unless_super_over)), F.array())
@@ -155,19 +167,29 @@ def _required_texts(innings: Column) -> Column:
     """The teams that batted, and the names and kinds of dismissal on all deliveries."""
     deliveries = all_deliveries(innings)
     batted = F.filter(innings, lambda played: F.size(F.flatten(played["overs"]["deliveries"])) > 0)
-    wickets = F.flatten(F.array_compact(deliveries["wickets"]))
-    return F.concat(batted["team"], deliveries["batter"], deliveries["bowler"], wickets["kind"])
+    return F.concat(batted["team"], deliveries["batter"], deliveries["bowler"], _wickets(innings)["kind"])
+
+
+def _wickets(innings: Column) -> Column:
+    return F.flatten(F.array_compact(all_deliveries(innings)["wickets"]))
 
 
 def _all_present(values: Column) -> Column:
     return holds(F.forall(values, lambda value: value.isNotNull()))
 
 
-def _is_complete(innings: Column) -> Column:
+def _numbers(innings: Column) -> Column:
     overs, runs = F.flatten(innings["overs"]), all_deliveries(innings)["runs"]
-    numbers = F.concat(innings["number"], overs["over"], runs["batter"], runs["total"])
-    can_be_numbered = F.forall(overs["deliveries"], lambda deliveries: F.size(deliveries) <= _MAX_POSITION)
-    return _all_present(_required_texts(innings)) & _all_present(numbers) & can_be_numbered
+    return F.concat(innings["number"], overs["over"], runs["batter"], runs["total"])
+
+
+def _is_complete(innings: Column) -> Column:
+    return _all_present(_required_texts(innings)) & _all_present(_numbers(innings))
+
+
+def _can_be_stored(innings: Column) -> Column:
+    last_positions = F.transform(F.flatten(innings["overs"])["deliveries"], lambda deliveries: F.size(deliveries))
+    return F.forall(F.concat(_numbers(innings), last_positions), lambda number: number.between(*_STORABLE))
 
 
 def _repeats_an_over(innings: Column) -> Column:
@@ -175,20 +197,14 @@ def _repeats_an_over(innings: Column) -> Column:
     return F.size(F.array_distinct(numbers)) < F.size(numbers)
 
 
-def _with_untyped_texts(written: Column) -> Column:
-    return written.try_cast(document_schema(T.VariantType()))
-
-
 def _all_strings(values: Column) -> Column:
     return holds(F.forall(values, lambda value: F.schema_of_variant(value) == "STRING"))
 
 
-def _has_mistyped_team(written: Column) -> Column:
-    return written.isNotNull() & ~_all_strings(_teams(_with_untyped_texts(written)))
-
-
-def _has_mistyped_innings(written: Column, numbers: Column) -> Column:
-    listed = _with_untyped_texts(written)["innings"]
-    # An entry that is no object is null here, and has cost the first reading its whole list.
-    played = F.filter(listed, lambda entry, index: entry.isNull() | F.array_contains(numbers, index + 1))
-    return F.try_variant_get(written, "$.innings", "string").isNotNull() & ~_all_strings(_required_texts(played))
+def _has_mistyped_innings(text: Column, written: Column) -> Column:
+    # A list in which an entry is no object is read as null, just like an absent one. Read as text, it shows.
+    played = _played_innings(written)
+    with_any_wickets = _played_innings(F.from_json(text, document_schema(wicket=TEXT)))
+    lost_innings = written["innings"].isNull() & F.from_json(text, struct(innings=TEXT))["innings"].isNotNull()
+    lost_wickets = F.size(_wickets(played)) != F.size(_wickets(with_any_wickets))
+    return ~_all_strings(_required_texts(played)) | lost_innings | lost_wickets

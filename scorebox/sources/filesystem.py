@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,17 @@ class FileSystem:
     def names_in(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def walk(self, location: str, ending: str) -> Iterator[tuple[str, int, int]]:
+        """Path, time of modification in milliseconds, and size of each file with the ending at or under a location."""
+        entries = self._fs.listStatusIterator(self._path(location))
+        while entries.hasNext():
+            entry = entries.next()
+            path = entry.getPath().toString()
+            if entry.isDirectory():
+                yield from self.walk(path, ending)
+            elif path.endswith(ending):
+                yield path, entry.getModificationTime(), entry.getLen()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

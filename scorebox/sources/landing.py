@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.sources.documents import decode_utf8, parse_documents, valid_documents
+from scorebox.sources.files import read_files
 from scorebox.sources.filesystem import FileSystem
+from scorebox.sources.scratch import materialize
 
 DOCUMENT_ENDING = ".json"
 
@@ -33,9 +35,7 @@ def arrival_order() -> Column:
 def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The match files in a folder, as `file_path`, `arrived_at` and `file_text`."""
     root = FileSystem(spark, folder).qualified(folder).rstrip("/") + "/"
-    # A recursive listing keeps Spark from taking a subfolder such as 'year=2020' for a partition of the data.
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{DOCUMENT_ENDING}", recursiveFileLookup=True)
-    return files.select(
+    return read_files(spark, folder, DOCUMENT_ENDING).select(
         F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
         F.col("modificationTime").alias("arrived_at"),
         decode_utf8(F.col("content")).alias("file_text"),
@@ -45,12 +45,13 @@ def read_match_folder(spark: SparkSession, folder: str) -> DataFrame:
 def current_files(arrivals: DataFrame) -> DataFrame:
     """What the folder holds after all arrivals: the latest version of each match file.
 
-    The versions are picked without reading any text, and texts are then fetched by their unique id, so a path that
-    was sent over and over burdens no task.
+    The overwritten versions are found without reading any text. They are few and written down, so Spark can see that
+    and broadcast their ids instead of shuffling the texts.
     """
     versions = arrivals.where(is_match_file())
     latest = versions.groupBy("file_path").agg(F.max_by("file_id", arrival_order()).alias("file_id"))
-    return use_all_cores(versions).join(latest.select("file_id"), "file_id", "left_semi")
+    overwritten = materialize(versions.select("file_id").join(latest, "file_id", "left_anti"))
+    return use_all_cores(versions).join(overwritten, "file_id", "left_anti")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

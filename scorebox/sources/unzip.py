@@ -8,14 +8,21 @@ import pyarrow as pa
 
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
+_KEPT_BYTES = 64 << 20
 
 
-def open_complete_zip(content: bytes | None) -> zipfile.ZipFile | None:
-    """The opened archive if its directory and every member can be read and pass their checksums."""
+def open_complete_zip(content: bytes | None, ending: str) -> tuple[zipfile.ZipFile, dict[int, bytes]] | None:
+    """The opened archive if its directory and every member can be read and pass their checksums.
+
+    With it come, by position, as many members with the ending as fit a bounded buffer; they need no second inflating.
+    """
+    kept, room = {}, _KEPT_BYTES
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for entry in archive.infolist():
+        for member_no, entry in enumerate(archive.infolist(), 1):
             with archive.open(entry) as member:
+                if entry.filename.endswith(ending) and entry.file_size <= room:
+                    kept[member_no], room = member.read(), room - entry.file_size
                 while member.read(_CHUNK_BYTES):
                     pass
     except MemoryError:
@@ -23,7 +30,7 @@ def open_complete_zip(content: bytes | None) -> zipfile.ZipFile | None:
     except Exception:
         # Each codec reports damage with errors of its own, and nothing here touches anything but the given bytes.
         return None
-    return archive
+    return archive, kept
 
 
 def unzip_batches(batches: Iterable[pa.RecordBatch], ending: str) -> Iterator[pa.RecordBatch]:
@@ -43,12 +50,13 @@ def unzip_batches(batches: Iterable[pa.RecordBatch], ending: str) -> Iterator[pa
 
 def _members(archives: pa.Array, ending: str) -> Iterator[tuple]:
     for row, content in enumerate(archives):
-        archive = open_complete_zip(content.as_py())
-        if archive is None:
+        opened = open_complete_zip(content.as_py(), ending)
+        if opened is None:
             continue
+        archive, kept = opened
         wanted = [(no, entry) for no, entry in enumerate(archive.infolist(), 1) if entry.filename.endswith(ending)]
         for member_no, entry in wanted:
-            yield row, member_no, entry.filename, archive.read(entry)
+            yield row, member_no, entry.filename, kept.pop(member_no, None) or archive.read(entry)
         if not wanted:
             yield row, None, None, None
 

@@ -39,6 +39,7 @@ CASES = {
         "a bad second date": document(dates=["2024-02-29", 7]),
         "unknown fields": with_ball(review={"by": ["Reds", 1.5]}),
         "a repeated key": SOUND.replace('"teams"', '"city": "A", "city": "B", "teams"'),
+        "a repeated key beside a name like a number": with_ball(batter="7", x=1).replace('"x"', '"x": 0, "x"'),
         "the same over in two innings": document(innings({3: [ball()]}), innings({3: [ball()]})),
     },
     "unreadable": {
@@ -71,6 +72,7 @@ CASES = {
         "one team": document(teams=["Reds"]),
         "a null team": document(teams=["Reds", None, "Blues"]),
         "a number as team": document(teams=["Reds", 11]),
+        "a repeated key beside a wrong team": document(teams=["Reds", 11], x=1).replace('"x"', '"x": 0, "x"'),
         "before bad innings": document({}, teams=[]),
     },
     "bad_innings": {
@@ -85,7 +87,9 @@ CASES = {
         "no team": document(innings({0: [ball()]}, team=None)),
         "no over number": with_overs({"deliveries": []}),
         "a fraction as over": with_overs({"over": 1.5, "deliveries": []}),
-        "an over too large to store": with_overs({"over": 40000, "deliveries": []}),
+        "an over beyond any int": with_overs({"over": 2**31, "deliveries": []}),
+        "a repeated key beside a wrong type": with_ball(batter=12).replace('"runs"', '"x": 1, "x": 2, "runs"'),
+        "a repeated key inside a wrong type": with_ball(batter={"x": 1}).replace('"x": 1', '"x": 1, "x": 2'),
         "no deliveries": with_overs({"over": 0}),
         "a number as delivery": with_overs({"over": 0, "deliveries": [4, ball()]}),
         "no bowler": with_ball(bowler=None),
@@ -97,6 +101,10 @@ CASES = {
         "before a repeated over": with_overs({"over": 0, "deliveries": []}, {"over": 0, "deliveries": [{}]}),
     },
     "repeated_over": {"even without deliveries": with_overs(*[{"over": 2, "deliveries": []}] * 2)},
+    "out_of_range": {
+        "an over too large to store": with_overs({"over": 40000, "deliveries": []}),
+        "a total too large to store": with_ball(runs={"batter": 0, "total": 40000}),
+    },
 }
 
 
@@ -153,3 +161,10 @@ def test_screening_quarantines_refused_match_files_only(spark, store):
     verdicts = screen_arrivals(frame(spark, MATCH_FILES, arrivals), store)
     assert rows_of(verdicts, "file_id", "verdict") == [(1, "unreadable"), (2, "valid"), (3, "skipped"), (4, "skipped")]
     assert rows_of(store.table(QUARANTINE), "file_path", "file_text", "verdict") == [("1.json", "{", "unreadable")]
+
+
+def test_a_document_whose_numbers_cannot_be_stored_is_valid_but_set_aside(spark, store):
+    arrivals = frame(spark, MATCH_FILES, [arrival(1, "1.json", document(innings({40000: [ball()]})))])
+    assert rows_of(screen_arrivals(arrivals, store), "verdict") == [("valid",)]
+    assert rows_of(store.table(QUARANTINE), "verdict") == [("out_of_range",)]
+    assert flatten_deliveries(current_documents(arrivals)).isEmpty()
