@@ -4,6 +4,7 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,11 @@ from scorebox.operators import quality
 from scorebox.operators.downloads import LOADED, newest_downloads
 from scorebox.operators.inventory import load_summary
 from scorebox.operators.seasons import SeasonRange
-from scorebox.plans import catalog, export, merge, reload, retention
+from scorebox.plans import catalog, export, feed_merge, merge, reload, retention, upkeep
 from scorebox.plans.dashboard import Selection, extract_dashboard
-from scorebox.plans.refresh import weekly_refresh
+from scorebox.plans.quarantine import QUARANTINED, quarantine_failed_matches
+from scorebox.plans.refresh import refresh_from_archives, weekly_refresh
+from scorebox.plans.sql_checks import SqlCheck, read_sql_checks, run_all_checks
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCHES
 from scorebox.session import build_session
 from scorebox.sources.archives import read_archive_files
@@ -72,10 +75,7 @@ def load_archives(spark: SparkSession, args: Namespace) -> None:
     archives = read_archive_files(spark, args.archives)
     tables = reload.reload_archives(archives, TableStore(spark, args.store), _aliases(spark, args))
     _show_summary(tables)
-    refused = newest_downloads(tables.table(reload.LEDGER)).where(F.col("verdict") != LOADED)
-    if not refused.isEmpty():
-        refused.select("competition", "fetched_at", "verdict").show(truncate=False)
-        raise quality.LoadRefused("some competitions are not served from their newest download")
+    _require_newest_served(tables)
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
@@ -87,35 +87,60 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 def merge_feeds(spark: SparkSession, args: Namespace) -> None:
     """Apply both feeds of a dataset to a store. An empty one starts as a copy of the dataset's tables."""
     data, store = Dataset(spark, args.dataset, args.store), TableStore(spark, args.store)
-    merge.merge_delivery_feed(data.delivery_feed, store, data.deliveries)
-    _show_summary(merge.merge_match_feed(data.match_feed, store, data.aliases, data.deliveries, data.matches))
+    feeds = data.delivery_feed, data.match_feed
+    _show_summary(feed_merge.merge_feeds(*feeds, store, data.aliases, data.deliveries, data.matches))
+
+
+def daily_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply both feeds from the last run's day on, and hold back the deliveries of matches without a match row."""
+    data, store = Dataset(spark, args.dataset, args.store), TableStore(spark, args.store)
+    feeds = data.delivery_feed, data.match_feed
+    _show_summary(feed_merge.daily_refresh(*feeds, store, data.aliases, data.deliveries, data.matches, args.through))
 
 
 def retain(spark: SparkSession, args: Namespace) -> None:
     """Publish only the last seasons of the tables."""
-    report = retention.keep_last_seasons(*_tables(spark, args), TableStore(spark, args.store), args.seasons)
-    report.orderBy(F.desc("season")).show()
+    data, store = Dataset(spark, args.tables), TableStore(spark, args.store)
+    stored = data.as_stored(DELIVERIES), data.as_stored(MATCHES)
+    report = retention.keep_last_seasons(*stored, store, args.seasons, data.shadowed_matches)
+    _show_all(report.orderBy(F.desc("season")))
 
 
 def tidy(spark: SparkSession, args: Namespace) -> None:
-    """Gather a store's small files, and list the folders that recent versions no longer use. Deletes nothing."""
+    """Fold each table's batches into one, and list the folders that recent versions no longer use. Deletes nothing."""
     store = TableStore(spark, args.store)
     with store.change() as change:
-        change.compact()
-    for folder in store.unused_folders(args.keep_versions):
+        upkeep.fold_batches(change)
+    for folder in upkeep.unused_folders(store, args.keep_versions):
         print(folder)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Reload from a folder of match files, publish the marts and run the checks."""
     files, store = _match_files(spark, args), TableStore(spark, args.store)
-    _show_and_require(weekly_refresh(files, store, _aliases(spark, args), args.run_id, strict=False))
+    _show_and_require(weekly_refresh(files, store, _aliases(spark, args), **_refresh_options(spark, args)))
+
+
+def refresh_archives(spark: SparkSession, args: Namespace) -> None:
+    """Reload from zip archives, publish the marts and run the checks; also fail if a newest download was refused."""
+    archives, store = read_archive_files(spark, args.archives), TableStore(spark, args.store)
+    report = refresh_from_archives(archives, store, _aliases(spark, args), **_refresh_options(spark, args))
+    try:
+        _require_newest_served(store.snapshot())
+    finally:
+        _show_and_require(report)
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the data-quality checks."""
-    aliases = _aliases(spark, args) if args.aliases else Dataset(spark, args.tables).aliases
-    _show_and_require(quality.run_checks(*_tables(spark, args), aliases))
+    _show_and_require(run_all_checks(*_tables(spark, args), _aliases(spark, args), _own_checks(spark, args)))
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Publish the matches that pass the checks, and beside them those that do not, with the reasons."""
+    tables = quarantine_failed_matches(*_tables(spark, args), _aliases(spark, args), TableStore(spark, args.store))
+    _show_summary(tables)
+    _show_all(tables.table(QUARANTINED[MATCHES]).groupBy("failed_checks").count().orderBy("failed_checks"))
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +195,29 @@ def _match_files(spark: SparkSession, args: Namespace) -> DataFrame:
 def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.aliases:
         return spark.read.schema(schemas.SCHEMAS[schemas.VENUE_ALIASES]).parquet(args.aliases)
-    return built_in_aliases(spark)
+    return Dataset(spark, args.tables).aliases if "tables" in args else built_in_aliases(spark)
+
+
+def _own_checks(spark: SparkSession, args: Namespace) -> list[SqlCheck]:
+    return read_sql_checks(spark, args.sql_checks) if args.sql_checks else []
+
+
+def _refresh_options(spark: SparkSession, args: Namespace) -> dict:
+    return dict(run_id=args.run_id, strict=False, seasons=args.seasons, own_checks=_own_checks(spark, args))
+
+
+def _require_newest_served(tables: Snapshot) -> None:
+    refused = newest_downloads(tables.table(reload.LEDGER)).where(F.col("verdict") != LOADED)
+    if not refused.isEmpty():
+        _show_all(refused.select("competition", "fetched_at", "verdict").orderBy("competition"))
+        raise quality.LoadRefused("some competitions are not served from their newest download")
+
+
+def _show_all(rows: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -196,7 +243,7 @@ def _show_summary(tables: Snapshot) -> None:
 
 def _show_and_require(report: DataFrame) -> None:
     report = report.cache()
-    report.orderBy("check_no").show(truncate=False)
+    report.orderBy("check_no").show(report.count(), truncate=False)
     quality.require_passed(report)
 
 
@@ -222,11 +269,18 @@ def _parser() -> argparse.ArgumentParser:
     with_aliases(command(load_archives, "archives", "store"))
     with_aliases(command(upsert, "source", "store"))
     command(merge_feeds, "dataset", "store")
+    options = command(daily_refresh, "dataset", "store")
+    options.add_argument("--through", type=date.fromisoformat, help="the last UTC day to apply, as yyyy-mm-dd")
     command(retain, "tables", "store").add_argument("--seasons", type=int, required=True, help=seasons_help)
     command(tidy, "store").add_argument("--keep-versions", type=int, default=10, help="versions still being read")
-    options = with_aliases(command(refresh, "source", "store"))
-    options.add_argument("--run-id", help="a retry with the same id skips the stages that were finished")
-    with_aliases(command(check, "tables"))
+
+    checks_help = 'JSON file with further checks: [{"name": ..., "sql": ..., "minimum": ...}]'
+    for options in (command(refresh, "source", "store"), command(refresh_archives, "archives", "store")):
+        with_aliases(options).add_argument("--seasons", type=int, help=seasons_help)
+        options.add_argument("--run-id", help="a retry with the same id skips the stages that were finished")
+        options.add_argument("--sql-checks", help=checks_help)
+    with_aliases(command(check, "tables")).add_argument("--sql-checks", help=checks_help)
+    with_aliases(command(quarantine, "tables", "store"))
 
     options = command(evaluate, "tables")
     options.add_argument("--train-through", type=int, default=Holdout.train_through)

@@ -11,7 +11,7 @@ from scorebox.functions.measures import named, record
 from scorebox.functions.rules import BALLS_PER_OVER, is_legal_ball, is_regular_innings, phase_of
 from scorebox.operators.aliases import listed, with_stale_texts
 from scorebox.operators.innings import innings_sum
-from scorebox.operators.quality import MIN_MATCHES_PER_SEASON, any_null, is_overlong, none_of
+from scorebox.operators.quality import MIN_MATCHES_PER_SEASON, any_null, innings_faults, is_overlong, none_of
 from scorebox.schemas import DELIVERIES, INNINGS_KEY, MATCHES
 
 EXPECTED_COLUMNS = {
@@ -78,6 +78,25 @@ def unmatched_ids(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     return found.dropna(subset="problem").fillna(0, "deliveries")
 
 
+def failed_checks(deliveries: DataFrame, matches: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each `match_id` that fails any of the standard checks 2 to 9, with their numbers as `failed_checks`: '2,8'."""
+    faults = dict(anonymous=F.sum("anonymous"), overlong=F.bool_or(is_overlong()))
+    played = innings_faults(deliveries).groupBy("match_id").agg(*named(faults))
+    both = with_stale_texts(matches, aliases).withColumn("is_listed", F.lit(True)).join(played, "match_id", "full")
+    breaches = {
+        2: F.col("is_listed") & any_null("venue"),
+        3: F.size("stale_texts") > 0,
+        4: none_of("toss_winner", "team1", "team2"),
+        5: none_of("winner", "team1", "team2"),
+        6: any_null("is_listed"),
+        7: any_null("anonymous"),
+        8: F.col("anonymous") > 0,
+        9: F.col("overlong"),
+    }
+    numbers = F.concat_ws(",", *(F.when(breach, str(number)) for number, breach in breaches.items()))
+    return both.select("match_id", numbers.alias("failed_checks")).where(F.col("failed_checks") != "")
+
+
 def overlong_innings(deliveries: DataFrame) -> DataFrame:
     """Innings with too many legal balls, with the number of overs that ran long and the first of them."""
     long_over = F.when(F.col("balls") > BALLS_PER_OVER, F.col("over_no"))

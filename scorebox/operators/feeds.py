@@ -6,9 +6,14 @@ per key, the one with the highest `message_id` is the last word.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebox.functions.measures import named, record, sums
+from scorebox.operators.lookup import join_keys
+from scorebox.operators.totals import stack
+from scorebox.schemas import DELIVERY_KEY
+
 LATE_AFTER_SECONDS = 600
 
 
@@ -33,6 +38,57 @@ def overlay(stored: DataFrame, words: DataFrame, key: Sequence[str]) -> DataFram
     return stored.join(words, list(key), "left_anti").unionByName(in_force(words).select(*stored.columns))
 
 
+def not_overtaken(messages: DataFrame, words: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The messages that are newer than the last word on their key, if it has one."""
+    known = words.select(*key, F.col("message_id").alias("known_id"))
+    return join_keys(messages, known, key, "left_anti", F.col("message_id") <= F.col("known_id"))
+
+
+def day_received() -> Column:
+    """The UTC `day` on which a message arrived, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day")
+
+
+def status_by_day(
+    mentions: DataFrame, deliveries: DataFrame, matches: DataFrame, delivery_feed: DataFrame, match_feed: DataFrame
+) -> DataFrame:
+    """For each `day` and `match_id` in `mentions`: how the match stands once that day's messages are applied.
+
+    Its `deliveries` and `runs` count while it `is_published`, that is, has a match row; otherwise they are `held`. A
+    stored row acts as a message without id or day, which sorts before all others. Each window holds a row per day.
+    """
+
+    def timeline(stored: DataFrame, feed: DataFrame) -> DataFrame:
+        as_messages = stored.drop("message_id").withColumn("is_retracted", F.lit(False))
+        return stack([as_messages, feed.select("*", day_received())])
+
+    stated = ~F.col("is_retracted")
+    amounts = dict(deliveries=stated.cast("long"), runs=stated.cast("long") * F.col("runs_total"))
+    days_of_delivery = Window.partitionBy(*DELIVERY_KEY).orderBy("day")
+    gains = (
+        timeline(deliveries, delivery_feed)
+        .groupBy(*DELIVERY_KEY, "day")
+        .agg(F.max(record(message_id=F.col("message_id"), **amounts)).alias("word"))
+        .withColumn("word", F.max("word").over(days_of_delivery))
+        .withColumn("previous", F.lag("word").over(days_of_delivery))
+        .withColumns({name: F.col("word")[name] - F.zeroifnull(f"previous.{name}") for name in amounts})
+        .select("match_id", "day", *amounts)
+    )
+    match_word = record(message_id=F.col("message_id"), row=F.when(stated, F.struct("venue", "winner")))
+    words = timeline(matches, match_feed).select("match_id", "day", match_word.alias("word"))
+
+    days = stack([mentions, gains, words]).groupBy("match_id", "day").agg(*sums(amounts), F.max("word").alias("word"))
+    so_far = Window.partitionBy("match_id").orderBy("day")
+    totals = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in amounts}
+    standing = days.select("day", "match_id", F.max("word").over(so_far)["row"].alias("row"), *named(totals))
+    is_published = F.col("row").isNotNull()
+    return standing.where(F.col("day").isNotNull()).select(
+        "day", "match_id", is_published.alias("is_published"), "row.venue", "row.winner",
+        *(F.when(is_published, F.col(name)).otherwise(0).alias(name) for name in amounts),
+        F.when(is_published, 0).otherwise(F.col("deliveries")).alias("held"),
+    )
+
+
 def lag_seconds() -> Column:
     """From the delivery to the arrival of its message; negative if the scorer's clock runs ahead, null if unknown."""
     return (F.unix_micros("received_at") - F.unix_micros("bowled_at")) / 1_000_000

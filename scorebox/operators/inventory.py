@@ -22,7 +22,7 @@ def match_inventory(deliveries: DataFrame, matches: DataFrame, key: Sequence[str
     return matches.join(deliveries.groupBy(*key).agg(*named(totals)), list(key), "left").fillna(0, list(totals))
 
 
-def season_inventory(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+def season_inventory(deliveries: DataFrame, matches: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
     """`matches`, `deliveries` and `runs` per season."""
-    per_match = match_inventory(deliveries, matches)
+    per_match = match_inventory(deliveries, matches, key)
     return per_match.groupBy("season").agg(F.count("*").alias("matches"), *sums(["deliveries", "runs"]))

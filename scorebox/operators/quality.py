@@ -124,9 +124,13 @@ def require_passed(report: DataFrame) -> None:
 
 
 def require_integrity(
-    deliveries: DataFrame, matches: DataFrame, expected_matches: int, scope: Sequence[str] = ()
+    deliveries: DataFrame,
+    matches: DataFrame,
+    expected_matches: int | None = None,
+    scope: Sequence[str] = (),
+    allow_orphans: bool = False,
 ) -> None:
-    """Raise `LoadRefused` unless both keys are unique, every delivery has its match, and no match is lost or added.
+    """Raise `LoadRefused` unless both keys are unique, every delivery has its match, and the matches are as expected.
 
     Parquet enforces none of this. `scope` names the columns within which a match id is unique, if not globally.
     """
@@ -134,12 +138,11 @@ def require_integrity(
     positions = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ball_in_over & 63)")))
     overs = deliveries.groupBy(*scope, *INNINGS_KEY, "over_no", F.shiftright("ball_in_over", 6))
     overs = overs.agg(F.count("*").alias("deliveries"), (F.count("*") - positions).alias("surplus"))
-    rules = {
-        "repeated match keys": _surplus_match_rows(),
-        "repeated delivery keys": F.sum("surplus"),
-        "deliveries without a match row": _orphan_deliveries(),
-        "match rows beyond the documents kept": F.zeroifnull(F.sum("match_rows")) - expected_matches,
-    }
+    rules = {"repeated match keys": _surplus_match_rows(), "repeated delivery keys": F.sum("surplus")}
+    if not allow_orphans:
+        rules["deliveries without a match row"] = _orphan_deliveries()
+    if expected_matches is not None:
+        rules["match rows beyond the documents kept"] = F.zeroifnull(F.sum("match_rows")) - expected_matches
     found = per_match_id(overs, matches, ["deliveries", "surplus"], scope).agg(*named(rules)).first()
     broken = [f"{rule}: {count}" for rule, count in found.asDict().items() if count]
     if broken:

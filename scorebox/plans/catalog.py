@@ -1,6 +1,7 @@
 """The stored tables and the marts under their names, for analysts who write SQL."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +12,30 @@ from scorebox.operators import batting, bowling, matchups, phases, toss, venues
 from scorebox.schemas import DELIVERIES, MATCHES
 from scorebox.session import run_together
 
+# Each mart as a function of the deliveries and the matches.
+_MARTS = {
+    "batter_season": batting.batter_season,
+    "batter_overall": lambda deliveries, _: batting.batter_overall(deliveries),
+    "bowler_season": bowling.bowler_season,
+    "bowler_vs_expected": lambda deliveries, _: bowling.bowler_vs_expected(deliveries),
+    "matchups": lambda deliveries, _: matchups.matchups(deliveries),
+    "matchups_vs_baseline": lambda deliveries, _: matchups.matchups_vs_baseline(deliveries),
+    "phase_stats": phases.phase_stats,
+    "phase_innings_stats": lambda deliveries, _: phases.phase_innings_stats(deliveries),
+    "toss_impact": lambda _, matches: toss.toss_impact(matches),
+    "toss_stats": lambda _, matches: toss.toss_stats(matches),
+    "venue_stats": venues.venue_stats,
+    "chase_stats": lambda _, matches: venues.chase_stats(matches),
+}
+PUBLISHED_NAMES = [MATCHES, DELIVERIES, *_MARTS]
+
 
 def publish_marts(deliveries: DataFrame, matches: DataFrame) -> list[str]:
     """Define both tables and the twelve marts as views of the session, in place of earlier ones. Returns the names.
 
     Nothing is computed until a view is queried, and then a query's filters reach the stored tables.
     """
-    marts = {
-        "batter_season": lambda: batting.batter_season(deliveries, matches),
-        "batter_overall": lambda: batting.batter_overall(deliveries),
-        "bowler_season": lambda: bowling.bowler_season(deliveries, matches),
-        "bowler_vs_expected": lambda: bowling.bowler_vs_expected(deliveries),
-        "matchups": lambda: matchups.matchups(deliveries),
-        "matchups_vs_baseline": lambda: matchups.matchups_vs_baseline(deliveries),
-        "phase_stats": lambda: phases.phase_stats(deliveries, matches),
-        "phase_innings_stats": lambda: phases.phase_innings_stats(deliveries),
-        "toss_impact": lambda: toss.toss_impact(matches),
-        "toss_stats": lambda: toss.toss_stats(matches),
-        "venue_stats": lambda: venues.venue_stats(deliveries, matches),
-        "chase_stats": lambda: venues.chase_stats(matches),
-    }
+    marts = {name: partial(mart, deliveries, matches) for name, mart in _MARTS.items()}
     views = {MATCHES: matches, DELIVERIES: deliveries, **run_together(deliveries.sparkSession, marts)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -1,27 +1,23 @@
-"""Bringing the stored tables up to date without a full reload.
+"""Bringing the stored tables up to date from match files, without a full reload.
 
-Each job takes the stored tables to start from. They are read only by the first run on a store, which copies them; from
-then on a run rewrites only the files that hold a changed match. Applying the same input again changes nothing.
+The stored tables to start from are read only by the first run on a store, which copies them; from then on a run writes
+only the matches that it changes. Applying the same input again changes nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.operators.aliases import apply_aliases
-from scorebox.operators.feeds import in_force
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
 from scorebox.operators.quality import require_integrity
-from scorebox.operators.totals import stack
-from scorebox.plans.incremental import news, record_delivery_messages, record_match_messages
+from scorebox.plans.feed_merge import HELD_DELIVERIES
 from scorebox.plans.reload import QUARANTINE
-from scorebox.schemas import DELIVERIES, DELIVERY_COLUMNS, DELIVERY_KEY, MATCH_COLUMNS, MATCHES
+from scorebox.schemas import DELIVERIES, MATCHES
 from scorebox.session import run_together
 from scorebox.sources.documents import refused_documents, valid_documents
 from scorebox.sources.landing import parse_files
 from scorebox.sources.store import Change, Revision, Snapshot, TableStore
 
 LAST_UPSERT = "last_upsert"
-WITHDRAWN_DELIVERIES = "withdrawn_deliveries"
 
 
 def replace_matches(
@@ -40,6 +36,8 @@ def replace_matches(
         MATCHES: lambda: change.replace(MATCHES, match_ids, flatten_matches(documents, aliases), matches),
         DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, flatten_deliveries(documents), deliveries),
     }
+    if HELD_DELIVERIES in change:
+        change.replace(HELD_DELIVERIES, match_ids, change.table(HELD_DELIVERIES).limit(0))
     revised = run_together(change.spark, updates)
     require_integrity(revised[DELIVERIES].after, revised[MATCHES].after, expected_matches=documents.count())
     return revised[MATCHES]
@@ -63,43 +61,3 @@ def upsert_match_files(
         replaced = before.select("match_id", F.lit("replaced").alias("origin"))
         change.put({LAST_UPSERT: after.select("match_id").join(replaced, "match_id", "left").fillna("added", "origin")})
     return store.snapshot(change.version)
-
-
-def merge_delivery_feed(feed: DataFrame, store: TableStore, deliveries: DataFrame | None = None) -> Snapshot:
-    """Apply new deliveries, corrections and retractions. A row that a message has set carries its `message_id`."""
-
-    def amend(stored: DataFrame, words: DataFrame) -> DataFrame:
-        stated = in_force(words).select(*DELIVERY_COLUMNS, "message_id")
-        amended = stack([stored.join(words, DELIVERY_KEY, "left_anti"), stated]).select(*stated.columns)
-        # The marts sum per match before they shuffle, which pays only while a match's rows lie together.
-        return amended.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY)
-
-    with store.change() as change:
-        words = news(record_delivery_messages(change, feed))
-        change.merge(DELIVERIES, words.select("match_id"), words, amend, deliveries)
-    return store.snapshot(change.version)
-
-
-def merge_match_feed(
-    feed: DataFrame,
-    store: TableStore,
-    aliases: DataFrame | None = None,
-    deliveries: DataFrame | None = None,
-    matches: DataFrame | None = None,
-) -> Snapshot:
-    """Apply fixture, toss, result and withdrawal messages. A row that a message has set carries its `message_id`.
-
-    The deliveries of a withdrawn match move to the table 'withdrawn_deliveries', and come back if it is restored. So
-    the outcome does not depend on how the messages were divided between runs.
-    """
-    with store.change() as change:
-        words = news(record_match_messages(change, apply_aliases(feed, aliases)))
-        stated = in_force(words).select(*MATCH_COLUMNS, "message_id")
-        withdrawn_ids = words.where(F.col("is_retracted")).select("match_id")
-        change.replace(MATCHES, words.select("match_id"), stated, matches)
-
-        stored = change.table(DELIVERIES) if DELIVERIES in change or deliveries is None else deliveries
-        restored = change.replace(WITHDRAWN_DELIVERIES, stated.select("match_id"), stored.limit(0)).before
-        withdrawn = change.replace(DELIVERIES, withdrawn_ids, restored, deliveries).before
-        change.append(WITHDRAWN_DELIVERIES, withdrawn)
-    return store.snapshot(change.version)

@@ -1,34 +1,71 @@
-"""The scheduled refresh from end to end."""
+"""The scheduled refresh from end to end: load, publish the marts, and check the written tables.
+
+The report is returned and also stored, as the table 'check_report'. If a check fails, the load stands, and
+`ChecksFailed` is raised unless `strict` is off. Repeating a run is always safe; with the same `run_id`, such as the
+scheduler's date, it also skips the stages that were already finished.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from scorebox.operators.quality import require_passed, run_checks
+from scorebox.operators.quality import require_passed
 from scorebox.plans.catalog import publish_marts
-from scorebox.plans.reload import reload_files
+from scorebox.plans.reload import reload_files, reload_pooled_archives
+from scorebox.plans.sql_checks import SqlCheck, run_all_checks
 from scorebox.schemas import DELIVERIES, MATCHES
-from scorebox.sources.store import TableStore
+from scorebox.sources.store import Snapshot, TableStore
 
 CHECK_REPORT = "check_report"
 
 
 def weekly_refresh(
-    files: DataFrame, store: TableStore, aliases: DataFrame, run_id: str | None = None, strict: bool = True
+    files: DataFrame,
+    store: TableStore,
+    aliases: DataFrame,
+    run_id: str | None = None,
+    strict: bool = True,
+    seasons: int | None = None,
+    own_checks: Sequence[SqlCheck] = (),
 ) -> DataFrame:
-    """Reload the match files, publish the marts, check the written tables, and return the report.
+    """Refresh from match files. See `reload.reload_files` for the load."""
+    load = partial(reload_files, files, store, aliases, seasons, run_id)
+    return _refresh(load, store, aliases, run_id, strict, own_checks)
 
-    The report is also stored, as the table 'check_report'. If a check fails, the load stands, and `ChecksFailed` is
-    raised unless `strict` is off. Repeating a run is always safe; with the same `run_id`, such as the scheduler's date,
-    it also skips the stages that were already finished.
-    """
+
+def refresh_from_archives(
+    archives: DataFrame,
+    store: TableStore,
+    aliases: DataFrame,
+    run_id: str | None = None,
+    strict: bool = True,
+    seasons: int | None = None,
+    own_checks: Sequence[SqlCheck] = (),
+) -> DataFrame:
+    """Refresh from downloaded zips. See `reload.reload_pooled_archives` for the load."""
+    load = partial(reload_pooled_archives, archives, store, aliases, seasons, run_id)
+    return _refresh(load, store, aliases, run_id, strict, own_checks)
+
+
+def _refresh(
+    load: Callable[[], Snapshot],
+    store: TableStore,
+    aliases: DataFrame,
+    run_id: str | None,
+    strict: bool,
+    own_checks: Sequence[SqlCheck],
+) -> DataFrame:
     tables = store.snapshot()
     if run_id is not None and tables.notes.get("run_id") == run_id:
         publish_marts(tables.table(DELIVERIES), tables.table(MATCHES))
     else:
-        tables = reload_files(files, store, aliases, run_id=run_id)
+        tables = load()
 
     if CHECK_REPORT not in tables:
         with store.change() as change:
-            change.put({CHECK_REPORT: run_checks(change.table(DELIVERIES), change.table(MATCHES), aliases)})
+            report = run_all_checks(change.table(DELIVERIES), change.table(MATCHES), aliases, own_checks)
+            change.put({CHECK_REPORT: report})
 
     report = store.table(CHECK_REPORT)
     if strict:

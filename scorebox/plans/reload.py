@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.operators.downloads import assess_downloads, served_downloads
+from scorebox.operators.downloads import DOWNLOAD, assess_downloads, served_downloads, shadowed_matches
 from scorebox.operators.flatten import flatten_deliveries, flatten_matches
 from scorebox.operators.quality import LoadRefused, require_integrity
 from scorebox.operators.seasons import last_seasons
 from scorebox.plans.catalog import publish_marts
-from scorebox.schemas import DELIVERIES, MATCHES
+from scorebox.schemas import DELIVERIES, MATCHES, SHADOWED_MATCHES
 from scorebox.sources.archives import parse_members
 from scorebox.sources.documents import refused_documents, valid_documents
 from scorebox.sources.landing import parse_files, read_match_folder
-from scorebox.sources.store import Snapshot, TableStore
+from scorebox.sources.store import Change, Snapshot, TableStore
 
 QUARANTINE = "quarantine"
 LEDGER = "downloads"
+SERVED_DOCUMENTS = "served_documents"
 
 
 def reload_folder(
@@ -33,50 +34,90 @@ def reload_files(
 ) -> Snapshot:
     """Replace all that the store holds by the matches in `files`, and publish the marts on the new tables.
 
-    Invalid files go to the table 'quarantine'. `seasons` keeps only that many of the last calendar years. The new
-    tables are read back and checked before anyone can see them. If they are unsound, or would leave readers without
-    any match, `LoadRefused` is raised and the earlier ones stay. `run_id` is noted with the new version.
+    Files that cannot be loaded go to the table 'quarantine'. `seasons` keeps only that many of the last calendar years.
+    The new tables are read back and checked before anyone can see them. If they are unsound, or would leave readers
+    without any match, `LoadRefused` is raised and the earlier ones stay. `run_id` is noted with the new version.
     """
     with store.change() as change:
         parsed = change.workspace.materialize(parse_files(files))
-        documents = last_seasons(valid_documents(parsed), seasons)
-        kept = documents.count()
-        if not kept and MATCHES in change and not change.table(MATCHES).isEmpty():
-            raise LoadRefused("there is no valid match file to replace the stored matches with")
-        change.clear()
-        change.notes["run_id"] = run_id
-        change.put(
-            {
-                MATCHES: flatten_matches(documents, aliases),
-                DELIVERIES: flatten_deliveries(documents),
-                QUARANTINE: refused_documents(parsed),
-            }
-        )
-        require_integrity(change.table(DELIVERIES), change.table(MATCHES), expected_matches=kept)
-    loaded = store.snapshot(change.version)
-    publish_marts(loaded.table(DELIVERIES), loaded.table(MATCHES))
-    return loaded
+        _replace_everything(change, valid_documents(parsed), aliases, seasons, run_id)
+        change.put({QUARANTINE: refused_documents(parsed)})
+    return _with_marts(store.snapshot(change.version))
+
+
+def reload_pooled_archives(
+    archives: DataFrame,
+    store: TableStore,
+    aliases: DataFrame | None = None,
+    seasons: int | None = None,
+    run_id: str | None = None,
+) -> Snapshot:
+    """As `reload_files`, from each competition's newest download without a fault, all in one pair of tables.
+
+    A match id that several of those hold counts once, from the latest. The table 'downloads' has the verdict on every
+    archive. The served documents are kept too, so a later run can go back to more seasons, and a competition stays
+    when its zip is overwritten by a faulty one.
+    """
+    with store.change() as change:
+        if SERVED_DOCUMENTS not in change:
+            change.drop(LEDGER)
+        arrived = _newly_served(change, archives)
+        change.replace(SERVED_DOCUMENTS, arrived.select("competition"), arrived)
+        served = change.table(SERVED_DOCUMENTS)
+        shadowed = change.workspace.materialize(shadowed_matches(served))
+        documents = served.join(shadowed, shadowed.columns, "left_anti")
+        _replace_everything(change, documents, aliases, seasons, run_id, LEDGER, SERVED_DOCUMENTS)
+    return _with_marts(store.snapshot(change.version))
 
 
 def reload_archives(archives: DataFrame, store: TableStore, aliases: DataFrame | None = None) -> Snapshot:
-    """Serve each competition from its newest download without a fault.
+    """Serve each competition from its newest download without a fault, in tables with the column `competition`.
 
     The table 'downloads' records the verdict on every archive, and is published together with the match and delivery
     tables. So an archive is unpacked once in its life, and a run that was stopped is simply repeated. Of several new
-    downloads of a competition only the one that ends up being served is flattened.
+    downloads of a competition only the one that ends up being served is flattened. Where competitions share a match id,
+    'shadowed_matches' lists all but the latest, and a `Dataset` leaves those out.
     """
     with store.change() as change:
-        if LEDGER in change:
-            archives = archives.join(change.table(LEDGER), "archive_id", "left_anti")
-        elif MATCHES in change:
+        if MATCHES in change and "competition" not in change.table(MATCHES).columns:
             raise LoadRefused(f"{store.root} holds matches that belong to no competition")
-        members = change.workspace.materialize(parse_members(archives))
-        change.append(LEDGER, assess_downloads(archives, members))
-        served = change.workspace.materialize(served_downloads(change.table(LEDGER)).select("archive_id"))
-        documents = members.join(served, "archive_id", "left_semi")
-
-        scope = ["competition"]
+        documents, scope = _newly_served(change, archives), ["competition"]
         matches = change.replace(MATCHES, documents.select(*scope), flatten_matches(documents, aliases, scope))
         deliveries = change.replace(DELIVERIES, documents.select(*scope), flatten_deliveries(documents, scope))
         require_integrity(deliveries.after, matches.after, expected_matches=documents.count(), scope=scope)
+        sources = served_downloads(change.table(LEDGER)).select(*DOWNLOAD)
+        change.put({SHADOWED_MATCHES: shadowed_matches(change.table(MATCHES).join(sources, scope, "left"))})
     return store.snapshot(change.version)
+
+
+def _newly_served(change: Change, archives: DataFrame) -> DataFrame:
+    """Enter the archives that are new into the ledger, and return the documents of those that are now to be served."""
+    if LEDGER in change:
+        archives = archives.join(change.table(LEDGER), "archive_id", "left_anti")
+    members = change.workspace.materialize(parse_members(archives))
+    change.append(LEDGER, assess_downloads(archives, members))
+    served = change.workspace.materialize(served_downloads(change.table(LEDGER)).select("archive_id"))
+    return members.join(served, "archive_id", "left_semi")
+
+
+def _replace_everything(
+    change: Change,
+    documents: DataFrame,
+    aliases: DataFrame | None,
+    seasons: int | None,
+    run_id: str | None,
+    *spared: str,
+) -> None:
+    documents = last_seasons(documents, seasons)
+    kept = documents.count()
+    if not kept and MATCHES in change and not change.table(MATCHES).isEmpty():
+        raise LoadRefused("there is no valid match file to replace the stored matches with")
+    change.clear(*spared)
+    change.notes["run_id"] = run_id
+    change.put({MATCHES: flatten_matches(documents, aliases), DELIVERIES: flatten_deliveries(documents)})
+    require_integrity(change.table(DELIVERIES), change.table(MATCHES), expected_matches=kept)
+
+
+def _with_marts(loaded: Snapshot) -> Snapshot:
+    publish_marts(loaded.table(DELIVERIES), loaded.table(MATCHES))
+    return loaded

@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame
 
 from scorebox.operators.inventory import season_inventory
+from scorebox.operators.lookup import join_keys
 from scorebox.operators.seasons import last_seasons
-from scorebox.schemas import DELIVERIES, MATCHES
+from scorebox.schemas import DELIVERIES, MATCH_KEY, MATCHES, SHADOWED_MATCHES
 from scorebox.sources.store import TableStore
 
 
-def keep_last_seasons(deliveries: DataFrame, matches: DataFrame, store: TableStore, seasons: int | None) -> DataFrame:
+def keep_last_seasons(
+    deliveries: DataFrame, matches: DataFrame, store: TableStore, seasons: int | None, shadowed: DataFrame | None = None
+) -> DataFrame:
     """Publish the matches of the last calendar years and exactly their deliveries; None or 0 keeps every season.
 
+    Rows keep all their columns. Tables loaded per competition stay so, and bring their `shadowed` matches along.
     Returns, per season, how many rows there were and how many the new tables hold.
     """
+    key = [name for name in ("competition", *MATCH_KEY) if name in matches.columns]
     with store.change() as change:
+        change.drop(SHADOWED_MATCHES)
+        if shadowed is not None:
+            change.put({SHADOWED_MATCHES: shadowed})
         change.put({MATCHES: last_seasons(matches, seasons)})
-        change.put({DELIVERIES: deliveries.join(change.table(MATCHES), "match_id", "left_semi")})
-    before = season_inventory(deliveries, matches).drop("runs")
-    after = season_inventory(change.table(DELIVERIES), change.table(MATCHES)).drop("runs")
+        change.put({DELIVERIES: join_keys(deliveries, change.table(MATCHES).select(*key), key, "left_semi")})
+    before = season_inventory(deliveries, matches, key).drop("runs")
+    after = season_inventory(change.table(DELIVERIES), change.table(MATCHES), key).drop("runs")
     return before.join(after.toDF("season", "kept_matches", "kept_deliveries"), "season", "left").fillna(0)

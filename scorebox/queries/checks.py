@@ -1,13 +1,19 @@
 """The quality report on the stored tables, and the listings behind it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox import schemas
 from scorebox.operators import audits, feeds, quality
 from scorebox.operators.totals import stack
+from scorebox.plans import catalog, quarantine, sql_checks
+from scorebox.plans.sql_checks import SqlCheck
+from scorebox.queries import marts
 from scorebox.queries.sql import MERGED_FEEDS, total
 from scorebox.sources.dataset import Dataset
+from scorebox.sources.store import TableStore
 
 # Table, name of the key, its columns.
 CANDIDATE_KEYS = [
@@ -20,6 +26,27 @@ CANDIDATE_KEYS = [
     (schemas.MATCH_FILES, "path", ["file_path"]),
 ]
 
+# Checks beyond the standard ones: on single deliveries, on the marts adding up, and on there being enough to report.
+HOUSE_CHECKS = [
+    SqlCheck("total_below_bat", "SELECT count(*) FROM raw_deliveries WHERE runs_total < runs_batter"),
+    SqlCheck(
+        "long_overs",
+        "SELECT count(*) FROM "
+        "(SELECT 1 FROM raw_deliveries GROUP BY match_id, innings, over_no HAVING sum(is_legal) > 6)",
+    ),
+    SqlCheck(
+        "batting_runs_gap",
+        "SELECT (SELECT sum(runs) FROM batter_season) - (SELECT sum(runs_batter) FROM raw_deliveries)",
+    ),
+    SqlCheck(
+        "matchup_wickets_gap",
+        "SELECT (SELECT sum(dismissals) FROM matchups) - (SELECT sum(is_bowler_wicket) FROM raw_deliveries)",
+    ),
+    SqlCheck("qualified_bowlers", "SELECT count(*) FROM bowler_vs_expected", minimum=25),
+    SqlCheck("lowest_run_rate", "SELECT min(run_rate) FROM phase_stats", minimum=6),
+    SqlCheck("decided_in_2023", "SELECT sum(matches) FROM toss_impact WHERE season = 2023", minimum=50),
+]
+
 
 def run_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The report of the eleven checks, passed or not. `quality.require_passed` turns it into a failure."""
@@ -61,6 +88,56 @@ GROUP BY match_id, innings HAVING legal_balls > 120 AND innings BETWEEN 1 AND 2
 CHECK_REPORT_SQL = check_report_sql("raw_deliveries", "raw_matches")
 
 
+def run_sql_checks(spark: SparkSession, folder: str, checks: Sequence[SqlCheck] = HOUSE_CHECKS) -> DataFrame:
+    """The report of checks written in SQL over the tables and marts, passed or not."""
+    data = Dataset(spark, folder)
+    catalog.publish_marts(data.deliveries, data.matches)
+    return sql_checks.run_sql_checks(spark, checks).select("check_name", "measured", "minimum", "passed")
+
+
+HOUSE_REPORT_SQL = f"""
+WITH batter_season AS ({marts.BATTER_SEASON_SQL}), matchups AS ({marts.MATCHUPS_SQL}),
+     bowler_vs_expected AS ({marts.BOWLER_VS_EXPECTED_SQL}), phase_stats AS ({marts.PHASE_STATS_SQL}),
+     toss_impact AS ({marts.TOSS_IMPACT_SQL})
+SELECT *, (measured >= minimum OR minimum IS NULL AND measured = 0) IS TRUE AS passed FROM (VALUES
+    {", ".join(f"('{name}', ({sql})::DOUBLE, {minimum or 'NULL'}::DOUBLE)" for name, sql, minimum in HOUSE_CHECKS)}
+) AS report(check_name, measured, minimum)
+"""
+
+
+def quarantine_failed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside the matches that fail a check, and show for every match id on which side its deliveries landed."""
+    data = Dataset(spark, folder)
+    store = TableStore.temporary(spark)
+    tables = quarantine.quarantine_failed_matches(data.deliveries, data.matches, data.aliases, store)
+    rows = stack(tables.table(name).withColumn("table", F.lit(name)) for name in tables)
+    return rows.groupBy("match_id", "failed_checks").agg(
+        F.count_if(F.col("table") == schemas.DELIVERIES).alias("kept_deliveries"),
+        F.count_if(F.col("table") == quarantine.QUARANTINED[schemas.DELIVERIES]).alias("quarantined_deliveries"),
+    )
+
+
+QUARANTINE_SPLIT_SQL = f"""
+WITH failures AS (
+    SELECT match_id, 2 AS check_no FROM raw_matches WHERE venue IS NULL
+    UNION SELECT match_id, 3 FROM raw_matches JOIN venue_aliases ON contains(venue, stale_text)
+    UNION SELECT match_id, 4 FROM raw_matches WHERE toss_winner <> team1 AND toss_winner <> team2
+    UNION SELECT match_id, 5 FROM raw_matches WHERE winner <> team1 AND winner <> team2
+    UNION SELECT match_id, 6 FROM raw_deliveries ANTI JOIN raw_matches USING (match_id)
+    UNION SELECT match_id, 7 FROM raw_matches ANTI JOIN raw_deliveries USING (match_id)
+    UNION SELECT match_id, 8 FROM raw_deliveries WHERE batter_id || bowler_id IS NULL
+    UNION SELECT match_id, 9 FROM ({_overlong_innings_sql("raw_deliveries")})
+)
+SELECT match_id, failed_checks, count(innings) FILTER (failed_checks IS NULL) AS kept_deliveries,
+       count(innings) - kept_deliveries AS quarantined_deliveries
+FROM raw_matches FULL JOIN raw_deliveries USING (match_id)
+LEFT JOIN (
+    SELECT match_id, string_agg(check_no::VARCHAR, ',' ORDER BY check_no) AS failed_checks FROM failures GROUP BY ALL
+) USING (match_id)
+GROUP BY match_id, failed_checks
+"""
+
+
 def check_overlong_innings(spark: SparkSession, folder: str) -> DataFrame:
     """Innings of more than 120 legal balls, with the over that was miscounted."""
     return audits.overlong_innings(Dataset(spark, folder).deliveries)

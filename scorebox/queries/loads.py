@@ -1,11 +1,13 @@
 """The full loads, each run into a temporary store and summed up from the tables that it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebox.operators import inventory
 from scorebox.operators.downloads import served_downloads, service_history
 from scorebox.operators.skew import hot_keys, salted_join
-from scorebox.plans import refresh, retention
+from scorebox.operators.totals import row_counts, stack
+from scorebox.plans import catalog, refresh, retention
 from scorebox.plans.reload import LEDGER, reload_archives, reload_files
 from scorebox.queries.checks import check_report_sql
 from scorebox.queries.sql import CURRENT_DOCUMENTS, total
@@ -81,6 +83,22 @@ SELECT check_no, measured, passed FROM ({check_report_sql("new_deliveries", "new
 """
 
 
+def refresh_from_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh from the downloads twice, with all seasons and with the last five, and show what each run published.
+
+    An `item` is a table or mart with its number of rows, or a check with its outcome.
+    """
+    data, store = Dataset(spark, folder), TableStore.temporary(spark)
+
+    def published(seasons: int) -> DataFrame:
+        report = refresh.refresh_from_archives(data.archives, store, data.aliases, strict=False, seasons=seasons)
+        sizes = row_counts({name: spark.table(name) for name in catalog.PUBLISHED_NAMES}, "item")
+        checks = report.select(F.format_string("check_%d", "check_no").alias("item"), "measured", "passed")
+        return stack([sizes.toDF("item", "measured"), checks]).select(F.lit(seasons).alias("season_count"), "*")
+
+    return stack(map(published, (0, RETAINED_SEASONS)))
+
+
 def keep_last_seasons(spark: SparkSession, folder: str, seasons: int | None = RETAINED_SEASONS) -> DataFrame:
     """Cut copies of the stored tables down to the last seasons, and show per season what was there and what is left."""
     data = Dataset(spark, folder)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.operators.inventory import match_inventory
-from scorebox.plans import batting_mart, merge
-from scorebox.queries.sql import CURRENT_DOCUMENTS, FACED, MERGED_FEEDS, ratio, total
+from scorebox.plans import batting_mart, feed_merge, merge
+from scorebox.queries.sql import CURRENT_DOCUMENTS, DELIVERY_KEY, FACED, MERGED_FEEDS, aliased, ratio, total
 from scorebox.schemas import DELIVERIES, MATCH_COLUMNS, MATCHES
 from scorebox.sources.dataset import Dataset
 from scorebox.sources.landing import current_files
@@ -40,7 +40,8 @@ FROM merged GROUP BY ALL
 def merge_delivery_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery table after the scorers' new deliveries, corrections and retractions."""
     data = Dataset(spark, folder)
-    return merge.merge_delivery_feed(data.delivery_feed, TableStore.temporary(spark), data.deliveries).table(DELIVERIES)
+    store = TableStore.temporary(spark)
+    return feed_merge.merge_delivery_feed(data.delivery_feed, store, data.deliveries).table(DELIVERIES)
 
 
 MERGED_DELIVERIES_SQL = f"WITH {MERGED_FEEDS} SELECT * FROM merged_deliveries"
@@ -50,7 +51,7 @@ def merge_match_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The match table after the fixture, toss, result and withdrawal messages, with each match's deliveries."""
     data = Dataset(spark, folder)
     store = TableStore.temporary(spark)
-    tables = merge.merge_match_feed(data.match_feed, store, data.aliases, data.deliveries, data.matches)
+    tables = feed_merge.merge_match_feed(data.match_feed, store, data.aliases, data.deliveries, data.matches)
     stored = match_inventory(tables.table(DELIVERIES), tables.table(MATCHES))
     return stored.select(*MATCH_COLUMNS, "message_id", "deliveries")
 
@@ -62,6 +63,43 @@ FROM merged_matches AS m
 """
 
 
+def daily_feed_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up on all days of both feeds, and show how each match with a message stood at the end of each day."""
+    data, store = Dataset(spark, folder), TableStore.temporary(spark)
+    feeds = data.delivery_feed, data.match_feed
+    tables = feed_merge.daily_refresh(*feeds, store, data.aliases, data.deliveries, data.matches)
+    return tables.table(feed_merge.DAILY_STATUS)
+
+
+DAILY_STATUS_SQL = f"""
+WITH days AS (
+    SELECT timezone('UTC', received_at)::DATE AS day, match_id FROM delivery_feed
+    UNION SELECT timezone('UTC', received_at)::DATE, match_id FROM match_feed
+), said_of_matches AS (
+    SELECT match_id, NULL AS said_on, NULL AS message_id, false AS is_retracted, venue, winner FROM raw_matches
+    UNION ALL
+    SELECT match_id, timezone('UTC', received_at)::DATE, message_id, is_retracted, {aliased("venue")}, winner
+    FROM match_feed
+), said_of_deliveries AS (
+    SELECT {DELIVERY_KEY}, NULL AS said_on, NULL AS message_id, false AS is_retracted, runs_total FROM raw_deliveries
+    UNION ALL
+    SELECT {DELIVERY_KEY}, timezone('UTC', received_at)::DATE, message_id, is_retracted, runs_total FROM delivery_feed
+), listed AS (
+    SELECT DISTINCT ON (day, match_id) * FROM days JOIN said_of_matches USING (match_id)
+    WHERE said_on IS NULL OR said_on <= day ORDER BY message_id DESC NULLS LAST
+), played AS (
+    SELECT day, match_id, count(*) AS balls, {total("runs_total")} AS scored FROM (
+        SELECT DISTINCT ON (day, {DELIVERY_KEY}) * FROM days JOIN said_of_deliveries USING (match_id)
+        WHERE said_on IS NULL OR said_on <= day ORDER BY message_id DESC NULLS LAST
+    ) WHERE NOT is_retracted GROUP BY ALL
+)
+SELECT day, match_id, is_retracted IS NOT NULL AS is_published, venue, winner,
+       if(is_published, coalesce(balls, 0), 0) AS deliveries, if(is_published, coalesce(scored, 0), 0) AS runs,
+       coalesce(balls, 0) - deliveries AS held
+FROM days LEFT JOIN (FROM listed WHERE NOT is_retracted) USING (day, match_id) LEFT JOIN played USING (day, match_id)
+"""
+
+
 def refresh_batter_season(spark: SparkSession, folder: str) -> DataFrame:
     """Write the batting mart, update it from both feeds, and show what that did to each row."""
     data, store = Dataset(spark, folder), TableStore.temporary(spark)

@@ -12,6 +12,7 @@ MATCH_ARCHIVES = "match_archives"
 MATCH_FEED = "match_feed"
 DELIVERY_FEED = "delivery_feed"
 VENUE_ALIASES = "venue_aliases"
+SHADOWED_MATCHES = "shadowed_matches"
 
 MATCH_KEY = ["match_id"]
 INNINGS_KEY = ["match_id", "innings"]

@@ -28,8 +28,21 @@ class Dataset:
         return TableStore(self.spark, self.store or self.folder).snapshot()
 
     def table(self, name: str) -> DataFrame:
+        """The declared columns. A match id that several competitions share counts once."""
+        rows, shadowed = self.as_stored(name), self.shadowed_matches
+        if shadowed is not None and name in (schemas.MATCHES, schemas.DELIVERIES):
+            rows = rows.join(shadowed, shadowed.columns, "left_anti")
+        return rows.select(*schemas.SCHEMAS[name].names)
+
+    @cached_property
+    def shadowed_matches(self) -> DataFrame | None:
+        """In a store loaded per competition, the matches that give way to another of the same id."""
+        return self._published.table(schemas.SHADOWED_MATCHES) if schemas.SHADOWED_MATCHES in self._published else None
+
+    def as_stored(self, name: str) -> DataFrame:
+        """All rows, with any columns that a job has added."""
         if name in self._published:
-            return self._published.table(name).select(*schemas.SCHEMAS[name].names)
+            return self._published.table(name)
         return self.spark.read.schema(schemas.SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, max_bytes_per_batch: int = 2**30) -> DataFrame:

@@ -1,9 +1,11 @@
 """A group of Parquet tables that change together or not at all.
 
-Data files are written once and never altered. A change becomes visible in one step, when a small numbered file
-that lists the data files of every table is renamed into place:
+Each batch of rows is a folder that is written once and never altered. A batch may come with a folder of keys, whose
+rows in earlier batches it supersedes. A change becomes visible in one step, when a small numbered file that lists the
+batches of every table is renamed into place:
 
-    <root>/<table>/<part>/*.parquet
+    <root>/<table>/_batch=<name>/*.parquet
+    <root>/<table>.keys/_batch=<name>/*.parquet
     <root>/_versions/<number>.json
 
 So a job that fails or is stopped leaves readers with the previous version, and a reader keeps the version it
@@ -11,24 +13,23 @@ started with. One job at a time may write to a store.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorebox.operators.lookup import join_keys, look_up
 from scorebox.session import run_together
 from scorebox.sources.filesystem import FileSystem
 from scorebox.sources.scratch import Workspace, scratch_path
 
-SMALL_FILE_BYTES = 8 << 20
-MAX_PUSHED_KEYS = 200
-_PART_NAME = re.compile(r"v(\d+)-[0-9a-f]{32}")
+BATCH = "_batch"
 
 
 class ConcurrentChange(RuntimeError):
@@ -43,63 +44,76 @@ class Revision(NamedTuple):
 
 
 class Snapshot:
-    """The tables of one version. Version 0 is the empty store."""
+    """The tables of one version. Version 0 is the empty store.
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: dict, notes: dict):
+    `layouts` has each table's `schema`, its `batches` in order, those that are `superseding`, and their `key` columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int, layouts: dict, notes: dict):
         self.spark = spark
         self.root = root
         self.version = version
+        self.layouts = layouts
         self.notes = notes
-        self._tables = tables
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self.layouts
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(self.layouts)
 
     def table(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"no table {name!r} has been published in {self.root}")
-        return self._read(name, self._tables[name]["paths"])
-
-    def files(self, name: str) -> set[str]:
-        """A table's data files, each as `<part>/<file>`."""
-        return {"/".join(path.split("/")[-2:]) for path in self.table(name).inputFiles()}
-
-    def parts(self) -> set[str]:
-        """The names of the folders that hold the data files of any table."""
-        return {path.partition("/")[0] for table in self._tables.values() for path in table["paths"]}
+        layout = self.layouts[name]
+        rows = self._read(name, layout["schema"], layout["batches"])
+        if layout["superseding"]:
+            keys = self._read(f"{name}.keys", layout["schema"], layout["superseding"])
+            later = keys.select(*layout["key"], F.col(BATCH).alias("_later"))
+            rows = join_keys(rows, later, layout["key"], "left_anti", F.col(BATCH) < F.col("_later"))
+        return rows.drop(BATCH)
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
-        return reader.parquet(*(f"{self.root}/{name}/{path}" for path in paths))
+    def _read(self, folder: str, schema: dict, batches: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema).add(BATCH, "string"))
+        base = f"{self.root}/{folder}"
+        return reader.option("basePath", base).parquet(*(f"{base}/{BATCH}={batch}" for batch in batches))
 
 
 class Change(Snapshot):
     """The next version while it is being written. Its `table` reads back what has been written so far."""
 
     def __init__(self, base: Snapshot, workspace: Workspace):
-        super().__init__(base.spark, base.root, base.version + 1, base._tables, base.notes)
+        super().__init__(base.spark, base.root, base.version + 1, base.layouts, base.notes)
         self.workspace = workspace
         self.written: list[str] = []
+        self._steps = count()
 
-    def clear(self) -> None:
-        """Carry nothing over from the previous version."""
-        self._tables, self.notes = {}, {}
+    def clear(self, *spared: str) -> None:
+        """Carry nothing over from the previous version but the `spared` tables."""
+        self.layouts, self.notes = {name: self.layouts[name] for name in spared}, {}
+
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version, if there is one."""
+        self.layouts.pop(name, None)
 
     def put(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace whole tables."""
-        parts = run_together(self.spark, {name: partial(self._write, name, rows) for name, rows in tables.items()})
-        for name, rows in tables.items():
-            self._record(name, rows.schema, [parts[name]])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and read them back."""
-        earlier = self._tables[name]["paths"] if name in self else []
-        part = self._write(name, rows)
-        self._record(name, rows.schema, [*earlier, part])
-        return self._read(name, [part])
+        for name in tables:
+            self.drop(name)
+        run_together(self.spark, {name: partial(self.append, name, rows) for name, rows in tables.items()})
+
+    def append(self, name: str, rows: DataFrame, superseded: DataFrame | None = None) -> DataFrame:
+        """Add a batch to a table, in place of the earlier rows with the `superseded` keys, and read it back."""
+        layout = self.layouts.get(name, {"batches": [], "superseding": [], "key": []})
+        columns = self.table(name).unionByName(rows, allowMissingColumns=True) if name in self else rows
+        # Names sort in the order of writing, and those of a stopped job are never used again.
+        batch = f"{self.version:010d}-{next(self._steps):04d}-{uuid.uuid4().hex}"
+        self._write(name, batch, rows)
+        if superseded is not None:
+            self._write(f"{name}.keys", batch, superseded)
+            layout = {**layout, "superseding": [*layout["superseding"], batch], "key": superseded.columns}
+        self.layouts[name] = {**layout, "schema": columns.schema.jsonValue(), "batches": [*layout["batches"], batch]}
+        return self._read(name, rows.schema.jsonValue(), [batch]).drop(BATCH)
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame, initial: DataFrame | None = None) -> Revision:
         """Delete the rows that agree with a row of `keys`, and add `rows`. See `merge`."""
@@ -115,54 +129,26 @@ class Change(Snapshot):
     ) -> Revision:
         """Put `combine(old, rows)` in place of the `old` rows, those that agree with a row of `keys`.
 
-        Null keys agree with each other. Only the files that hold one of the keys are rewritten. Changed and unchanged
-        rows go to separate files, so rows that have stopped changing soon stop being copied. A table that does not
-        exist yet starts as a copy of `initial`, or empty.
+        Null keys agree with each other. Only the combined rows and the keys are written, however large the table is.
+        A table that does not exist yet starts as a copy of `initial`, or empty.
         """
         if name not in self and initial is None:
             return Revision(rows.limit(0), self.append(name, combine(rows.limit(0), rows)))
+        if name in self and self.layouts[name]["key"] not in ([], keys.columns):
+            self.put({name: self.table(name)})
 
         keys = self.workspace.materialize(keys.distinct())
-        untouched, affected = self._locate(name, keys) if name in self else ([], initial)
-        old, others = _join_keys(affected, keys, "left_semi"), _join_keys(affected, keys, "left_anti")
-        new = combine(old, rows)
-        writes = {"others": partial(self._write, name, others), "new": partial(self._write, name, new)}
-        parts = run_together(self.spark, writes)
-        self._record(name, others.unionByName(new, allowMissingColumns=True).schema, [*untouched, *parts.values()])
-        return Revision(old, self._read(name, [parts["new"]]))
-
-    def compact(self) -> None:
-        """Gather the small files that many changes leave behind into fewer. No row changes."""
-        for name in self:
-            table = self.table(name)
-            sizes = dict(table.select(_file_name(), "_metadata.file_size").distinct().collect())
-            small = [file for file, size in sizes.items() if size < SMALL_FILE_BYTES]
-            gathered = self._read(name, small).coalesce(1 + sum(map(sizes.get, small)) // (4 * SMALL_FILE_BYTES))
-            self._record(name, table.schema, [*sorted(sizes.keys() - small), self._write(name, gathered)])
-
-    def to_json(self) -> str:
-        return json.dumps({"tables": self._tables, "notes": self.notes})
-
-    def _locate(self, name: str, keys: DataFrame) -> tuple[list[str], DataFrame]:
-        """The files that hold none of the keys, and the rows of all other files. Reads the key columns only."""
-        rows = self.table(name).select(*keys.columns, _file_name().alias("_file"))
-        leading = keys.columns[0]
-        values = [value for (value,) in keys.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)]
-        if len(values) <= MAX_PUSHED_KEYS:
-            # As a filter, a short list lets Parquet skip most of the table by its statistics and dictionaries.
-            rows = rows.where(F.col(leading).isin(values) | F.col(leading).isNull())
-        touched = [file for (file,) in _join_keys(rows, keys, "left_semi").select("_file").distinct().collect()]
-        return sorted(self.files(name).difference(touched)), self._read(name, touched)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = f"v{self.version}-{uuid.uuid4().hex}"
-        folder = f"{self.root}/{name}/{part}"
-        self.written.append(folder)
-        rows.write.parquet(folder)
-        return part
-
-    def _record(self, name: str, schema: StructType, paths: list[str]) -> None:
-        self._tables[name] = {"schema": schema.jsonValue(), "paths": paths}
+        if name in self:
+            old = look_up(self.table(name), keys)
+            return Revision(old, self.append(name, combine(old, rows), superseded=keys))
+        old = join_keys(initial, keys, keys.columns, "left_semi")
+        self.append(name, join_keys(initial, keys, keys.columns, "left_anti"))
+        return Revision(old, self.append(name, combine(old, rows)))
+
+    def _write(self, folder: str, batch: str, rows: DataFrame) -> None:
+        path = f"{self.root}/{folder}/{BATCH}={batch}"
+        self.written.append(path)
+        rows.write.parquet(path)
 
 
 class TableStore:
@@ -196,7 +182,7 @@ class TableStore:
             draft = f"{self.root}/_versions/draft-{uuid.uuid4().hex}"
             try:
                 yield change
-                self._files.write_text(draft, change.to_json())
+                self._files.write_text(draft, json.dumps({"tables": change.layouts, "notes": change.notes}))
             except Exception:
                 self._discard([*change.written, draft])
                 raise
@@ -206,20 +192,6 @@ class TableStore:
                 self._discard([*change.written, draft])
                 raise ConcurrentChange(f"another job has published version {change.version} of {self.root}") from taken
 
-    def unused_folders(self, versions_kept: int) -> list[str]:
-        """The data folders that none of the last `versions_kept` versions reads, and that no job can be writing."""
-        if versions_kept < 1:
-            raise ValueError("the newest version must be kept")
-        newest = self._newest_version()
-        versions = range(newest, max(newest - versions_kept, 0), -1)
-        used = {part for version in versions for part in self.snapshot(version).parts()}
-        return sorted(
-            f"{self.root}/{name}/{part}"
-            for name in self._files.names_in(self.root)
-            for part in self._files.names_in(f"{self.root}/{name}")
-            if part not in used and (written_for := _PART_NAME.fullmatch(part)) and int(written_for[1]) <= newest
-        )
-
     def _discard(self, own_paths: list[str]) -> None:
         for path in own_paths:
             self._files.remove(path)
@@ -236,12 +208,3 @@ class TableStore:
             else:
                 step //= 2
         return newest
-
-
-def _file_name() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
-def _join_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    agreement = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys.columns]
-    return rows.join(keys.toDF(*(f"_key_{key}" for key in keys.columns)), agreement, how)

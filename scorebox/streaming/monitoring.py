@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, sums
 from scorebox.operators.feeds import in_force, is_late, lag_seconds, overlay
+from scorebox.operators.lookup import look_up
 from scorebox.operators.quality import innings_faults, is_overlong
 from scorebox.plans.incremental import record_both_feeds
 from scorebox.schemas import INNINGS_KEY, MATCH_KEY
@@ -76,9 +77,7 @@ def _log_unseen(change: Change, messages: DataFrame) -> DataFrame:
     messages = messages.distinct()
     if MESSAGE_LOG in change:
         messages = change.workspace.materialize(messages)
-        lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-        # Ids rise in sending order, so Parquet's statistics rule out all but the recent files of the log.
-        nearby = change.table(MESSAGE_LOG).where(F.col("message_id").between(F.lit(lowest), F.lit(highest)))
-        seen = nearby.select("message_id").join(messages, "message_id", "left_semi")
+        # Ids rise in sending order, so the lookup skips all of the log but its recent part and those of old repeats.
+        seen = look_up(change.table(MESSAGE_LOG).select("message_id"), messages.select("message_id"))
         messages = messages.join(seen, "message_id", "left_anti")
     return change.append(MESSAGE_LOG, messages)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebox.operators.totals import stack
+from scorebox.plans.upkeep import fold_batches
 from scorebox.sources.store import Change, TableStore
 
-BATCHES_PER_COMPACTION = 50
+BATCHES_PER_FOLD = 50
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ class StreamJob:
             if owner != self.result:
                 raise ValueError(f"{self.store.root} belongs to the stream that keeps {owner!r}")
             self.apply_batch(change, batch)
-            if change.version % BATCHES_PER_COMPACTION == 0:
-                change.compact()
+            if change.version % BATCHES_PER_FOLD == 0:
+                fold_batches(change)
 
 
 def interleave(**streams: DataFrame) -> DataFrame:

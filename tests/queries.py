@@ -8,6 +8,7 @@ _STATED_BY = {
     loads.load_match_archives: None,
     loads.reload_all_or_nothing: None,
     loads.weekly_refresh: loads.REFRESH_REPORT_SQL,
+    loads.refresh_from_archives: None,
     loads.keep_last_seasons: loads.RETENTION_SQL,
     loads.load_summary: loads.LOAD_SUMMARY_SQL,
     ingestion.validate_match_documents: ingestion.FILE_VERDICTS_SQL,
@@ -49,6 +50,8 @@ _STATED_BY = {
     reports.dashboard_extract: reports.DASHBOARD_SIZES_SQL,
     reports.run_bound_query: reports.TEAM_RATES_ELSEWHERE_SQL,
     checks.run_quality_checks: checks.CHECK_REPORT_SQL,
+    checks.run_sql_checks: checks.HOUSE_REPORT_SQL,
+    checks.quarantine_failed_matches: checks.QUARANTINE_SPLIT_SQL,
     checks.check_overlong_innings: checks.OVERLONG_INNINGS_SQL,
     checks.check_unique_keys: checks.KEY_REPEATS_SQL,
     checks.check_missing_values: checks.MISSING_VALUES_SQL,
@@ -76,6 +79,7 @@ _STATED_BY = {
     updates.upsert_match_files: updates.UPSERTED_MATCHES_SQL,
     updates.merge_delivery_feed: updates.MERGED_DELIVERIES_SQL,
     updates.merge_match_feed: updates.MERGED_MATCHES_SQL,
+    updates.daily_feed_refresh: updates.DAILY_STATUS_SQL,
     updates.refresh_batter_season: updates.REFRESHED_BATTING_SQL,
     streams.stream_match_files: streams.STREAMED_MATCHES_SQL,
     streams.stream_message_log: streams.MESSAGE_LOG_SQL,

@@ -9,13 +9,14 @@ from datetime import date
 import pytest
 
 from scorebox.operators.downloads import service_history
-from scorebox.plans import reload
-from scorebox.queries import ingestion, loads
+from scorebox.plans import refresh, reload
+from scorebox.queries import checks, ingestion, loads, marts, sql
 from scorebox.schemas import DELIVERIES, MATCH_ARCHIVES, MATCHES, VENUE_ALIASES
 from scorebox.sources import unzip
+from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.store import TableStore
-from tests.builders import arrow_table, download, frame, read_rows, scoring, zip_of
-from tests.compare import in_order, rows_of
+from tests.builders import arrival, arrow_table, download, frame, read_rows, scoring, write_dataset, zip_of
+from tests.compare import in_order, rows_of, run_sql
 
 
 @pytest.fixture(params=["sample_folder", "awkward_folder"])
@@ -120,6 +121,36 @@ def test_served_matches(spark, folder):
     )
 
 
+def test_refreshing_equals_the_marts_and_checks_of_the_served_documents(spark, folder, tmp_path):
+    served = {archive_id for archive_id, _ in replay(folder)[1].values()}
+    members = [member for archive_id, _, members in history(folder) if archive_id in served for member in members]
+    files = [arrival(no, f"{match_id(name)}.json", content.decode()) for no, (_, name, content) in enumerate(members)]
+    aliases = read_rows(folder, VENUE_ALIASES)
+    unpacked, expected = write_dataset(tmp_path / "files", match_files=files, venue_aliases=aliases), []
+    for seasons in (0, 5):
+        kept = f"(FROM new_matches QUALIFY {seasons} = 0 OR season > max(season) OVER () - {seasons})"
+        statements = {MATCHES: f"FROM {kept}", DELIVERIES: f"FROM new_deliveries SEMI JOIN {kept} USING (match_id)"}
+        tables = {
+            name: run_sql(f"WITH {sql.CURRENT_DOCUMENTS} {statement}", unpacked).to_pylist()
+            for name, statement in statements.items()
+        }
+        loaded = write_dataset(tmp_path / str(seasons), venue_aliases=aliases, **tables)
+        expected += [(seasons, *row.values(), None) for row in run_sql(marts.PUBLISHED_SIZES_SQL, loaded).to_pylist()]
+        report = run_sql(checks.CHECK_REPORT_SQL, loaded).to_pylist()
+        expected += [(seasons, f"check_{row['check_no']}", row["measured"], row["passed"]) for row in report]
+    assert rows_of(loads.refresh_from_archives(spark, folder)) == in_order(expected)
+
+
+def test_a_refresh_can_go_back_to_all_seasons_after_the_zip_is_spoilt(spark, store):
+    sound = download(1, zip_of(("old.json", scoring(1, day="2001-01-01")), ("new.json", scoring(2))))
+    for archive, seasons, expected in [(sound, 1, [(2025,)]), (download(2, b""), None, [(2001,), (2025,)])]:
+        archives = frame(spark, MATCH_ARCHIVES, [archive])
+        report = refresh.refresh_from_archives(archives, store, built_in_aliases(spark), strict=False, seasons=seasons)
+        assert rows_of(spark.table("phase_stats"), "season") == expected
+        assert rows_of(report.where("check_no = 11"), "measured") == [(len(expected),)]
+    assert rows_of(store.table(reload.LEDGER), "archive_id", "verdict") == [(1, "loaded"), (2, "unreadable")]
+
+
 def test_loading_in_overlapping_instalments_equals_loading_at_once(spark, awkward_folder, store):
     downloads = read_rows(awkward_folder, MATCH_ARCHIVES)
     at_once = reload.reload_archives(frame(spark, MATCH_ARCHIVES, downloads), TableStore.temporary(spark))
@@ -148,7 +179,8 @@ def test_a_stopped_load_leaves_the_tables_and_can_be_repeated(spark, store, monk
     assert rows_of(store.table(DELIVERIES), "match_id") == rows_of(store.table(MATCHES), "match_id") == [("2",)]
 
 
-def test_a_large_archive_is_handed_on_in_several_batches():
+def test_a_large_archive_is_handed_on_in_several_batches(monkeypatch):
+    monkeypatch.setattr(unzip, "_KEPT_BYTES", 12 << 20)
     members = [(f"{number}.json", bytes(5 << 20)) for number in range(9)]
     batches = arrow_table(MATCH_ARCHIVES, [download(1, zip_of(*members))]).to_batches()
     assert [batch.num_rows for batch in unzip.unzip_batches(batches, ".json")] == [4, 4, 1]

@@ -1,11 +1,13 @@
 """The commands, from match files to exports."""
 
+import json
 import os
 
 import pytest
 
 from scorebox.cli import main
 from scorebox.schemas import DELIVERIES, MATCHES
+from scorebox.sources.dataset import Dataset
 from scorebox.sources.store import TableStore
 from tests import builders as make
 from tests import golden
@@ -41,6 +43,51 @@ def test_a_faulty_download_fails_and_leaves_the_earlier_one_in_service(spark, tm
     assert served == [("Cup", "9001"), ("Cup", "9002"), ("Cup", "9003")]
 
 
+def test_every_empty_download_is_reported(spark, tmp_path, store, capsys):
+    downloads = make.write_files(tmp_path / "zips", {f"League {number}.zip": b"" for number in range(25)})
+    assert main(["load-archives", downloads, store.root]) == 1
+    assert capsys.readouterr().out.count("unreadable") == 25
+
+
+def test_load_retain_load_with_an_id_in_two_competitions(spark, tmp_path, store):
+    cup = make.zip_of(("1.json", make.scoring(1)), ("2.json", make.scoring(2, day="2001-01-01")))
+    shield = make.zip_of(("1.json", make.scoring(6)))
+    downloads = make.write_files(tmp_path / "zips", {"Cup.zip": cup, "Shield.zip": shield})
+    os.utime(f"{downloads}/Cup.zip", (1, 1))
+    assert main(["load-archives", downloads, store.root]) == 0
+    assert main(["retain", store.root, store.root, "--seasons", "5"]) == 0
+    assert rows_of(Dataset(spark, store.root).deliveries, "match_id", "runs_total") == [("1", 6)]
+    make.write_files(downloads, {"_Plate.zip": make.zip_of(("3.json", make.scoring(3)))})
+    assert main(["load-archives", downloads, store.root]) == 0
+    assert rows_of(store.table(DELIVERIES), "competition", "runs_total") == [("Cup", 1), ("Shield", 6), ("_Plate", 3)]
+    assert rows_of(Dataset(spark, store.root).matches, "match_id") == [("1",), ("3",)]
+
+
+def test_a_refresh_from_zips_with_a_season_count_and_a_check_of_ones_own(spark, tmp_path, store, capsys):
+    recent = [(f"{number}.json", make.scoring(1, venue="East Park")) for number in range(200)]
+    old = "old.json", make.scoring(1, day="2001-01-01")
+    downloads = make.write_files(tmp_path / "zips", {"Cup.zip": make.zip_of(*recent, old)})
+    own = {"name": "grounds", "sql": "SELECT count(*) FROM venue_stats", "minimum": 2}
+    (tmp_path / "checks.json").write_text(json.dumps([own]))
+    assert main(["refresh-archives", downloads, store.root, "--seasons", "5"]) == 0
+    assert main(["check", store.root, "--sql-checks", str(tmp_path / "checks.json")]) == 1
+    assert capsys.readouterr().err.strip().endswith("ChecksFailed: check 12, grounds: 1.0")
+
+
+def test_quarantine(tables, store):
+    assert main(["quarantine", tables, store.root]) == 0
+    assert rows_of(store.table(MATCHES), "match_id") == [("9001",), ("9002",)]
+    assert rows_of(store.table("quarantined_matches"), "match_id", "failed_checks") == [("9003", "2,7")]
+
+
+def test_daily_refresh_holds_deliveries_until_their_match_is_announced(spark, tmp_path, store):
+    announcement = make.message(1, make.match(), received_at=make.at(86_400))
+    dataset = make.write_dataset(tmp_path / "data", raw_deliveries=[make.delivery(runs=4)], match_feed=[announcement])
+    for day, published in [("2026-09-01", []), ("2026-09-02", [(4,)])]:
+        assert main(["daily-refresh", dataset, store.root, "--through", day]) == 0
+        assert rows_of(store.table(DELIVERIES), "runs_total") == published
+
+
 def test_archives_are_not_mixed_into_tables_loaded_from_a_folder(tables, tmp_path, capsys):
     downloads = make.write_files(tmp_path, {"Cup.zip": make.zip_of(*golden.FILES.items())})
     assert main(["load-archives", downloads, tables]) == 1
@@ -80,9 +127,10 @@ def test_dashboard(tables, store):
 
 
 def test_retain_and_tidy(tables, store, capsys):
-    assert main(["retain", tables, store.root, "--seasons", "1"]) == 0
+    assert main(["retain", tables, store.root, "--seasons", "2"]) == 0
+    assert main(["retain", store.root, store.root, "--seasons", "1"]) == 0
     assert main(["tidy", store.root, "--keep-versions", "1"]) == 0
-    assert f"{store.root}/raw_matches/v1-" in capsys.readouterr().out
+    assert f"{store.root}/raw_matches/_batch=0000000001-" in capsys.readouterr().out
     assert rows_of(store.table(MATCHES), "match_id") == [("9002",)]
 
 

@@ -9,6 +9,7 @@ from scorebox.plans.catalog import publish_marts, run_query
 from scorebox.plans.dashboard import Selection, extract_dashboard
 from scorebox.plans.retention import keep_last_seasons
 from scorebox.schemas import DELIVERIES, MATCHES, SCHEMAS
+from scorebox.sources import files
 from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.landing import read_match_folder
 from tests import golden
@@ -37,6 +38,16 @@ def test_only_match_files_directly_in_the_folder_are_loaded(spark, source, store
     assert all(tables.table(name).schema == SCHEMAS[name] for name in (MATCHES, DELIVERIES))
 
 
+def test_every_listed_file_gets_a_verdict_whatever_its_name_or_size(spark, source, store, monkeypatch):
+    monkeypatch.setattr(files, "FILES_PER_BATCH", 4)
+    write_files(source, {"_2.json": scoring(2), ".3 é%.json": scoring(3), "_old/6.json": "{}"})
+    write_files(source, {"4.json": "", "_5.json": ""})
+    tables = reload.reload_folder(spark, source, store.root)
+    assert rows_of(tables.table(MATCHES), "match_id") == [(".3 é%",), ("9001",), ("9002",), ("9003",), ("_2",)]
+    quarantined = rows_of(tables.table(reload.QUARANTINE), "file_path", "verdict")
+    assert quarantined == [("4.json", "unreadable"), ("_5.json", "unreadable")]
+
+
 def test_a_reload_replaces_everything_and_the_marts_follow(spark, source, store):
     reload.reload_folder(spark, source, store.root)
     assert rows_of(spark.sql("SELECT DISTINCT season FROM phase_stats")) == [(2025,), (2026,)]
@@ -63,10 +74,10 @@ def test_a_folder_without_valid_files_does_not_blank_the_tables(spark, source, s
 
 def test_a_refresh_resumes_after_a_stop_at_either_stage(spark, source, store, monkeypatch):
     def run(**options):
-        files = read_match_folder(spark, source)
-        return refresh.weekly_refresh(files, store, built_in_aliases(spark), "week 1", **options)
+        landed = read_match_folder(spark, source)
+        return refresh.weekly_refresh(landed, store, built_in_aliases(spark), "week 1", **options)
 
-    for module, stage in [(reload, "require_integrity"), (refresh, "run_checks")]:
+    for module, stage in [(reload, "require_integrity"), (refresh, "run_all_checks")]:
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
             patch.setattr(module, stage, fail)
             run()

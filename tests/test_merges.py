@@ -1,11 +1,14 @@
 """The merges give the same tables however their input is divided between runs, and however often it is applied."""
 
+from datetime import date
+
 import pytest
 
-from scorebox.operators import skew
-from scorebox.plans import batting_mart, merge
+from scorebox.operators.quality import LoadRefused
+from scorebox.plans import batting_mart, feed_merge, merge
+from scorebox.plans.incremental import DELIVERY_MESSAGES
 from scorebox.plans.reload import QUARANTINE
-from scorebox.queries import updates
+from scorebox.queries import sql, updates
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCH_FILES, MATCHES
 from scorebox.sources.dataset import Dataset
 from scorebox.sources.store import TableStore
@@ -26,27 +29,30 @@ def instalments(data: Dataset, feed: str) -> list:
 
 def test_delivery_feed(data, store):
     for messages in instalments(data, DELIVERY_FEED):
-        tables = merge.merge_delivery_feed(messages, store, data.deliveries)
+        tables = feed_merge.merge_delivery_feed(messages, store, data.deliveries)
     assert_same_table(tables.table(DELIVERIES).toArrow(), run_sql(updates.MERGED_DELIVERIES_SQL, data.folder))
 
 
-def test_a_merge_leaves_each_match_in_one_file(uncoalesced, awkward_folder):
+def test_a_hot_match_does_not_scatter_the_others(uncoalesced, awkward_folder):
     data = Dataset(uncoalesced, awkward_folder)
-    tables = merge.merge_delivery_feed(data.delivery_feed, TableStore.temporary(uncoalesced), data.deliveries)
-    for name in tables:
-        placed = tables.table(name).select("match_id", "_metadata.file_path").distinct().toPandas()
-        assert placed["match_id"].is_unique and placed["file_path"].nunique() > 2
+    flood = [make.message(10**6 + no, row) for no, row in enumerate(make.legal_deliveries(9_000, match_id="hot"))]
+    feed = data.delivery_feed.union(make.frame(uncoalesced, DELIVERY_FEED, flood))
+    tables = feed_merge.merge_delivery_feed(feed, TableStore.temporary(uncoalesced), data.deliveries)
+    for name in (DELIVERIES, DELIVERY_MESSAGES):
+        placed = tables.table(name).where("match_id <> 'hot'").selectExpr("match_id", "input_file_name() AS file")
+        placed = placed.distinct().toPandas()
+        assert placed["match_id"].is_unique and placed["file"].nunique() > 2
 
 
-def test_a_flood_of_messages_about_one_delivery(spark, store, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+def test_a_flood_of_messages_about_one_delivery(spark, store):
     feed = make.frame(spark, DELIVERY_FEED, [make.message(no, make.delivery(runs=no % 7)) for no in range(100)] * 2)
-    assert rows_of(merge.merge_delivery_feed(feed, store).table(DELIVERIES), "message_id", "runs_total") == [(99, 1)]
+    tables = feed_merge.merge_delivery_feed(feed, store)
+    assert rows_of(tables.table(DELIVERIES), "message_id", "runs_total") == [(99, 1)]
 
 
 def test_match_feed(data, store):
     for messages in instalments(data, MATCH_FEED):
-        tables = merge.merge_match_feed(messages, store, data.aliases, data.deliveries, data.matches)
+        tables = feed_merge.merge_match_feed(messages, store, data.aliases, data.deliveries, data.matches)
     expected = run_sql(updates.MERGED_MATCHES_SQL, data.folder).drop_columns("deliveries")
     assert_same_table(tables.table(MATCHES).toArrow(), expected)
     not_withdrawn = """
@@ -61,14 +67,49 @@ def test_a_restored_match_gets_its_deliveries_back(spark, store):
 
     def sizes_after(message_id: int, retracted: bool) -> list[int]:
         feed = make.frame(spark, MATCH_FEED, [make.message(message_id, make.match(), retracted)])
-        tables = merge.merge_match_feed(feed, store, None, deliveries, matches)
-        return [tables.table(name).count() for name in (MATCHES, DELIVERIES, merge.WITHDRAWN_DELIVERIES)]
+        tables = feed_merge.merge_match_feed(feed, store, None, deliveries, matches)
+        return [tables.table(name).count() for name in (MATCHES, DELIVERIES, feed_merge.HELD_DELIVERIES)]
 
     assert sizes_after(2, retracted=True) == [0, 0, 3]
     assert sizes_after(1, retracted=False) == [0, 0, 3]
     assert sizes_after(3, retracted=False) == [1, 3, 0]
 
 
+@pytest.mark.parametrize("runs", [[(1, 2, 3, 4)], [(1,), (2, 3), (4,)], [(1, 2), (3, 4), (1, 2)]], ids=str)
+def test_withdraw_correct_retract_and_restore(spark, store, runs):
+    stored = make.deliveries_of(spark, *make.legal_deliveries(3, runs=1)), make.matches_of(spark, make.match())
+    sent = {
+        DELIVERY_FEED: [make.message(2, make.delivery(0, 1, runs=6)), make.message(3, make.delivery(0, 2), True)],
+        MATCH_FEED: [make.message(1, make.match(), retracted=True), make.message(4, make.match())],
+    }
+    for ids in runs:
+        feeds = (make.frame(spark, feed, [row for row in sent[feed] if row["message_id"] in ids]) for feed in sent)
+        tables = feed_merge.merge_feeds(*feeds, store, None, *stored)
+    assert rows_of(tables.table(DELIVERIES), "ball_in_over", "runs_total", "message_id") == [(1, 6, 2), (3, 1, None)]
+    assert tables.table(feed_merge.HELD_DELIVERIES).isEmpty() and tables.version == len(runs)
+
+
+def test_a_repeated_delivery_key_is_not_published(spark, store):
+    stored = make.deliveries_of(spark, make.delivery(match_id="other"), make.delivery(runs=4, match_id="other"))
+    with pytest.raises(LoadRefused, match="repeated delivery keys: 1"):
+        feed_merge.merge_delivery_feed(make.frame(spark, DELIVERY_FEED, []), store, stored)
+    assert store.snapshot().version == 0
+
+
+def test_daily_refresh_day_by_day_equals_catching_up(data, store):
+    for through in (date(2026, 9, 1), date(2026, 9, 2), None, date(2026, 9, 1)):
+        feeds = data.delivery_feed, data.match_feed
+        tables = feed_merge.daily_refresh(*feeds, store, data.aliases, data.deliveries, data.matches, through)
+    merged = f"WITH {sql.MERGED_FEEDS} FROM merged_deliveries {{}} JOIN merged_matches USING (match_id)"
+    expected = {
+        feed_merge.DAILY_STATUS: updates.DAILY_STATUS_SQL,
+        feed_merge.HELD_DELIVERIES: merged.format("ANTI"),
+        DELIVERIES: merged.format("SEMI"),
+    }
+    for name, statement in expected.items():
+        assert_same_table(tables.table(name).toArrow(), run_sql(statement, data.folder))
+
+
 def test_batting_mart(data, store):
     built = batting_mart.build_batting_mart(data.deliveries, data.matches, store)
     for feeds in zip(instalments(data, DELIVERY_FEED), instalments(data, MATCH_FEED)):

@@ -1,10 +1,14 @@
 """Versioned tables and scratch space."""
 
+import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scorebox.operators.lookup import look_up
+from scorebox.plans.upkeep import fold_batches, unused_folders
 from scorebox.sources import scratch
 from scorebox.sources.store import ConcurrentChange, TableStore
 from tests.compare import rows_of
@@ -53,29 +57,52 @@ def test_the_newest_version_is_found(store):
         assert (store.snapshot().version, store.snapshot().notes) == (version, {"written as": version})
 
 
-def test_replacing_keys_rewrites_only_the_files_that_hold_them(spark, tmp_path, pairs):
-    store = TableStore(spark, str(tmp_path / "100% odd name"))
+def test_replacing_keys_hides_their_earlier_rows_only(spark, tmp_path, pairs):
+    store = TableStore(spark, str(tmp_path / "100% odd=name"))
     with store.change() as change:
-        settled = change.append("table", pairs(("a", 1), ("b", 1))).inputFiles()
-        active = change.append("table", pairs(("c", 1), ("c", 2), ("d", 1), (None, 1))).inputFiles()
+        change.append("table", pairs(("a", 1), ("c", 1), ("c", 2), (None, 1)))
     with store.change() as change:
         keys = pairs(("c", 0), (None, 0), ("e", 0)).select("key")
         before, after = change.replace("table", keys, pairs(("c", 3), ("e", 3)))
         assert (rows_of(before), rows_of(after)) == ([(None, 1), ("c", 1), ("c", 2)], [("c", 3), ("e", 3)])
-    table = store.table("table")
-    assert rows_of(table) == [("a", 1), ("b", 1), ("c", 3), ("d", 1), ("e", 3)]
-    assert set(settled) <= set(table.inputFiles())
-    assert not set(active) & set(table.inputFiles())
+        change.append("table", pairs((None, 4)))
+        change.replace("table", keys.where("key = 'e'"), pairs(("e", 5)))
+    assert rows_of(store.table("table")) == [(None, 4), ("a", 1), ("c", 3), ("e", 5)]
+    with store.change() as change:
+        change.replace("table", pairs(("", 3)).select("value"), pairs())
+    assert rows_of(store.table("table")) == [(None, 4), ("a", 1), ("e", 5)]
+
+
+@pytest.mark.parametrize("size", [3_000, 30_000])
+def test_a_merge_writes_its_own_rows_whatever_the_size_of_the_table(spark, store, size):
+    table = spark.range(size, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    batch = table.where("id < 300")
+    with store.change() as change:
+        change.put({"table": table.repartition(8)})
+    with store.change() as change:
+        change.replace("table", batch.select("key"), batch.withColumn("id", F.lit(-1).cast("long")))
+    files = [file for folder in change.written for file in Path(folder).glob("*.parquet")]
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 2 * 300
+    assert tuple(store.table("table").agg(F.count("*"), F.count_if(F.col("id") < 0)).first()) == (size, 300)
+    assert not any(".parquet" in marker.read_text() for marker in Path(store.root, "_versions").glob("*.json"))
+
+
+def test_an_old_key_does_not_widen_a_lookup_to_the_whole_table(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "log"))
+    found = look_up(spark.read.parquet(str(tmp_path / "log")), spark.range(99_000, 99_500).union(spark.range(7, 8)))
+    assert found.count() == 501
+    assert "(id >= 7) AND (id <= 7)" in re.sub(r"#\d+L", "", found._jdf.queryExecution().optimizedPlan().toString())
 
 
-def test_compaction_gathers_small_files_and_keeps_the_rows(spark, store, pairs):
+def test_folding_leaves_one_sorted_batch_with_the_same_rows(spark, store, pairs):
     with store.change() as change:
         change.put({"empty": pairs()})
-        for value in range(3):
-            change.append("table", pairs(("a", value)))
-        change.compact()
-    assert len(store.snapshot().files("table")) == 1
-    assert (rows_of(store.table("table")), rows_of(store.table("empty"))) == ([("a", 0), ("a", 1), ("a", 2)], [])
+        change.append("table", pairs(("c", 0), ("b", 0)))
+        change.replace("table", pairs(("b", 0)).select("key"), pairs(("a", 1)))
+        fold_batches(change)
+    (file,) = store.table("table").inputFiles()
+    assert pq.read_table(file, partitioning=None).to_pydict() == {"key": ["a", "c"], "value": [1, 0]}
+    assert rows_of(store.table("empty")) == []
 
 
 def test_only_folders_that_nobody_can_need_are_listed_as_unused(store, pairs):
@@ -83,10 +110,10 @@ def test_only_folders_that_nobody_can_need_are_listed_as_unused(store, pairs):
     for value in range(3):
         with store.change() as change:
             change.put({"table": pairs(("a", value))})
-            folders += [f"{store.root}/table/{part}" for part in change.parts()]
-            assert store.unused_folders(versions_kept=2) == []
-    assert store.unused_folders(versions_kept=2) == folders[:1]
-    assert store.unused_folders(versions_kept=1) == folders[:2]
+            folders += change.written
+            assert unused_folders(store, versions_kept=2) == []
+    assert unused_folders(store, versions_kept=2) == folders[:1]
+    assert unused_folders(store, versions_kept=1) == folders[:2]
 
 
 def test_an_unknown_table_is_an_error(store):

@@ -112,7 +112,7 @@ def test_a_pair_that_loses_its_only_delivery_disappears(spark, tmp_path, store):
 
 
 def test_a_running_stream_picks_up_new_files_and_gathers_its_own(spark, tmp_path, store, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(runner, "BATCHES_PER_FOLD", 2)
     data = Dataset(spark, make.write_dataset(tmp_path, delivery_feed=[make.message(1, make.delivery(runs=4))]))
     query = live.live_scoreboard(data.stream(DELIVERY_FEED), store).start(every="100 milliseconds")
     try:
@@ -124,7 +124,7 @@ def test_a_running_stream_picks_up_new_files_and_gathers_its_own(spark, tmp_path
     finally:
         query.stop()
     assert rows_of(store.table("scoreboard"), "match_id", "runs") == [("m1", 4), ("m2", 6)]
-    assert len(store.snapshot().files("scoreboard")) == 1
+    assert len(store.table("scoreboard").inputFiles()) == 1
 
 
 def test_a_pause_of_exactly_ten_minutes_does_not_end_a_session(spark):
