@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import named
+from scorebox.functions.measures import named, sums
 from scorebox.functions.rounding import ratio_half_even, round_half_even, share
 from scorebox.functions.rules import is_legal_ball
 from scorebox.models.baselines import OVER
 from scorebox.operators.ordering import rank_all
 from scorebox.operators.totals import by_role, player_totals, sum_again
+from scorebox.sources.scratch import materialize
 
 MIN_RANKED_BALLS = 200
 TOP_SIZE = 10
@@ -29,13 +30,10 @@ def top_against_over_means(deliveries: DataFrame, min_balls: int = MIN_RANKED_BA
     """The best of each role when a ball is expected to give the mean of its innings and over. Needs no model."""
     sides = by_role(deliveries.where(is_legal_ball()), *OVER, runs=_LABELS)
     totals = dict(balls=F.count("*"), runs=F.sum("runs"))
-    league = sides.groupBy("role", *OVER).agg(F.struct(*named(totals)).alias("league"))
-    workloads = (
-        sides.groupBy(*_PLAYER, "player", *OVER)
-        .agg(*named(totals))
-        .join(F.broadcast(league), ["role", *OVER])
-        .withColumn("expected", share(F.col("league.runs"), F.col("balls"), F.col("league.balls")))
-    )
+    workloads = materialize(sides.groupBy(*_PLAYER, "player", *OVER).agg(*named(totals)))
+    league = workloads.groupBy("role", *OVER).agg(F.struct(*sums(totals)).alias("league"))
+    expected = share(F.col("league.runs"), F.col("balls"), F.col("league.balls"))
+    workloads = workloads.join(F.broadcast(league), ["role", *OVER]).withColumn("expected", expected)
     players = _margins(sum_again(workloads, _PLAYER, [*totals, "expected"], names=["player"]), min_balls)
     # Spark applies the limit on a row number before the shuffle too, so only each task's own best meet.
     place = F.row_number().over(Window.partitionBy("role").orderBy(*_best_first()))

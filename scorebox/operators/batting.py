@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import batting_totals, matchup_totals, named, strike_rate, sums
-from scorebox.operators.innings import matches_are_short, playing_position
+from scorebox.operators.innings import by_innings_length, playing_position
 from scorebox.operators.ordering import rank_all, running_totals, trailing_totals
 from scorebox.operators.totals import season_totals
 from scorebox.schemas import INNINGS_KEY
@@ -51,18 +51,21 @@ def batter_form(deliveries: DataFrame, matches: DataFrame, form_matches: int = F
 def batting_scorecards(deliveries: DataFrame) -> DataFrame:
     """The batting card of every innings, with the batters numbered by the first delivery bowled to them."""
     measures = {**batting_totals(), "dismissals": F.sum("is_bowler_wicket")}
-    parts = deliveries.where(F.col("batter_id").isNotNull()).groupBy(*INNINGS_KEY, "batter_id", "batter")
-    parts = parts.agg(F.min(playing_position()).alias("came_in"), *named(measures))
+    place = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy("came_in"))
 
-    def entries(rows: DataFrame) -> DataFrame:
+    def per_name(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy(*INNINGS_KEY, "batter_id", "batter")
+        return parts.agg(F.min(playing_position()).alias("came_in"), *named(measures))
+
+    def entries(parts: DataFrame) -> DataFrame:
         firsts = (F.min(name).alias(name) for name in ("batter", "came_in"))
-        return rows.groupBy(*INNINGS_KEY, "batter_id").agg(*firsts, *sums(measures))
+        return parts.groupBy(*INNINGS_KEY, "batter_id").agg(*firsts, *sums(measures))
 
-    if matches_are_short(deliveries):
-        place = F.row_number().over(Window.partitionBy(*INNINGS_KEY).orderBy("came_in"))
-        cards = entries(parts.repartition(*INNINGS_KEY)).withColumn("place", place)
-    else:
-        cards = rank_all(entries(parts), ["came_in"], by=INNINGS_KEY)
+    cards = by_innings_length(
+        deliveries.where(F.col("batter_id").isNotNull()),
+        lambda rows: entries(per_name(rows).repartition(*INNINGS_KEY)).withColumn("place", place),
+        lambda rows: rank_all(entries(per_name(rows)), ["came_in"], by=INNINGS_KEY),
+    )
     return cards.select(
         *INNINGS_KEY, "batter_id", "batter", F.col("place").alias("batting_order"),
         "runs", "balls_faced", "fours", "sixes", "dismissals",

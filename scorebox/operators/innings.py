@@ -1,5 +1,6 @@
 """The course of an innings."""
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -10,33 +11,48 @@ from scorebox.functions.measures import named, runs_per_over, team_totals
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
 from scorebox.operators.ordering import running_totals
 from scorebox.schemas import INNINGS_KEY
+from scorebox.sources.scratch import materialize
 
 PLAYING_ORDER = ["over_no", "ball_in_over"]
 
-# Keys are unique, so a match whose positions stay below these holds at most 8 * 64 * 64 deliveries.
+# Keys are unique, so the innings of a match whose positions stay below these hold at most 8 * 64 * 64 deliveries.
 _USUAL_POSITIONS = {"innings": 8, "over_no": 64, "ball_in_over": 64}
 
+Step = Callable[[DataFrame], DataFrame]
 
-def matches_are_short(deliveries: DataFrame) -> bool:
-    """Whether every match is sure to suit a single task. Parquet's statistics can tell without reading a row."""
+
+def by_innings_length(deliveries: DataFrame, if_short: Step, if_long: Step) -> DataFrame:
+    """Apply `if_short` to the innings that are sure to suit a single task, and `if_long` to any others.
+
+    Parquet's statistics point to the few parts of a table in which those others can be.
+    """
     unusual = ((F.col(name) < 0) | (F.col(name) >= limit) for name, limit in _USUAL_POSITIONS.items())
-    return deliveries.where(reduce(or_, unusual)).isEmpty()
+    beyond = deliveries.where(reduce(or_, unusual))
+    if beyond.isEmpty():
+        return if_short(deliveries)
+    long_innings = materialize(beyond.select(*INNINGS_KEY).distinct())
+    short, long = (deliveries.join(long_innings, INNINGS_KEY, how) for how in ("left_anti", "left_semi"))
+    return if_short(short).unionByName(if_long(long))
 
 
 def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:
     """Add, under each keyword, the sum of its column over the earlier deliveries of the innings; 0 on the first.
 
     With `per_match`, only the matches in that table are kept, and its columns are added. It is joined first, so that
-    the window needs no shuffle of its own. Should a match be too long for a window, the sums are taken in slices.
+    the window needs no shuffle of its own. An innings that may be too long for a window is summed in slices.
     """
-    rows = deliveries if per_match is None else deliveries.join(per_match, "match_id")
     amounts = {name: F.col(column) for name, column in summed.items()}
-    if matches_are_short(deliveries):
-        so_far = Window.partitionBy(*INNINGS_KEY).orderBy(*PLAYING_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    else:
-        rows = running_totals(rows, INNINGS_KEY, PLAYING_ORDER, amounts)
-    return rows.withColumns({name: (F.col(name) - amount).cast("int") for name, amount in amounts.items()})
+    so_far = Window.partitionBy(*INNINGS_KEY).orderBy(*PLAYING_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+
+    def of_matches(rows: DataFrame) -> DataFrame:
+        return rows if per_match is None else rows.join(per_match, "match_id")
+
+    summed_up = by_innings_length(
+        deliveries,
+        lambda rows: of_matches(rows).withColumns({name: F.sum(amounts[name]).over(so_far) for name in amounts}),
+        lambda rows: running_totals(of_matches(rows), INNINGS_KEY, PLAYING_ORDER, amounts),
+    )
+    return summed_up.withColumns({name: (F.col(name) - amount).cast("int") for name, amount in amounts.items()})
 
 
 def playing_position() -> Column:

@@ -23,7 +23,12 @@ def top_run_scorers(
     size: int = BOARD_SIZE,
 ) -> DataFrame:
     """The highest run scorers. Seasons played under different names are separate entries."""
-    per_season = batter_season(deliveries, seasons.select(matches)).withColumnRenamed("balls_faced", "balls")
+    return run_scorer_board(batter_season(deliveries, seasons.select(matches)), min_balls, size)
+
+
+def run_scorer_board(per_season: DataFrame, min_balls: int = MIN_PLAYER_BALLS, size: int = BOARD_SIZE) -> DataFrame:
+    """`top_run_scorers` from the batting totals of each batter and season."""
+    per_season = per_season.withColumnRenamed("balls_faced", "balls")
     totals = sum_again(per_season, ["batter_id", "batter"], ["runs", "balls", "sixes", "fours"])
     rate = strike_rate("runs", "balls", 1).alias("strike_rate")
     entries = totals.select("batter_id", "batter", "runs", "balls", rate, "sixes", "fours")

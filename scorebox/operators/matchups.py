@@ -1,12 +1,12 @@
 """Batter against bowler, for every pair that has met."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.measures import matchup_totals, strike_rate
+from scorebox.functions.measures import matchup_totals, record, strike_rate
 from scorebox.functions.rounding import ratio
 from scorebox.operators.ordering import top
-from scorebox.operators.skew import hot_keys, salted_join
+from scorebox.operators.skew import with_group_total
 from scorebox.operators.totals import player_totals
 
 PAIR = ["batter_id", "bowler_id"]
@@ -26,32 +26,38 @@ def matchups_vs_baseline(deliveries: DataFrame) -> DataFrame:
 
     `sr_diff` is the matchup's rounded strike rate minus the unrounded career one.
     """
-    deliveries = deliveries.where(F.col("batter_id").isNotNull())
-    pairs = matchups(deliveries)
-    careers = pairs.groupBy("batter_id").agg(
-        *(F.sum(total).cast("double").alias(f"career_{total}") for total in matchup_totals())
-    )
-    compared = salted_join(pairs, careers, ["batter_id"], hot_keys(deliveries, "batter_id"), spread_by=["bowler_id"])
-
-    # Each figure is brought over one denominator, so that it is rounded from a single exact quotient.
-    career_balls = F.col("career_balls")
-    rate_gap = F.rint(F.col("strike_rate") * 10) * career_balls - F.col("career_runs") * 1000
-    par_dismissals = F.col("balls") * F.col("career_dismissals")
-    return compared.select(
-        *PAIR, "batter", "bowler", "balls", "runs", "dismissals", "strike_rate",
-        strike_rate("career_runs", "career_balls", 1).alias("batter_overall_sr"),
-        ratio(rate_gap, career_balls * 10, 1).alias("sr_diff"),
-        ratio(par_dismissals, career_balls, 2).alias("expected_dismissals"),
-        ratio(F.col("dismissals") * career_balls - par_dismissals, career_balls, 2).alias("dismissals_vs_expected"),
-    )
+    pairs = matchups(deliveries.where(F.col("batter_id").isNotNull()))
+    return _against_career(with_group_total(pairs, "batter_id", _career(), "career", spread_by=["bowler_id"]))
 
 
 def matchup_search(
     deliveries: DataFrame, pattern: str | None = None, min_balls: int = MIN_MATCHUP_BALLS, size: int = SEARCH_SIZE
 ) -> DataFrame:
     """The longest matchups in which either name contains the regular expression, in any case. No pattern keeps all."""
-    found = matchups_vs_baseline(deliveries).where(F.col("balls") >= min_balls)
+    pairs = matchups(deliveries.where(F.col("batter_id").isNotNull()))
+    found = pairs.where(F.col("balls") >= min_balls)
     if pattern:
         any_case = f"(?iU){pattern}"
         found = found.where(F.col("batter").rlike(any_case) | F.col("bowler").rlike(any_case))
-    return top(found, [F.desc("balls"), "batter_id", F.asc_nulls_last("bowler_id")], size)
+    longest_first = [F.desc("balls"), "batter_id", F.asc_nulls_last("bowler_id")]
+    longest = F.broadcast(found.orderBy(*longest_first).limit(size))
+    careers = pairs.groupBy("batter_id").agg(_career().alias("career"))
+    return top(_against_career(careers.join(longest, "batter_id")), longest_first, size)
+
+
+def _career() -> Column:
+    return record(**{total: F.sum(total).cast("double") for total in matchup_totals()})
+
+
+def _against_career(pairs: DataFrame) -> DataFrame:
+    # Each figure is brought over one denominator, so that it is rounded from a single exact quotient.
+    career_balls = F.col("career.balls")
+    rate_gap = F.rint(F.col("strike_rate") * 10) * career_balls - F.col("career.runs") * 1000
+    par_dismissals = F.col("balls") * F.col("career.dismissals")
+    return pairs.select(
+        *PAIR, "batter", "bowler", "balls", "runs", "dismissals", "strike_rate",
+        strike_rate("career.runs", "career.balls", 1).alias("batter_overall_sr"),
+        ratio(rate_gap, career_balls * 10, 1).alias("sr_diff"),
+        ratio(par_dismissals, career_balls, 2).alias("expected_dismissals"),
+        ratio(F.col("dismissals") * career_balls - par_dismissals, career_balls, 2).alias("dismissals_vs_expected"),
+    )

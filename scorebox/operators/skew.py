@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PIECE = 250_000
@@ -22,11 +22,6 @@ def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     return frequent.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, pieces.alias("pieces"))
 
 
-def gathered_by(rows: DataFrame, key: str) -> DataFrame:
-    """The rows with those of each `key` in one task, or as they are if any value is too frequent for that."""
-    return rows.repartition(key) if hot_keys(rows, key).isEmpty() else rows
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -42,3 +37,17 @@ def salted_join(
     dealt = rows.join(F.broadcast(hot), key, "left").select(*rows.columns, one_piece.alias("_piece"))
     copied = lookup.join(F.broadcast(hot), key, "left").select(*lookup.columns, each_piece.alias("_piece"))
     return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
+
+
+def with_group_total(rows: DataFrame, key: str, total: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
+    """Add the aggregate `total` over all rows of the same non-null `key`, like a window, but for groups of any size.
+
+    The totals of the largest groups are broadcast, and their rows pass the join of all others in no particular task.
+    """
+    totals = rows.groupBy(key).agg(F.count("*").alias("count"), total.alias(name))
+    largest = totals.where(F.col("count") > ROWS_PER_PIECE).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    served = rows.join(F.broadcast(largest.select(key, F.col(name).alias("_served"))), key, "left")
+    piece = F.when(F.col("_served").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*spread_by), MAX_PIECES))
+    others = totals.select(F.struct(key, F.lit(0).cast("long").alias("piece")).alias("_place"), name)
+    joined = served.withColumn("_place", F.struct(key, piece.alias("piece"))).join(others, "_place", "left")
+    return joined.select(*rows.columns, F.coalesce("_served", name).alias(name))

@@ -3,9 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scorebox.functions.measures import batting_totals, named, sums
 from scorebox.operators import leaderboards, matchups, phases, toss, venues
-from scorebox.operators.seasons import ALL_SEASONS, SeasonRange, season_list
+from scorebox.operators.seasons import ALL_SEASONS, SeasonRange, season_list, with_season
+from scorebox.operators.totals import sum_again
+from scorebox.sources.scratch import materialize
 from scorebox.sources.store import Snapshot, TableStore
 
 
@@ -21,22 +25,41 @@ class Selection:
 
 
 def dashboard_reports(deliveries: DataFrame, matches: DataFrame, selection: Selection) -> dict[str, DataFrame]:
-    """The ten reports by name. The first five follow the selected seasons; the others cover all of them."""
+    """The ten reports by name. The first five follow the selected seasons; the others cover all of them.
+
+    The deliveries are read once for the matchups, and once for the totals that all other reports are made from.
+    """
     seasons, min_balls = selection.seasons, selection.min_player_balls
+    spells, scores = _shared_totals(deliveries)
+    selected_scores = with_season(scores, seasons.select(matches))
+    batting = sum_again(selected_scores, ["season", "batter_id"], batting_totals(), names=["batter"])
     return {
-        "phase_by_season": phases.phase_by_season(deliveries, matches, seasons),
+        "phase_by_season": phases.phase_by_season(spells, matches, seasons),
         "toss_trend": toss.toss_trend(matches, seasons),
         "toss_by_decision": toss.toss_by_decision(matches, seasons),
-        "top_run_scorers": leaderboards.top_run_scorers(deliveries, matches, seasons, min_balls),
-        "top_wicket_takers": leaderboards.top_wicket_takers(deliveries, matches, seasons, min_balls),
+        "top_run_scorers": leaderboards.run_scorer_board(batting, min_balls),
+        "top_wicket_takers": leaderboards.top_wicket_takers(spells, matches, seasons, min_balls),
         "season_list": season_list(matches),
-        "phase_innings_stats": phases.phase_by_innings(deliveries),
-        "venue_report": venues.venue_report(deliveries, matches, selection.min_venue_matches),
-        "top_runs_saved": leaderboards.top_runs_saved(deliveries),
+        "phase_innings_stats": phases.phase_by_innings(spells),
+        "venue_report": venues.venue_report(spells, matches, selection.min_venue_matches),
+        "top_runs_saved": leaderboards.top_runs_saved(spells),
         "matchup_search": matchups.matchup_search(deliveries, selection.name, selection.min_matchup_balls),
     }
 
 
+def _shared_totals(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per match: the sums of each bowler's spell in a phase, and each batter's score.
+
+    The sums keep the names of the delivery columns, so a report that only adds those up can take spells instead.
+    """
+    spell, score = ["match_id", "innings", "phase", "bowler_id", "bowler"], ["match_id", "batter_id", "batter"]
+    summed = sums(["runs_total", "is_legal", "is_wicket", "is_bowler_wicket"])
+    is_spell = (F.grouping("batter_id") == 1).alias("is_spell")
+    both = deliveries.groupingSets([spell, score], *spell, *score[1:]).agg(is_spell, *summed, *named(batting_totals()))
+    both = materialize(both)
+    return both.where(F.col("is_spell")), both.where(~F.col("is_spell"))
+
+
 def extract_dashboard(
     deliveries: DataFrame, matches: DataFrame, store: TableStore, selection: Selection = Selection()
 ) -> Snapshot:

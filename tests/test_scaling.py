@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.operators import skew
+from scorebox.models.rankings import top_against_over_means
+from scorebox.operators import ordering, skew
 from scorebox.operators.components import connected_components
+from scorebox.operators.matchups import matchup_search, matchups_vs_baseline
 from scorebox.operators.ordering import rank_all, running_totals, trailing_totals
+from scorebox.plans.dashboard import extract_dashboard
+from scorebox.sources.dataset import Dataset
+from scorebox.sources.scratch import materialize
+from scorebox.sources.store import TableStore
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -106,6 +112,44 @@ def test_an_endless_innings_is_shared_between_tasks(uncoalesced, marathon_folder
     assert balls.groupby(["match_id", "innings"])["task"].nunique()["empty", 1] > 1
 
 
+@pytest.mark.parametrize("name", ["ball_features", "batting_scorecards"])
+def test_only_the_endless_innings_is_sliced_and_written_down(uncoalesced, marathon_folder, monkeypatch, name):
+    sliced = []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: sliced.append(materialize(rows)) or sliced[-1])
+    assert "rangepartitioning" not in final_plan(QUERIES[name](uncoalesced, marathon_folder))
+    assert [rows_of(rows.select("match_id", "innings").distinct()) for rows in sliced] == [[("empty", 1)]]
+
+
+def test_group_totals_equal_a_window_but_spread_the_rows(lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
+    rows = lopsided.dropna()
+    totalled = skew.with_group_total(rows, "key", F.sum("amount"), "total", ["id"])
+    assert rows_of(totalled) == rows_of(rows.withColumn("total", F.sum("amount").over(Window.partitionBy("key"))))
+    assert totalled.select("*", F.spark_partition_id().alias("task")).toPandas()["task"].value_counts().max() < 500
+
+
+READERS = {
+    "matchups_vs_baseline": (lambda deliveries, _: matchups_vs_baseline(deliveries).collect(), 1),
+    "matchup_search": (lambda deliveries, _: matchup_search(deliveries, "a").collect(), 1),
+    "top_vs_over_baseline": (lambda deliveries, _: top_against_over_means(deliveries).collect(), 1),
+    "dashboard": (lambda *tables: extract_dashboard(*tables, TableStore.temporary(tables[0].sparkSession)), 2),
+}
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_scans_of_the_deliveries_that_really_run(uncoalesced, sample_folder, name):
+    data, rows_read = Dataset(uncoalesced, sample_folder), uncoalesced.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    run, scans = READERS[name]
+    run(data.deliveries.mapInArrow(counting, data.deliveries.schema), data.matches)
+    assert rows_read.value == scans * data.deliveries.count()
+
+
 @pytest.mark.parametrize("name", ["top_runs_saved", "run_quality_checks", "player_name_history", "season_leaders"])
 def test_deliveries_are_read_once(uncoalesced, sample_folder, name):
     scans = re.findall(r"FileScan parquet \[([^]]*)\]", final_plan(QUERIES[name](uncoalesced, sample_folder)))
