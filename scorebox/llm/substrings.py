@@ -8,11 +8,12 @@
 3. Each group's subtree is built. Its deep internal nodes are the repeats.
 4. The repeats go back to their documents, where overlapping ones join into maximal spans and are cut out.
 
-A suffix travels as about eleven bytes, and the texts are shuffled once. `suffix_tree` describes the trees.
+A suffix travels as about twelve bytes, and the texts are shuffled once. `suffix_tree` describes the trees.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,37 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebox.llm import suffix_tree
 from scorebox.llm.arrays import lists_by_row, offsets_of, small_batches, struct_of, text_function
+from scorebox.llm.suffix_tree import MARK, SUFFIX
 from scorebox.llm.tables import one_row_per_id, write_down
 from scorebox.llm.words import NOT_WHITESPACE, Words, binary_array
 
 MAX_GROUPS = 1 << 22
 # The lengths to which a prefix grows, in bits of a suffix's path: four words at a time, and then into its last word.
 _PREFIX_BITS = range(4 * suffix_tree.SYMBOL_BITS, 64, 4 * suffix_tree.SYMBOL_BITS)
-# A row on its way to a `group` holds either packed `suffixes` or the `marks` of one document.
-_TRAFFIC = pa.schema(
-    [("group", pa.int32()), ("suffixes", pa.binary()), ("doc_id", pa.int64()), ("marks", pa.list_(pa.int64()))]
-)
-_CUT = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+# A packed `block` of suffixes or of marks, on its way to the task of a `group`.
+_TRAFFIC = pa.schema([("group", pa.int32()), ("of_marks", pa.bool_()), ("block", pa.binary())])
+_SPANS = "doc_id long, removed array<struct<start: long, end: long>>"
+_CUT = "text string, n_words long"
+
+
+class Routes(NamedTuple):
+    """Where each group's paths begin, and for each hop on the way there, how many groups it takes as one.
+
+    Suffixes go to the group of their prefix. Marks are spread evenly over the same tasks by their document.
+    """
+
+    starts: Broadcast
+    strides: list[int]
+
+    def send(self, records: np.ndarray, hop: int, turn: int = 0) -> pa.RecordBatch:
+        """Address sorted records to runs of groups. The groups of a run take turns to receive for all of it."""
+        starts, stride, of_marks = self.starts.value, self.strides[hop], records.dtype == MARK
+        firsts = np.arange(0, len(starts), stride)
+        bounds = firsts.astype(np.uint64) * np.uint64((2**64 - 1) // len(starts)) if of_marks else starts[firsts]
+        receivers = firsts + (TaskContext.get().partitionId() + turn) % np.minimum(stride, len(starts) - firsts)
+        blocks = zip(receivers.tolist(), np.split(records, np.searchsorted(records["path"], bounds[1:])))
+        rows = [(group, of_marks, suffix_tree.pack(block)) for group, block in blocks if len(block)]
+        return pa.RecordBatch.from_pylist([dict(zip(_TRAFFIC.names, row)) for row in rows], _TRAFFIC)
 
 
 def remove_repeats(documents: DataFrame, window: int = 13, group_size: int = 1 << 20, fan_out: int = 512) -> DataFrame:
@@ -53,19 +74,21 @@ def remove_repeats(documents: DataFrame, window: int = 13, group_size: int = 1 <
     documents = one_row_per_id(documents)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     starts = _group_starts(texts, window, group_size)
-    marks = write_down(_marks(texts, starts, window, group_size, fan_out))
+    spans = write_down(_repeated_spans(texts, starts, window, group_size, fan_out))
 
-    marked = documents.drop("removed").join(marks.withColumnRenamed("marks", "removed"), "doc_id", "left")
-    cut = marked.withColumn("removed", text_function(partial(_cut, window), _CUT)("text", "removed"))
-    return cut.withColumns({name: F.col("removed")[name] for name in ("text", "n_words", "n_removed", "removed")})
+    marked = documents.drop("removed").join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    cut = text_function(_cut, _CUT)("text", "removed")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return marked.withColumns({"text": cut.text, "n_words": cut.n_words, "n_removed": n_removed})
 
 
 def _group_starts(texts: DataFrame, window: int, group_size: int) -> np.ndarray:
-    """The first path of each group, ascending. Each pass over the texts lengthens the prefixes that are too frequent."""
+    """The first path of each group, ascending. Each pass over the texts lengthens the too frequent prefixes."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts, frequent = [np.zeros(1, np.uint64)], np.zeros(1, np.int64)
     for bits in _PREFIX_BITS:
-        counted = texts.mapInArrow(partial(_count_prefixes, window, group_size, frequent, bits), "prefix long, size long")
+        count = partial(_count_prefixes, window, group_size, frequent, bits)
+        counted = texts.mapInArrow(count, "prefix long, size long")
         sizes = counted.groupBy("prefix").agg(F.sum("size").alias("size"))
         sizes = sizes.withColumn("parent", F.shiftright("prefix", _PREFIX_BITS.step))
 
@@ -75,7 +98,8 @@ def _group_starts(texts: DataFrame, window: int, group_size: int) -> np.ndarray:
         packed = sizes.withColumn("group", F.floor(before / F.least(fair_share, F.lit(group_size))))
         # A frequent prefix overflows its group, so it is the last of it. Its extensions will begin groups of their own.
         too_frequent = F.max(F.when(F.col("size") > group_size, F.col("prefix")))
-        groups = write_down(packed.groupBy("parent", "group").agg(F.min("prefix").alias("first"), too_frequent.alias("frequent")))
+        bounds = F.min("prefix").alias("first"), too_frequent.alias("frequent")
+        groups = write_down(packed.groupBy("parent", "group").agg(*bounds))
         if sum(map(len, starts)) + groups.count() > MAX_GROUPS:
             raise ValueError(f"the corpus needs more than {MAX_GROUPS} groups of suffixes; raise group_size")
 
@@ -103,78 +127,75 @@ def _read_suffixes(batches: Iterable[pa.RecordBatch], window: int, group_size: i
     for batch in small_batches(batches):
         pending.append(suffix_tree.suffixes_of(batch["doc_id"].to_numpy(), batch["text"], window))
         if sum(map(len, pending)) >= group_size:
-            yield suffix_tree.drain(pending)
-    yield suffix_tree.drain(pending)
+            yield suffix_tree.drain(pending, SUFFIX)
+    yield suffix_tree.drain(pending, SUFFIX)
 
 
-def _marks(texts: DataFrame, starts: np.ndarray, window: int, group_size: int, fan_out: int) -> DataFrame:
-    """The `marks` of each document that has any. A document has at most one for each of its words."""
+def _repeated_spans(texts: DataFrame, starts: np.ndarray, window: int, group_size: int, fan_out: int) -> DataFrame:
+    """The spans to be `removed` from each document that has any."""
     strides = [1]
     while strides[0] * fan_out < len(starts):
         strides.insert(0, strides[0] * fan_out)
-    shared = texts.sparkSession.sparkContext.broadcast(starts)
-    schema = from_arrow_schema(_TRAFFIC)
+    routes, schema = Routes(texts.sparkSession.sparkContext.broadcast(starts), strides), from_arrow_schema(_TRAFFIC)
+
+    def delivered(traffic: DataFrame) -> DataFrame:
+        return traffic.repartitionById(len(starts), F.col("group"))
 
     # In a fixed order, a task that is run again settles and forwards the same suffixes as its lost attempt did.
     in_order = texts.sortWithinPartitions("doc_id")
-    traffic = in_order.mapInArrow(partial(_grow_from_texts, shared, strides[0], window, group_size), schema)
-    for stride in [*strides[1:], None]:
-        arrived = traffic.repartitionById(len(starts), F.col("group"))
-        traffic = arrived.mapInArrow(partial(_grow_from_traffic, shared, stride, window), schema)
-    return traffic.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    traffic = in_order.mapInArrow(partial(_grow_from_texts, routes, window, group_size), schema)
+    for hop in range(1, len(strides) + 1):
+        traffic = delivered(traffic).mapInArrow(partial(_grow_from_traffic, routes, window, hop), schema)
+    for hop in range(1, len(strides)):
+        traffic = delivered(traffic).mapInArrow(partial(_forward_marks, routes, hop), schema)
+    return delivered(traffic).mapInArrow(partial(_join_marks, window), _SPANS)
 
 
 def _grow_from_texts(
-    starts: Broadcast, stride: int, window: int, group_size: int, batches: Iterable[pa.RecordBatch]
+    routes: Routes, window: int, group_size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     trees = map(partial(suffix_tree.settle_repeats, window=window), _read_suffixes(batches, window, group_size))
-    for turn, (leaves, doc_ids, marks) in enumerate(trees, TaskContext.get().partitionId()):
-        yield _mark_rows(doc_ids, marks, len(starts.value))
-        yield _suffix_rows(leaves, starts.value, stride, turn)
+    for turn, leaves_and_marks in enumerate(trees):
+        yield from (routes.send(records, 0, turn) for records in leaves_and_marks)
 
 
 def _grow_from_traffic(
-    starts: Broadcast, stride: int | None, window: int, batches: Iterable[pa.RecordBatch]
+    routes: Routes, window: int, hop: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     arrived = []
     for batch in batches:
-        arrived += [suffix_tree.unpack(block.as_py()) for block in batch["suffixes"].drop_null()]
-        yield batch.filter(batch["suffixes"].is_null()).cast(_TRAFFIC)
-    leaves, doc_ids, marks = suffix_tree.settle_repeats(suffix_tree.drain(arrived), window)
-    yield _mark_rows(doc_ids, marks, len(starts.value))
-    if stride:
-        yield _suffix_rows(leaves, starts.value, stride, TaskContext.get().partitionId())
-
-
-def _suffix_rows(leaves: np.ndarray, starts: np.ndarray, stride: int, turn: int) -> pa.RecordBatch:
-    """Address sorted leaves to runs of `stride` groups. The groups of a run take turns to receive for all of it."""
-    blocks = np.split(leaves, np.searchsorted(leaves["path"], starts[stride::stride]))
-    rows = [
-        {"group": first + turn % min(stride, len(starts) - first), "suffixes": suffix_tree.pack(block)}
-        for first, block in zip(range(0, len(starts), stride), blocks)
-        if len(block)
-    ]
-    return pa.RecordBatch.from_pylist(rows, _TRAFFIC)
-
-
-def _mark_rows(doc_ids: np.ndarray, marks: np.ndarray, groups: int) -> pa.RecordBatch:
-    order = np.argsort(doc_ids)
+        arrived += _unpacked(batch.filter(pc.invert(batch["of_marks"])), SUFFIX)
+        yield batch.filter(batch["of_marks"])
+    leaves, marks = suffix_tree.settle_repeats(suffix_tree.drain(arrived, SUFFIX), window)
+    yield routes.send(marks, 0)
+    if hop < len(routes.strides):
+        yield routes.send(leaves, hop)
+
+
+def _forward_marks(routes: Routes, hop: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield routes.send(suffix_tree.in_text_order(_all_marks(batches)), hop)
+
+
+def _join_marks(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    doc_ids, starts, ends = suffix_tree.maximal_repeats(_all_marks(batches), window)
+    order = np.argsort(doc_ids, kind="stable")
     owners, rows = np.unique(doc_ids[order], return_inverse=True)
-    lists = lists_by_row(rows, len(owners), pa.array(marks[order]))
-    carriers = np.arange(len(owners)) + TaskContext.get().partitionId()
-    return pa.record_batch([(carriers % groups).astype(np.int32), pa.nulls(len(owners), pa.binary()), owners, lists], _TRAFFIC)
+    spans = struct_of(start=starts[order], end=ends[order])
+    yield pa.record_batch({"doc_id": owners, "removed": lists_by_row(rows, len(owners), spans)})
 
 
-def _cut(window: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
-    words = Words(texts, NOT_WHITESPACE, lower=False)
-    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(marks).fill_null(0).to_numpy())
-    repeats = suffix_tree.repeated_words(marks.flatten().to_numpy(), words.first[rows], len(words.starts))
+def _unpacked(batch: pa.RecordBatch, kind: np.dtype) -> list[np.ndarray]:
+    return [suffix_tree.unpack(block, kind) for block in batch["block"].to_pylist()]
+
 
-    rows = np.searchsorted(words.first, repeats, "right") - 1
-    opens_span = np.ones(len(repeats), bool)
-    opens_span[1:] = (np.diff(repeats) > window) | (np.diff(rows) > 0)
-    rows, starts, ends = rows[opens_span], repeats[opens_span], repeats[np.roll(opens_span, -1)] + window
-    spans = struct_of(start=starts - words.first[rows], end=ends - words.first[rows])
+def _all_marks(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    return suffix_tree.drain([marks for batch in batches for marks in _unpacked(batch, MARK)], MARK)
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    words = Words(texts, NOT_WHITESPACE, lower=False)
+    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(spans).to_numpy())
+    starts, ends = (words.first[rows] + bound.to_numpy() for bound in spans.flatten().flatten())
 
     line_breaks = words.text_starts[1:] - 1
     first_bytes = words.starts[starts]
@@ -183,14 +204,6 @@ def _cut(window: int, texts: pa.Array, marks: pa.Array) -> pa.Array:
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     is_kept[line_breaks] = False
 
-    def per_text(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, amounts, len(texts)).astype(np.int64)
-
-    sizes = np.diff(words.text_starts) - 1 - per_text(end_bytes - first_bytes)
+    sizes = np.diff(words.text_starts) - 1 - np.bincount(rows, end_bytes - first_bytes, len(texts)).astype(np.int64)
     kept = binary_array(np.frombuffer(words.content, np.uint8)[is_kept], offsets_of(sizes)).view(pa.string())
-    return struct_of(
-        text=pc.if_else(texts.is_valid(), kept, None),
-        n_words=words.counts,
-        n_removed=per_text(ends - starts),
-        removed=lists_by_row(rows, len(texts), spans),
-    )
+    return struct_of(text=pc.if_else(texts.is_valid(), kept, None), n_words=words.counts)

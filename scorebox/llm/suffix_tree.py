@@ -19,7 +19,9 @@ from scorebox.llm.words import NOT_WHITESPACE, Words
 SYMBOL_BITS = 3
 _SHORT_SYMBOLS = 12
 # `path` and `tail` spell the suffix that begins at word number `word` of its document.
-_SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u2"), ("doc_id", "<i8"), ("word", "<u4")])
+SUFFIX = np.dtype([("path", "<u8"), ("tail", "<u2"), ("doc_id", "<i8"), ("word", "<u4")])
+# The window at `word` is a repeat, or shares the fate of the one `back` words before it. `path` is a hash of the id.
+MARK = np.dtype([("path", "<u8"), ("doc_id", "<i8"), ("word", "<u4"), ("back", "<u4")])
 
 
 def suffixes_of(doc_ids: np.ndarray, texts: pa.Array, window: int) -> np.ndarray:
@@ -38,54 +40,62 @@ def suffixes_of(doc_ids: np.ndarray, texts: pa.Array, window: int) -> np.ndarray
 
     counts = np.maximum(words.counts - window + 1, 0)
     within_text = ranges(words.first[:-1], counts)
-    suffixes = np.empty(len(within_text), _SUFFIX)
+    suffixes = np.empty(len(within_text), SUFFIX)
     suffixes["path"], suffixes["tail"] = paths[within_text], last_symbols[within_text]
     suffixes["doc_id"], suffixes["word"] = np.repeat(doc_ids, counts), ranges(np.zeros_like(counts), counts)
     return suffixes
 
 
-def settle_repeats(suffixes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def settle_repeats(suffixes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Build the tree, and prune each internal node of depth `window` to its earliest leaf.
 
-    Returns the remaining leaves in order, and a document id and a *mark* for each pruned one. A mark holds the leaf's
-    word number. If the earliest leaf is in the same document, the mark also names it, since the two share their fate.
+    Returns the remaining leaves and a mark for each pruned one, both in the order of their paths.
     """
     leaves = suffixes.take(_leaf_order(suffixes))
     is_earliest = _branch_depths(leaves, window) < window
     earliest, later = leaves.compress(is_earliest), leaves.compress(~is_earliest)
     origin = earliest.take(np.cumsum(is_earliest)[~is_earliest] - 1)
-    follows = np.where(origin["doc_id"] == later["doc_id"], origin["word"].astype(np.int64) + 1, 0)
-    return earliest, later["doc_id"], follows << 32 | later["word"]
 
+    marks = np.empty(len(later), MARK)
+    marks["path"], marks["doc_id"], marks["word"] = mix(later["doc_id"].view(np.uint64)), later["doc_id"], later["word"]
+    marks["back"] = np.where(origin["doc_id"] == later["doc_id"], later["word"] - origin["word"], 0)
+    return earliest, in_text_order(marks)
 
-def repeated_words(marks: np.ndarray, first_words: np.ndarray, word_count: int) -> np.ndarray:
-    """The words, ascending, that begin a window of an earlier document. Each mark comes with its text's first word."""
-    words, follows = first_words + (marks & 0xFFFFFFFF), marks >> 32
-    is_repeat = np.zeros(word_count, bool)
-    is_repeat[words[follows == 0]] = True
-    is_repeat[words[follows > 0]] = is_repeat[(first_words + follows - 1)[follows > 0]]
-    return np.flatnonzero(is_repeat)
 
+def in_text_order(marks: np.ndarray) -> np.ndarray:
+    return marks.take(np.lexsort((marks["word"], marks["path"])))
 
-def drain(pending: list[np.ndarray]) -> np.ndarray:
-    """Join arrays of suffixes, and empty their list to free the memory."""
-    joined = np.frombuffer(b"".join(suffixes.view(np.uint8) for suffixes in pending), _SUFFIX)
+
+def maximal_repeats(marks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join all marks of some documents into spans: their documents' ids, their first words and their ends."""
+    marks = in_text_order(marks)
+    places = np.searchsorted(marks["path"], marks["path"]) << 32 | marks["word"]
+    is_repeat = np.isin(places - marks["back"], places[marks["back"] == 0], kind="sort")
+    repeats, places = marks.compress(is_repeat), places[is_repeat]
+    opens_span = np.diff(places, prepend=-window - 1) > window
+    words = repeats["word"].astype(np.int64)
+    return repeats["doc_id"][opens_span], words[opens_span], words[np.roll(opens_span, -1)] + window
+
+
+def drain(pending: list[np.ndarray], kind: np.dtype) -> np.ndarray:
+    """Join arrays of suffixes or marks, and empty their list to free the memory."""
+    joined = np.frombuffer(b"".join(records.view(np.uint8) for records in pending), kind)
     pending.clear()
     return joined
 
 
-def pack(leaves: np.ndarray) -> bytes:
-    """Compress sorted leaves: paths as differences, and like bytes of all leaves side by side."""
-    steps = leaves.view(np.uint8).copy()
-    steps.view(_SUFFIX)["path"][1:] = np.diff(leaves["path"])
-    return zstandard.compress(steps.reshape(-1, _SUFFIX.itemsize).T.tobytes(), 1)
+def pack(records: np.ndarray) -> bytes:
+    """Compress sorted suffixes or marks: paths as differences, and like bytes of all records side by side."""
+    steps = records.view(np.uint8).copy()
+    steps.view(records.dtype)["path"][1:] = np.diff(records["path"])
+    return zstandard.compress(steps.reshape(-1, records.itemsize).T.tobytes(), 1)
 
 
-def unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_SUFFIX.itemsize, -1)
-    leaves = planes.T.flatten().view(_SUFFIX)
-    leaves["path"] = np.cumsum(leaves["path"])
-    return leaves
+def unpack(block: bytes, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(kind.itemsize, -1)
+    records = planes.T.flatten().view(kind)
+    records["path"] = np.cumsum(records["path"])
+    return records
 
 
 def _symbol_shifts(window: int) -> np.ndarray:
@@ -101,7 +111,7 @@ def _leaf_order(suffixes: np.ndarray) -> np.ndarray:
     is_tied[1:-1] = np.diff(paths[order]) == 0
     places = np.flatnonzero(is_tied[1:] | is_tied[:-1])
     tied = suffixes.take(order[places])
-    order[places] = order[places][np.lexsort([tied[field] for field in reversed(_SUFFIX.names)])]
+    order[places] = order[places][np.lexsort([tied[field] for field in reversed(SUFFIX.names)])]
     return order
 
 
