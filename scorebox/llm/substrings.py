@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scorebox.llm import suffix_tree
 from scorebox.llm.arrays import lists_by_row, offsets_of, small_batches, struct_of, text_function
 from scorebox.llm.suffix_tree import MARK, SUFFIX
-from scorebox.llm.tables import one_row_per_id, write_down
+from scorebox.llm.tables import attach, one_row_per_id, write_down
 from scorebox.llm.words import NOT_WHITESPACE, Words, binary_array
 
 MAX_GROUPS = 1 << 22
@@ -76,7 +76,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, group_size: int = 1 <
     starts = _group_starts(texts, window, group_size)
     spans = write_down(_repeated_spans(texts, starts, window, group_size, fan_out))
 
-    marked = documents.drop("removed").join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    marked = attach(documents, spans).withColumn("removed", F.coalesce("removed", F.array()))
     cut = text_function(_cut, _CUT)("text", "removed")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return marked.withColumns({"text": cut.text, "n_words": cut.n_words, "n_removed": n_removed})
