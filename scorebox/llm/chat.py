@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from scorebox.llm.arrays import ranges
-from scorebox.llm.tables import write_down
+from scorebox.llm.tables import limit_batches, write_down
 
 BEGIN_TURN, BEGIN_TEXT, END_TURN = "<turn>", "<text>", "</turn>"
 _TURN = re.compile(f"{BEGIN_TURN}(.*?){BEGIN_TEXT}(.*?){END_TURN}", re.DOTALL)
@@ -73,6 +73,7 @@ def format_conversations(
     A conversation is one row, with a null `section` and `part` 0. One with more than `max_turns` turns is dealt over
     tasks by turn number instead, and comes as several rows that join up to the whole in the order of those two columns.
     """
+    limit_batches(turns.sparkSession)
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *texts)
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from scorebox.llm.arrays import lists_by_row, offsets_of, ranges, small_batches, struct_of, text_function
 from scorebox.llm.licence_notices import NOTICES, Notice
+from scorebox.llm.tables import limit_batches
 from scorebox.llm.words import ALPHANUMERIC, Words
 
 _OTHER_WORD = -1
@@ -50,6 +51,7 @@ def scan_licences(
     notice's IDF whose words stand within `slack` places of where they belong. Every row is scanned whole, whatever its
     id and however often it is repeated. A null or empty text has no words and no matches.
     """
+    limit_batches(documents.sparkSession)
     vocabulary = np.unique(Words(pa.array([notice.wording for notice in notices]), ALPHANUMERIC, lower=True).hashes())
     idf = _inverse_frequencies(documents, vocabulary)
     templates = [_template(notice, vocabulary, idf) for notice in notices]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import mix, odd_multipliers, struct_of, text_function
 from scorebox.llm.set_similarity import link_blocks
-from scorebox.llm.tables import attach, one_row_per_id, write_down
+from scorebox.llm.tables import attach, limit_batches, one_row_per_id, write_down
 from scorebox.llm.words import shingle_sets
 from scorebox.operators.components import connected_components
 
@@ -66,6 +66,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     if not 0 < similarity.min_percent <= 100:
         raise ValueError("the similarity threshold is a percentage above zero")
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketch = text_function(partial(_sketch, similarity), "n_shingles long, digest binary, halves array<long>")
     sketches = write_down(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))

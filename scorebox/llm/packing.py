@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from scorebox.llm.arrays import small_batches
-from scorebox.llm.tables import write_down
+from scorebox.llm.tables import limit_batches, write_down
 from scorebox.llm.tokens import ID_BYTES, encode_texts
 
 TASKS_PER_MERGE = 64
@@ -135,6 +135,7 @@ def pack_documents(documents: DataFrame, tokenizer: Tokenizer, end_id: int, pack
     """
     if min(packing.length, packing.open_windows) < 1:
         raise ValueError("packing needs at least one open window with room for one id")
+    limit_batches(documents.sparkSession)
     # A broadcast lives as long as its Python worker, so the words that one task has encoded serve the next.
     encoder = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
     schema = from_arrow_schema(_PIECES)

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scorebox.llm import suffix_tree
 from scorebox.llm.arrays import lists_by_row, offsets_of, small_batches, struct_of, text_function
 from scorebox.llm.suffix_tree import MARK, SUFFIX
-from scorebox.llm.tables import attach, one_row_per_id, write_down
+from scorebox.llm.tables import attach, limit_batches, one_row_per_id, write_down
 from scorebox.llm.words import NOT_WHITESPACE, Words, binary_array
 
 MAX_GROUPS = 1 << 22
@@ -71,6 +71,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, group_size: int = 1 <
     """
     if window < 1 or fan_out < 2:
         raise ValueError("a window has at least one word, and a hop at least two destinations")
+    limit_batches(documents.sparkSession)
     documents = one_row_per_id(documents)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     starts = _group_starts(texts, window, group_size)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import lists_by_row, mix, odd_multipliers, small_batches, struct_of, text_function
-from scorebox.llm.tables import bounded_sample, write_down
+from scorebox.llm.tables import bounded_sample, limit_batches, write_down
 from scorebox.llm.words import ALPHANUMERIC, Words
 
 THRESHOLD = 0.3
@@ -78,6 +78,7 @@ def fit_toxicity(
     Null labels and ids are ignored, an id labelled both ways is toxic, and equal texts count once. Without toxic
     examples every text scores the leak.
     """
+    limit_batches(documents.sparkSession)
     examples = write_down(_examples(documents, labels, max_per_class))
     cues, evidence = _telling_cues(examples, max_cues)
     sighted = text_function(partial(_list_sightings, cues), "array<struct<sentence: int, cue: int>>")("text")
@@ -101,11 +102,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     and `end` in code points and its own `score`. A sentence ends at a line break, or at `.`, `!` or `?` before white
     space. Every row is scored, whatever its id and however often it is repeated. A null or empty text scores the leak.
     """
+    limit_batches(documents.sparkSession)
     return documents.withColumn("toxicity", _rating(model, threshold))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, that score below the threshold."""
+    limit_batches(documents.sparkSession)
     return documents.where(_rating(model, threshold).score < threshold)
 
 
