@@ -134,7 +134,7 @@ def test_retain_and_tidy(tables, store, capsys):
     assert rows_of(store.table(MATCHES), "match_id") == [("9002",)]
 
 
-def test_evaluate_and_rankings(tables, tmp_path, capsys):
+def test_evaluate_and_rankings(tables, tmp_path, capsys, few_trees):
     assert main(["evaluate", tables]) == main(["rankings", tables, str(tmp_path)]) == 0
     assert "rmse_constant | 0.8" in capsys.readouterr().out
     assert sorted(os.listdir(tmp_path)) == ["batter_runs_above_expected", "bowler_runs_saved"]

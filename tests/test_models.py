@@ -38,12 +38,6 @@ def baselines(sample_folder) -> pd.DataFrame:
     return run_sql(modelling.BASELINE_PREDICTIONS_SQL, sample_folder).to_pandas()
 
 
-@pytest.fixture
-def few_trees(monkeypatch) -> None:
-    """For what holds at any number of trees. Accuracy and the rankings are tested with all of them."""
-    monkeypatch.setitem(expected_runs.TREE_SETTINGS, "maxIter", 15)
-
-
 def rmse(labels, predictions) -> float:
     return float(np.sqrt(np.mean((np.asarray(labels, float) - np.asarray(predictions, float)) ** 2)))
 
@@ -72,7 +66,7 @@ def test_scorecard_and_holdout_predictions(spark, sample_folder, baselines):
     }
 
 
-def test_boosting_runs_all_its_rounds_even_if_they_gain_nothing(spark):
+def test_boosting_grows_all_its_trees_even_if_they_gain_nothing(spark):
     fitted = expected_runs.fit_expected_runs(legal_balls(deliveries_of(spark, *legal_deliveries(60, runs=1))))
     assert fitted.model.stages[-1].getNumTrees == 200
 
@@ -111,7 +105,9 @@ def test_scores_are_unbiased_and_beat_the_phase_means(spark, sample_folder):
         assert scored.groupby(STATE)[column].nunique().max() == 1
 
 
-def test_rankings_and_their_exports(spark, folder, tmp_path):
+def test_rankings_and_their_exports(request, spark, folder, sample_folder, tmp_path):
+    if folder != sample_folder:
+        request.getfixturevalue("few_trees")
     (tmp_path / "bowler_runs_saved").mkdir()
     (tmp_path / "bowler_runs_saved" / "last week.csv").write_text("bowler_id\nretired\n")
     rankings = modelling.export_player_rankings(spark, folder, str(tmp_path))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorebox.cli import STREAMS
+from scorebox.models.expected_runs import TREE_SETTINGS
 from scorebox.queries import sql, streams
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED, MATCH_FEED, MATCH_FILES, MATCHES
 from scorebox.sources.dataset import Dataset
@@ -78,8 +79,9 @@ def run_with_mishaps(spark, name: str, folder: Path) -> TableStore:
 
 @pytest.fixture(scope="module")
 def stores(spark, tmp_path_factory):
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {name: pool.submit(run_with_mishaps, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=5) as pool:
+        patch.setitem(TREE_SETTINGS, "maxIter", 15)
+        return {name: pool.submit(run_with_mishaps, spark, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
 
 
 @pytest.mark.parametrize("name, table, statement", EXPECTED, ids=[f"{name}:{table}" for name, table, _ in EXPECTED])
