@@ -4,18 +4,19 @@ import re
 
 from pyspark.sql import DataFrame
 
+from scorebox.schemas import DELIVERY_KEY
 from scorebox.sources.filesystem import FileSystem
 from scorebox.sources.store import BATCH, Change, TableStore
 
 
 def fold_batches(change: Change) -> None:
-    """Rewrite each table that has several batches as one, sorted by its key or its first columns. No row changes."""
+    """Rewrite each table that has several batches as one, sorted by its key or its first column. No row changes."""
 
     def in_key_order(name: str) -> DataFrame:
         rows = change.table(name)
         key = change.layouts[name]["key"] or rows.columns[:1]
-        # The leading columns break ties, so that a key with a large share of the rows is still split between tasks.
-        order = list(dict.fromkeys([*key, *rows.columns[:5]]))
+        # Matches and deliveries break ties, so that a key with a large share of the rows is still split between tasks.
+        order = [*key, *(column for column in DELIVERY_KEY if column in rows.columns and column not in key)]
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     change.put({name: in_key_order(name) for name in change if len(change.layouts[name]["batches"]) > 1})
