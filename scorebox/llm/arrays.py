@@ -59,6 +59,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+        # Arrow's allocator holds on to what is freed, and a worker lives through many tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

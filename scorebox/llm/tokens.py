@@ -15,7 +15,7 @@ ID_BYTES = 4
 MAX_REMEMBERED_BYTES = 24 << 20
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 2_000
-_NOTHING = pa.array([], pa.binary())
+_NOTHING = pa.chunked_array([], pa.binary())
 
 # Bytes that begin a character which is surely not white space. C2 and E1 to E3 begin the spaces outside ASCII.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -30,7 +30,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> list[bytes]:
+def encode_texts(texts: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.ChunkedArray]) -> list[bytes]:
     """Each text's ids as little-endian 32-bit numbers. Null is empty, and a special token's name is ordinary text.
 
     A byte-level tokenizer never merges across the space before a word, nor a word with the stop after it. Texts are cut
@@ -67,7 +67,7 @@ def _safe_cuts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _recall_or_encode(words: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> pa.Array:
+def _recall_or_encode(words: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.ChunkedArray]) -> pa.Array:
     """The ids of each of the distinct words."""
     known_words, known_ids = memory.get("words", _NOTHING), memory.get("ids", _NOTHING)
     places = pc.index_in(known_words, words)
@@ -75,17 +75,17 @@ def _recall_or_encode(words: pa.Array, tokenizer: Tokenizer, memory: dict[str, p
     missing = np.delete(np.arange(len(words)), recalled)
     new_words = words.take(missing)
     calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(new_words), _WORDS_PER_CALL))
-    new_ids = pa.concat_arrays([_NOTHING, *(_encode_words(some, tokenizer) for some in calls)])
+    new_ids = pa.chunked_array([_encode_words(some, tokenizer) for some in calls], pa.binary()).combine_chunks()
 
     sizes = pc.binary_length(new_words).to_numpy()
     is_short = sizes <= _LONGEST_REMEMBERED_WORD
     costs = is_short * (sizes + pc.binary_length(new_ids).to_numpy() + 8)
     is_kept = is_short & (np.cumsum(costs) <= MAX_REMEMBERED_BYTES - known_words.nbytes - known_ids.nbytes)
     if is_kept.any():
-        memory["words"] = pa.concat_arrays([known_words, new_words.filter(is_kept)])
-        memory["ids"] = pa.concat_arrays([known_ids, new_ids.filter(is_kept)])
+        memory["words"] = pa.chunked_array([*known_words.chunks, new_words.filter(is_kept)])
+        memory["ids"] = pa.chunked_array([*known_ids.chunks, new_ids.filter(is_kept)])
     in_order = np.argsort(np.concatenate((recalled, missing)))
-    return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(in_order)
+    return pa.concat_arrays([*known_ids.filter(places.is_valid()).chunks, new_ids]).take(in_order)
 
 
 def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
