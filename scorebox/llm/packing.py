@@ -56,6 +56,10 @@ class Piece(NamedTuple):
         head, rest = self.ids[: length * ID_BYTES], self.ids[length * ID_BYTES :]
         return self._replace(ids=head), self._replace(start=self.start + length, ids=rest)
 
+    def as_row(self, sequence_id: int | None = None, offset: int | None = None) -> tuple:
+        # Given a memoryview, PyArrow never lets go of it, and the worker would keep every id that it has packed.
+        return sequence_id, offset, self.length, self.doc_id, self.doc_tokens, self.start, bytes(self.ids)
+
 
 class Window(NamedTuple):
     room: int
@@ -97,7 +101,7 @@ class OpenWindows:
             if room <= self._packing.max_padding:
                 self._emit(pieces)
             else:
-                self._rows += [(None, None, piece.length, *piece) for piece in pieces]
+                self._rows += [piece.as_row() for piece in pieces]
         self._windows = []
 
     def finish(self) -> None:
@@ -120,7 +124,7 @@ class OpenWindows:
     def _emit(self, pieces: list[Piece]) -> None:
         offset = 0
         for piece in pieces:
-            self._rows.append((self._next_id, offset, piece.length, *piece))
+            self._rows.append(piece.as_row(self._next_id, offset))
             offset += piece.length
         self._next_id += 1
 

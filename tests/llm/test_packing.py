@@ -1,6 +1,7 @@
 """Packing as a round trip from texts to sequences and back."""
 
 import os
+import sys
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -83,6 +84,15 @@ def test_best_fit_and_the_fullest_window_leaving():
     assert emitted_after(11) == [(11, 10), (5, 5), (8, 4), (11, 1)]
 
 
+def test_emitted_ids_are_let_go():
+    ids, windows = bytes(40), OpenWindows(Packing(length=10), first_sequence_id=0)
+    holders = sys.getrefcount(ids)
+    windows.place(Piece(1, 10, 0, memoryview(ids)))
+    assert len(windows.take_rows()) == 1
+    holders_after = sys.getrefcount(ids)
+    assert holders_after == holders
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_null_and_repeated_ids_clashing_columns_and_padding(spark, name):
     tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
