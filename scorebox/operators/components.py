@@ -4,11 +4,17 @@ Every step is a minimum per node and a join. No step lists a node's neighbours o
 grows with the logarithm of the longest chain.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.sources.scratch import Workspace, materialize
 
+LINKS_PER_FILE = 250_000
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between a `node` and a smaller `parent`: each node with the smallest node of its component as `parent`.
@@ -16,28 +22,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest nodes themselves get no row.
     """
     with Workspace(links.sparkSession) as workspace:
-        links = workspace.materialize(links.distinct())
+        links = workspace.materialize(links)
+        # Links are far fewer than the rows that the session's partitions are meant for, and every step writes them.
+        files = 1 + links.count() // LINKS_PER_FILE
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return workspace.materialize(rows.coalesce(files))
+
         while not _only_stars(links):
-            links = _small_star(_large_star(links, workspace), workspace)
+            links = _small_star(_large_star(links, keep), keep)
         return materialize(links)
 
 
-def _large_star(links: DataFrame, workspace: Workspace) -> DataFrame:
+def _large_star(links: DataFrame, keep: Keep) -> DataFrame:
     """Move each link from its parent on to the parent's smallest parent."""
-    above = _smallest_parents(links, workspace).withColumnRenamed("node", "parent")
+    above = _smallest_parents(links, keep).withColumnRenamed("node", "parent")
     return links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, workspace: Workspace) -> DataFrame:
+def _small_star(links: DataFrame, keep: Keep) -> DataFrame:
     """Leave each node its smallest parent only, and link its other parents to that one."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    relinked = links.join(_smallest_parents(links, workspace), "node")
-    return workspace.materialize(relinked.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct())
+    relinked = links.join(_smallest_parents(links, keep), "node")
+    return keep(relinked.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct())
 
 
-def _smallest_parents(links: DataFrame, workspace: Workspace) -> DataFrame:
+def _smallest_parents(links: DataFrame, keep: Keep) -> DataFrame:
     # Written down, this side of a join gets a shuffle of its own, which lets Spark split the partition of a hub.
-    return workspace.materialize(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+    return keep(links.groupBy("node").agg(F.min("parent").alias("smallest")))
 
 
 def _only_stars(links: DataFrame) -> bool:
