@@ -4,8 +4,8 @@ A document is a bag of sentences and is toxic if any of them is. A sentence's pr
 which are words and word beginnings. The document's is their noisy-or, `1 - (1 - leak) * prod(1 - p)`, where the leak
 stands for toxicity that no cue shows. Working with the *hazard* `-log(1 - p)` turns that into a sum.
 
-A plain noisy-or would condemn every long text. Here a sentence without cues has probability zero, one that only repeats
-the cues of an earlier sentence adds nothing, and the model learns how much less a cue means in a longer text.
+Every sentence counts, and every use of a cue in it. A sentence without cues has probability zero, and the model learns
+how much less a cue means in a longer text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,6 +33,7 @@ _MIN_LIFT, _MIN_EVIDENCE = 4, 5.0
 _SHARPNESS = 4
 _COUNTED_BYTES = 4 << 20
 _SIEVE_BITS = 18
+_SIGHTINGS = "array<struct<sentence: int, cue: int, times: int>>"
 _RATING = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
@@ -45,10 +46,11 @@ class ToxicityModel(NamedTuple):
 
 
 class Bags(NamedTuple):
-    """Sightings of cues: which `cue` in which `sentence`, and for each such sentence its text's `row` and `size`."""
+    """Which `cue` stands in which `sentence` how many `times`, and each such sentence's text's `row` and `size`."""
 
     cue: np.ndarray
     sentence: np.ndarray
+    times: np.ndarray
     row: np.ndarray
     size: np.ndarray
 
@@ -56,15 +58,9 @@ class Bags(NamedTuple):
         return np.log1p(self.size / _ORDINARY_BYTES)
 
     def logits(self, weights: np.ndarray, length_discount: float) -> np.ndarray:
-        from_cues = np.bincount(self.sentence, weights[self.cue], len(self.row))
+        from_cues = np.bincount(self.sentence, self.times * weights[self.cue], len(self.row))
         return _SENTENCE_BIAS + from_cues - length_discount * self.log_lengths()
 
-    def is_news(self) -> np.ndarray:
-        """Whether each sentence is the first of its text with exactly its cues."""
-        signatures = self.row.astype(np.uint64)
-        np.add.at(signatures, self.sentence, mix(self.cue.astype(np.uint64) + np.uint64(1)))
-        return np.isin(np.arange(len(self.row)), np.unique(signatures, return_index=True)[1])
-
 
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, max_per_class: int = 10_000, max_cues: int = 4_096
@@ -81,14 +77,14 @@ def fit_toxicity(
     limit_batches(documents.sparkSession)
     examples = write_down(_examples(documents, labels, max_per_class))
     cues, evidence = _telling_cues(examples, max_cues)
-    sighted = text_function(partial(_list_sightings, cues), "array<struct<sentence: int, cue: int>>")("text")
+    sighted = text_function(partial(_list_sightings, cues), _SIGHTINGS)("text")
     described = examples.withColumns({"size": F.zeroifnull(F.octet_length("text")), "sightings": sighted})
     table = described.drop("text").toArrow().sort_by("digest")
 
     sightings = table["sightings"].combine_chunks()
-    sentence, cue = (column.to_numpy() for column in sightings.flatten().flatten())
+    sentence, cue, times = (column.to_numpy() for column in sightings.flatten().flatten())
     sentences, sentence = np.unique(pc.list_parent_indices(sightings).to_numpy() << 32 | sentence, return_inverse=True)
-    bags = Bags(cue, sentence, sentences >> 32, table["size"].to_numpy()[sentences >> 32])
+    bags = Bags(cue, sentence, times, sentences >> 32, table["size"].to_numpy()[sentences >> 32])
     # The less certain a cue is, the more its weight costs, so chance cues explain only what no other can.
     costs = 2 * (_MIN_EVIDENCE / evidence) ** 2
     weights, length_discount = _descend(bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), costs)
@@ -165,13 +161,13 @@ def _descend(
     A document's loss is logistic in how far the logarithm of its hazard lies from that of the threshold.
     """
     parameters, squares = np.append(np.ones(len(costs)), 0), np.zeros(len(costs) + 1)
-    is_news, borderline = bags.is_news(), -np.log1p(-THRESHOLD)
+    borderline = -np.log1p(-THRESHOLD)
     for step in range(steps):
         logits = bags.logits(parameters[:-1], parameters[-1])
-        hazard = LEAK_HAZARD + np.bincount(bags.row, is_news * _hazard(logits), len(toxic))
+        hazard = LEAK_HAZARD + np.bincount(bags.row, _hazard(logits), len(toxic))
         by_hazard = importance * _SHARPNESS * (1 / (1 + (borderline / hazard) ** _SHARPNESS) - toxic) / hazard
-        by_logit = is_news * by_hazard[bags.row] / (1 + np.exp(-logits))
-        by_weight = np.bincount(bags.cue, by_logit[bags.sentence], len(costs)) + costs
+        by_logit = by_hazard[bags.row] / (1 + np.exp(-logits))
+        by_weight = np.bincount(bags.cue, bags.times * by_logit[bags.sentence], len(costs)) + costs
         gradient = np.append(by_weight, parameters[-1] - (by_logit * bags.log_lengths()).sum())
         squares += (gradient**2 - squares) / min(step + 1, 20)
         parameters = np.maximum(parameters - 0.2 * (1 - step / steps) * gradient / (np.sqrt(squares) + 0.01), 0)
@@ -213,16 +209,17 @@ def _find_cues(words: Words, cues: np.ndarray) -> tuple[Bags, np.ndarray, np.nda
         sentences = np.searchsorted(bounds, words.starts[holders[likely]], "right") - 1
         sightings.append((sentences << 32 | numbers)[cues[numbers] == hashes[likely]])
 
-    sightings = np.unique(np.concatenate(sightings))
+    sightings, times = np.unique(np.concatenate(sightings), return_counts=True)
     sentences, sentence = np.unique(sightings >> 32, return_inverse=True)
     rows = np.searchsorted(words.text_starts, bounds[sentences], "right") - 1
-    bags = Bags(sightings & 0xFFFFFFFF, sentence, rows, np.diff(words.text_starts)[rows] - 1)
+    bags = Bags(sightings & 0xFFFFFFFF, sentence, times, rows, np.diff(words.text_starts)[rows] - 1)
     return bags, bounds[sentences], bounds[sentences + 1] - 1
 
 
 def _list_sightings(cues: np.ndarray, texts: pa.Array) -> pa.Array:
     bags, _, _ = _find_cues(Words(texts, ALPHANUMERIC, lower=True), cues)
-    sightings = struct_of(sentence=bags.sentence.astype(np.int32), cue=bags.cue.astype(np.int32))
+    sentence, cue, times = (column.astype(np.int32) for column in (bags.sentence, bags.cue, bags.times))
+    sightings = struct_of(sentence=sentence, cue=cue, times=times)
     return lists_by_row(bags.row[bags.sentence], len(texts), sightings)
 
 
@@ -234,7 +231,7 @@ def _rate(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     words = Words(texts, ALPHANUMERIC, lower=True)
     bags, starts, ends = _find_cues(words, model.cues)
     hazards = _hazard(bags.logits(model.weights, model.length_discount))
-    scores = -np.expm1(-LEAK_HAZARD - np.bincount(bags.row, bags.is_news() * hazards, len(texts)))
+    scores = -np.expm1(-LEAK_HAZARD - np.bincount(bags.row, hazards, len(texts)))
 
     chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
     np.maximum.at(worst, bags.row, chances)

@@ -71,14 +71,32 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert clean.score < 0.05 and clean.sentences == []
 
 
-def test_weak_sentences_add_up_unless_they_repeat():
+def rated_by_weak_cues(*texts: str) -> list[dict]:
     words = Words(pa.array(["meh bah ugh"]), ALPHANUMERIC, lower=True)
     weak = toxicity.ToxicityModel(np.sort(words.hashes()), np.full(3, 4.5), length_discount=0.0)
-    once, thrice = toxicity._rate(weak, 0.3, pa.array(["Meh, meh. Meh.", "Meh. Fine. Bah. Ugh."])).to_pylist()
+    return toxicity._rate(weak, 0.3, pa.array(texts)).to_pylist()
+
+
+@pytest.mark.parametrize("text", ["Meh. Fine. Bah. Ugh.", "Meh. Fine. So meh. Meh again.", "Meh. Meh. Meh."])
+def test_weak_sentences_add_up_also_if_they_repeat(text):
+    once, thrice = rated_by_weak_cues("Meh.", text)
     assert once["sentences"] == [] and len(thrice["sentences"]) == 3
     assert 1 - thrice["score"] == pytest.approx((1 - once["score"]) ** 3 * math.exp(2 * toxicity.LEAK_HAZARD))
 
 
+def test_each_use_of_a_cue_in_a_sentence_counts():
+    repeated, varied = rated_by_weak_cues("Meh, meh.", "Meh, bah.")
+    assert repeated == varied and repeated["score"] >= 0.3
+
+
+def test_the_fit_learns_from_repeated_sentences(spark):
+    texts = [f"{prose(Random(seed), 8)}. " + "Zwerx. " * [6, 1, *[0] * 8][seed % 10] for seed in range(400)]
+    documents = documents_of(spark, list(enumerate(texts)))
+    labels = [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(400)]
+    kept = drop_toxic(documents, fit_toxicity(documents, frame(spark, "labels", labels)))
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, toxic in labels if not toxic]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "ba"), (None, "zwerx"), (1, "zwerx"), (1, "zwerx")]
     documents = corpus.with_clashing_columns(documents_of(spark, rows))
