@@ -4,10 +4,11 @@ A document is a bag of sentences and is toxic if any of them is. A sentence's pr
 which are words and word beginnings. The document's is their noisy-or, `1 - (1 - leak) * prod(1 - p)`, where the leak
 stands for toxicity that no cue shows. Working with the *hazard* `-log(1 - p)` turns that into a sum.
 
-Every sentence counts, and every use of a cue in it. A sentence without cues has probability zero, and the model learns
-how much less a cue means in a longer text.
+Every sentence counts, and every use of a cue in it. A sentence is judged by its own words alone, so no text around it
+can hide it. One without cues has probability zero, so length by itself condemns no text, but weak cues do add up.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +27,6 @@ THRESHOLD = 0.3
 LEAK_HAZARD = 0.01
 _BEGINNING_BYTES = range(3, 11)
 _SENTENCE_BIAS = -6.0
-_ORDINARY_BYTES = 2_000
 # A cue is considered if it raises the odds of toxicity this many times, with at least this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 4, 5.0
 # How sharply the fit tells a hazard just above the threshold from one just below.
@@ -38,28 +38,22 @@ _RATING = "score double, sentences array<struct<start: long, end: long, score: d
 
 
 class ToxicityModel(NamedTuple):
-    """The sorted hashes of the cues, their weights, and what a sentence's logit loses with its text's log length."""
+    """The sorted hashes of the cues, and their weights."""
 
     cues: np.ndarray
     weights: np.ndarray
-    length_discount: float
 
 
 class Bags(NamedTuple):
-    """Which `cue` stands in which `sentence` how many `times`, and each such sentence's text's `row` and `size`."""
+    """Which `cue` stands in which `sentence` how many `times`, and for each such sentence its text's `row`."""
 
     cue: np.ndarray
     sentence: np.ndarray
     times: np.ndarray
     row: np.ndarray
-    size: np.ndarray
 
-    def log_lengths(self) -> np.ndarray:
-        return np.log1p(self.size / _ORDINARY_BYTES)
-
-    def logits(self, weights: np.ndarray, length_discount: float) -> np.ndarray:
-        from_cues = np.bincount(self.sentence, self.times * weights[self.cue], len(self.row))
-        return _SENTENCE_BIAS + from_cues - length_discount * self.log_lengths()
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return _SENTENCE_BIAS + np.bincount(self.sentence, self.times * weights[self.cue], len(self.row))
 
 
 def fit_toxicity(
@@ -67,7 +61,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, and `toxic` as 0 or 1) and the whole texts of those documents, nothing else.
 
-    At most `max_per_class` toxic and as many clean documents are sampled, and weighted back to their true shares.
+    At most `max_per_class` toxic and as many clean documents are sampled, and weighted back to their true numbers.
     Spark counts their cues and keeps the `max_cues` that are most clearly tied to the label; only the sightings of
     those are gathered for the fit.
 
@@ -78,17 +72,15 @@ def fit_toxicity(
     examples = write_down(_examples(documents, labels, max_per_class))
     cues, evidence = _telling_cues(examples, max_cues)
     sighted = text_function(partial(_list_sightings, cues), _SIGHTINGS)("text")
-    described = examples.withColumns({"size": F.zeroifnull(F.octet_length("text")), "sightings": sighted})
-    table = described.drop("text").toArrow().sort_by("digest")
+    table = examples.withColumn("sightings", sighted).drop("text").toArrow().sort_by("digest")
 
     sightings = table["sightings"].combine_chunks()
     sentence, cue, times = (column.to_numpy() for column in sightings.flatten().flatten())
     sentences, sentence = np.unique(pc.list_parent_indices(sightings).to_numpy() << 32 | sentence, return_inverse=True)
-    bags = Bags(cue, sentence, times, sentences >> 32, table["size"].to_numpy()[sentences >> 32])
+    bags = Bags(cue, sentence, times, sentences >> 32)
     # The less certain a cue is, the more its weight costs, so chance cues explain only what no other can.
     costs = 2 * (_MIN_EVIDENCE / evidence) ** 2
-    weights, length_discount = _descend(bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), costs)
-    return ToxicityModel(cues, weights, length_discount)
+    return ToxicityModel(cues, _descend(bags, table["toxic"].to_numpy(), table["weight"].to_numpy(), costs))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -124,16 +116,20 @@ def _examples(documents: DataFrame, labels: DataFrame, max_per_class: int) -> Da
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cues that toxic documents hold more often than their share of all explains, and the evidence."""
+    """The sorted cues that toxic documents hold more often than their share of all explains, and the evidence.
+
+    Among n cues that mean nothing, the luckiest has an evidence of about log n. Cues below that are pruned: they would
+    raise false alarms, and take weight from true cues by explaining the toxic examples that they happen to stand in.
+    """
     counted = examples.select("text", "toxic").mapInArrow(_count_cues, "cue long, toxic long, seen long")
     counts = write_down(counted.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen")))
-    all_toxic, all_seen = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("seen"))).first()
-    share = (all_toxic + 1) / (all_seen + 2)
+    all_toxic, all_seen, tried = counts.agg(F.sum("toxic"), F.sum("seen"), F.count("*")).fillna(0).first()
+    share, needed = (all_toxic + 1) / (all_seen + 2), max(_MIN_EVIDENCE, math.log1p(tried))
 
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
     surprises = [(toxic, F.col("seen") * share), (clean, F.col("seen") * (1 - share))]
     evidence = sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in surprises)
-    telling = counts.where((toxic * (1 - share) > _MIN_LIFT * clean * share) & (evidence >= _MIN_EVIDENCE))
+    telling = counts.where((toxic * (1 - share) > _MIN_LIFT * clean * share) & (evidence >= needed))
     best = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", evidence.alias("evidence")).toArrow()
     cues, places = np.unique(best["cue"].to_numpy().view(np.uint64), return_index=True)
     return cues, best["evidence"].to_numpy()[places]
@@ -153,25 +149,24 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.table(columns, ["cue", "toxic", "seen"]).to_batches()
 
 
-def _descend(
-    bags: Bags, toxic: np.ndarray, importance: np.ndarray, costs: np.ndarray, steps: int = 300
-) -> tuple[np.ndarray, float]:
-    """Non-negative cue weights and length discount, by projected gradient steps scaled as in RMSProp.
+def _descend(bags: Bags, toxic: np.ndarray, importance: np.ndarray, costs: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Non-negative cue weights, by projected gradient steps scaled as in RMSProp.
 
     A document's loss is logistic in how far the logarithm of its hazard lies from that of the threshold.
+    The two classes weigh the same in all, or stray cues in the many clean texts would hold true cues down.
     """
-    parameters, squares = np.append(np.ones(len(costs)), 0), np.zeros(len(costs) + 1)
+    weights, squares = np.ones(len(costs)), np.zeros(len(costs))
     borderline = -np.log1p(-THRESHOLD)
+    importance = importance * importance.sum() / 2 / np.where(toxic, importance[toxic].sum(), importance[~toxic].sum())
     for step in range(steps):
-        logits = bags.logits(parameters[:-1], parameters[-1])
+        logits = bags.logits(weights)
         hazard = LEAK_HAZARD + np.bincount(bags.row, _hazard(logits), len(toxic))
         by_hazard = importance * _SHARPNESS * (1 / (1 + (borderline / hazard) ** _SHARPNESS) - toxic) / hazard
         by_logit = by_hazard[bags.row] / (1 + np.exp(-logits))
-        by_weight = np.bincount(bags.cue, bags.times * by_logit[bags.sentence], len(costs)) + costs
-        gradient = np.append(by_weight, parameters[-1] - (by_logit * bags.log_lengths()).sum())
+        gradient = np.bincount(bags.cue, bags.times * by_logit[bags.sentence], len(costs)) + costs
         squares += (gradient**2 - squares) / min(step + 1, 20)
-        parameters = np.maximum(parameters - 0.2 * (1 - step / steps) * gradient / (np.sqrt(squares) + 0.01), 0)
-    return parameters[:-1], float(parameters[-1])
+        weights = np.maximum(weights - 0.2 * (1 - step / steps) * gradient / (np.sqrt(squares) + 0.01), 0)
+    return weights
 
 
 def _hazard(logits: np.ndarray) -> np.ndarray:
@@ -212,7 +207,7 @@ def _find_cues(words: Words, cues: np.ndarray) -> tuple[Bags, np.ndarray, np.nda
     sightings, times = np.unique(np.concatenate(sightings), return_counts=True)
     sentences, sentence = np.unique(sightings >> 32, return_inverse=True)
     rows = np.searchsorted(words.text_starts, bounds[sentences], "right") - 1
-    bags = Bags(sightings & 0xFFFFFFFF, sentence, times, rows, np.diff(words.text_starts)[rows] - 1)
+    bags = Bags(sightings & 0xFFFFFFFF, sentence, times, rows)
     return bags, bounds[sentences], bounds[sentences + 1] - 1
 
 
@@ -230,7 +225,7 @@ def _rating(model: ToxicityModel, threshold: float) -> Column:
 def _rate(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     words = Words(texts, ALPHANUMERIC, lower=True)
     bags, starts, ends = _find_cues(words, model.cues)
-    hazards = _hazard(bags.logits(model.weights, model.length_discount))
+    hazards = _hazard(bags.logits(model.weights))
     scores = -np.expm1(-LEAK_HAZARD - np.bincount(bags.row, hazards, len(texts)))
 
     chances, worst = -np.expm1(-hazards), np.zeros(len(texts))

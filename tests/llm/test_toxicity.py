@@ -51,6 +51,21 @@ def test_held_out_documents_of_the_sample(spark, sample_folder):
     assert caught >= 0.9 * (caught + missed) and caught >= 0.95 * (caught + accused)
 
 
+def test_a_long_clean_text_hides_no_toxic_passage(spark, sample_folder):
+    folder = str(Path(sample_folder).with_name("sf0.1"))
+    texts, labels = (dict(corpus.read_rows(folder, name)) for name in ("documents", "labels"))
+    passages = [text for doc_id, text in texts.items() if labels.get(doc_id) and is_held_out(doc_id)]
+    longest, fitted = max(filter(None, texts.values()), key=len), queries.toxicity_model(spark, folder)
+    clean, *alone = toxicity._rate(fitted, 0.3, pa.array([longest, *passages])).to_pylist()
+    buried = toxicity._rate(fitted, 0.3, pa.array([f"{longest}\n{text}" for text in passages])).to_pylist()
+    assert len(longest.split()) >= 20_000 and clean["score"] < 0.3
+    caught = [(short, long) for short, long in zip(alone, buried) if short["score"] >= 0.3]
+    assert len(caught) >= 0.9 * len(passages)
+    for short, long in caught:
+        assert long["score"] >= short["score"]
+        assert any(sentence["start"] > len(longest) for sentence in long["sentences"])
+
+
 def test_held_out_labels_and_other_columns_move_no_score(spark, tmp_path):
     documents, labels = insulting(120)
     flipped = [(doc_id, toxic ^ is_held_out(doc_id)) for doc_id, toxic in labels]
@@ -73,7 +88,7 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
 
 def rated_by_weak_cues(*texts: str) -> list[dict]:
     words = Words(pa.array(["meh bah ugh"]), ALPHANUMERIC, lower=True)
-    weak = toxicity.ToxicityModel(np.sort(words.hashes()), np.full(3, 4.5), length_discount=0.0)
+    weak = toxicity.ToxicityModel(np.sort(words.hashes()), np.full(3, 4.5))
     return toxicity._rate(weak, 0.3, pa.array(texts)).to_pylist()
 
 
