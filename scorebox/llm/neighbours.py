@@ -6,6 +6,7 @@ bounded size, so a list that holds a third of all vectors is spread over many ta
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from scorebox.llm.tables import bounded_sample, one_row_per_id, write_down
 
 _ROWS_AT_ONCE = 512
 _SAMPLE_PER_LIST = 16
+_TRIALS = 512
 _BLOCK = ["list", "query_block", "vector_block"]
 
 
@@ -27,8 +29,8 @@ class Search(NamedTuple):
     """How to find the `k` nearest.
 
     Centroids are fitted to at most `sample_values` numbers (rows times dimensions). As many lists are probed as hold
-    `target_recall` of the true neighbours within that sample. A larger `significance` abandons candidates later and
-    less often by mistake. Blocks have about `block_rows` queries and as many vectors.
+    `target_recall` of the true neighbours, among all vectors, of some trial queries. A larger `significance` abandons
+    candidates later and less often by mistake. Blocks have about `block_rows` queries and as many vectors.
     """
 
     k: int = 5
@@ -62,7 +64,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     for number, size in filed.groupBy("list").count().collect():
         list_sizes[number] = size
 
-    probe = partial(_probe, centroids, list_sizes, _probes_needed(sample, centroids, search), search.k)
+    probe = partial(_probe, centroids, list_sizes, _probes_needed(filed, queries, centroids, search), search.k)
     probing = queries.select(F.col("vec_id").alias("query_id"), "embedding")
     probing = write_down(probing.withColumn("lists", F.arrow_udf(probe, "array<int>")("embedding")))
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))[0].astype(np.float32)
@@ -102,16 +104,41 @@ def _fit_centroids(sample: np.ndarray, lists: int, passes: int = 8) -> np.ndarra
     return centroids
 
 
-def _probes_needed(sample: np.ndarray, centroids: np.ndarray, search: Search) -> int:
-    """Judged within the sample, where neighbours lie further apart than in the whole table, so on the safe side."""
-    if search.target_recall >= 1 or len(sample) <= search.k:
+def _probes_needed(filed: DataFrame, queries: DataFrame, centroids: np.ndarray, search: Search) -> int:
+    """Judged by at most `_TRIALS` of the queries, which are compared with all vectors in all dimensions."""
+    if search.target_recall >= 1:
         return len(centroids)
-    homes, places = _nearest_list(sample, centroids), []
-    for trials in np.array_split(np.unique(sample[:_ROWS_AT_ONCE], axis=0), 8):
-        nearest_first = np.argpartition(-(trials @ sample.T), (0, search.k), axis=1)
-        list_places = np.argsort(np.argsort(-(trials @ centroids.T), axis=1), axis=1)
-        places.append(np.take_along_axis(list_places, homes[nearest_first[:, 1 : search.k + 1]], axis=1))
-    return math.ceil(np.quantile(np.concatenate(places), search.target_recall)) + 1
+    # Centroids flatter the rows that they were fitted to, so trials are drawn by another hash than those were.
+    salted = queries.withColumn("salted", F.xxhash64("vec_id", F.lit("trial")))
+    trials = bounded_sample(salted, "salted", queries.count(), _TRIALS).toArrow()
+    if not len(trials):
+        return len(centroids)
+    units = unit_rows(matrix_of(trials["embedding"]))
+    compare = partial(_exact_nearest, trials["vec_id"].to_numpy(), units, search.k)
+    candidates = filed.mapInArrow(compare, "query_id long, vec_id long, score double, list int")
+    nearest = _best(candidates, search.k, "list").toArrow()
+    # Copies of one vector find each other in the first list, which says nothing about the other queries.
+    distinct, places = np.unique(units, axis=0, return_index=True)[1], []
+    for query_id, unit in zip(trials["vec_id"].to_numpy()[distinct], units[distinct]):
+        homes = nearest["list"].to_numpy()[nearest["query_id"].to_numpy() == query_id]
+        places.extend(np.argsort(np.argsort(-(centroids @ unit), kind="stable"))[homes])
+    return math.ceil(np.quantile(places, search.target_recall)) + 1 if places else len(centroids)
+
+
+def _exact_nearest(
+    query_ids: np.ndarray, units: np.ndarray, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` nearest among a task's filed vectors, which are read a block at a time."""
+    best = [np.empty((len(units), 0), kind) for kind in (np.int64, np.float64, np.int32)]
+    for block in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+        ids, scores = block["vec_id"].to_numpy(), units @ unit_rows(matrix_of(block["embedding"])).T
+        scores[query_ids[:, None] == ids] = -np.inf
+        ids, scores, lists = map(np.hstack, zip(best, np.broadcast_arrays(ids, scores, block["list"].to_numpy())))
+        kept = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+        best = [np.take_along_axis(column, kept, axis=1) for column in (ids, scores, lists)]
+    rows, places = np.nonzero(best[1] > -np.inf)
+    columns = [query_ids[rows], *(column[rows, places] for column in best)]
+    yield pa.record_batch(columns, ["query_id", "vec_id", "score", "list"])
 
 
 def _nearest_list(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -165,6 +192,6 @@ def _scan_lists(
     return query_blocks.cogroup(vector_blocks).applyInArrow(scan, "query_id long, vec_id long, score double")
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
+def _best(candidates: DataFrame, k: int, *others: str) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score", *others).where(F.col("rank") <= k)

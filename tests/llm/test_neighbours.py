@@ -68,9 +68,19 @@ def test_most_candidates_are_abandoned_after_the_first_columns():
     assert len(dimension_scan.surviving_pairs(columns, columns, limits, 2.1)[0]) >= 0.99 * 6 * len(vectors)
 
 
-def test_clustered_vectors_need_few_probes():
-    sample = dimension_scan.unit_rows(np.array([vector for _, vector in clustered(3_000, 32)]))
-    assert neighbours._probes_needed(sample, neighbours._fit_centroids(sample, 40), Search()) <= 4
+def test_clustered_vectors_need_few_probes(spark):
+    rows = clustered(3_000, 32)
+    centroids = neighbours._fit_centroids(dimension_scan.unit_rows(np.array([vector for _, vector in rows])), 40)
+    table = corpus.arrow_table("embeddings", rows)
+    filed = spark.createDataFrame(table.append_column("list", neighbours._file(centroids, table["embedding"])))
+    assert neighbours._probes_needed(filed, filed, centroids, Search()) <= 4
+
+
+def test_recall_holds_when_the_centroids_saw_few_of_the_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(4_000, 256)).tolist()))
+    vectors, truth = frame(spark, "embeddings", rows), cosines(rows, 5)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), Search(sample_values=500 * 256))
+    assert np.mean([other in list(truth[query])[:5] for query, _, other, _ in rows_of(found)]) >= 0.97
 
 
 def test_unusable_vectors_repeated_ids_and_few_candidates(spark):
