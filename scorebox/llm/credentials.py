@@ -1,9 +1,10 @@
 """Finding and redacting secrets, including credentials that come in several parts. Built-in functions only.
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are telling by themselves
-and always reported. Others are weak: a user name, a host or forty random characters mean little alone. An interval
-join reports a weak candidate only if a complementary part stands near it in the same scope, which is a paragraph or a
-section of a configuration file. A secret is complemented by an identifier or an endpoint, and those by a secret.
+and always reported. Others are weak: a user name, a host or forty random characters mean little alone. A weak candidate
+is reported only if a complementary part stands in the same scope, which is a paragraph or a section of a configuration
+file: a telling one anywhere in it, or a weak one nearby, as an interval join finds. A secret is complemented by an
+identifier or an endpoint, and those by a secret.
 """
 
 from collections.abc import Sequence
@@ -62,8 +63,9 @@ def find_secrets(documents: DataFrame, parts: Sequence[Part] = PARTS, reach: int
     """Add `secrets`: the reported spans by start and then in the order of `parts`.
 
     A span has `start` and `end` in code points, the end excluded, its `kind` and `role`, and is `linked` if a
-    complementary part lies within `reach` characters in its scope. Spans of different kinds may overlap. Every row is
-    judged by its own whole text, whatever its id and however often it is repeated; a null or empty text has no spans.
+    complementary part lies in its scope: at any distance, or within `reach` characters if both are weak. Spans of
+    different kinds may overlap. Every row is judged by its own whole text, whatever its id and however often it is
+    repeated; a null or empty text has no spans.
     """
     candidates = write_down(_candidates(documents, parts))
     reported = _link(candidates, reach).where(F.col("linked") | ~F.col("weak"))
@@ -130,7 +132,18 @@ def _matches(part: Part, part_number: int) -> Column:
 
 
 def _link(candidates: DataFrame, reach: int) -> DataFrame:
-    """Add `linked` by an interval join on stretches of `reach + 1` characters.
+    """Add `linked`. Only two weak parts must be near each other; for the rest, one row per scope and side will do."""
+    is_secret = F.col("role") == SECRET
+    sides = candidates.groupBy("document", "scope", is_secret.alias("of_secrets"))
+    offered = sides.agg(F.bool_and("weak").alias("all_weak"))
+    wanted = _near(candidates, reach).withColumn("of_secrets", ~is_secret)
+    linked = F.col("near") | (F.col("all_weak").isNotNull() & ~(F.col("all_weak") & F.col("weak")))
+    joined = wanted.join(offered, ["document", "scope", "of_secrets"], "left")
+    return joined.select(*candidates.columns, linked.alias("linked"))
+
+
+def _near(candidates: DataFrame, reach: int) -> DataFrame:
+    """Add whether a complementary part is `near`, by an interval join on stretches of `reach + 1` characters.
 
     The parts that touch a stretch are first reduced to their earliest start and latest end. A widened candidate is
     longer than a stretch, so it meets one of them exactly if it meets that hull, and no pairs of parts are formed.
@@ -147,4 +160,4 @@ def _link(candidates: DataFrame, reach: int) -> DataFrame:
     low, high = F.col("start") - reach, F.col("end") + reach
     wanted = candidates.select("*", stretches(low, high), (~is_secret).alias("of_secrets"))
     meets = (F.col("earliest") <= high) & (F.col("latest") >= low)
-    return wanted.join(hulls, place, "left").groupBy(*candidates.columns).agg((F.count_if(meets) > 0).alias("linked"))
+    return wanted.join(hulls, place, "left").groupBy(*candidates.columns).agg((F.count_if(meets) > 0).alias("near"))

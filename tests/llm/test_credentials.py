@@ -63,7 +63,11 @@ LINKING = {
     "a secret after its identifier": (f"{ACCESS}\n{OPAQUE}", ["access", "opaque"]),
     "a secret before its identifier": (f"{OPAQUE} {ACCESS}", ["opaque", "access"]),
     "just within reach": (ACCESS + "é" * 256 + OPAQUE, ["access", "opaque"]),
-    "just out of reach": (ACCESS + "é" * 257 + OPAQUE, ["access"]),
+    "a telling part beyond the reach": (ACCESS + "é" * 257 + OPAQUE, ["access", "opaque"]),
+    "a long section": (ACCESS + "\nretries = 3" * 500 + f"\naws_secret_access_key = {OPAQUE}", ["access", "opaque"]),
+    "a user far before the password": ("user=nobody" + "é" * 5_000 + " password=made-up", ["account", "assign"]),
+    "two weak parts just within reach": ("user=nobody" + "é" * 256 + OPAQUE, ["account", "opaque"]),
+    "two weak parts just out of reach": ("user=nobody" + "é" * 257 + OPAQUE, []),
     "another paragraph": (f"{ACCESS}\r\n \r\n{OPAQUE}", ["access"]),
     "another section": (f"{ACCESS}\n[other]\n{OPAQUE}", ["access"]),
     "all three parts": ("host: db.example\nuser: nobody\npassword: made-up", ["host", "account", "assign"]),
@@ -90,7 +94,8 @@ def test_the_interval_join_equals_comparing_all_pairs(uncoalesced, reach):
     for parts in scopes.values():
         for one in parts:
             others = [other for other in parts if (other.role == "secret") != (one.role == "secret")]
-            assert one.linked == any(max(one.start - other.end, other.start - one.end) <= reach for other in others)
+            is_near = any(max(one.start - other.end, other.start - one.end) <= reach for other in others)
+            assert one.linked == (is_near or any(not (one.weak and other.weak) for other in others))
     assert {part.linked for parts in scopes.values() for part in parts} == {True, False}
 
 
@@ -100,6 +105,7 @@ def test_redaction_with_odd_rows_and_clashing_columns(spark):
         (1, ACCESS + HEX, "#"),
         (1, ACCESS + HEX, "#"),
         (1, f"secret=x{HEX}x{HEX}x é", "secret=# é"),
+        (1, ACCESS + "é" * 300 + OPAQUE, "#" + "é" * 300 + "#"),
         (1, "nothing here", "nothing here"),
         (2, "", ""),
         (None, None, None),
