@@ -4,20 +4,30 @@ Spark's own reader passes over empty files and over names that begin with `_` or
 also listed independently, and tasks fetch whatever is on that list and not among the files that Spark found.
 """
 
+import sys
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyarrow.fs import FileSystem as ArrowFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scorebox.sources.filesystem import FileSystem
 from scorebox.sources.scratch import materialize, scratch_path
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FILES_PER_BATCH = 100_000
 _LISTING = pa.schema([("path", pa.string()), ("modificationTime", pa.timestamp("ms", "UTC")), ("length", pa.int64())])
+_ENTRIES = pa.schema(
+    dict(path=pa.string(), modificationTime=pa.timestamp("us", "UTC"), length=pa.int64(), is_folder=pa.bool_())
+)
 
 
 def read_files(spark: SparkSession, location: str, ending: str) -> DataFrame:
@@ -32,8 +42,7 @@ def read_files(spark: SparkSession, location: str, ending: str) -> DataFrame:
         for file in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             content = b""
             if file["length"][0].as_py():
-                address = quote(file["path"][0].as_py(), safe=":/@").replace("s3a://", "s3://", 1)
-                system, path = ArrowFileSystem.from_uri(address)
+                system, path = _in_arrow(file["path"][0].as_py())
                 with system.open_input_stream(path, compression=None) as stream:
                     content = stream.read()
             yield file.append_column("content", pa.array([content], pa.binary()))
@@ -41,8 +50,53 @@ def read_files(spark: SparkSession, location: str, ending: str) -> DataFrame:
     return found.unionByName(passed_over.repartition("path").mapInArrow(fetch, found.schema))
 
 
+def _in_arrow(path: str) -> tuple[ArrowFileSystem, str]:
+    return ArrowFileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def _is_arrow_folder(location: str) -> bool:
+    try:
+        system, path = _in_arrow(location)
+        return system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _listing(spark: SparkSession, location: str, ending: str) -> DataFrame:
-    """The list as a table in scratch space. Only one batch of it is in memory at a time."""
+    """The list as tables in scratch space. Tasks list the folders, one level of depth after another."""
+    root = FileSystem(spark, location).qualified(location)
+    if not _is_arrow_folder(root):
+        return _serial_listing(spark, location, ending)
+
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        entries = (dict(zip(_ENTRIES.names, entry)) for path in paths for entry in _entries_in(path, ending))
+        while some := list(islice(entries, FILES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _ENTRIES)
+
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit(root).alias("path")), []
+    while True:
+        level = materialize(folders.mapInArrow(list_folders, from_arrow_schema(_ENTRIES)))
+        levels.append(level.where(~F.col("is_folder")).drop("is_folder"))
+        folders = level.where("is_folder").select("path")
+        if folders.isEmpty():
+            return reduce(DataFrame.union, levels)
+        folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
+
+
+def _entries_in(folder: str, ending: str) -> Iterator[tuple[str, int | None, int | None, bool]]:
+    """A folder's subfolders and its files with the ending, with paths and whole milliseconds as Spark has them."""
+    system, path = _in_arrow(folder)
+    for entry in system.get_file_info(FileSelector(path)):
+        child = f"{folder.removesuffix('/')}/{entry.base_name}"
+        if entry.type == FileType.Directory:
+            yield child, None, None, True
+        elif entry.is_file and child.endswith(ending):
+            yield child, entry.mtime_ns // 1_000_000 * 1_000, entry.size, False
+
+
+def _serial_listing(spark: SparkSession, location: str, ending: str) -> DataFrame:
+    """For a single file, or a file system that only Hadoop can open. One batch of the list is in memory at a time."""
     files, table, schema = FileSystem(spark, location).walk(location, ending), scratch_path(spark, "listing"), _LISTING
     while True:
         batch = pa.Table.from_pylist([dict(zip(schema.names, file)) for file in islice(files, FILES_PER_BATCH)], schema)

@@ -48,6 +48,20 @@ def test_every_listed_file_gets_a_verdict_whatever_its_name_or_size(spark, sourc
     assert quarantined == [("4.json", "unreadable"), ("_5.json", "unreadable")]
 
 
+def test_tasks_list_the_same_files_as_a_serial_walk(spark, source, monkeypatch):
+    write_files(source, {name: "{}" for name in ("_a/.b/é 1%.json", "c%20 d/e.json/2.json", "_a/3.txt")})
+    walked = rows_of(files._serial_listing(spark, source, ".json"))
+    monkeypatch.setattr(files.FileSystem, "walk", fail)
+    assert rows_of(files._listing(spark, source, ".json")) == walked and len(walked) == 5
+    assert rows_of(files.read_files(spark, source, ".json").drop("content")) == walked
+
+
+def test_a_folder_that_only_hadoop_can_open_is_listed_too(spark, tmp_path):
+    folder = write_files(tmp_path / "plain", {"1.json": "{}", "old/2.json": ""})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./matches", f"file://{folder}")
+    assert files.read_files(spark, "viewfs://landing/matches", ".json").count() == 2
+
+
 def test_a_reload_replaces_everything_and_the_marts_follow(spark, source, store):
     reload.reload_folder(spark, source, store.root)
     assert rows_of(spark.sql("SELECT DISTINCT season FROM phase_stats")) == [(2025,), (2026,)]
