@@ -56,7 +56,7 @@ PARTS = (
 )
 # A blank line, or a line such as "[production]".
 _SCOPE_BREAK = Part("break", None, r"\n[\x20\t\r]*+(?:\[[^\]\n]*+\][\x20\t\r]*+)?(?=\n)")
-_SPANS = "array<struct<start: long, end: long, kind: string, role: string, linked: boolean>>"
+_SPANS = "array<struct<start: long, end: long, kind: string, role: string, linked: boolean, match_start: long>>"
 
 
 def find_secrets(documents: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 256) -> DataFrame:
@@ -65,11 +65,12 @@ def find_secrets(documents: DataFrame, parts: Sequence[Part] = PARTS, reach: int
     A span has `start` and `end` in code points, the end excluded, its `kind` and `role`, and is `linked` if a
     complementary part lies in its scope: at any distance, or within `reach` characters if both are weak. Spans of
     different kinds may overlap. Every row is judged by its own whole text, whatever its id and however often it is
-    repeated; a null or empty text has no spans.
+    repeated; a null or empty text has no spans. `match_start` is where the pattern's whole match begins, which for an
+    assignment is at its name, ahead of the value that the span covers.
     """
     candidates = write_down(_candidates(documents, parts))
     reported = _link(candidates, reach).where(F.col("linked") | ~F.col("weak"))
-    in_order = F.array_sort(F.collect_list(F.struct("start", "part", "end", "kind", "role", "linked")))
+    in_order = F.array_sort(F.collect_list(F.struct("start", "part", "end", "kind", "role", "linked", "match_start")))
     spans = F.transform(in_order, lambda span: span.dropFields("part"))
     found = reported.groupBy("document").agg(spans.alias("secrets"))
     return attach(documents, write_down(found)).withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
@@ -109,14 +110,14 @@ def _candidates(documents: DataFrame, parts: Sequence[Part]) -> DataFrame:
     scope = F.count_if(of_part("role").isNull()).over(Window.partitionBy("document").orderBy("start"))
     located = steps.repartition("document").withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
     return (
-        located.withColumn("scope", scope)
+        located.withColumns({"scope": scope, "match_start": F.col("end") - F.col("match_length")})
         .where(of_part("role").isNotNull() & (F.col("length") >= of_part("min_length")))
-        .select("document", "scope", "start", "end", "part", *map(of_part, ("kind", "role", "weak")))
+        .select("document", "scope", "match_start", "start", "end", "part", *map(of_part, ("kind", "role", "weak")))
     )
 
 
 def _matches(part: Part, part_number: int) -> Column:
-    """For each match: its `number`, how far its end lies beyond that of the one before, and its group's `length`."""
+    """Per match: its `number`, how far its end lies beyond the previous one, and its own and its group's length."""
     whole, values = (F.regexp_extract_all("text", F.lit(part.pattern), group) for group in (0, part.group))
     pieces = F.arrays_zip(F.split("text", part.pattern).alias("gap"), whole.alias("whole"), values.alias("value"))
     steps = F.transform(
@@ -125,6 +126,7 @@ def _matches(part: Part, part_number: int) -> Column:
             F.lit(part_number).alias("part"),
             number.alias("number"),
             (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
+            F.length(piece.whole).alias("match_length"),
             F.length(piece.value).alias("length"),
         ),
     )

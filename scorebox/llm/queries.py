@@ -7,6 +7,7 @@ and token ids are reported as digests, which makes two runs cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebox.functions.measures import record
 from scorebox.llm.credentials import PARTS, find_secrets
 from scorebox.llm.decontamination import flag_contaminated
 from scorebox.llm.licence_notices import MENTIONS
@@ -60,14 +61,23 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that are telling by themselves, and all spans."""
+    """Each document's secrets: counts and a digest of those that are telling by themselves, and all spans.
+
+    A telling secret is reported as its pattern's whole match, so an assignment includes its name.
+    """
+    kinds_in_order = F.lit([part.kind for part in PARTS])
     base_kinds = [part.kind for part in PARTS if not part.weak]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def as_reported(span: Column) -> Column:
+        start = F.when(span.kind.isin(base_kinds), span.match_start).otherwise(span.start)
+        return record(start=start, place=F.array_position(kinds_in_order, span.kind), kind=span.kind, end=span.end)
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        in_order = F.array_sort(F.transform(spans, as_reported))
+        return F.array_join(F.transform(in_order, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return find_secrets(read_table(spark, sf_dir, "documents")).select(
         "doc_id",

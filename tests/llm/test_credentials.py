@@ -27,7 +27,7 @@ FRAGMENTS = [
 
 def telling_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in TELLING.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -58,6 +58,13 @@ def test_telling_spans_are_always_reported(spark, folder):
         assert [span for span in row.spans.split(",") if span.startswith(tuple(TELLING))] == listed
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    folder = corpus.write_corpus(tmp_path, documents=[(1, f"😀 token = '{HEX}' user=nobody")])
+    (row,) = queries.secret_scan(spark, folder).collect()
+    assert row.spans == "assign:2:35,hex:11:35,account:42:48"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 LINKING = {
     "a lone weak secret": (OPAQUE, []),
     "a secret after its identifier": (f"{ACCESS}\n{OPAQUE}", ["access", "opaque"]),
