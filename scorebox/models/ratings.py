@@ -7,6 +7,9 @@ Given the bowlers' effects, each batter's is a shrunk mean. Substituting that le
 alone, which conjugate gradients solve in a dozen or so passes over the matchups.
 """
 
+from contextlib import ExitStack
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from scorebox.functions.measures import sums
 from scorebox.functions.rules import is_legal_ball
 from scorebox.models.baselines import mean_runs
 from scorebox.operators.matchups import PAIR
-from scorebox.operators.skew import hot_keys, salted_join
+from scorebox.operators.skew import PIECE, copy_to_pieces, deal_into_pieces, hot_keys
 from scorebox.operators.totals import sum_again
 from scorebox.sources.scratch import Workspace, materialize
 
@@ -22,19 +25,21 @@ from scorebox.sources.scratch import Workspace, materialize
 PRIOR_BALLS = 200
 MAX_PASSES = 1000
 
-# The effects of up to about this many players are broadcast. Those of more are joined by a salted shuffle.
-MAX_BROADCAST_PLAYERS = 500_000
+# A broadcast goes through the driver anew in every pass. The effects of more players are shuffled to their pairs.
+MAX_BROADCAST_PLAYERS = 10_000
+PAIRS_PER_TASK = 4_000_000
 
 
 def opponent_adjusted_ratings(deliveries: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each player's `rating` in runs per 100 balls, within `tolerance` of the optimum. Bowlers want a low one."""
     balls = deliveries.where(is_legal_ball() & F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull())
-    with Workspace(deliveries.sparkSession) as workspace:
+    with Workspace(deliveries.sparkSession) as workspace, ExitStack() as cached:
         totals = [F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")]
         phases = workspace.materialize(balls.groupBy("phase").agg(*totals))
         residual = F.col("runs_batter") - F.col("runs") / F.col("balls")
         pairs = balls.join(F.broadcast(phases), "phase").groupBy(*PAIR)
-        meetings = _Meetings(pairs.agg(F.count("*").alias("balls"), F.sum(residual).alias("residual")), workspace)
+        pairs = pairs.agg(F.count("*").alias("balls"), F.sum(residual).alias("residual"))
+        meetings = _Meetings(pairs, workspace, cached)
 
         bowlers = _bowler_effects(meetings, tolerance / 100, workspace)
         left_over = F.col("residual") - F.col("balls") * F.col("effect")
@@ -49,25 +54,40 @@ def opponent_adjusted_ratings(deliveries: DataFrame, tolerance: float = 1e-7) ->
 
 
 class _Meetings:
-    """The `balls` and the summed `residual` of every pair that has met, prepared for being joined again and again."""
+    """The `balls` and the summed `residual` of every pair that has met, prepared for being joined again and again.
+
+    Where players are many, the pairs are partitioned by player once and kept until `cached` closes, so that a pass
+    moves only the effects. A very busy player's pairs are dealt to several tasks.
+    """
 
-    def __init__(self, pairs: DataFrame, workspace: Workspace):
+    def __init__(self, pairs: DataFrame, workspace: Workspace, cached: ExitStack):
         self.pairs = workspace.materialize(pairs)
         players = self.pairs.agg(*(F.approx_count_distinct(key).alias(key) for key in PAIR)).first()
         too_many = [key for key in PAIR if players[key] > MAX_BROADCAST_PLAYERS]
         self._hot = {key: workspace.materialize(hot_keys(self.pairs, key)) for key in too_many}
+        self._dealt = {key: self._partitioned_by(key, cached) for key in too_many}
+
+    def _partitioned_by(self, key: str, cached: ExitStack) -> DataFrame:
+        cores = self.pairs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, ceil(self.pairs.count() / PAIRS_PER_TASK))
+        dealt = deal_into_pieces(self.pairs, self._hot[key], PAIR).repartition(tasks, key, PIECE).persist()
+        cached.callback(dealt.unpersist)
+        # The planner knows how a cache is partitioned only once it is filled.
+        dealt.count()
+        return dealt
 
     def with_effects(self, players: DataFrame, key: str) -> DataFrame:
         """The pairs, each with the `effect` of its player in the column `key`."""
         effects = players.select(key, "effect")
         if key in self._hot:
-            return salted_join(self.pairs, effects, [key], self._hot[key], spread_by=PAIR)
+            copied = copy_to_pieces(effects, self._hot[key]).hint("shuffle_hash")
+            return self._dealt[key].join(copied, [key, PIECE]).drop(PIECE)
         return self.pairs.join(F.broadcast(effects), key)
 
     def absorbed(self, pairs: DataFrame, runs: Column) -> DataFrame:
-        """Per bowler, how many of the pairs' `runs` the batters' effects would account for."""
+        """Per bowler, how many of the pairs' `runs` the batters' effects would account for. It is never broadcast."""
         per_bowler = self.with_effects(_batter_effects(pairs, runs), "batter_id").groupBy("bowler_id")
-        return per_bowler.agg(F.sum(F.col("balls") * F.col("effect")).alias("absorbed"))
+        return per_bowler.agg(F.sum(F.col("balls") * F.col("effect")).alias("absorbed")).hint("shuffle_hash")
 
 
 def _batter_effects(pairs: DataFrame, runs: Column) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 ROWS_PER_PIECE = 250_000
 MAX_PIECES = 10_000
 MAX_HOT_KEYS = 10_000
+PIECE = "_piece"
 
 
 def hot_keys(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
@@ -30,13 +31,21 @@ def salted_join(
     Those rows are dealt into pieces by a hash of `spread_by`, and their partners in `lookup` are copied to each piece.
     Rows with a null key have no partners, so they are dealt out as well, at no cost.
     """
+    return deal_into_pieces(rows, hot, spread_by).join(copy_to_pieces(lookup, hot), [*on, PIECE], how).drop(PIECE)
+
+
+def deal_into_pieces(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The large side of a `salted_join`: each row with the one `PIECE` of its key that it falls into."""
     key = hot.columns[0]
-    pieces = F.coalesce("pieces", F.lit(1))
-    one_piece = F.pmod(F.xxhash64(*spread_by), F.when(F.col(key).isNull(), MAX_PIECES).otherwise(pieces))
-    each_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    dealt = rows.join(F.broadcast(hot), key, "left").select(*rows.columns, one_piece.alias("_piece"))
-    copied = lookup.join(F.broadcast(hot), key, "left").select(*lookup.columns, each_piece.alias("_piece"))
-    return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
+    pieces = F.when(F.col(key).isNull(), MAX_PIECES).otherwise(F.coalesce("pieces", F.lit(1)))
+    one_piece = F.pmod(F.xxhash64(*spread_by), pieces)
+    return rows.join(F.broadcast(hot), key, "left").select(*rows.columns, one_piece.alias(PIECE))
+
+
+def copy_to_pieces(lookup: DataFrame, hot: DataFrame) -> DataFrame:
+    """The small side of a `salted_join`: each row once for every `PIECE` of its key."""
+    each_piece = F.explode(F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1))
+    return lookup.join(F.broadcast(hot), hot.columns[0], "left").select(*lookup.columns, each_piece.alias(PIECE))
 
 
 def with_group_total(rows: DataFrame, key: str, total: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
