@@ -4,12 +4,13 @@ An innings is taken as a Markov chain over those states. Its table of moves is j
 doubles the number of balls that a move spans: seven passes cover an innings, where going ball by ball takes 120.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, record, sums
 from scorebox.functions.rules import is_legal_ball
-from scorebox.operators.innings import with_earlier_sums
+from scorebox.operators.innings import PLAYING_ORDER, by_innings_length, with_earlier_sums
+from scorebox.operators.tasks import in_bounded_tasks
 from scorebox.operators.totals import sum_again
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import Workspace, materialize
@@ -20,28 +21,59 @@ def observed_moves(deliveries: DataFrame) -> DataFrame:
 
     Runs off illegal deliveries go to the legal ball before them.
     """
+    next_state = record(balls_before=F.col("balls_before") + 1, wickets_down=F.col("next_wickets"))
+    return (
+        by_innings_length(deliveries, _steps_in_playing_order, _steps_by_ball)
+        .where(F.col("balls_before") >= 0)
+        .groupBy("balls_before", "wickets_down", "next_wickets")
+        .agg(*sums(["balls", "runs"]))
+        .select(
+            F.struct("balls_before", "wickets_down").alias("state"),
+            F.when(F.col("next_wickets").isNotNull(), next_state).alias("next_state"),
+            "balls",
+            "runs",
+        )
+    )
+
+
+def _last_ball() -> Column:
+    """The `balls_before` of the last legal ball up to and including a delivery, or -1."""
+    return F.col("balls_before") + F.col("is_legal") - 1
+
+
+def _steps_in_playing_order(deliveries: DataFrame) -> DataFrame:
+    """Each delivery with the move that it belongs to, read off the sorted innings without a table of all balls."""
+    in_order = Window.partitionBy(*INNINGS_KEY).orderBy(*PLAYING_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    step = dict(
+        balls_before=_last_ball(),
+        wickets_down=F.last("if_legal", ignorenulls=True).over(so_far)["wickets_down"],
+        next_wickets=F.expr("lead(if_legal) IGNORE NULLS").over(in_order)["wickets_down"],
+        balls=F.col("is_legal"),
+        runs=F.col("runs_total"),
+    )
+    return (
+        with_earlier_sums(in_bounded_tasks(deliveries, *INNINGS_KEY), balls_before="is_legal", wickets_down="is_wicket")
+        .withColumn("if_legal", F.when(is_legal_ball(), F.struct("wickets_down")))
+        .select(*named(step))
+    )
+
+
+def _steps_by_ball(deliveries: DataFrame) -> DataFrame:
+    """The move of each ball, for innings that are too long for one task."""
     # Every delivery reports its runs to the last legal ball. A legal ball also reports its wickets to its predecessor.
     wickets = F.when(is_legal_ball(), F.col("wickets_down"))
-    ball, unknown = F.col("balls_before") + F.col("is_legal") - 1, F.lit(None)
+    ball, unknown = _last_ball(), F.lit(None)
     reports = F.array(
         record(balls_before=ball, wickets_down=wickets, next_wickets=unknown, runs=F.col("runs_total")),
         record(balls_before=ball - 1, wickets_down=unknown, next_wickets=wickets, runs=unknown),
     )
-    next_state = record(balls_before=F.col("balls_before") + 1, wickets_down=F.col("next_wickets"))
     return (
         with_earlier_sums(deliveries, balls_before="is_legal", wickets_down="is_wicket")
         .select(*INNINGS_KEY, F.inline(reports))
-        .where(F.col("balls_before") >= 0)
         .groupBy(*INNINGS_KEY, "balls_before")
         .agg(*(F.max(name).alias(name) for name in ("wickets_down", "next_wickets")), *sums(["runs"]))
-        .groupBy("balls_before", "wickets_down", "next_wickets")
-        .agg(F.count("*").alias("balls"), *sums(["runs"]))
-        .select(
-            F.struct("balls_before", "wickets_down").alias("state"),
-            F.when(F.col("next_wickets").isNotNull(), next_state).alias("next_state"),
-            "balls",
-            "runs",
-        )
+        .select("balls_before", "wickets_down", "next_wickets", F.lit(1).alias("balls"), "runs")
     )
 
 
