@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, record, sums
+from scorebox.operators.innings import SECTIONED_KEY, in_match_sections
 from scorebox.operators.lookup import join_keys
 from scorebox.operators.totals import stack
 from scorebox.schemas import DELIVERY_KEY
+from scorebox.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 600
 
@@ -58,24 +60,26 @@ def status_by_day(
     stored row acts as a message without id or day, which sorts before all others. Each window holds a row per day.
     """
 
-    def timeline(stored: DataFrame, feed: DataFrame) -> DataFrame:
-        as_messages = stored.drop("message_id").withColumn("is_retracted", F.lit(False))
-        return stack([as_messages, feed.select("*", day_received())])
+    def as_messages(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"message_id": F.lit(None).cast("long"), "is_retracted": F.lit(False)})
 
     stated = ~F.col("is_retracted")
     amounts = dict(deliveries=stated.cast("long"), runs=stated.cast("long") * F.col("runs_total"))
-    days_of_delivery = Window.partitionBy(*DELIVERY_KEY).orderBy("day")
+    delivery_word = record(message_id=F.col("message_id"), **amounts)
+    stored = as_messages(deliveries).select(*DELIVERY_KEY, delivery_word.alias("word"))
+    sent = delivery_feed.groupBy(*DELIVERY_KEY, day_received()).agg(F.max(delivery_word).alias("word"))
+    days_of_delivery = Window.partitionBy(*SECTIONED_KEY).orderBy("day")
     gains = (
-        timeline(deliveries, delivery_feed)
-        .groupBy(*DELIVERY_KEY, "day")
-        .agg(F.max(record(message_id=F.col("message_id"), **amounts)).alias("word"))
+        in_match_sections(stack([stored, materialize(sent)]))
         .withColumn("word", F.max("word").over(days_of_delivery))
         .withColumn("previous", F.lag("word").over(days_of_delivery))
         .withColumns({name: F.col("word")[name] - F.zeroifnull(f"previous.{name}") for name in amounts})
-        .select("match_id", "day", *amounts)
+        .groupBy("match_id", "day")
+        .agg(*sums(amounts))
     )
     match_word = record(message_id=F.col("message_id"), row=F.when(stated, F.struct("venue", "winner")))
-    words = timeline(matches, match_feed).select("match_id", "day", match_word.alias("word"))
+    timeline = stack([as_messages(matches), match_feed.select("*", day_received())])
+    words = timeline.select("match_id", "day", match_word.alias("word"))
 
     days = stack([mentions, gains, words]).groupBy("match_id", "day").agg(*sums(amounts), F.max("word").alias("word"))
     so_far = Window.partitionBy("match_id").orderBy("day")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from scorebox.functions.measures import named, runs_per_over, team_totals
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
 from scorebox.operators.ordering import running_totals
+from scorebox.operators.tasks import in_bounded_tasks
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import materialize
 
 PLAYING_ORDER = ["over_no", "ball_in_over"]
+SECTIONED_KEY = ["match_id", "section", "innings", *PLAYING_ORDER]
 
 # Keys are unique, so the innings of a match whose positions stay below these hold at most 8 * 64 * 64 deliveries.
 _USUAL_POSITIONS = {"innings": 8, "over_no": 64, "ball_in_over": 64}
@@ -35,6 +37,16 @@ def by_innings_length(deliveries: DataFrame, if_short: Step, if_long: Step) -> D
     return if_short(short).unionByName(if_long(long))
 
 
+def in_match_sections(deliveries: DataFrame) -> DataFrame:
+    """Partition by `match_id` and a new column `section`, so that a window over `SECTIONED_KEY` needs no shuffle.
+
+    An ordinary match is one section. Its rows stay together, and so compress far better than when they are scattered by
+    their keys. A match that runs beyond the usual positions is shared between tasks.
+    """
+    section = F.hash(*(F.floor(F.col(name) / limit) for name, limit in _USUAL_POSITIONS.items()))
+    return in_bounded_tasks(deliveries.withColumn("section", section), "match_id", "section")
+
+
 def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:
     """Add, under each keyword, the sum of its column over the earlier deliveries of the innings; 0 on the first.
 
