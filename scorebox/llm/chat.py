@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from scorebox.llm.arrays import ranges
-from scorebox.llm.tables import limit_batches, write_down
+from scorebox.llm.tables import write_down
+from scorebox.session import limit_batches
 
 BEGIN_TURN, BEGIN_TEXT, END_TURN = "<turn>", "<text>", "</turn>"
 _TURN = re.compile(f"{BEGIN_TURN}(.*?){BEGIN_TEXT}(.*?){END_TURN}", re.DOTALL)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from scorebox.llm.arrays import lists_by_row, offsets_of, ranges, small_batches, struct_of, text_function
 from scorebox.llm.licence_notices import NOTICES, Notice
-from scorebox.llm.tables import limit_batches
 from scorebox.llm.words import ALPHANUMERIC, Words
+from scorebox.session import limit_batches
 
 _OTHER_WORD = -1
 _SCAN = "n_words long, matches array<struct<start: long, notice: int, label: string, score: double>>"

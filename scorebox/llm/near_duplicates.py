@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import mix, odd_multipliers, struct_of, text_function
 from scorebox.llm.set_similarity import link_blocks
-from scorebox.llm.tables import attach, limit_batches, one_row_per_id, write_down
+from scorebox.llm.tables import attach, one_row_per_id, write_down
 from scorebox.llm.words import shingle_sets
 from scorebox.operators.components import connected_components
+from scorebox.session import limit_batches
 
 
 class Similarity(NamedTuple):

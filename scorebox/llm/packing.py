@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from scorebox.llm.arrays import small_batches
-from scorebox.llm.tables import limit_batches, write_down
+from scorebox.llm.tables import write_down
 from scorebox.llm.tokens import ID_BYTES, encode_texts
+from scorebox.session import limit_batches
 
 TASKS_PER_MERGE = 64
 _ENCODED_BYTES = 4 << 20

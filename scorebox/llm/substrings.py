@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scorebox.llm import suffix_tree
 from scorebox.llm.arrays import lists_by_row, offsets_of, small_batches, struct_of, text_function
 from scorebox.llm.suffix_tree import MARK, SUFFIX
-from scorebox.llm.tables import attach, limit_batches, one_row_per_id, write_down
+from scorebox.llm.tables import attach, one_row_per_id, write_down
 from scorebox.llm.words import NOT_WHITESPACE, Words, binary_array
+from scorebox.session import limit_batches
 
 MAX_GROUPS = 1 << 22
 # The lengths to which a prefix grows, in bits of a suffix's path: four words at a time, and then into its last word.

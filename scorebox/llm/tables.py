@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from scorebox.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 3 << 20
 SIEVE_WORDS = 1 << 19
 
 
@@ -28,16 +26,6 @@ def write_down(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have texts reach Python `BATCH_BYTES` at a time, unless the session has a limit of its own.
-
-    Spark's default is 64 MB, of which each task holds several copies outside the heap. The limit is read when a plan
-    runs, so it stays set.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
-
-
 def document_key() -> Column:
     """A join key that tells different texts apart even where `doc_id` is null or repeated."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("checksum"))

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import lists_by_row, mix, odd_multipliers, small_batches, struct_of, text_function
-from scorebox.llm.tables import bounded_sample, limit_batches, write_down
+from scorebox.llm.tables import bounded_sample, write_down
 from scorebox.llm.words import ALPHANUMERIC, Words
+from scorebox.session import limit_batches
 
 THRESHOLD = 0.3
 LEAK_HAZARD = 0.01

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorebox.schemas import TEXT, struct
+from scorebox.session import limit_batches
 from scorebox.sources import unzip
 from scorebox.sources.documents import all_deliveries, decode_utf8, parse_documents
 from scorebox.sources.files import read_files
@@ -34,6 +35,7 @@ def unpack(archives: DataFrame) -> DataFrame:
     As in an outer join, a complete zip without documents gives one row with a null member. `member_no` is the
     position among all entries of the archive's directory.
     """
+    limit_batches(archives.sparkSession)
     schema = T.StructType([*archives.drop("zip_bytes").schema, *_MEMBER])
     members = archives.mapInArrow(partial(unzip.unzip_batches, ending=DOCUMENT_ENDING), schema)
     return members.withColumn("match_id", match_id_of("member_name"))

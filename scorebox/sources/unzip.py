@@ -8,6 +8,7 @@ import pyarrow as pa
 
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
+_BATCH_MEMBERS = 32
 _KEPT_BYTES = 64 << 20
 
 
@@ -34,14 +35,18 @@ def open_complete_zip(content: bytes | None, ending: str) -> tuple[zipfile.ZipFi
 
 
 def unzip_batches(batches: Iterable[pa.RecordBatch], ending: str) -> Iterator[pa.RecordBatch]:
-    """Replace `zip_bytes` by `member_no`, `member_name` and `content`, in batches of bounded size."""
+    """Replace `zip_bytes` by `member_no`, `member_name` and `content`, in batches of bounded size.
+
+    A batch is copied several times on its way out, and a worker keeps the memory that it once needed. So ordinary
+    documents leave a few at a time, however many archives the task has.
+    """
     for batch in batches:
         carried = batch.drop_columns(["zip_bytes"])
         pending, size = [], 0
         for member in _members(batch["zip_bytes"], ending):
             pending.append(member)
             size += len(member[-1] or b"")
-            if size >= _BATCH_BYTES:
+            if size >= _BATCH_BYTES or len(pending) >= _BATCH_MEMBERS:
                 yield _to_batch(carried, pending)
                 pending, size = [], 0
         if pending:

@@ -13,6 +13,7 @@ from scorebox.plans import refresh, reload
 from scorebox.queries import checks, ingestion, loads, marts, sql
 from scorebox.schemas import DELIVERIES, MATCH_ARCHIVES, MATCHES, VENUE_ALIASES
 from scorebox.sources import unzip
+from scorebox.sources.archives import unpack
 from scorebox.sources.known_aliases import built_in_aliases
 from scorebox.sources.store import TableStore
 from tests.builders import arrival, arrow_table, download, frame, read_rows, scoring, write_dataset, zip_of
@@ -184,3 +185,22 @@ def test_a_large_archive_is_handed_on_in_several_batches(monkeypatch):
     members = [(f"{number}.json", bytes(5 << 20)) for number in range(9)]
     batches = arrow_table(MATCH_ARCHIVES, [download(1, zip_of(*members))]).to_batches()
     assert [batch.num_rows for batch in unzip.unzip_batches(batches, ".json")] == [4, 4, 1]
+
+
+def test_the_documents_of_many_archives_do_not_pile_up():
+    content = zip_of(*((f"{number}.json", bytes(30_000)) for number in range(10)))
+    batches = arrow_table(MATCH_ARCHIVES, [download(number, content) for number in range(40)]).to_batches()
+    unzipped = list(unzip.unzip_batches(batches, ".json"))
+    assert max(batch.nbytes for batch in unzipped) < 1 << 20
+    found = [(row["archive_id"], row["member_no"]) for batch in unzipped for row in batch.to_pylist()]
+    assert found == [(number, member_no) for number in range(40) for member_no in range(1, 11)]
+
+
+def test_archives_reach_python_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def first_of_each_batch(batches, ending, unzip_batches=unzip.unzip_batches):
+        return unzip_batches((batch.slice(0, 1) for batch in batches), ending)
+
+    monkeypatch.setattr(unzip, "unzip_batches", first_of_each_batch)
+    content = zip_of(("1.json", bytes(1 << 20)))
+    archives = frame(spark.newSession(), MATCH_ARCHIVES, [download(number, content) for number in range(12)])
+    assert unpack(archives.coalesce(1)).count() == 4
