@@ -11,13 +11,14 @@ A row that a message has set carries its `message_id`.
 from datetime import date, datetime, time, timedelta, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.feeds import day_received, in_force, not_overtaken, status_by_day
+from scorebox.operators.innings import SECTIONED_KEY, in_match_sections
 from scorebox.operators.lookup import join_keys, look_up
-from scorebox.operators.quality import require_integrity
+from scorebox.operators.quality import any_null, require_integrity
 from scorebox.operators.totals import stack
 from scorebox.plans.incremental import MATCH_MESSAGES, news, record_delivery_messages, record_match_messages
 from scorebox.schemas import DELIVERIES, DELIVERY_KEY, MATCH_FEED, MATCH_KEY, MATCHES, SCHEMAS
@@ -29,6 +30,9 @@ DAILY_STATUS = "daily_status"
 _LAST_DAY = "feeds_applied_through"
 _HOLDS_UNANNOUNCED = "holds_unannounced"
 
+# The ids of up to this many held matches are broadcast, which spares the deliveries a shuffle.
+MAX_BROADCAST_MATCHES = 500_000
+
 
 class Stored(NamedTuple):
     """A pair of tables, either of which may be absent."""
@@ -143,15 +147,19 @@ def _apply(
     if not hold_unannounced:
         withdrawn = current(MATCH_MESSAGES, None, MATCH_FEED).where(F.col("is_retracted"))
         held_ids = held_ids.join(withdrawn, "match_id", "left_semi")
-
-    amended = look_up(before.deliveries, match_ids)
-    if delivery_news is not None:
-        amended = stack([_stated(delivery_news, DELIVERIES), amended.join(delivery_news, DELIVERY_KEY, "left_anti")])
-    # The marts sum per match before they shuffle, which pays only while a match's rows lie together.
-    amended = change.workspace.materialize(amended.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY))
+    held_ids = change.workspace.materialize(held_ids)
+    if held_ids.count() <= MAX_BROADCAST_MATCHES:
+        held_ids = F.broadcast(held_ids)
+
+    # A first run writes every match anyway, and parting the amended ones from the rest would take two more shuffles.
+    if is_first_run and delivery_news is not None:
+        rewritten, copied = before.deliveries, None
+    else:
+        rewritten, copied = look_up(before.deliveries, match_ids), initial.deliveries
+    amended = change.workspace.materialize(_amended(rewritten, delivery_news))
     released, held = (join_keys(amended, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
     writes = {
-        DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, released, initial.deliveries).after,
+        DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, released, copied).after,
         HELD_DELIVERIES: lambda: change.replace(HELD_DELIVERIES, match_ids, held).after,
     }
     written = run_together(change.spark, writes)
@@ -160,6 +168,20 @@ def _apply(
     return before
 
 
+def _amended(deliveries: DataFrame, words: DataFrame | None) -> DataFrame:
+    """The deliveries as the last words leave them, gathered by match in a single shuffle.
+
+    The marts sum per match before they shuffle, which pays only while a match's rows lie together.
+    """
+    if words is None:
+        return deliveries.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY)
+    sent = words.select(*SCHEMAS[DELIVERIES].names, "message_id", "is_retracted", F.lit(True).alias("is_word"))
+    is_untouched = F.max("is_word").over(Window.partitionBy(*SECTIONED_KEY)).isNull() | any_null(*DELIVERY_KEY)
+    stays = F.when(F.col("is_word"), ~F.col("is_retracted")).otherwise(is_untouched)
+    both = in_match_sections(stack([sent, deliveries]))
+    return both.withColumn("stays", stays).where("stays").drop("is_retracted", "is_word", "section", "stays")
+
+
 def _stated(words: DataFrame, table: str) -> DataFrame:
     return in_force(words).select(*SCHEMAS[table].names, "message_id")
 

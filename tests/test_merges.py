@@ -14,6 +14,7 @@ from scorebox.sources.dataset import Dataset
 from scorebox.sources.store import TableStore
 from tests import builders as make
 from tests.compare import assert_same_table, rows_of, run_sql
+from tests.usage import stages_of
 
 
 @pytest.fixture
@@ -44,6 +45,15 @@ def test_a_hot_match_does_not_scatter_the_others(uncoalesced, awkward_folder):
         assert placed["match_id"].is_unique and placed["file"].nunique() > 2
 
 
+def test_a_merge_shuffles_the_stored_deliveries_once(uncoalesced):
+    stored = make.deliveries_of(uncoalesced, *make.legal_deliveries(900, runs=1))
+    sent = [make.message(1, make.delivery(0, 1, runs=6)), make.message(2, make.delivery(100, 2), True)]
+    feed, store = make.frame(uncoalesced, DELIVERY_FEED, sent), TableStore.temporary(uncoalesced)
+    stages = stages_of(uncoalesced, lambda: feed_merge.merge_delivery_feed(feed, store, stored))
+    assert sum(stage.shuffleWriteRecords() >= 899 for stage in stages) == 1
+    assert rows_of(store.table(DELIVERIES).groupBy("runs_total").count()) == [(1, 898), (6, 1)]
+
+
 def test_a_flood_of_messages_about_one_delivery(spark, store):
     feed = make.frame(spark, DELIVERY_FEED, [make.message(no, make.delivery(runs=no % 7)) for no in range(100)] * 2)
     tables = feed_merge.merge_delivery_feed(feed, store)
