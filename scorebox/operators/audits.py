@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from scorebox.functions.measures import named, record
 from scorebox.functions.rules import BALLS_PER_OVER, is_legal_ball, is_regular_innings, phase_of
@@ -18,13 +19,29 @@ EXPECTED_COLUMNS = {
     MATCHES: ("venue", "city", "team1", "team2", "toss_winner", "toss_decision", "winner"),
     DELIVERIES: ("batting_team", "batter_id", "batter", "bowler_id", "bowler"),
 }
+_NEIGHBOUR_BITS = 3
 
 
 def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the table's `row_count`, the `surplus` over its distinct keys, and the `repeated_keys`."""
     copies = F.col("count")
     counts = dict(row_count=F.sum(copies), surplus=F.sum(copies - 1), repeated_keys=F.count_if(copies > 1))
-    return rows.groupBy(*key).count().agg(*named(counts)).fillna(0).withColumn("passed", F.col("surplus") == 0)
+    return _copies_per_key(rows, key).agg(*named(counts)).fillna(0).withColumn("passed", F.col("surplus") == 0)
+
+
+def _copies_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The exact `count` of each distinct key.
+
+    Keys that end in neighbouring whole numbers share a group with a counter for each, so that a task holds and shuffles
+    one entry for an over instead of one for every delivery.
+    """
+    *leading, last = key
+    if not isinstance(rows.select(last).schema[0].dataType, IntegralType):
+        return rows.groupBy(*key).count()
+    slot = F.coalesce(F.col(last).bitwiseAND(2**_NEIGHBOUR_BITS - 1), F.lit(0))
+    counters = F.array(*(F.count_if(slot == number) for number in range(2**_NEIGHBOUR_BITS)))
+    groups = rows.groupBy(*leading, F.shiftright(last, _NEIGHBOUR_BITS)).agg(counters.alias("counters"))
+    return groups.select(F.explode("counters").alias("count")).where(F.col("count") > 0)
 
 
 def count_breaches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
