@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.measures import named, runs_per_over, team_totals
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
 from scorebox.operators.ordering import running_totals
+from scorebox.operators.skew import hot_keys
 from scorebox.operators.tasks import in_bounded_tasks
 from scorebox.schemas import INNINGS_KEY
 from scorebox.sources.scratch import materialize
@@ -41,10 +42,12 @@ def in_match_sections(deliveries: DataFrame) -> DataFrame:
     """Partition by `match_id` and a new column `section`, so that a window over `SECTIONED_KEY` needs no shuffle.
 
     An ordinary match is one section. Its rows stay together, and so compress far better than when they are scattered by
-    their keys. A match that runs beyond the usual positions is shared between tasks.
+    their keys. Only a match with too many rows for one task is shared between several.
     """
-    section = F.hash(*(F.floor(F.col(name) / limit) for name, limit in _USUAL_POSITIONS.items()))
-    return in_bounded_tasks(deliveries.withColumn("section", section), "match_id", "section")
+    large = F.broadcast(materialize(hot_keys(deliveries, "match_id")))
+    section = F.pmod(F.xxhash64("innings", *PLAYING_ORDER), F.coalesce("pieces", F.lit(1))).alias("section")
+    sectioned = deliveries.join(large, "match_id", "left").select(*deliveries.columns, section)
+    return in_bounded_tasks(sectioned, "match_id", "section")
 
 
 def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:
