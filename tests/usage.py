@@ -12,4 +12,6 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     action()
     last = context.dagScheduler().nextStageId()
     context.listenerBus().waitUntilEmpty()
-    return [context.statusStore().lastStageAttempt(stage) for stage in range(first, last)]
+    # A long session forgets the stages that it skipped.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, last))
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
