@@ -148,7 +148,8 @@ def _apply(
         withdrawn = current(MATCH_MESSAGES, None, MATCH_FEED).where(F.col("is_retracted"))
         held_ids = held_ids.join(withdrawn, "match_id", "left_semi")
     held_ids = change.workspace.materialize(held_ids)
-    if held_ids.count() <= MAX_BROADCAST_MATCHES:
+    held_matches = held_ids.count()
+    if held_matches <= MAX_BROADCAST_MATCHES:
         held_ids = F.broadcast(held_ids)
 
     # A first run writes every match anyway, and parting the amended ones from the rest would take two more shuffles.
@@ -156,8 +157,11 @@ def _apply(
         rewritten, copied = before.deliveries, None
     else:
         rewritten, copied = look_up(before.deliveries, match_ids), initial.deliveries
-    amended = change.workspace.materialize(_amended(rewritten, delivery_news))
-    released, held = (join_keys(amended, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
+    amended = _amended(rewritten, delivery_news)
+    released, held = amended, amended.limit(0)
+    if held_matches:
+        amended = change.workspace.materialize(amended)
+        released, held = (join_keys(amended, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
     writes = {
         DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, released, copied).after,
         HELD_DELIVERIES: lambda: change.replace(HELD_DELIVERIES, match_ids, held).after,
