merge_delivery_feed: shuffle only the matches that are amended

Symptom: The first merge into a store shuffled every stored delivery, also those of matches that no message mentions.
Evidence: On 0.077 GB of input, one exchange of 9,988,481 full rows wrote 320 of the job's 502 shuffle MB.
Fix: Only matches with both stored rows and messages, or held ones, are shuffled; the rest is written straight from the scan. They are told apart by a broadcast list of hash buckets, at most a million numbers at any size; a shared bucket costs shuffle, never a row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1664 -> 1327 s, shuffle 5.46 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.38 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7785 -> 6734 s, shuffle 34.78 -> 16.65 GB, spill 17.82 -> 9.41 GB, read 10.94 -> 14.45 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1040 -> 1193 MB; with hot keys, at 1 GB of input CPU 1642 -> 1369 s, shuffle 5.68 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.47 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -38,16 +38,24 @@ def by_innings_length(deliveries: DataFrame, if_short: Step, if_long: Step) -> D
     return if_short(short).unionByName(if_long(long))
 
 
-def in_match_sections(deliveries: DataFrame) -> DataFrame:
+def match_sizes(rows: DataFrame) -> DataFrame:
+    """The `count` of rows of each `match_id`."""
+    return rows.groupBy("match_id").count()
+
+
+def in_match_sections(deliveries: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Partition by `match_id` and a new column `section`, so that a window over `SECTIONED_KEY` needs no shuffle.
 
     An ordinary match is one section. Its rows stay together, and so compress far better than when they are scattered by
     their keys. Only a match with too many rows for one task is shared between several.
+
+    `sizes` spares a pass over the deliveries: it has their `match_sizes`, if need be in several rows per match.
     """
-    large = F.broadcast(materialize(hot_keys(deliveries, "match_id")))
+    sizes = materialize(match_sizes(deliveries) if sizes is None else sizes)
+    large = F.broadcast(hot_keys(sizes, "match_id", "count"))
     section = F.pmod(F.xxhash64("innings", *PLAYING_ORDER), F.coalesce("pieces", F.lit(1))).alias("section")
     sectioned = deliveries.join(large, "match_id", "left").select(*deliveries.columns, section)
-    return in_bounded_tasks(sectioned, "match_id", "section")
+    return in_bounded_tasks(sectioned, "match_id", "section", count=sizes.agg(F.sum("count")).first()[0] or 0)
 
 
 def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_RANGES = 32
+KEY_BUCKETS = 1_000_000
 
 
 def join_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *conditions: Column) -> DataFrame:
@@ -31,3 +32,22 @@ def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
     ranges = spread.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
     within = reduce(or_, (key.between(bounds["low"], bounds["high"]) for bounds in ranges), key.isNull())
     return join_keys(rows.where(within), keys, keys.columns, "left_semi")
+
+
+def key_buckets(keys: DataFrame, key: str) -> DataFrame:
+    """The hash buckets that the values of `key` fall into: at most `KEY_BUCKETS` numbers, however many keys."""
+    return keys.select(_bucket_of(key).alias("_bucket")).distinct()
+
+
+def sift(rows: DataFrame, buckets: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that fall into the `key_buckets` of some keys, and all others, parted without a shuffle.
+
+    The first part has every row of those keys, and of any key that shares a bucket with one.
+    """
+    is_listed = _bucket_of(key) == F.col("_bucket")
+    inside, outside = (rows.join(F.broadcast(buckets), is_listed, how) for how in ("left_semi", "left_anti"))
+    return inside, outside
+
+
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))

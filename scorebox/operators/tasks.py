@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 1_000_000
 
 
-def in_bounded_tasks(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by `key` into tasks of at most about `ROWS_PER_TASK` rows. The rows are counted first."""
+def in_bounded_tasks(rows: DataFrame, *key: str, count: int | None = None) -> DataFrame:
+    """Partition by `key` into tasks of at most about `ROWS_PER_TASK` rows. Without `count`, they are counted first."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = ceil(rows.count() / (cores * ROWS_PER_TASK))
+    waves = ceil((rows.count() if count is None else count) / (cores * ROWS_PER_TASK))
     return rows.repartition(cores * waves, *key) if waves > 1 else rows.repartition(*key)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.feeds import day_received, in_force, not_overtaken, status_by_day
-from scorebox.operators.innings import SECTIONED_KEY, in_match_sections
-from scorebox.operators.lookup import join_keys, look_up
+from scorebox.operators.innings import SECTIONED_KEY, in_match_sections, match_sizes
+from scorebox.operators.lookup import join_keys, key_buckets, look_up, sift
 from scorebox.operators.quality import any_null, require_integrity
 from scorebox.operators.totals import stack
 from scorebox.plans.incremental import MATCH_MESSAGES, news, record_delivery_messages, record_match_messages
@@ -149,21 +149,29 @@ def _apply(
         held_ids = held_ids.join(withdrawn, "match_id", "left_semi")
     held_ids = change.workspace.materialize(held_ids)
     held_matches = held_ids.count()
-    if held_matches <= MAX_BROADCAST_MATCHES:
-        held_ids = F.broadcast(held_ids)
 
-    # A first run writes every match anyway, and parting the amended ones from the rest would take two more shuffles.
     if is_first_run and delivery_news is not None:
-        rewritten, copied = before.deliveries, None
+        # A first run writes every match, but only those that are amended or held need a shuffle. The others are
+        # written as they lie in the stored table or among the last words.
+        sizes = change.workspace.materialize(match_sizes(before.deliveries))
+        reworked_ids = stack([match_ids.join(sizes, "match_id", "left_semi"), held_ids])
+        buckets = change.workspace.materialize(key_buckets(reworked_ids, "match_id"))
+        rewritten, untouched = sift(before.deliveries, buckets, "match_id")
+        delivery_news, fresh = sift(delivery_news, buckets, "match_id")
+        sizes, _ = sift(sizes, buckets, "match_id")
+        passed_on, copied = [untouched, _stated(fresh, DELIVERIES)], None
     else:
-        rewritten, copied = look_up(before.deliveries, match_ids), initial.deliveries
-    amended = _amended(rewritten, delivery_news)
+        rewritten = look_up(before.deliveries, match_ids)
+        sizes, passed_on, copied = match_sizes(rewritten), [], initial.deliveries
+    amended = _amended(rewritten, sizes, delivery_news)
     released, held = amended, amended.limit(0)
     if held_matches:
         amended = change.workspace.materialize(amended)
+        if held_matches <= MAX_BROADCAST_MATCHES:
+            held_ids = F.broadcast(held_ids)
         released, held = (join_keys(amended, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
     writes = {
-        DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, released, copied).after,
+        DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, stack([released, *passed_on]), copied).after,
         HELD_DELIVERIES: lambda: change.replace(HELD_DELIVERIES, match_ids, held).after,
     }
     written = run_together(change.spark, writes)
@@ -172,8 +180,8 @@ def _apply(
     return before
 
 
-def _amended(deliveries: DataFrame, words: DataFrame | None) -> DataFrame:
-    """The deliveries as the last words leave them, gathered by match in a single shuffle.
+def _amended(deliveries: DataFrame, sizes: DataFrame, words: DataFrame | None) -> DataFrame:
+    """The deliveries, of the given `match_sizes`, as the last words leave them, gathered by match in a single shuffle.
 
     The marts sum per match before they shuffle, which pays only while a match's rows lie together.
     """
@@ -182,7 +190,7 @@ def _amended(deliveries: DataFrame, words: DataFrame | None) -> DataFrame:
     sent = words.select(*SCHEMAS[DELIVERIES].names, "message_id", "is_retracted", F.lit(True).alias("is_word"))
     is_untouched = F.max("is_word").over(Window.partitionBy(*SECTIONED_KEY)).isNull() | any_null(*DELIVERY_KEY)
     stays = F.when(F.col("is_word"), ~F.col("is_retracted")).otherwise(is_untouched)
-    both = in_match_sections(stack([sent, deliveries]))
+    both = in_match_sections(stack([sent, deliveries]), stack([match_sizes(sent), sizes]))
     return both.withColumn("stays", stays).where("stays").drop("is_retracted", "is_word", "section", "stays")
 
 
