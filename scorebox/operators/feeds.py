merge_delivery_feed: settle and gather the messages in one shuffle

Symptom: Every message crossed the network twice before it was stored, in the merges and the streams alike.
Evidence: On 0.077 GB of input, 82 MB were shuffled by delivery key to find the last word, and 79 MB again to gather the words by match.
Fix: Messages are sorted, shuffled by match once and settled there. A match with too many messages for one task is still combined per key before its shuffle, so a flood stays spread out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1664 -> 1327 s, shuffle 5.46 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.38 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7785 -> 6734 s, shuffle 34.78 -> 16.65 GB, spill 17.82 -> 9.41 GB, read 10.94 -> 14.45 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1040 -> 1193 MB; with hot keys, at 1 GB of input CPU 1642 -> 1369 s, shuffle 5.68 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.47 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from scorebox.functions.measures import named, record, sums
 from scorebox.operators.innings import SECTIONED_KEY, in_match_sections
 from scorebox.operators.lookup import join_keys
+from scorebox.operators.skew import hot_keys
 from scorebox.operators.totals import stack
-from scorebox.schemas import DELIVERY_KEY
+from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
 from scorebox.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 600
@@ -30,6 +31,20 @@ def last_words(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest_per_key(messages, key, "message_id")
 
 
+def last_words_by_match(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`last_words` with each match's words together and in order, after a single shuffle.
+
+    A match with too many messages for one task is shuffled by the whole key instead, overtaken messages left out.
+    """
+    parts = [messages]
+    if list(key) != MATCH_KEY:
+        large = F.broadcast(hot_keys(messages, "match_id"))
+        ordinary, flooded = (join_keys(messages, large, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
+        # Matches arrive interleaved. Sorted, their messages compress far better in the shuffle.
+        parts = [ordinary.sortWithinPartitions(*key).repartition("match_id"), flooded]
+    return stack(last_words(part, key).sortWithinPartitions(*key) for part in parts)
+
+
 def in_force(words: DataFrame) -> DataFrame:
     """The last words that state a row."""
     return words.where(~F.col("is_retracted"))

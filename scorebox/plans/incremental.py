@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import Measures, named
-from scorebox.operators.feeds import last_words
+from scorebox.operators.feeds import last_words_by_match
 from scorebox.operators.totals import sum_again
 from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
 from scorebox.session import run_together
@@ -53,8 +53,8 @@ def record_both_feeds(change: Change, delivery_messages: DataFrame, match_messag
 
 def _record(change: Change, table: str, key: Sequence[str], messages: DataFrame, match_ids: DataFrame) -> Revision:
     def settle(old: DataFrame, new: DataFrame) -> DataFrame:
-        # A match's words are looked up together. Rebalancing splits a match only if it is too large for one task.
-        return last_words(old.unionByName(new), key).hint("rebalance", "match_id").sortWithinPartitions(*key)
+        # A match's words are looked up together.
+        return last_words_by_match(old.unionByName(new), key)
 
     return change.merge(table, match_ids, messages, settle)
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorebox.operators import lookup
+from scorebox.operators import lookup, skew
 from scorebox.plans import feed_merge
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED
 from scorebox.sources.store import TableStore
@@ -29,10 +29,28 @@ def test_the_broadcast_buckets_do_not_grow_with_the_keys(spark, monkeypatch):
     assert in_order(inside + outside) == rows_of(spark.range(1000))
 
 
-@pytest.mark.parametrize("one_bucket", [False, True])
-def test_null_keys_and_repeated_messages(spark, store, monkeypatch, one_bucket):
-    if one_bucket:
+def test_the_messages_of_a_new_match_are_shuffled_once(uncoalesced):
+    sent = [make.message(no, row) for no, row in enumerate(make.legal_deliveries(900))]
+    feed, store = make.frame(uncoalesced, DELIVERY_FEED, sent), TableStore.temporary(uncoalesced)
+    stages = stages_of(uncoalesced, lambda: feed_merge.merge_delivery_feed(feed, store))
+    assert sum(stage.shuffleWriteRecords() >= 900 for stage in stages) == 1
+    assert store.table(DELIVERIES).count() == 900
+
+
+def test_a_flood_about_one_delivery_is_thinned_out_before_the_shuffle(uncoalesced, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 100)
+    sent = [make.message(no, make.delivery(match_id="hot" if no else "calm")) for no in range(900)]
+    feed, store = make.frame(uncoalesced, DELIVERY_FEED, sent), TableStore.temporary(uncoalesced)
+    stages = stages_of(uncoalesced, lambda: feed_merge.merge_delivery_feed(feed, store))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert rows_of(store.table(DELIVERIES), "match_id", "message_id") == [("calm", 0), ("hot", 899)]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_null_keys_and_repeated_messages(spark, store, monkeypatch, crowded):
+    if crowded:
         monkeypatch.setattr(lookup, "KEY_BUCKETS", 1)
+        monkeypatch.setattr(skew, "ROWS_PER_PIECE", 1)
     stored = [make.delivery(runs=1, match_id=match_id) for match_id in ("m1", "quiet", None)]
     stored.append(make.delivery(runs=1, innings=None))
     sent = [
