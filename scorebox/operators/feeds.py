daily_feed_refresh: reuse the merge's counts and rows for the status

Symptom: A first refresh read ten times as many rows as its input has.
Evidence: 103.4 million rows read for 10.1 million (0.078 GB). The status alone scanned the stored deliveries three times: to find large matches, to count and to shuffle. Finding unannounced matches took another scan.
Fix: Deliveries are counted per match once; that count finds the unannounced matches and sizes both shuffles. The status reads the rows the merge has set aside, its look-ups share their key ranges, and its messages no longer go through scratch space.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2107 -> 1458 s, shuffle 6.25 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.47 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10271 -> 7389 s, shuffle 45.14 -> 25.50 GB, spill 18.09 -> 9.99 GB, read 18.86 -> 17.84 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 1210 -> 1228 MB; with hot keys, at 1 GB of input CPU 2149 -> 1545 s, shuffle 6.46 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.54 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,6 @@ from scorebox.operators.lookup import join_keys
 from scorebox.operators.skew import hot_keys
 from scorebox.operators.totals import stack
 from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
-from scorebox.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 600
 
@@ -67,12 +66,18 @@ def day_received() -> Column:
 
 
 def status_by_day(
-    mentions: DataFrame, deliveries: DataFrame, matches: DataFrame, delivery_feed: DataFrame, match_feed: DataFrame
+    mentions: DataFrame,
+    deliveries: DataFrame,
+    matches: DataFrame,
+    delivery_feed: DataFrame,
+    match_feed: DataFrame,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """For each `day` and `match_id` in `mentions`: how the match stands once that day's messages are applied.
 
     Its `deliveries` and `runs` count while it `is_published`, that is, has a match row; otherwise they are `held`. A
     stored row acts as a message without id or day, which sorts before all others. Each window holds a row per day.
+    `sizes` has the `count` of deliveries and messages per match, where that is known already.
     """
 
     def as_messages(rows: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def status_by_day(
     sent = delivery_feed.groupBy(*DELIVERY_KEY, day_received()).agg(F.max(delivery_word).alias("word"))
     days_of_delivery = Window.partitionBy(*SECTIONED_KEY).orderBy("day")
     gains = (
-        in_match_sections(stack([stored, materialize(sent)]))
+        in_match_sections(stack([stored, sent]), sizes)
         .withColumn("word", F.max("word").over(days_of_delivery))
         .withColumn("previous", F.lag("word").over(days_of_delivery))
         .withColumns({name: F.col("word")[name] - F.zeroifnull(f"previous.{name}") for name in amounts})

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, runs_per_over, team_totals
 from scorebox.functions.rules import BALLS_PER_INNINGS, is_regular_innings
+from scorebox.operators import skew
 from scorebox.operators.ordering import running_totals
-from scorebox.operators.skew import hot_keys
 from scorebox.operators.tasks import in_bounded_tasks
-from scorebox.schemas import INNINGS_KEY
+from scorebox.operators.totals import sum_again
+from scorebox.schemas import INNINGS_KEY, MATCH_KEY
 from scorebox.sources.scratch import materialize
 
 PLAYING_ORDER = ["over_no", "ball_in_over"]
@@ -49,13 +50,15 @@ def in_match_sections(deliveries: DataFrame, sizes: DataFrame | None = None) ->
     An ordinary match is one section. Its rows stay together, and so compress far better than when they are scattered by
     their keys. Only a match with too many rows for one task is shared between several.
 
-    `sizes` spares a pass over the deliveries: it has their `match_sizes`, if need be in several rows per match.
+    `sizes` spares a pass over the deliveries: its counts must add up to their `match_sizes` at least.
     """
-    sizes = materialize(match_sizes(deliveries) if sizes is None else sizes)
-    large = F.broadcast(hot_keys(sizes, "match_id", "count"))
+    sizes = match_sizes(deliveries) if sizes is None else sum_again(sizes, MATCH_KEY, ["count"])
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    sectioned = deliveries.withColumn("pieces", F.lit(1))
+    if largest > skew.ROWS_PER_PIECE:
+        sectioned = deliveries.join(F.broadcast(skew.hot_keys(sizes, "match_id", "count")), "match_id", "left")
     section = F.pmod(F.xxhash64("innings", *PLAYING_ORDER), F.coalesce("pieces", F.lit(1))).alias("section")
-    sectioned = deliveries.join(large, "match_id", "left").select(*deliveries.columns, section)
-    return in_bounded_tasks(sectioned, "match_id", "section", count=sizes.agg(F.sum("count")).first()[0] or 0)
+    return in_bounded_tasks(sectioned.select(*deliveries.columns, section), "match_id", "section", count=total)
 
 
 def with_earlier_sums(deliveries: DataFrame, per_match: DataFrame | None = None, **summed: str) -> DataFrame:

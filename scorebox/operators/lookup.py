@@ -17,11 +17,16 @@ def join_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, *co
     return rows.join(keys.withColumnsRenamed({key: f"_key_{key}" for key in on}), [*agreement, *conditions], how)
 
 
-def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys`.
+def look_up(rows: DataFrame, keys: DataFrame, within: Column | None = None) -> DataFrame:
+    """The rows that agree with a row of `keys`. Look-ups of the same keys can share their `key_ranges` as `within`."""
+    return join_keys(rows.where(key_ranges(keys) if within is None else within), keys, keys.columns, "left_semi")
 
-    However many keys there are, their first column is also summed up as a few tight ranges, by which Parquet skips the
-    parts of the table that lie between them. A stray key far from the others gets a range of its own.
+
+def key_ranges(keys: DataFrame) -> Column:
+    """A condition that all `keys` meet.
+
+    However many keys there are, their first column is summed up as a few tight ranges, by which Parquet skips the parts
+    of a table that lie between them. A stray key far from the others gets a range of its own.
     """
     name, kind = keys.dtypes[0]
     key = F.col(name)
@@ -30,8 +35,7 @@ def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
     number = F.width_bucket(position, lowest, highest, KEY_RANGES)
     spread = keys.where(key.isNotNull()).select(key, number.alias("range"))
     ranges = spread.groupBy("range").agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    within = reduce(or_, (key.between(bounds["low"], bounds["high"]) for bounds in ranges), key.isNull())
-    return join_keys(rows.where(within), keys, keys.columns, "left_semi")
+    return reduce(or_, (key.between(bounds["low"], bounds["high"]) for bounds in ranges), key.isNull())
 
 
 def key_buckets(keys: DataFrame, key: str) -> DataFrame:

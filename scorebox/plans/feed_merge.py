@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from scorebox.operators.aliases import apply_aliases
 from scorebox.operators.feeds import day_received, in_force, not_overtaken, status_by_day
 from scorebox.operators.innings import SECTIONED_KEY, in_match_sections, match_sizes
-from scorebox.operators.lookup import join_keys, key_buckets, look_up, sift
+from scorebox.operators.lookup import join_keys, key_buckets, key_ranges, look_up, sift
 from scorebox.operators.quality import any_null, require_integrity
 from scorebox.operators.totals import stack
 from scorebox.plans.incremental import MATCH_MESSAGES, news, record_delivery_messages, record_match_messages
@@ -96,16 +96,19 @@ def daily_refresh(
         match_feed = apply_aliases(match_feed, aliases)
         delivery_words = record_delivery_messages(change, delivery_feed)
         match_words = record_match_messages(change, match_feed)
-        initial = Stored(deliveries, matches)
-        before = _apply(change, news(delivery_words), news(match_words), initial, hold_unannounced=True)
-
         mentions = stack(feed.select(day_received(), "match_id") for feed in (delivery_feed, match_feed))
-        mentions = change.workspace.materialize(mentions.distinct())
+        mentions = change.workspace.materialize(mentions.groupBy("day", "match_id").count())
+        initial, mentioned = Stored(deliveries, matches), mentions.select("match_id")
+        all_news = news(delivery_words), news(match_words)
+        before, sizes = _apply(change, *all_news, initial, hold_unannounced=True, mentioned=mentioned)
+
+        within = key_ranges(mentioned)
         status = status_by_day(
-            mentions,
-            *(look_up(rows, mentions.select("match_id")) for rows in before),
+            mentions.drop("count"),
+            *(look_up(rows, mentioned, within) for rows in before),
             not_overtaken(delivery_feed, delivery_words.before, DELIVERY_KEY),
             not_overtaken(match_feed, match_words.before, MATCH_KEY),
+            sizes=stack([look_up(sizes, mentioned, within), mentions.drop("day")]),
         )
         written = change.replace(DAILY_STATUS, mentions.select("match_id", "day"), status).after
         last_day = written.agg(F.max("day")).first()[0]
@@ -120,8 +123,13 @@ def _apply(
     match_news: DataFrame | None,
     initial: Stored,
     hold_unannounced: bool,
-) -> Stored:
-    """Write the matches that the news concern anew, and check them. Returns all rows, held ones too, as they were."""
+    mentioned: DataFrame | None = None,
+) -> tuple[Stored, DataFrame]:
+    """Write the matches that the news concern anew, and check them.
+
+    Returns the rows as they were, held ones too, and their `match_sizes`. Both cover at least the `mentioned` matches:
+    all that have a message, whether it is news or not.
+    """
 
     def current(name: str, otherwise: DataFrame | None, like: str) -> DataFrame:
         if name in change:
@@ -129,14 +137,20 @@ def _apply(
         return change.spark.createDataFrame([], SCHEMAS[like]).limit(0) if otherwise is None else otherwise
 
     is_first_run = DELIVERIES not in change
+    amends_copy = is_first_run and delivery_news is not None
     published, listed = current(DELIVERIES, initial.deliveries, DELIVERIES), current(MATCHES, initial.matches, MATCHES)
     before = Stored(stack([published, current(HELD_DELIVERIES, None, DELIVERIES)]), listed)
+    stored_sizes = match_sizes(before.deliveries)
+    if amends_copy:
+        stored_sizes = change.workspace.materialize(stored_sizes)
 
     concerned = [words for words in (delivery_news, match_news) if words is not None]
     if hold_unannounced and not change.notes.get(_HOLDS_UNANNOUNCED):
-        concerned.append(published.select("match_id").distinct().join(listed, "match_id", "left_anti"))
+        played = stored_sizes if amends_copy else match_sizes(published)
+        concerned.append(played.join(listed, "match_id", "left_anti"))
     change.notes[_HOLDS_UNANNOUNCED] = hold_unannounced
-    match_ids = change.workspace.materialize(stack(rows.select("match_id") for rows in concerned).distinct())
+    news_sizes = change.workspace.materialize(match_sizes(stack(rows.select("match_id") for rows in concerned)))
+    match_ids = news_sizes.select("match_id")
 
     if match_news is not None:
         stated = _stated(match_news, MATCHES)
@@ -150,26 +164,28 @@ def _apply(
     held_ids = change.workspace.materialize(held_ids)
     held_matches = held_ids.count()
 
-    if is_first_run and delivery_news is not None:
+    if amends_copy:
         # A first run writes every match, but only those that are amended or held need a shuffle. The others are
         # written as they lie in the stored table or among the last words.
-        sizes = change.workspace.materialize(match_sizes(before.deliveries))
-        reworked_ids = stack([match_ids.join(sizes, "match_id", "left_semi"), held_ids])
+        wanted = match_ids if mentioned is None else mentioned
+        reworked_ids = stack([join_keys(stored_sizes, wanted, MATCH_KEY, "left_semi"), held_ids])
         buckets = change.workspace.materialize(key_buckets(reworked_ids, "match_id"))
         rewritten, untouched = sift(before.deliveries, buckets, "match_id")
         delivery_news, fresh = sift(delivery_news, buckets, "match_id")
-        sizes, _ = sift(sizes, buckets, "match_id")
+        sizes, _ = sift(stored_sizes, buckets, "match_id")
         passed_on, copied = [untouched, _stated(fresh, DELIVERIES)], None
+        before = before._replace(deliveries=rewritten)
     else:
         rewritten = look_up(before.deliveries, match_ids)
         sizes, passed_on, copied = match_sizes(rewritten), [], initial.deliveries
-    amended = _amended(rewritten, sizes, delivery_news)
-    released, held = amended, amended.limit(0)
+
+    marked = _amended(rewritten, delivery_news, stack([sizes, news_sizes]))
     if held_matches:
-        amended = change.workspace.materialize(amended)
-        if held_matches <= MAX_BROADCAST_MATCHES:
-            held_ids = F.broadcast(held_ids)
-        released, held = (join_keys(amended, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
+        marked = change.workspace.materialize(marked)
+        if amends_copy:
+            before = before._replace(deliveries=marked.where(F.col("is_word").isNull()).select(*rewritten.columns))
+    amended = marked.where("stays").drop("is_word", "stays")
+    released, held = _part_held(amended, held_ids, held_matches)
     writes = {
         DELIVERIES: lambda: change.replace(DELIVERIES, match_ids, stack([released, *passed_on]), copied).after,
         HELD_DELIVERIES: lambda: change.replace(HELD_DELIVERIES, match_ids, held).after,
@@ -177,21 +193,33 @@ def _apply(
     written = run_together(change.spark, writes)
     checked = (change.table(DELIVERIES), listed) if is_first_run else (written[DELIVERIES], announced)
     require_integrity(*checked, allow_orphans=not hold_unannounced)
-    return before
+    return before, stored_sizes
 
 
-def _amended(deliveries: DataFrame, sizes: DataFrame, words: DataFrame | None) -> DataFrame:
-    """The deliveries, of the given `match_sizes`, as the last words leave them, gathered by match in a single shuffle.
+def _amended(deliveries: DataFrame, words: DataFrame | None, sizes: DataFrame) -> DataFrame:
+    """The deliveries and the last words, with whether each `stays`, gathered by match in a single shuffle.
 
-    The marts sum per match before they shuffle, which pays only while a match's rows lie together.
+    The marts sum per match before they shuffle, which pays only while a match's rows lie together. `sizes` has the
+    `match_sizes` of both inputs, and `is_word` is null for a stored row.
     """
     if words is None:
-        return deliveries.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY)
+        gathered = deliveries.hint("rebalance", "match_id").sortWithinPartitions(*DELIVERY_KEY)
+        return gathered.withColumn("stays", F.lit(True))
     sent = words.select(*SCHEMAS[DELIVERIES].names, "message_id", "is_retracted", F.lit(True).alias("is_word"))
     is_untouched = F.max("is_word").over(Window.partitionBy(*SECTIONED_KEY)).isNull() | any_null(*DELIVERY_KEY)
     stays = F.when(F.col("is_word"), ~F.col("is_retracted")).otherwise(is_untouched)
-    both = in_match_sections(stack([sent, deliveries]), stack([match_sizes(sent), sizes]))
-    return both.withColumn("stays", stays).where("stays").drop("is_retracted", "is_word", "section", "stays")
+    both = in_match_sections(stack([sent, deliveries]), sizes)
+    return both.withColumn("stays", stays).drop("is_retracted", "section")
+
+
+def _part_held(deliveries: DataFrame, held_ids: DataFrame, held_matches: int) -> tuple[DataFrame, DataFrame]:
+    """The deliveries to publish, and those to hold back."""
+    if not held_matches:
+        return deliveries, deliveries.limit(0)
+    if held_matches <= MAX_BROADCAST_MATCHES:
+        held_ids = F.broadcast(held_ids)
+    released, held = (join_keys(deliveries, held_ids, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
+    return released, held
 
 
 def _stated(words: DataFrame, table: str) -> DataFrame:

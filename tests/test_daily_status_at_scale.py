@@ -1,7 +1,12 @@
 """The daily status moves the stored deliveries as little as it can."""
 
+import pytest
+
+from scorebox.operators import skew
 from scorebox.operators.feeds import day_received, status_by_day
-from scorebox.schemas import DELIVERY_FEED, MATCH_FEED
+from scorebox.plans.feed_merge import DAILY_STATUS, HELD_DELIVERIES, daily_refresh
+from scorebox.queries.updates import daily_feed_refresh
+from scorebox.schemas import DELIVERIES, DELIVERY_COLUMNS, DELIVERY_FEED, MATCH_FEED
 from tests import builders as make
 from tests.compare import rows_of
 from tests.usage import stages_of
@@ -15,3 +20,33 @@ def test_stored_deliveries_are_shuffled_once_for_the_status(uncoalesced):
     status = status_by_day(mentions, stored, make.matches_of(uncoalesced, make.match()), *feeds)
     assert sum(stage.shuffleWriteRecords() >= 900 for stage in stages_of(uncoalesced, status.collect)) == 1
     assert rows_of(status, "deliveries", "runs", "held") == [(899, 904, 0)]
+
+
+def test_a_first_refresh_passes_over_quiet_matches_four_times(uncoalesced, tmp_path):
+    stored = [*make.legal_deliveries(3000, match_id="quiet"), make.delivery(), make.delivery(match_id="unannounced")]
+    matches, sent = [make.match(), make.match("quiet")], [make.message(1, make.delivery(runs=6))]
+    folder = make.write_dataset(tmp_path, raw_deliveries=stored, raw_matches=matches, delivery_feed=sent)
+    stages = stages_of(uncoalesced, lambda: daily_feed_refresh(uncoalesced, folder))
+    # To count the rows, to pick the amended ones, to copy the rest, and to check the copy.
+    assert sum(stage.inputRecords() for stage in stages) // 3000 == 4
+
+
+@pytest.mark.parametrize("with_held, rows_per_piece", [(False, 1), (True, skew.ROWS_PER_PIECE)])
+def test_the_status_with_null_and_repeated_keys(spark, store, monkeypatch, with_held, rows_per_piece):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", rows_per_piece)
+    stored = [make.delivery(runs=1), make.delivery(runs=2, innings=None), make.delivery(match_id="quiet")]
+    sent = [make.message(2, make.delivery(runs=6)), make.message(1, make.delivery(), received_at=make.at(86_400))]
+    expected = [("m1", 1, True, 2, 8, 0), ("m1", 2, True, 2, 8, 0)]
+    if with_held:
+        stored += [make.delivery(match_id=match_id) for match_id in (None, "lost", "lost", "forgotten")]
+        sent += [make.message(no, make.delivery(1, match_id=match_id)) for no, match_id in [(3, None), (4, "lost")]]
+        expected = [(None, 1, False, 0, 0, 2), ("lost", 1, False, 0, 0, 2), *expected]
+    feeds = make.frame(spark, DELIVERY_FEED, sent * 2), make.frame(spark, MATCH_FEED, [])
+    matches = make.matches_of(spark, make.match(), make.match("quiet"))
+    tables = daily_refresh(*feeds, store, None, make.deliveries_of(spark, *stored), matches)
+    status = tables.table(DAILY_STATUS).selectExpr("match_id", "day(day)", "is_published", "deliveries", "runs", "held")
+    assert rows_of(status) == expected
+    assert rows_of(tables.table(DELIVERIES), "match_id", "runs_total") == [("m1", 2), ("m1", 6), ("quiet", 0)]
+    assert tables.table(HELD_DELIVERIES).count() == 6 * with_held
+    for name in (DELIVERIES, HELD_DELIVERIES):
+        assert tables.table(name).columns == [*DELIVERY_COLUMNS, "message_id"]
