@@ -98,24 +98,27 @@ def decode_utf8(content: Column) -> Column:
 def _parsing_steps(_context: SparkContext, text_column: str) -> tuple[dict[str, Column], ...]:
     """Each step's columns build on the previous step's. They are slow to put together, so that is done only once."""
     text, info, innings = F.col(text_column), F.col("info"), F.col("innings")
-    reading, written = F.col("_reading"), F.col("_written")
-    document = F.get(reading["documents"], 0)
+    reading, written, texts, numbers = map(F.col, ("_reading", "_written", "_texts", "_numbers"))
+    document, teams = F.get(reading["documents"], 0), F.array(info["team1"], info["team2"])
     went_smoothly = holds(reading["error"].isNull() & reading["ended"] & (F.size(reading["documents"]) == 1))
-    names = F.array_distinct(F.concat(_teams(document), F.coalesce(_required_texts(innings), F.array())))
-    is_doubtful = ~went_smoothly | F.exists(names, lambda name: name.rlike(_OTHER_JSON_VALUE))
+    names = F.concat(teams, F.coalesce(texts, F.array()))
+    is_doubtful = ~F.col("_went_smoothly") | F.exists(names, lambda name: name.rlike(_OTHER_JSON_VALUE))
     has_mistyped_team = F.col("_is_doubtful") & ~_all_strings(_teams(written))
     has_mistyped_innings = F.col("_is_doubtful") & _has_mistyped_innings(text, written)
     verdict = (
-        F.when(~(went_smoothly & document.isNotNull()) & ~_is_one_object(text), UNREADABLE)
-        .when(info["match_date"].isNull() | ~_all_present(_teams(document)) | has_mistyped_team, BAD_INFO)
-        .when(~_is_complete(innings) | has_mistyped_innings, BAD_INNINGS)
+        F.when(~F.col("_was_read") & ~_is_one_object(text), UNREADABLE)
+        .when(info["match_date"].isNull() | ~_all_present(teams) | has_mistyped_team, BAD_INFO)
+        .when(~_is_complete(texts, numbers) | has_mistyped_innings, BAD_INNINGS)
         .when(F.exists(innings, _repeats_an_over), REPEATED_OVER)
-        .when(~_can_be_stored(innings), OUT_OF_RANGE)
+        .when(~_can_be_stored(innings, numbers), OUT_OF_RANGE)
         .otherwise(VALID)
     )
     return (
         {"_reading": _read(text, documents=T.ArrayType(document_schema()))},
         {"info": _info(document["info"]), "innings": _played_innings(document)},
+        {"_went_smoothly": went_smoothly, "_was_read": went_smoothly & document.isNotNull()},
+        # Lambdas are interpreted, so the rules look at a match's few distinct values and not at every delivery.
+        {"_texts": F.array_distinct(_required_texts(innings)), "_numbers": F.array_distinct(_numbers(innings))},
         {"_is_doubtful": is_doubtful},
         # A VARIANT is consulted for types only: Spark decodes its strings in the JVM's default character set.
         {"_written": F.when(F.col("_is_doubtful"), F.from_json(text, document_schema(T.VariantType())))},
@@ -183,13 +186,13 @@ def _numbers(innings: Column) -> Column:
     return F.concat(innings["number"], overs["over"], runs["batter"], runs["total"])
 
 
-def _is_complete(innings: Column) -> Column:
-    return _all_present(_required_texts(innings)) & _all_present(_numbers(innings))
+def _is_complete(texts: Column, numbers: Column) -> Column:
+    return _all_present(texts) & _all_present(numbers)
 
 
-def _can_be_stored(innings: Column) -> Column:
+def _can_be_stored(innings: Column, numbers: Column) -> Column:
     last_positions = F.transform(F.flatten(innings["overs"])["deliveries"], lambda deliveries: F.size(deliveries))
-    return F.forall(F.concat(_numbers(innings), last_positions), lambda number: number.between(*_STORABLE))
+    return F.forall(F.concat(numbers, last_positions), lambda number: number.between(*_STORABLE))
 
 
 def _repeats_an_over(innings: Column) -> Column:
