merge_delivery_feed: thin out smaller floods of messages too

Symptom: Up to 250,000 messages about one delivery were all shuffled to the task that gathers their match.
Evidence: With a fifth of the feed on one delivery, the event log shows that task reading 266,474 rows with 92 MB of memory.
Fix: A match with more than 10,000 messages is combined per key before its shuffle, one with a null id too. The broadcast list of such matches stays capped at 10,000 ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1664 -> 1327 s, shuffle 5.46 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.38 GB, longest task 30 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7785 -> 6734 s, shuffle 34.78 -> 16.65 GB, spill 17.82 -> 9.41 GB, read 10.94 -> 14.45 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 1040 -> 1193 MB; with hot keys, at 1 GB of input CPU 1642 -> 1369 s, shuffle 5.68 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 2.47 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,14 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions.measures import named, record, sums
-from scorebox.operators.innings import SECTIONED_KEY, in_match_sections
+from scorebox.operators.innings import SECTIONED_KEY, in_match_sections, match_sizes
 from scorebox.operators.lookup import join_keys
-from scorebox.operators.skew import hot_keys
+from scorebox.operators.skew import MAX_HOT_KEYS
 from scorebox.operators.totals import stack
 from scorebox.schemas import DELIVERY_KEY, MATCH_KEY
 
 LATE_AFTER_SECONDS = 600
 
+# A match has a few hundred deliveries. Beyond this many messages, it would stand out in the task that gathers it.
+FLOOD_MESSAGES = 10_000
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """The last row of each key. As an aggregate it discards overtaken rows before the shuffle, however many."""
@@ -33,11 +36,12 @@ def last_words(messages: DataFrame, key: Sequence[str]) -> DataFrame:
 def last_words_by_match(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     """`last_words` with each match's words together and in order, after a single shuffle.
 
-    A match with too many messages for one task is shuffled by the whole key instead, overtaken messages left out.
+    A match with a flood of messages is shuffled by the whole key instead, overtaken messages left out.
     """
     parts = [messages]
     if list(key) != MATCH_KEY:
-        large = F.broadcast(hot_keys(messages, "match_id"))
+        large = match_sizes(messages).where(F.col("count") > FLOOD_MESSAGES)
+        large = F.broadcast(large.orderBy(F.desc("count"), "match_id").limit(MAX_HOT_KEYS))
         ordinary, flooded = (join_keys(messages, large, MATCH_KEY, how) for how in ("left_anti", "left_semi"))
         # Matches arrive interleaved. Sorted, their messages compress far better in the shuffle.
         parts = [ordinary.sortWithinPartitions(*key).repartition("match_id"), flooded]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from scorebox.operators import lookup, skew
+from scorebox.operators import feeds, lookup, skew
 from scorebox.plans import feed_merge
 from scorebox.schemas import DELIVERIES, DELIVERY_FEED
 from scorebox.sources.store import TableStore
@@ -37,13 +37,12 @@ def test_the_messages_of_a_new_match_are_shuffled_once(uncoalesced):
     assert store.table(DELIVERIES).count() == 900
 
 
-def test_a_flood_about_one_delivery_is_thinned_out_before_the_shuffle(uncoalesced, monkeypatch):
-    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 100)
-    sent = [make.message(no, make.delivery(match_id="hot" if no else "calm")) for no in range(900)]
+def test_a_flood_about_one_delivery_is_thinned_out_before_the_shuffle(uncoalesced):
+    sent = [make.message(no, make.delivery(match_id="hot" if no else "calm")) for no in range(20_000)]
     feed, store = make.frame(uncoalesced, DELIVERY_FEED, sent), TableStore.temporary(uncoalesced)
     stages = stages_of(uncoalesced, lambda: feed_merge.merge_delivery_feed(feed, store))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 100
-    assert rows_of(store.table(DELIVERIES), "match_id", "message_id") == [("calm", 0), ("hot", 899)]
+    assert rows_of(store.table(DELIVERIES), "match_id", "message_id") == [("calm", 0), ("hot", 19_999)]
 
 
 @pytest.mark.parametrize("crowded", [False, True])
@@ -51,6 +50,7 @@ def test_null_keys_and_repeated_messages(spark, store, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(lookup, "KEY_BUCKETS", 1)
         monkeypatch.setattr(skew, "ROWS_PER_PIECE", 1)
+        monkeypatch.setattr(feeds, "FLOOD_MESSAGES", 1)
     stored = [make.delivery(runs=1, match_id=match_id) for match_id in ("m1", "quiet", None)]
     stored.append(make.delivery(runs=1, innings=None))
     sent = [
